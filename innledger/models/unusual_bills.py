@@ -3,75 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.groups import lookup
+from innledger.distributed.groups import lookup, union_all
 from innledger.schema import BOOKING
 from innledger.sources.scratch import materialize
 
-# The figures of a bill that someone typed, each with the kind of slip that an odd value suggests.
-_SUSPECTS = {
-    "nights": "date",
-    "nightly_rate": "price",
-    "daily_rate": "price",
-    "price_per_seat": "price",
-    "seats_per_guest": "seat_count",
-}
-
-# A normal distribution's 10th and 90th percentiles lie this many standard deviations apart.
-_DECILE_SPAN = 2.563
-# The least spread of a logarithm, so that a property with one fixed price tolerates small departures.
-_MIN_SPREAD = 0.3
+_BILL = list(BOOKING.key)
 _QUANTILE_ACCURACY = 2000
 
+# The usual range of a figure leaves out this share at either end, which is more than slips make up.
+_TAIL = 0.02
+
 
 def flag_unusual_bills(
-    folio: DataFrame, parking: DataFrame, dining: DataFrame, threshold: float = 4.0, min_examples: int = 20
+    folio: DataFrame, parking: DataFrame, dining: DataFrame, factor: float = 2.0, min_examples: int = 100
 ) -> DataFrame:
-    """The bills with a figure more than ``threshold`` deviations from its property's median.
+    """The bills with a typed figure more than ``factor`` times above or below its usual range.
+
+    Slips multiply a value: a shifted decimal point, a doubled key, a wrong month or year. The usual
+    range is learnt per property from percentiles, which the slips themselves hardly move, or from
+    the whole chain where a property has fewer than ``min_examples``. Free items are never odd.
 
-    Each comes with its oddest ``figure``, the ``suspect`` slip, the ``value``, the ``typical`` value and the
-    ``score`` in deviations. Slips multiply a value, so figures are compared as logarithms, and the
-    spread comes from percentiles, which the slips themselves hardly move. Free items are never
-    odd, and a figure is judged only where the property has ``min_examples`` of it.
+    Each bill comes with its oddest ``figure``, the slip it makes one ``suspect``, its ``value``, the
+    range, and a ``score`` that says how many times beyond the range the value lies.
     """
-    key = list(BOOKING.key)
-    bills = materialize(folio.select(*key, "guests", "nights", "nightly_rate", "total"))
-    figures = materialize(_figures(bills, parking, dining))
-    norms = (
-        figures.groupBy("property_id", "figure")
-        .agg(F.percentile_approx("value", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("q"), F.count("*").alias("n"))
-        .where(F.col("n") >= min_examples)
-        .selectExpr(
-            "property_id",
-            "figure",
-            "q[1] AS typical",
-            f"greatest(ln(q[2] / q[0]) / {_DECILE_SPAN}, {_MIN_SPREAD}) AS spread",
-        )
+    folio = materialize(folio.select(*_BILL, "nights", "total"))
+    figures = materialize(_typed_figures(folio, parking, dining))
+    usual = F.percentile_approx("value", [_TAIL, 1 - _TAIL], _QUANTILE_ACCURACY)
+    local = figures.groupBy("property_id", "figure").agg(F.when(F.count("*") >= min_examples, usual).alias("local"))
+    ranges = lookup(local, figures.groupBy("figure").agg(usual.alias("chain")), ["figure"], "inner").selectExpr(
+        "property_id", "figure", "coalesce(local, chain)[0] AS usual_low", "coalesce(local, chain)[1] AS usual_high"
     )
-    suspects = ", ".join(f"'{figure}', '{slip}'" for figure, slip in _SUSPECTS.items())
+    findings = ["score", "suspect", "figure", "value", "usual_low", "usual_high"]
     oddest = (
-        lookup(figures, norms, ["property_id", "figure"], "inner")
-        .withColumn("score", F.expr("abs(ln(value / typical)) / spread"))
-        .where(F.col("score") > threshold)
-        .groupBy(*key, "total")
-        .agg(F.max(F.struct("score", "figure", "value", "typical")).alias("oddest"))
-    )
-    return oddest.selectExpr(
-        *key, "total", f"map({suspects})[oddest.figure] AS suspect",
-        "oddest.figure", "oddest.value", "oddest.typical", "oddest.score",
+        lookup(figures, ranges, ["property_id", "figure"], "inner")
+        .withColumn("score", F.expr("greatest(value / usual_high, usual_low / value)"))
+        .where(F.col("score") > factor)
+        .groupBy(*_BILL)
+        .agg(F.max(F.struct(*findings)).alias("oddest"))
     )
+    return folio.join(oddest, _BILL).select(*_BILL, "total", "oddest.*")
 
 
-def _figures(bills: DataFrame, parking: DataFrame, dining: DataFrame) -> DataFrame:
-    """One row per bill line and positive figure."""
-    key = list(BOOKING.key)
-    lines = (
-        (bills, "2, 'nights', double(nights), 'nightly_rate', double(nightly_rate)"),
-        (lookup(parking, bills, key, "inner"), "1, 'daily_rate', double(daily_rate)"),
-        (
-            lookup(dining, bills, key, "inner"),
-            # Part of a party may dine alone, so only a surplus of seats is odd.
-            "2, 'price_per_seat', double(price_per_seat), 'seats_per_guest', greatest(seats / guests, 1D)",
-        ),
+def _typed_figures(folio: DataFrame, parking: DataFrame, dining: DataFrame) -> DataFrame:
+    """One row per bill line and positive figure that someone typed for it."""
+    suspects = (
+        (folio, {"nights": "date"}),
+        (parking, {"daily_rate": "price"}),
+        (dining, {"price_per_seat": "price", "seats": "seat_count"}),
     )
-    room, spots, meals = (rows.selectExpr(*key, "total", f"stack({typed}) AS (figure, value)") for rows, typed in lines)
-    return room.unionByName(spots).unionByName(meals).where("value > 0")
+    return union_all(_unfolded(lines, figures) for lines, figures in suspects).where("value > 0")
+
+
+def _unfolded(lines: DataFrame, figures: dict[str, str]) -> DataFrame:
+    values = ", ".join(f"'{figure}', '{suspect}', double({figure})" for figure, suspect in figures.items())
+    return lines.selectExpr(*_BILL, f"stack({len(figures)}, {values}) AS (figure, suspect, value)")

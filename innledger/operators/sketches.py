@@ -55,6 +55,8 @@ def approx_frequent_clients(booking: DataFrame, min_share: float = 0.004) -> Dat
         booking.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(client_id, {_TRACKED_CLIENTS}) AS sketch"), F.count("*").alias("seen"))
+        # With a grouping key, no requests give no row instead of an empty merge, which Spark rejects.
+        .groupBy(F.lit("chain"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CLIENTS}) AS sketch"), F.sum("seen").alias("seen"))
         .selectExpr("seen", f"inline({top}) AS (client_id, requests)")
         .where(F.col("requests") >= F.col("seen") * min_share)

@@ -136,7 +136,8 @@ def _judge_claims(rule: Rule, key: tuple, batches: Iterator[pd.DataFrame], state
     claims = admitted + sorted((seq, *claim) for claim, seq in first.items())
     judged = list(zip(claims, rule.holders(claims)))
     state.update(tuple(map(list, zip(*(claim for claim, holder in judged if holder == claim[0])))))
-    yield pd.DataFrame([(*key, *claim[1:], holder) for claim, holder in judged[len(admitted) :] if holder is not None])
+    held = [(*key, *claim[1:], holder) for claim, holder in judged[len(admitted) :] if holder is not None]
+    yield pd.DataFrame(held, columns=[*rule.state_key, *rule.claim, "holder"])
 
 
 def _range_holders(claims: list[tuple]) -> list[int]:
