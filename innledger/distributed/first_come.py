@@ -7,7 +7,7 @@ by passes that spread it over the cluster, after the parallel greedy algorithm o
 and Shun (2012). The result is exact either way.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -54,6 +54,29 @@ class Contest:
         return [*([*self.lane_key, "lo", "hi"] if self.lane else self.scope), *self.quotas]
 
 
+class Claims:
+    """What the admitted requests of one scope hold, as a task keeps it."""
+
+    def __init__(self, contest: Contest):
+        self._quotas = [(name, _left(name), quota, defaultdict(int)) for name, quota in contest.quotas.items()]
+        self._lane = contest.lane
+        self._timelines = defaultdict(Timeline)
+
+    def grant(self, request) -> bool:
+        """Admit the request if there is room for it, and say whether there was."""
+        for name, left, quota, used in self._quotas:
+            if used[getattr(request, name)] >= getattr(request, left, quota):
+                return False
+        if self._lane:
+            timeline = self._timelines[getattr(request, self._lane)]
+            if timeline.meeting(request.lo, request.hi):
+                return False
+            timeline.hold(request.lo, request.hi, request)
+        for name, _, _, used in self._quotas:
+            used[getattr(request, name)] += 1
+        return True
+
+
 def first_come(
     requests: DataFrame, contest: Contest, held: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -88,19 +111,7 @@ def _judge(pending: DataFrame, contest: Contest) -> DataFrame:
 
 
 def _admit_in_order(contest: Contest, requests: Iterator) -> Iterator:
-    quotas = [(name, _left(name), Counter()) for name in contest.quotas]
-    lanes = defaultdict(Timeline)
-    for request in requests:
-        if any(used[getattr(request, name)] >= getattr(request, left) for name, left, used in quotas):
-            continue
-        if contest.lane:
-            timeline = lanes[getattr(request, contest.lane)]
-            if timeline.meeting(request.lo, request.hi):
-                continue
-            timeline.hold(request.lo, request.hi, request.seq)
-        for name, _, used in quotas:
-            used[getattr(request, name)] += 1
-        yield request
+    return filter(Claims(contest).grant, requests)
 
 
 def _drop_early_losers(pending: DataFrame, contest: Contest) -> DataFrame:

@@ -47,13 +47,16 @@ def lookup(
     Adaptive execution broadcasts the table if it measures it as small. Otherwise it splits the hot
     key's partition over many tasks, but only if both sides come straight from a shuffle whose
     layout nothing else relies on. Joining on a hash of the key as well guarantees that, even next
-    to an aggregation on the same key.
+    to an aggregation on the same key. Rows with a null key match nothing, so they hash their first
+    column instead and never gather in one partition.
     """
     types = dict(rows.dtypes)
     theirs = {name: f"_their_{name}" for name in on}
-    their_values = ", ".join(f"try_cast({theirs[name]} AS {types[name]})" for name in on)
-    equalities = [f"{name} = {theirs[name]}" for name in on]
-    match = F.expr(" AND ".join([*equalities, f"hash({', '.join(on)}) = hash({their_values})"]))
+    our_hash = f"hash({', '.join(on)})"
+    if how in ("left", "left_anti"):
+        our_hash = f"IF({' OR '.join(f'{name} IS NULL' for name in on)}, hash(`{rows.columns[0]}`), {our_hash})"
+    their_hash = f"hash({', '.join(f'try_cast({theirs[name]} AS {types[name]})' for name in on)})"
+    match = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in [*theirs.items(), (our_hash, their_hash)]))
     joined = rows.join(table.withColumnsRenamed(theirs), match if condition is None else match & condition, how)
     return joined.drop(*theirs.values())
 

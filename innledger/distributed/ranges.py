@@ -35,12 +35,20 @@ def clear_of(rows: DataFrame, held: DataFrame, lane: Sequence[str], bucket: int
 
 
 def meeting_earlier(rows: DataFrame, lane: Sequence[str]) -> DataFrame:
-    """The rows that meet a row with a lower ``seq``, found without forming pairs."""
-    ranges = rows.groupBy(*lane, "lo", "hi").agg(F.min("seq").alias("seq"))
-    points = ranges.withColumn("point", F.explode(F.sequence("lo", "hi")))
-    first_on_point = points.groupBy(*lane, "point").agg(F.min("seq").alias("first_seq"))
+    """The rows that meet a row with a lower ``seq``, found without forming pairs.
+
+    Each distinct range takes the lowest ``seq`` on any of its points. A range that meets neither
+    neighbour needs only one point.
+    """
+    in_order = Window.partitionBy(*lane).orderBy("lo", "hi")
+    reach = F.max("hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     first_on_range = (
-        points.join(first_on_point, [*lane, "point"])
+        rows.groupBy(*lane, "lo", "hi")
+        .agg(F.min("seq").alias("seq"), F.max("seq").alias("last_seq"))
+        .withColumns({"reach": reach, "next_lo": F.lead("lo").over(in_order)})
+        .selectExpr("*", "explode(sequence(lo, IF(lo <= reach OR next_lo <= hi, hi, lo))) AS point")
+        .withColumn("first_seq", F.min("seq").over(Window.partitionBy(*lane, "point")))
+        .where("first_seq < last_seq")
         .groupBy(*lane, "lo", "hi")
         .agg(F.min("first_seq").alias("first_seq"))
     )

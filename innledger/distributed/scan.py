@@ -1,45 +1,72 @@
-"""Running a sequential step over each of many groups, which Spark partitions and sorts."""
+"""Running a sequential step over each of many groups, which Spark partitions and sorts.
+
+A step gets one group's rows in order, as named tuples. Unlike ``applyInPandas`` this never holds a
+group in memory and has no cost per group, which matters for millions of tiny ones. Callers must
+still bound their groups, because each runs in one task.
+"""
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, tee
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _BATCH_ROWS = 10_000
 
-Step = Callable[[Iterator[tuple]], Iterable[tuple]]
+Step = Callable[[Iterator[tuple]], Iterable]
 
 
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, schema: str | None = None
 ) -> DataFrame:
-    """Feed each group's rows to ``step`` in order, as named tuples, and return the tuples it yields.
-
-    The result has the columns of ``rows`` unless ``schema`` says otherwise. Unlike ``applyInPandas``
-    this never holds a group in memory and has no cost per group, which matters for millions of
-    tiny ones. Callers must still bound their groups, because each runs in one task.
-    """
+    """The tuples that ``step`` yields for each group, in the columns of ``rows`` or of ``schema``."""
     names = rows.columns
     result_type = StructType.fromDDL(schema) if schema else rows.schema.toNullable()
     arrow_schema = to_arrow_schema(result_type)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        record = namedtuple("Record", names)
-        records = chain.from_iterable(map(record, *map(_values, batch.columns)) for batch in batches)
-        results = chain.from_iterable(step(group) for _, group in groupby(records, attrgetter(*keys)))
+        results = _run_steps(batches, names, keys, step)
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(scan, result_type)
+    return _in_order(rows, keys, order).mapInArrow(scan, result_type)
+
+
+def label_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step, reads: Sequence[str], name: str
+) -> DataFrame:
+    """Add the text that ``step`` yields for each row as column ``name``.
+
+    The step sees only the keys and the columns it ``reads``; the others stay in their Arrow buffers.
+    """
+    names = list(dict.fromkeys([*keys, *reads]))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, copies = tee(batches)
+        labels = _run_steps(copies, names, keys, step)
+        for batch in batches:
+            yield batch.append_column(name, pa.array(list(islice(labels, batch.num_rows)), pa.string()))
+
+    return _in_order(rows, keys, order).mapInArrow(scan, StructType([*rows.schema, StructField(name, StringType())]))
+
+
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def _run_steps(batches: Iterator[pa.RecordBatch], names: Sequence[str], keys: Sequence[str], step: Step) -> Iterator:
+    record = namedtuple("Record", names)
+    records = chain.from_iterable(map(record, *(_values(batch[name]) for name in names)) for batch in batches)
+    return chain.from_iterable(step(group) for _, group in groupby(records, attrgetter(*keys)))
 
 
 def _values(column: pa.Array) -> list:
-    # The way through NumPy is many times faster, but would turn integers with nulls into floats.
-    if column.null_count and pa.types.is_integer(column.type):
-        return column.to_pylist()
-    return column.to_numpy(zero_copy_only=False).tolist()
+    """``to_pylist``, but many times faster. Nulls are set aside because NumPy would make their column float."""
+    if not (column.null_count and pa.types.is_integer(column.type)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return np.ma.array(column.fill_null(0).to_numpy(), mask=column.is_null().to_numpy(zero_copy_only=False)).tolist()

@@ -45,4 +45,4 @@ def key_text(columns: Sequence[str]) -> Column:
 
 def row_ref(table: Table) -> Column:
     """Names a row in a report: its ``seq`` if the table has one, otherwise its key."""
-    return key_text(["seq"] if "seq" in table.columns else table.key).alias("row_ref")
+    return key_text(["seq"] if table.is_request else table.key).alias("row_ref")

@@ -1,7 +1,7 @@
 """Reading typed values out of the text that desks submit. Bad text gives null and never an error.
 
-Spark's casts accept more than these forms (exponents, tabs, partial dates), so text must match its
-pattern before it is cast. Arguments are column names or Spark SQL expressions.
+Spark's casts accept more than these forms (exponents, tabs, other scripts' digits), so text must
+match its pattern before it is converted. Arguments are column names or Spark SQL expressions.
 """
 
 from pyspark.sql import Column
@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from innledger.schema import Field
 
-# Month names as they appear in dates such as 7-Sep-2018.
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
+# The accepted forms, as in 7-Sep-2018, 8:30, -12 and 37.505. Spaces may surround them.
 _FORMS = {
     "date": "[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}",
     "time": "([01]?[0-9]|2[0-3]):[0-5][0-9]",
@@ -22,34 +20,32 @@ _FORMS = {
 
 def read_text(text: str, field: Field) -> Column:
     """``text`` as a value of the field's type; null if it is malformed or does not fit."""
-    if field.type == "string":
-        return F.expr(f"IF(length(rtrim({text})) <= {field.max_length}, rtrim({text}), NULL)")
-    value = f"try_cast({_castable(f'trim({text})', field)} AS {field.spark_type})"
-    return F.expr(f"IF({_well_formed(text, field)}, {value}, NULL)")
+    return F.expr(f"IF({_well_formed(text, field)}, {_converted(text, field)}, NULL)")
 
 
 def text_problem(text: str, field: Field) -> Column:
     """Why ``text`` cannot be stored: too_long, out_of_range or malformed. Null if it can, or is null."""
-    if field.type == "string":
-        problem = "'too_long'"
-    elif field.type in ("date", "time"):
-        problem = "'malformed'"
-    else:
-        problem = f"IF({_well_formed(text, field)}, 'out_of_range', 'malformed')"
-    return F.when(F.isnull(read_text(text, field)), F.expr(f"IF({text} IS NULL, NULL, {problem})"))
+    ill_formed = "too_long" if field.type == "string" else "malformed"
+    inconvertible = "malformed" if field.type == "date" else "out_of_range"
+    return F.expr(
+        f"""CASE WHEN {text} IS NULL THEN NULL WHEN NOT {_well_formed(text, field)} THEN '{ill_formed}'
+                 WHEN {_converted(text, field)} IS NULL THEN '{inconvertible}' END"""
+    )
 
 
 def _well_formed(text: str, field: Field) -> str:
+    if field.type == "string":
+        return f"(length(rtrim({text})) <= {field.max_length})"
     form = _FORMS[field.type.partition("(")[0]]
-    return rf"trim({text}) RLIKE r'\A{form}\z'"
+    return rf"regexp_like({text}, r'\A *{form} *\z')"
 
 
-def _castable(text: str, field: Field) -> str:
-    """Well-formed text, rewritten into something that Spark casts to the right value."""
+def _converted(text: str, field: Field) -> str:
+    if field.type == "string":
+        return f"rtrim({text})"
     if field.type == "date":
-        day, month, year = (f"split_part({text}, '-', {part})" for part in (1, 2, 3))
-        return f"concat_ws('-', {year}, string(array_position(array{_MONTHS}, lower({month}))), {day})"
+        return f"try_to_date(trim({text}), 'd-MMM-yyyy')"
     if field.type == "time":
-        hours, minutes = (f"try_cast(split_part({text}, ':', {part}) AS int)" for part in (1, 2))
-        return f"{hours} * 3600 + {minutes} * 60"
-    return text
+        hours, minutes = (f"try_cast(substring_index({text}, ':', {side}) AS int)" for side in (1, -1))
+        return f"({hours} * 3600 + {minutes} * 60)"
+    return f"try_cast({text} AS {field.type})"

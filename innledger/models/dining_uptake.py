@@ -35,8 +35,9 @@ def uptake_examples(booking: DataFrame, dining: DataFrame, room: DataFrame, cuto
     diners = dining.select(*BOOKING.key).distinct().withColumn("dined", F.lit(True))
     labelled = booking.join(diners, list(BOOKING.key), "left").fillna(False, ["dined"])
     labelled = lookup(labelled, room.select(*ROOM.key, "nightly_rate"), ROOM.key)
-    details = [nights().alias("nights"), (F.col("start_date") < cutoff).alias("past")]
-    examples = labelled = materialize(labelled.select(*BOOKING.key, "client_id", "guests", "nightly_rate", "dined", *details))
+    labelled = labelled.withColumns({"nights": nights(), "past": F.col("start_date") < cutoff})
+    facts = ("client_id", "guests", "nights", "nightly_rate", "past", "dined")
+    examples = labelled = materialize(labelled.select(*BOOKING.key, *facts))
 
     for name, prior, weight in (("property", "0.5D", _PROPERTY_PRIOR), ("client", "property_rate", _CLIENT_PRIOR)):
         record = labelled.where("past").groupBy(f"{name}_id")

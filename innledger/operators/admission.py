@@ -1,18 +1,22 @@
 """Admitting requests one at a time in arrival order, as a desk would, but for whole tables at once.
 
-Each function returns every request with an ``outcome``, the first of these that applies: a fault of
-the row itself, ``duplicate`` (an earlier admitted row has its key), ``orphan`` (a link finds no
-stored parent), the name of the contest it lost, or ``admitted``. A refused request blocks nothing,
-not even its key. Admitted rows also get their amount.
+Every request gets an ``outcome``, the first of these that applies: a fault of the row itself
+(``capacity`` or ``invalid``), ``duplicate`` (an earlier admitted row has its key), ``orphan`` (a link
+finds no stored parent), the name of the contest it lost, or ``admitted``. A refused request blocks
+nothing, not even its key. Admitted rows also get their charge or pay.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.first_come import Contest, first_come
-from innledger.distributed.groups import lookup
+from innledger.distributed.first_come import Claims, Contest, first_come
+from innledger.distributed.groups import crowded_groups, has_crowded_group, lookup, union_all
+from innledger.distributed.scan import label_rows
 from innledger.functions.dates import sitting_range, stay_range
 from innledger.functions.rules import is_valid
 from innledger.operators import billing
@@ -20,37 +24,49 @@ from innledger.operators.integrity import follow_links
 from innledger.operators.master_data import STORED
 from innledger.operators.payroll import shift_pay
 from innledger.policy import SHIFTS_PER_DAY, SITTING_GAP_SECONDS
-from innledger.schema import BOOKING, DINING, PARKING, ROOM, TABLES, Table
+from innledger.schema import BOOKING, CLEANING_SHIFT, DINING, PARKING, RECEPTION_SHIFT, ROOM, TABLES, Table
 from innledger.sources.scratch import materialize
 
 ADMITTED = "admitted"
 
-_DAY = ("property_id", "shift_date")
 
-CONTESTS = {
-    "booking": Contest(("property_id",), quotas={"booking_id": 1}, lane="room_no"),
-    "parking": Contest(("property_id", "spot_no"), lane="spot_no"),
-    "dining": Contest(("property_id", "dining_date"), lane="table_no", bucket=SITTING_GAP_SECONDS),
-    "reception_shift": Contest(_DAY, quotas={"slot": 1, "employee_id": SHIFTS_PER_DAY["reception_shift"]}),
-    "cleaning_shift": Contest(_DAY, quotas={"room_no": 1, "employee_id": SHIFTS_PER_DAY["cleaning_shift"]}),
-}
+@dataclass(frozen=True)
+class _Rule:
+    """What a table's requests compete for, the outcome of those that lose, and the name of their amount."""
+
+    table: Table
+    contest: Contest
+    lost: str
+    amount: str
+
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        return [key for key in (self.table.key, self.table.also_unique) if key]
+
+    @property
+    def key_columns(self) -> list[str]:
+        return list(dict.fromkeys(self.table.key + self.table.also_unique))
+
+
+def _shift_rule(table: Table, post: str, lost: str) -> _Rule:
+    quotas = {post: 1, "employee_id": SHIFTS_PER_DAY[table.name]}
+    return _Rule(table, Contest(("property_id", "shift_date"), quotas), lost, "pay")
 
-_LOST = {
-    "booking": "room_taken",
-    "parking": "spot_taken",
-    "dining": "table_taken",
-    "reception_shift": "second_shift",
-    "cleaning_shift": "overload",
-}
 
-AMOUNTS = {
-    "booking": "room_charge",
-    "parking": "charge",
-    "dining": "charge",
-    "reception_shift": "pay",
-    "cleaning_shift": "pay",
+_ROOMS = Contest(("property_id",), quotas={"booking_id": 1}, lane="room_no")
+_SPOTS = Contest(("property_id", "spot_no"), lane="spot_no")
+_TABLES = Contest(("property_id", "dining_date"), lane="table_no", bucket=SITTING_GAP_SECONDS)
+
+_RULES = {
+    "booking": _Rule(BOOKING, _ROOMS, "room_taken", "room_charge"),
+    "parking": _Rule(PARKING, _SPOTS, "spot_taken", "charge"),
+    "dining": _Rule(DINING, _TABLES, "table_taken", "charge"),
+    "reception_shift": _shift_rule(RECEPTION_SHIFT, "slot", "second_shift"),
+    "cleaning_shift": _shift_rule(CLEANING_SHIFT, "room_no", "overload"),
 }
 
+AMOUNTS = {name: rule.amount for name, rule in _RULES.items()}
+
 
 def admit_batch(
     incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None
@@ -58,25 +74,22 @@ def admit_batch(
     """Judge ``incoming`` rows of a request table, which all come after its ``stored`` rows.
 
     ``parents`` holds the stored tables that it links to, and for bookings also ``discount``.
+
+    A scope that fits into a task and has no history is judged in a single pass over its rows. The
+    others are judged by joins, which spread a crowded scope and never send history through Python.
     """
-    contest, amount = CONTESTS[table.name], AMOUNTS[table.name]
-    unique_keys = [key for key in (table.key, table.also_unique) if key]
-    screened = materialize(_screen(incoming, table, parents))
-    winners = first_come(
-        screened.where("fault IS NULL AND NOT orphan"),
-        contest,
-        held=None if stored is None else _with_range(stored, table, parents),
-        carry=[name for key in unique_keys for name in key],
-    )
-    judged, holders = _with_key_holders(screened, unique_keys, winners, stored)
-    outcome = f"""CASE WHEN fault IS NOT NULL THEN fault
-                       WHEN {" OR ".join(f"{holder}_stored OR {holder}_seq < seq" for holder in holders)}
-                           THEN 'duplicate'
-                       WHEN orphan THEN 'orphan'
-                       WHEN {holders[0]}_seq = seq THEN '{ADMITTED}' ELSE '{_LOST[table.name]}' END"""
-    return judged.withColumn("outcome", F.expr(outcome)).selectExpr(
-        *incoming.columns, "outcome", f"IF(outcome = '{ADMITTED}', amount, NULL) AS {amount}"
-    )
+    rule = _RULES[table.name]
+    scope, screen = rule.contest.scope, partial(_screen, table=table, parents=parents)
+    if stored is not None:
+        parts = [_judge_by_joins(screen(incoming), rule, _with_range(stored, table, parents))]
+    elif has_crowded_group(incoming, scope):
+        crowded = materialize(crowded_groups(incoming, scope))
+        small, large = (screen(lookup(incoming, crowded, scope, how)) for how in ("left_anti", "left_semi"))
+        parts = [_judge_in_one_pass(small, rule), _judge_by_joins(large, rule)]
+    else:
+        parts = [_judge_in_one_pass(screen(incoming), rule)]
+    amount = f"IF(outcome = '{ADMITTED}', amount, NULL) AS {rule.amount}"
+    return union_all(judged.selectExpr(*incoming.columns, "outcome", amount) for judged in parts)
 
 
 def is_accepted() -> Column:
@@ -104,14 +117,20 @@ def _screen(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame])
         stays = parents["booking"].select(*BOOKING.key, "start_date", "end_date")
         linked = follow_links(incoming, table, {"booking": stays})
         details = {"amount": billing.spot_charge(), **stay_range()}
+    elif table is DINING:
+        linked = _link_by_key(incoming, table, parents)
+        details = {"amount": billing.meal_charge(), **sitting_range()}
     else:
-        keys = {link.parent: parents[link.parent].select(*TABLES[link.parent].key) for link in table.links}
-        linked = follow_links(incoming, table, keys)
-        is_meal = table is DINING
-        details = {"amount": billing.meal_charge(), **sitting_range()} if is_meal else {"amount": shift_pay(table.name)}
+        linked = _link_by_key(incoming, table, parents)
+        details = {"amount": shift_pay(table.name)}
     return linked.withColumns({"fault": fault, **details}).select(*incoming.columns, "fault", "orphan", *details)
 
 
+def _link_by_key(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    keys = {link.parent: parents[link.parent].select(*TABLES[link.parent].key) for link in table.links}
+    return follow_links(incoming, table, keys)
+
+
 def _link_bookings(incoming: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The joins that test a booking's links also fetch its price."""
     priced_parents = {
@@ -130,17 +149,42 @@ def _with_range(stored: DataFrame, table: Table, parents: Mapping[str, DataFrame
     return stored.withColumns(sitting_range()) if table is DINING else stored
 
 
-def _with_key_holders(
-    screened: DataFrame, keys: Sequence[Sequence[str]], winners: DataFrame, stored: DataFrame | None
-) -> tuple[DataFrame, list[str]]:
-    """Per key, add ``<holder>_seq`` if an admitted request has the row's key, ``<holder>_stored`` if history has."""
-    holding = winners.withColumn("is_stored", F.lit(False))
-    if len(keys) > 1:
-        holding = materialize(holding)
+def _judge_in_one_pass(screened: DataFrame, rule: _Rule) -> DataFrame:
+    key_getters = [attrgetter(*key) for key in rule.keys]
+
+    def outcomes(requests: Iterator) -> Iterator[str]:
+        claims, taken_keys = Claims(rule.contest), set()
+        for request in requests:
+            keys = [key_of(request) for key_of in key_getters]
+            if request.fault:
+                yield request.fault
+            elif not taken_keys.isdisjoint(keys):
+                yield "duplicate"
+            elif request.orphan:
+                yield "orphan"
+            elif claims.grant(request):
+                taken_keys.update(keys)
+                yield ADMITTED
+            else:
+                yield rule.lost
+
+    # Faulty rows compete for nothing. Scattering them keeps those with a null scope from piling up.
+    scattered = screened.withColumn("scatter", F.expr("IF(fault IS NULL, 0, hash(seq))"))
+    reads = ["fault", "orphan", *rule.key_columns, *rule.contest.columns]
+    return label_rows(scattered, [*rule.contest.scope, "scatter"], ["seq"], outcomes, reads, "outcome")
+
+
+def _judge_by_joins(screened: DataFrame, rule: _Rule, stored: DataFrame | None = None) -> DataFrame:
+    judged = materialize(screened)
+    winners = first_come(judged.where("fault IS NULL AND NOT orphan"), rule.contest, stored, rule.key_columns)
+    holders = materialize(winners.selectExpr(*rule.key_columns, "seq", "false AS is_stored"))
     if stored is not None:
-        history = stored.select(*{name: None for key in keys for name in key}, F.lit(True).alias("is_stored"))
-        holding = holding.unionByName(history, allowMissingColumns=True)
-    holders = [f"holder{number}" for number in range(len(keys))]
-    for holder, key in zip(holders, keys):
-        screened = lookup(screened, holding.selectExpr(*key, f"seq AS {holder}_seq", f"is_stored AS {holder}_stored"), key)
-    return screened, holders
+        holders = union_all([holders, stored.selectExpr(*rule.key_columns, "true AS is_stored")])
+
+    taken = []
+    for number, key in enumerate(rule.keys):
+        judged = lookup(judged, holders.selectExpr(*key, f"struct(seq, is_stored) AS holder{number}"), key)
+        taken.append(f"holder{number}.is_stored OR holder{number}.seq < seq")
+    outcome = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN {" OR ".join(taken)} THEN 'duplicate'
+                       WHEN orphan THEN 'orphan' WHEN holder0.seq = seq THEN '{ADMITTED}' ELSE '{rule.lost}' END"""
+    return judged.withColumn("outcome", F.expr(outcome))

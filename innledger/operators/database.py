@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.concurrency import run_together
 from innledger.distributed.groups import union_all
-from innledger.functions.money import money, money_sum
+from innledger.functions.money import money_sum
 from innledger.operators import billing, payroll
 from innledger.operators.admission import AMOUNTS, accepted, admit_batch, is_accepted, refused
 from innledger.operators.changes import update_by_key
 from innledger.operators.master_data import judge_master_table
-from innledger.schema import BOOKING, MASTER_TABLES, SHIFT_TABLES, STAFF, TABLES
+from innledger.schema import BOOKING, SHIFT_TABLES, STAFF, TABLES
 from innledger.sources.scratch import materialize
 
 
@@ -27,6 +27,11 @@ def with_parents(names: Iterable[str]) -> list[str]:
     return [name for name in TABLES if name in needed]
 
 
+def _stored_parents(name: str) -> list[str]:
+    """The tables that must be judged before this one. Master tables are judged from raw rows alone."""
+    return with_parents([name])[:-1] if TABLES[name].is_request else []
+
+
 class Database:
     """The outcome of offering raw tables to an empty database. ``judged`` has every row with its outcome.
 
@@ -35,15 +40,11 @@ class Database:
     """
 
     def __init__(self, raw: Mapping[str, DataFrame], names: Iterable[str] = TABLES):
-        tables = [TABLES[name] for name in with_parents(names)]
-        self.judged = {table.name: judge_master_table(raw, table.name) for table in tables if table in MASTER_TABLES}
-        requests = [table for table in tables if table not in MASTER_TABLES]
-        order = TopologicalSorter(
-            {table.name: {link.parent for link in table.links} - set(self.judged) for table in requests}
-        )
+        self.judged: dict[str, DataFrame] = {}
+        order = TopologicalSorter({name: _stored_parents(name) for name in with_parents(names)})
         order.prepare()
         while ready := order.get_ready():
-            self.judged.update(zip(ready, run_together(partial(self._admit, raw[name], name) for name in ready)))
+            self.judged.update(zip(ready, run_together(partial(self._judge, raw, name) for name in ready)))
             order.done(*ready)
 
     def admitted(self, name: str) -> DataFrame:
@@ -59,7 +60,7 @@ class Database:
         if name == BOOKING.name:
             rows = rows.withColumn("total", F.col("room_charge"))
             if extras := self._loaded("parking", "dining"):
-                charges = union_all(extra.selectExpr("seq", *BOOKING.key, "charge AS total") for extra in extras.values())
+                charges = union_all(extras.values()).withColumnRenamed("charge", "total")
                 rows = update_by_key(rows, charges, BOOKING.key, "total", "add")
         elif name == STAFF.name and (shifts := self._loaded(*(table.name for table in SHIFT_TABLES))):
             rows = payroll.accrue_pay(rows, payroll.paid_shifts(shifts))
@@ -71,32 +72,32 @@ class Database:
 
     def summary(self, stored: Mapping[str, DataFrame]) -> DataFrame:
         """Per table: the rows ``offered``, ``stored`` and ``refused``, and the ``amount`` of money it holds."""
-        balances = {BOOKING.name: "total", STAFF.name: "salary"}
-        lines = [
-            rows.select(
-                F.lit(name).alias("table_name"),
-                is_accepted().alias("accepted"),
-                money("NULL" if name in balances else AMOUNTS.get(name, "NULL")).alias("amount"),
-            )
-            for name, rows in self.judged.items()
-        ]
-        lines += [stored[name].selectExpr(f"'{name}' AS table_name", f"{balances[name]} AS amount") for name in balances]
+        money_held = {name: self.judged[name].selectExpr(f"{column} AS amount") for name, column in AMOUNTS.items()}
+        money_held[BOOKING.name] = stored[BOOKING.name].selectExpr("total AS amount")
+        money_held[STAFF.name] = stored[STAFF.name].selectExpr("salary AS amount")
+        verdicts = {name: rows.select(is_accepted().alias("accepted")) for name, rows in self.judged.items()}
+        lines = [rows.withColumn("table_name", F.lit(name)) for name, rows in [*verdicts.items(), *money_held.items()]]
         # One blank line per table keeps empty tables in the summary.
-        lines.append(lines[0].sparkSession.range(1).select(F.explode(F.lit(list(self.judged))).alias("table_name")))
+        blanks = lines[0].sparkSession.range(1).select(F.explode(F.lit(list(verdicts))).alias("table_name"))
         return (
-            union_all(lines)
+            union_all([*lines, blanks])
             .groupBy("table_name")
             .agg(
                 F.count("accepted").alias("offered"),
                 F.count_if("accepted").alias("stored"),
                 F.expr("count_if(NOT accepted) AS refused"),
-                F.when(F.col("table_name").isin(*AMOUNTS, *balances), money_sum("amount")).alias("amount"),
+                F.when(F.col("table_name").isin(*money_held), money_sum("amount")).alias("amount"),
             )
         )
 
-    def _admit(self, rows: DataFrame, name: str) -> DataFrame:
-        parents = {parent: self.admitted(parent) for parent in with_parents([name]) if parent != name}
-        return materialize(admit_batch(rows, TABLES[name], parents))
+    def _judge(self, raw: Mapping[str, DataFrame], name: str) -> DataFrame:
+        table = TABLES[name]
+        if table.is_request:
+            judged = admit_batch(raw[name], table, self._loaded(*_stored_parents(name)))
+        else:
+            judged = judge_master_table(raw, name)
+        # Without links the outcome is a mere expression over the input, and not worth storing.
+        return materialize(judged) if table.links else judged
 
     def _loaded(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.admitted(name) for name in names if name in self.judged}

@@ -1,7 +1,7 @@
 """Turning the intake feed's text rows into typed rows. Redelivered copies count once."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,13 @@ def judge_rows(intake: DataFrame, tables: Sequence[Table] = _ALL_TABLES) -> Data
 
     The outcomes are unknown_table, bad_shape (no fields, or too many), unreadable, invalid and staged.
     """
-    fits = _per_table((table, F.expr(f"coalesce(array_size(fields) <= {len(table.fields)}, false)")) for table in tables)
-    tested = coerce_columns(intake, tables).withColumns(
-        {
-            "fits": fits,
-            "bad_column": F.when(fits, _per_table((table, _first_unreadable(table)) for table in tables)),
-            "valid": _per_table((table, is_valid(table)) for table in tables),
-        }
-    )
+    fits = _per_table(tables, _has_shape)
+    tests = {
+        "fits": fits,
+        "bad_column": F.when(fits, _per_table(tables, _first_unreadable)),
+        "valid": _per_table(tables, is_valid),
+    }
+    tested = coerce_columns(intake, tables).withColumns(tests)
     outcome = """CASE WHEN fits IS NULL THEN 'unknown_table' WHEN NOT fits THEN 'bad_shape'
                       WHEN bad_column IS NOT NULL THEN 'unreadable' WHEN valid THEN 'staged' ELSE 'invalid' END"""
     return tested.withColumn("outcome", F.expr(outcome)).drop("fits", "valid")
@@ -50,19 +49,18 @@ def judge_rows(intake: DataFrame, tables: Sequence[Table] = _ALL_TABLES) -> Data
 
 def check_types(intake: DataFrame) -> DataFrame:
     """One row for each field that cannot be stored in its column, with its ``raw_value`` and ``problem``."""
-    names = _per_table((table, F.lit([field.name for field in table.fields])) for table in _ALL_TABLES)
-    cells = (
-        intake.select("seq", "table_name", names.alias("names"), F.posexplode("fields").alias("position", "raw_value"))
-        .selectExpr("seq", "table_name", "get(names, position) AS column_name", "raw_value")
-    )
-    alike = defaultdict(list)
-    for field in FIELDS.values():
-        alike[field.type, field.max_length].append(field)
-    problems = (
-        F.when(F.col("column_name").isin([field.name for field in fields]), text_problem("raw_value", fields[0]))
-        for fields in alike.values()
-    )
-    return cells.withColumn("problem", F.coalesce(*problems)).where("problem IS NOT NULL").distinct()
+    faulty = F.filter(_per_table(_ALL_TABLES, _tested_cells), lambda cell: cell.problem.isNotNull())
+    # An outer generator keeps Spark from working the cells out a second time, to skip rows without any.
+    return intake.select("seq", "table_name", F.inline_outer(faulty)).where("problem IS NOT NULL").distinct()
+
+
+def _tested_cells(table: Table) -> Column:
+    cells = []
+    for position, field in enumerate(table.fields):
+        text = f"get(fields, {position})"
+        name, value = F.expr(f"'{field.name}' AS column_name"), F.expr(f"{text} AS raw_value")
+        cells.append(F.struct(name, value, text_problem(text, field).alias("problem")))
+    return F.array(*cells)
 
 
 def _field_texts(tables: Sequence[Table]) -> dict[str, str]:
@@ -82,5 +80,10 @@ def _first_unreadable(table: Table) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _per_table(values: Iterable[tuple[Table, Column]]) -> Column:
-    return F.coalesce(*(F.when(F.expr(f"table_name = '{table.name}'"), value) for table, value in values))
+def _has_shape(table: Table) -> Column:
+    return F.expr(f"coalesce(array_size(fields) <= {len(table.fields)}, false)")
+
+
+def _per_table(tables: Sequence[Table], value: Callable[[Table], Column]) -> Column:
+    """The ``value`` of the table that a row is addressed to; null if that is none of ``tables``."""
+    return F.coalesce(*(F.when(F.expr(f"table_name = '{table.name}'"), value(table)) for table in tables))

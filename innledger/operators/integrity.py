@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, union_all
 from innledger.functions.rules import is_valid, key_text, not_null_rules, range_rules, row_ref, value_list_rules
-from innledger.schema import TABLES, Link, Table, links_to
-
-CATEGORIES = ("invalid", "repeated", "orphaned", "clean")
+from innledger.schema import PARENT_TABLES, TABLES, Link, Table, links_to
 
 
 def check_domain(rows: DataFrame, table: Table) -> DataFrame:
@@ -43,8 +41,8 @@ def check_primary_key(rows: DataFrame, table: Table) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each non-null link, in any table, whose ``missing_value`` has no parent row."""
     orphans = []
-    for parent in (table for table in TABLES.values() if table.code):
-        keys = tables[parent.name].select(*parent.key).distinct()
+    for parent in PARENT_TABLES:
+        keys = _keys_of(tables[parent.name], parent)
         for child, links in links_to(parent).items():
             orphans += [_orphans(tables[child.name], child, link, keys) for link in links]
     return union_all(orphans)
@@ -67,30 +65,32 @@ def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     return rows.withColumn("orphan", F.expr(" OR ".join(broken) or "false")).drop(*found)
 
 
-def categorize(rows: DataFrame, table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give each request the first ``category`` that applies: invalid, repeated, orphaned or clean."""
+def flawed_rows(rows: DataFrame, table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The requests that are not clean, with the first ``category`` that applies: invalid, repeated or orphaned."""
     repeated = (
         rows.where(is_valid(table))
         .groupBy(*table.key)
         .agg(F.min("seq").alias("first_seq"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    parents = {link.parent: tables[link.parent].select(*TABLES[link.parent].key).distinct() for link in table.links}
+    parents = {link.parent: _keys_of(tables[link.parent], TABLES[link.parent]) for link in table.links}
     category = (
         F.when(~is_valid(table), "invalid")
         .when(F.expr("seq > first_seq"), "repeated")
         .when(F.col("orphan"), "orphaned")
-        .otherwise("clean")
     )
     linked = follow_links(lookup(rows, repeated, table.key), table, parents)
-    return linked.select(*rows.columns, category.alias("category"))
+    return linked.select(*rows.columns, category.alias("category")).where("category IS NOT NULL")
 
 
-def scorecard(categorized: DataFrame, table: Table) -> DataFrame:
-    """Per property, the number of rows in each category."""
-    counts = (F.expr(f"count_if(category = '{name}') AS {name}") for name in CATEGORIES)
-    by_property = categorized.groupBy(F.lit(table.name).alias("table_name"), "property_id")
-    return by_property.agg(F.count("*").alias("n_rows"), *counts)
+def scorecard(rows: DataFrame, flawed: DataFrame, table: Table) -> DataFrame:
+    """Per property, the number of rows, of ``flawed_rows`` in each category, and of ``clean`` rows."""
+    tallies = union_all([rows.select("property_id"), flawed.select("property_id", "category")])
+    return tallies.groupBy(F.lit(table.name).alias("table_name"), "property_id").agg(
+        F.expr("count_if(category IS NULL) AS n_rows"),
+        *(F.expr(f"count_if(category = '{name}') AS {name}") for name in ("invalid", "repeated", "orphaned")),
+        F.expr("count_if(category IS NULL) - count(category) AS clean"),
+    )
 
 
 def profile(rows: DataFrame, table: Table) -> DataFrame:
@@ -104,6 +104,12 @@ def profile(rows: DataFrame, table: Table) -> DataFrame:
     return summary.selectExpr(f"'{table.name}' AS table_name", "inline(counts)")
 
 
+def _keys_of(rows: DataFrame, table: Table) -> DataFrame:
+    """Each key once. Only requests repeat theirs."""
+    keys = rows.select(*table.key)
+    return keys.distinct() if table.is_request else keys
+
+
 def _violations(rows: DataFrame, table: Table, rules: Mapping[str, str]) -> DataFrame:
     """One scan for all rules of a kind. Only offending rows are unfolded into one row per rule."""
     rules = rules or {table.key[0]: "true"}

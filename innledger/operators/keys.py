@@ -66,16 +66,16 @@ def delete_unreferenced(tables: Mapping[str, DataFrame], parent: Table, requests
     one delete never frees another.
     """
     key = list(parent.key)
-    references = [tables[parent.name].selectExpr(*key, "false AS is_child")]
+    mentions = [tables[parent.name].selectExpr(*key, "false AS is_child")]
     for child, links in links_to(parent).items():
         for position, link in enumerate(links):
             # A row that names the same parent in two columns counts once.
             twins = [other.column for other in links[:position] if other.role == link.role]
             counts = " AND ".join([link.is_set, *(f"NOT {link.column} <=> {twin}" for twin in twins)])
             target = (f"{source} AS {name}" for name, source in link.parent_key.items())
-            references.append(tables[child.name].where(counts).selectExpr(*target, "true AS is_child"))
+            mentions.append(tables[child.name].where(counts).selectExpr(*target, "true AS is_child"))
     targets = (
-        lookup(union_all(references), requests.select(*key).distinct(), key, "left_semi")
+        lookup(union_all(mentions), requests.select(*key).distinct(), key, "left_semi")
         .groupBy(*key)
         .agg(F.count_if("is_child").alias("children"), F.expr("bool_or(NOT is_child) AS is_present"))
         .where("is_present")

@@ -71,10 +71,11 @@ def uncleaned_turnovers(booking: DataFrame, cleaning_shift: DataFrame) -> DataFr
     comings_and_goings = "stack(2, start_date, true, NULL, end_date, false, end_date) AS (day, arrival, checkout)"
     cleanings = cleaning_shift.selectExpr(*ROOM.key, "shift_date AS day", "shift_date AS cleaned")
     events = union_all([booking.selectExpr(*ROOM.key, comings_and_goings), cleanings])
-    days = events.groupBy(*ROOM.key, "day").agg(*(F.max(name).alias(name) for name in ("arrival", "checkout", "cleaned")))
     so_far = Window.partitionBy(*ROOM.key).orderBy("day")
     dirty = (
-        days.withColumns({"last_checkout": F.max("checkout").over(so_far), "last_cleaned": F.max("cleaned").over(so_far)})
+        events.groupBy(*ROOM.key, "day")
+        .agg(*(F.max(name).alias(name) for name in ("arrival", "checkout", "cleaned")))
+        .withColumns({f"last_{name}": F.max(name).over(so_far) for name in ("checkout", "cleaned")})
         .where("arrival AND last_checkout IS NOT NULL AND (last_cleaned IS NULL OR last_cleaned < last_checkout)")
         .selectExpr(*ROOM.key, "day AS start_date", "last_checkout", "last_cleaned")
     )

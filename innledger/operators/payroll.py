@@ -95,11 +95,11 @@ def zero_balances(staff: DataFrame) -> DataFrame:
 def monthly_payslips(staff: DataFrame, shifts: DataFrame, opening_month: date | None) -> DataFrame:
     """What each cleaner and receptionist is ``paid`` at the close of each month in which shifts were entered.
 
-    Opening balances are paid in ``opening_month``; without one there is no close and no payslip.
+    Opening balances are paid in ``opening_month``, so everyone has a payslip for it.
     """
     paid_staff = staff.where(WORKS_SHIFTS)
     opening = paid_staff.selectExpr(*_PAYEE, "0L AS shifts", "salary AS pay")
-    opening = opening.withColumn("month", F.lit(opening_month).cast("date")).dropna(subset="month")
+    opening = opening.withColumn("month", F.lit(opening_month).cast("date"))
     worked = lookup(shifts, paid_staff.select(*_PAYEE), _PAYEE, "left_semi")
     worked = worked.select(*_PAYEE, F.expr("1L AS shifts"), "pay", month_of("entered_at").alias("month"))
     return (

@@ -34,7 +34,10 @@ def price_at_entry(booking: DataFrame, room: DataFrame, changes: DataFrame) -> D
 
     newest = prices.groupBy(*ROOM.key).agg(F.max_by("nightly_rate", "entered_at").alias("rate_now"))
     rooms = room.selectExpr(*ROOM.key, "nightly_rate AS opening_rate").join(newest, list(ROOM.key), "left")
-    rates = {"entry_rate": F.coalesce("rate_then", "opening_rate"), "current_rate": F.coalesce("rate_now", "opening_rate")}
+    rates = {
+        "entry_rate": F.coalesce("rate_then", "opening_rate"),
+        "current_rate": F.coalesce("rate_now", "opening_rate"),
+    }
     drift = money("nights * (current_rate - entry_rate)").alias("drift")
     return lookup(entered, rooms, ROOM.key, "inner").withColumns(rates).select(*BOOKING.key, *rates, drift)
 

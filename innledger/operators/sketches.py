@@ -43,7 +43,8 @@ def approx_distinct_clients(booking: DataFrame) -> DataFrame:
 def approx_bill_quantiles(folio: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per checkout month and ``percentile``: the number of ``bills`` and a ``total`` at about that rank."""
     totals = F.percentile_approx("total", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
-    monthly = folio.groupBy(month_of("end_date").alias("month")).agg(F.count("*").alias("bills"), totals.alias("totals"))
+    by_month = folio.groupBy(month_of("end_date").alias("month"))
+    monthly = by_month.agg(F.count("*").alias("bills"), totals.alias("totals"))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "totals")).alias("percentile", "total")
     return monthly.select("month", "bills", by_percentile).select("month", "percentile", "bills", "total")
 

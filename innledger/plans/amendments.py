@@ -4,21 +4,18 @@ Each job publishes the changed tables as one new version of ``out_dir`` and leav
 A version is computed from the inputs and the whole feed, so a rerun applies nothing twice.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.distributed.concurrency import run_together
 from innledger.distributed.groups import lookup, union_all
 from innledger.functions.money import money
 from innledger.functions.rules import is_valid
 from innledger.operators import billing, changes, keys, moves, payroll, postings
 from innledger.operators.database import Database, with_parents
 from innledger.plans.inputs import SHIFT_NAMES, kept_tables
-from innledger.schema import BOOKING, CLIENT, DINING, IS_SALARIED, ROOM, STAFF, TABLES, links_to
+from innledger.schema import BOOKING, CLIENT, DINING, IS_SALARIED, PARENT_TABLES, ROOM, STAFF, TABLES, links_to
 from innledger.sources.output import OutputFolder
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import materialize, materialize_all
 from innledger.sources.tables import InputFolder
 
 _NOT_APPLIED = f"outcome != '{changes.APPLIED}'"
@@ -74,20 +71,23 @@ def amend_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return judged.select("seq", "outcome", "start_date", "end_date", "room_no")
 
 
-def post_bill_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, compat: bool = False) -> DataFrame:
+def post_bill_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, compat: bool = False
+) -> DataFrame:
     """Post changed and cancelled parking and meals to each booking's stored ``extras``, and return the deltas."""
     source = InputFolder(spark, data_dir).verify("booking", "parking", "dining", "amendment")
-    tables = _stored_once(kept_tables(source, "booking", "parking", "dining"))
+    tables = materialize_all(kept_tables(source, "booking", "parking", "dining"))
     deltas = materialize(postings.bill_deltas(**tables, amendment=source["amendment"]))
     opening = billing.add_extras(**tables).withColumn("extras", money("parking_charge + dining_charge"))
-    OutputFolder(spark, out_dir).publish({"extras": postings.post_changes(opening, deltas, BOOKING.key, "extras", compat)})
+    extras = postings.post_changes(opening, deltas, BOOKING.key, "extras", compat)
+    OutputFolder(spark, out_dir).publish({"extras": extras})
     return deltas
 
 
 def post_pay_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None, compat: bool = False) -> DataFrame:
     """Post re-rated, reassigned and cancelled shifts to each person's stored ``pay``, and return the deltas."""
     source = InputFolder(spark, data_dir).verify(*SHIFT_NAMES, "amendment")
-    shifts = _stored_once(kept_tables(source, *SHIFT_NAMES))
+    shifts = materialize_all(kept_tables(source, *SHIFT_NAMES))
     deltas = materialize(postings.pay_deltas(shifts, source["amendment"]))
     pay = postings.post_changes(payroll.paid_shifts(shifts), deltas, STAFF.key, "pay", compat)
     OutputFolder(spark, out_dir).publish({"pay": pay})
@@ -107,9 +107,11 @@ def cascade_rekey_parents(spark: SparkSession, data_dir: str, out_dir: str | Non
 def delete_unreferenced(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete parent rows on request, except those that other rows still link to."""
     source = InputFolder(spark, data_dir).verify(*TABLES, "amendment")
-    parents = [table for table in TABLES.values() if table.code]
-    requests = {parent: changes.changes_to(source["amendment"], parent, "delete").distinct() for parent in parents}
-    judged = _stored_once({parent.name: keys.delete_unreferenced(source, parent, requests[parent]) for parent in parents})
+    judged = {}
+    for parent in PARENT_TABLES:
+        requests = changes.changes_to(source["amendment"], parent, "delete").distinct()
+        judged[parent.name] = keys.delete_unreferenced(source, parent, requests)
+    judged = materialize_all(judged)
     remaining = {name: keys.without_deleted(source[name], TABLES[name], rows) for name, rows in judged.items()}
     outcomes = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in judged.items())
     OutputFolder(spark, out_dir).publish({**remaining, "blocked": outcomes.where("outcome = 'blocked'")})
@@ -132,11 +134,7 @@ def resolve_client_rekeys(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _cascade_rekey(spark: SparkSession, data_dir: str, out_dir: str | None, *parents: str) -> DataFrame:
     affected = {child.name for name in parents for child in links_to(TABLES[name])}
     source = InputFolder(spark, data_dir).verify(*affected.union(parents), "amendment")
-    mappings = _stored_once({name: keys.rekey_mapping(source[name], source["amendment"], TABLES[name]) for name in parents})
-    rekeyed, log = keys.cascade_rekey(source, mappings)
+    mappings = {name: keys.rekey_mapping(source[name], source["amendment"], TABLES[name]) for name in parents}
+    rekeyed, log = keys.cascade_rekey(source, materialize_all(mappings))
     OutputFolder(spark, out_dir).publish(rekeyed)
     return log
-
-
-def _stored_once(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return dict(zip(tables, run_together(partial(materialize, rows) for rows in tables.values())))

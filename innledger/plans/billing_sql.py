@@ -81,6 +81,7 @@ rates AS (
     LEFT JOIN rate_changes c USING (property_id, room_no)
     GROUP BY ALL
 )
-SELECT property_id, booking_id, entry_rate, current_rate, (nights * (current_rate - entry_rate))::DECIMAL(18, 2) AS drift
+SELECT property_id, booking_id, entry_rate, current_rate,
+       (nights * (current_rate - entry_rate))::DECIMAL(18, 2) AS drift
 FROM rates
 """

@@ -63,10 +63,13 @@ def admit_booking_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     source = InputFolder(spark, data_dir).verify(*with_parents(["booking"]), "intake")
     output = OutputFolder(spark, out_dir)
-    if not output.has(0):
-        output.publish({"booking": Database(source, ["booking"]).stored("booking")}, version=0)
-    masters = Database(source, ["room", "client", "promotion"])
-    parents = {name: masters.admitted(name) for name in masters.judged}
+    masters = with_parents(["booking"])[:-1]
+    if output.has(0):
+        database = Database(source, masters)
+    else:
+        database = Database(source, ["booking"])
+        output.publish({"booking": database.stored("booking")})
+    parents = {name: database.admitted(name) for name in masters}
 
     readable, unreadable = _new_rows(source, BOOKING, output)
     judged = materialize(union_all([admit_batch(readable, BOOKING, parents, output.appended("booking")), unreadable]))

@@ -4,7 +4,8 @@ from innledger.plans.inputs_sql import INTAKE_ROWS
 
 COERCE_DINING_TEXT = f"""
 WITH {INTAKE_ROWS}
-SELECT seq, property_id, dining_date, time_s, table_no, seats, price_per_seat::DECIMAL(5, 2) AS price_per_seat, booking_id
+SELECT seq, property_id, dining_date, time_s, table_no, seats,
+       price_per_seat::DECIMAL(5, 2) AS price_per_seat, booking_id
 FROM typed WHERE table_name = 'dining'
 """
 

@@ -1,16 +1,12 @@
 """Audits of the raw tables against the schema. All rows count, valid or not."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger.distributed.concurrency import run_together
 from innledger.distributed.groups import union_all
 from innledger.functions.rules import range_rules, value_list_rules
 from innledger.operators import intake, integrity
 from innledger.schema import BOOKING, CLIENT, REQUEST_TABLES, TABLES
 from innledger.sources.output import OutputFolder
-from innledger.sources.scratch import materialize
 from innledger.sources.tables import InputFolder, register_views
 
 
@@ -68,9 +64,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each property's invalid, repeated, orphaned and clean requests, and store those that are not clean."""
     source = InputFolder(spark, data_dir)
-    categorized = run_together(
-        partial(materialize, integrity.categorize(source[table.name], table, source)) for table in REQUEST_TABLES
-    )
-    by_table = dict(zip(REQUEST_TABLES, categorized))
-    OutputFolder(spark, out_dir).publish({table.name: rows.where("category != 'clean'") for table, rows in by_table.items()})
-    return union_all(integrity.scorecard(rows, table) for table, rows in by_table.items())
+    flawed = {table.name: integrity.flawed_rows(source[table.name], table, source) for table in REQUEST_TABLES}
+    output = OutputFolder(spark, out_dir).publish(flawed)
+    return union_all(integrity.scorecard(source[name], output.latest(name), TABLES[name]) for name in flawed)

@@ -42,12 +42,10 @@ def load_master_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load staff, offers, clients, rooms and promotions, and give each row's outcome."""
     names = [table.name for table in MASTER_TABLES]
     database = _load(InputFolder(spark, data_dir), *names)
-    output = OutputFolder(spark, out_dir).publish(_stored_and_refused(database, names))
+    OutputFolder(spark, out_dir).publish(_stored_and_refused(database, names))
     return union_all(
-        union_all([output.latest(name), output.latest(f"quarantine/{name}")]).select(
-            F.lit(name).alias("table_name"), row_ref(TABLES[name]), F.expr("coalesce(outcome, 'stored') AS outcome")
-        )
-        for name in names
+        rows.select(F.lit(name).alias("table_name"), row_ref(TABLES[name]), "outcome")
+        for name, rows in database.judged.items()
     )
 
 
@@ -80,11 +78,13 @@ def settle_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the bill of every admitted booking, with its admitted parking and meals."""
     bills = _load(InputFolder(spark, data_dir), "parking", "dining").bills()
     bills = bills.select(*BOOKING.key, "client_id", "room_no", "start_date", "end_date", *CHARGES)
+    # Desks look bills up by room and dates, and in this order Parquet's statistics let them skip the rest.
+    bills = bills.sortWithinPartitions("property_id", "room_no", "start_date")
     return OutputFolder(spark, out_dir).publish({"bills": bills}).latest("bills")
 
 
 def month_end_payroll(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Close payroll for every month: store the payslips together with the staff's zeroed balances."""
+    """Close payroll for every month: store each month's payslips together with the staff's zeroed balances."""
     source = InputFolder(spark, data_dir)
     database = _load(source, *SHIFT_NAMES)
     staff = database.admitted("staff")
@@ -93,7 +93,8 @@ def month_end_payroll(spark: SparkSession, data_dir: str, out_dir: str | None =
         "payslips": payroll.monthly_payslips(staff, shifts, _opening_month(source)),
         "staff": payroll.zero_balances(staff),
     }
-    return OutputFolder(spark, out_dir).publish(closed).latest("payslips")
+    output = OutputFolder(spark, out_dir).publish(closed, partitions={"payslips": "month"})
+    return output.latest("payslips").select(*closed["payslips"].columns)
 
 
 def publish_owner_reports(
@@ -114,8 +115,8 @@ def publish_owner_reports(
     bills, client = materialize(database.bills()), database.admitted("client")
     spenders = reports.high_spenders(client, bills, threshold, by=["property_id"])
     summary = reports.owner_summary(properties(source), bills, spenders, revenue_period, guest_period)
-    month = f"{guest_period.first:%B}".lower()
-    titles = {"revenue": f"revenue_{revenue_period.first.year}", "guests": f"{month}_guests", "bookings": f"{month}_bookings"}
+    year, month = revenue_period.first.year, f"{guest_period.first:%B}".lower()
+    titles = {"revenue": f"revenue_{year}", "guests": f"{month}_guests", "bookings": f"{month}_bookings"}
     report_set = {
         "summary": summary.withColumnsRenamed(titles),
         "high_spenders": spenders,

@@ -45,7 +45,8 @@ ORDER BY last_name, first_name, property_id, booking_id
 
 TOP_CLIENTS = f"""
 WITH {KEPT_ROWS}, {BILLS}
-SELECT property_id, (row_number() OVER (PARTITION BY property_id ORDER BY sum(total) DESC, client_id))::INTEGER AS place,
+SELECT property_id,
+       (row_number() OVER (PARTITION BY property_id ORDER BY sum(total) DESC, client_id))::INTEGER AS place,
        client_id, count(*) AS stays, sum(total)::DECIMAL(18, 2) AS spend
 FROM bills GROUP BY property_id, client_id QUALIFY place <= 10
 """

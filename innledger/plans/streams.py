@@ -1,88 +1,111 @@
-"""The streaming flows, run to completion over stored tables that arrive in several deliveries.
+"""The streaming flows as jobs that catch up and stop, keeping their tables and state in ``out_dir``.
 
-To keep one running on live files, build it from ``innledger.streaming`` with an ``Inbox`` and start it.
+With an ``inbox_dir``, a run takes in the files that have arrived there since the last one, and reads
+only static tables from ``data_dir``. Without one, the stored tables are replayed in several deliveries.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.plans.inputs import SHIFT_NAMES
 from innledger.schema import BOOKING
+from innledger.sources.output import OutputFolder
 from innledger.sources.tables import InputFolder
 from innledger.streaming import admission, balances, feeds, pricing
-from innledger.streaming.runner import replay
+from innledger.streaming.runner import Flow, Inbox, replay
 
 
-def stream_bill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bill_balances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Each booking's parking and restaurant balance, kept up to date as postings arrive."""
     source = InputFolder(spark, data_dir)
-    return replay(
-        _pick(source, "parking", "dining"),
-        lambda inbox, output: balances.bill_balances(inbox["parking"], inbox["dining"], source.kept("booking"), output),
-    )
+    make_flow = partial(balances.bill_balances, booking=source.kept("booking"))
+    return _run(make_flow, source, ["parking", "dining"], out_dir, inbox_dir)
 
 
-def stream_pay_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pay_balances(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Each cleaner's and receptionist's salary, kept up to date as shifts arrive."""
     source = InputFolder(spark, data_dir)
-    return replay(
-        _pick(source, *SHIFT_NAMES),
-        lambda inbox, output: balances.pay_balances(_pick(inbox, *SHIFT_NAMES), source.kept("staff"), output),
-    )
+    make_flow = partial(balances.pay_balances, staff=source.kept("staff"))
+    return _run(make_flow, source, SHIFT_NAMES, out_dir, inbox_dir)
 
 
-def stream_room_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_room_admission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Room requests accepted or refused as they arrive, each refusal with the request that blocks it."""
-    tables = _pick(InputFolder(spark, data_dir), "booking")
-    return replay(tables, lambda inbox, output: admission.room_admission(inbox["booking"], output))
+    return _run(admission.room_admission, InputFolder(spark, data_dir), ["booking"], out_dir, inbox_dir)
 
 
-def stream_table_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_admission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Restaurant reservations accepted or refused as they arrive."""
-    tables = _pick(InputFolder(spark, data_dir), "dining")
-    return replay(tables, lambda inbox, output: admission.table_admission(inbox["dining"], output))
+    return _run(admission.table_admission, InputFolder(spark, data_dir), ["dining"], out_dir, inbox_dir)
 
 
-def stream_parking_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parking_admission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Parking requests accepted or refused as they arrive."""
     source = InputFolder(spark, data_dir)
-    return replay(
-        _pick(source, "parking"),
-        lambda inbox, output: admission.parking_admission(inbox["parking"], source.kept("booking"), output),
-    )
+    make_flow = partial(admission.parking_admission, booking=source.kept("booking"))
+    return _run(make_flow, source, ["parking"], out_dir, inbox_dir)
 
 
-def stream_shift_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shift_admission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Desk and cleaning shifts held to their daily limits as they arrive."""
-    tables = _pick(InputFolder(spark, data_dir), *SHIFT_NAMES)
-    return replay(tables, lambda inbox, output: admission.shift_admission(_pick(inbox, *SHIFT_NAMES), output))
+    return _run(admission.shift_admission, InputFolder(spark, data_dir), SHIFT_NAMES, out_dir, inbox_dir)
 
 
-def stream_intake_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_intake_bookings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Arriving text rows as typed booking requests, each once however often it is delivered."""
-    tables = _pick(InputFolder(spark, data_dir), "intake")
-    return replay(tables, lambda inbox, output: feeds.typed_intake(inbox["intake"], BOOKING, output)).drop("entered_at")
+    source = InputFolder(spark, data_dir)
+    make_flow = partial(feeds.typed_intake, table=BOOKING)
+    return _run(make_flow, source, ["intake"], out_dir, inbox_dir).drop("entered_at")
 
 
-def stream_room_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_room_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """The price list, kept current from changes that may come out of order or twice."""
     source = InputFolder(spark, data_dir)
-    tables = _pick(source, "amendment")
-    return replay(tables, lambda inbox, output: feeds.room_rates(inbox["amendment"], source["room"], output))
+    make_flow = partial(feeds.room_rates, room=source["room"])
+    return _run(make_flow, source, ["amendment"], out_dir, inbox_dir)
 
 
-def stream_parking_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parking_pricing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Parking charges when requests and their bookings both arrive as streams, in either order."""
-    tables = _pick(InputFolder(spark, data_dir), "parking", "booking")
-    return replay(tables, lambda inbox, output: pricing.parking_pricing(inbox["parking"], inbox["booking"], output))
+    return _run(pricing.parking_pricing, InputFolder(spark, data_dir), ["parking", "booking"], out_dir, inbox_dir)
 
 
-def stream_booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_booking_pace(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Each property's booking demand over a sliding week."""
-    tables = _pick(InputFolder(spark, data_dir), "booking")
-    return replay(tables, lambda inbox, output: feeds.booking_pace(inbox["booking"], output))
-
-
-def _pick(tables: Mapping[str, DataFrame], *names: str) -> dict[str, DataFrame]:
-    return {name: tables[name] for name in names}
+    return _run(feeds.booking_pace, InputFolder(spark, data_dir), ["booking"], out_dir, inbox_dir)
+
+
+def _run(
+    make_flow: Callable[..., Flow],
+    source: InputFolder,
+    streamed: Sequence[str],
+    out_dir: str | None,
+    inbox_dir: str | None,
+) -> DataFrame:
+    output = OutputFolder(source.spark, out_dir)
+    if inbox_dir is None:
+        return replay({name: source[name] for name in streamed}, make_flow, output).result()
+    inbox = Inbox(source.spark, inbox_dir)
+    return make_flow(**{name: inbox[name] for name in streamed}, output=output).catch_up().result()

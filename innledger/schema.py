@@ -71,6 +71,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def is_request(self) -> bool:
+        """Whether rows arrive one by one with a ``seq``, and may repeat a key. Master keys never repeat."""
+        return "seq" in self.types
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {spark_type}" for name, spark_type in self.types.items())
@@ -217,6 +222,7 @@ CLEANING_SHIFT = Table(
 MASTER_TABLES = (STAFF, DISCOUNT, CLIENT, ROOM, PROMOTION)
 SHIFT_TABLES = (RECEPTION_SHIFT, CLEANING_SHIFT)
 REQUEST_TABLES = (BOOKING, PARKING, DINING, *SHIFT_TABLES)
+PARENT_TABLES = (*MASTER_TABLES, BOOKING)
 
 # Parents come before their children.
 TABLES = {table.name: table for table in MASTER_TABLES + REQUEST_TABLES}

@@ -9,8 +9,12 @@ SETTINGS = {
     # Adaptive execution splits the partitions of hot join keys and broadcasts sides it has measured.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Recording the call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method beyond this size, which parsing a wide text row would exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs a few hundred generated classes; the default cache of 100 would keep recompiling them.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }

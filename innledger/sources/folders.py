@@ -24,5 +24,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def move(self, name: str, path: str) -> None:
+        """Move an entry to another path on the same file system."""
+        if not self._files.rename(self._child(name), self._to_hadoop(path)):
+            raise OSError(f"could not move {self.path}/{name} to {path}")
+
     def _child(self, name: str):
         return self._to_hadoop(f"{self.path}/{name}")

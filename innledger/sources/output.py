@@ -33,14 +33,26 @@ class OutputFolder:
     def has(self, version: int) -> bool:
         return bool(self._committed([version]))
 
-    def publish(self, tables: Mapping[str, DataFrame], version: int | None = None) -> "OutputFolder":
-        """Write ``tables`` as the next version, or as ``version`` unless that is already there."""
+    def paths(self, versions: Iterable[int] | None = None) -> list[str]:
+        """The folders of all published versions, or of the given ones."""
+        return [f"{self.path}/{attempt}" for attempt in self._committed(versions).values()]
+
+    def publish(
+        self, tables: Mapping[str, DataFrame], version: int | None = None, partitions: Mapping[str, str] | None = None
+    ) -> "OutputFolder":
+        """Write ``tables`` as the next version, or as ``version`` unless that is already there.
+
+        ``partitions`` names, per table, a column whose values get a subfolder each.
+        """
         if version is None:
             version = max(self.versions(), default=-1) + 1
         elif self.has(version):
             return self
         attempt = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        run_together(partial(rows.write.parquet, f"{self.path}/{attempt}/{name}") for name, rows in tables.items())
+        run_together(
+            partial(rows.write.parquet, f"{self.path}/{attempt}/{name}", partitionBy=(partitions or {}).get(name))
+            for name, rows in tables.items()
+        )
         self._folder.touch(f"_committed/{attempt}")
         self._schemas.update({name: rows.schema for name, rows in tables.items()})
         return self
@@ -51,7 +63,7 @@ class OutputFolder:
 
     def appended(self, name: str, versions: Iterable[int] | None = None) -> DataFrame:
         """A table that every version adds to: its rows in all versions, or in the given ones."""
-        paths = [f"{self.path}/{attempt}/{name}" for attempt in self._committed(versions).values()]
+        paths = [f"{path}/{name}" for path in self.paths(versions)]
         if not paths:
             raise FileNotFoundError(f"no version of {name} has been published in {self.path}")
         reader = self.spark.read

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.distributed.concurrency import run_together
 from innledger.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,6 +37,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _round_trip(rows.sparkSession, rows, ScratchFolder(rows.sparkSession), partition_by)
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several tables side by side."""
+    return dict(zip(tables, run_together(partial(materialize, rows) for rows in tables.values())))
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for long-running streams: the copy, read through ``spark``, ends with the block."""

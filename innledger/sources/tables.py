@@ -1,6 +1,6 @@
 """Reading the input tables under their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,9 @@ def verify_schema(spark: SparkSession, path: str, table: Table) -> None:
 
 
 def kept_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The valid rows, and of valid requests that share a key only the first. Master keys never repeat."""
+    """The valid rows, and of valid requests that share a key only the first."""
     valid = rows.where(is_valid(table))
-    return first_per_key(valid, table.key) if "seq" in table.columns else valid
+    return first_per_key(valid, table.key) if table.is_request else valid
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
@@ -43,7 +43,7 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-class InputFolder:
+class InputFolder(Mapping[str, DataFrame]):
     """A folder with one ``<table>.parquet`` file or directory per table. ``folder[name]`` is all its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,6 +57,12 @@ class InputFolder:
             self._opened[name] = load_table(self.spark, self._path_of(name), TABLES_AND_FEEDS[name])
         return self._opened[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES_AND_FEEDS)
+
+    def __len__(self) -> int:
+        return len(TABLES_AND_FEEDS)
+
     def valid(self, name: str) -> DataFrame:
         return self[name].where(is_valid(TABLES[name]))
 

@@ -7,7 +7,7 @@ their answer from a join, and a flood of requests for one room never lands on on
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from innledger.functions.dates import sitting_range, stay_range
 from innledger.functions.rules import is_valid
 from innledger.operators.billing import with_stay
 from innledger.policy import SHIFTS_PER_DAY
-from innledger.schema import BOOKING, DINING, PARKING, TABLES
+from innledger.schema import BOOKING, CLEANING_SHIFT, DINING, PARKING, RECEPTION_SHIFT
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialize
 from innledger.streaming.runner import Flow
@@ -90,19 +90,20 @@ def table_admission(dining: DataFrame, output: OutputFolder) -> Flow:
     return stream_admission(requests, rule, ["seq", "property_id", *_BLOCKED_OR_NOT], output)
 
 
-def shift_admission(shift_streams: Mapping[str, DataFrame], output: OutputFolder) -> Flow:
+def shift_admission(reception_shift: DataFrame, cleaning_shift: DataFrame, output: OutputFolder) -> Flow:
     """Give each valid shift an ``outcome``: duplicate, over_quota or admitted."""
+    kinds = ((reception_shift, RECEPTION_SHIFT, "slot"), (cleaning_shift, CLEANING_SHIFT, "room_no"))
     requests = union_all(
-        stream.where(is_valid(TABLES[name])).selectExpr(
+        stream.where(is_valid(table)).selectExpr(
             "seq",
-            f"'{name}' AS table_name",
+            f"'{table.name}' AS table_name",
             "property_id",
             *_calendar("shift_date"),
-            f"string({TABLES[name].key[-1]}) AS post",
+            f"string({post}) AS post",
             "employee_id",
-            f"{SHIFTS_PER_DAY[name]} AS quota",
+            f"{SHIFTS_PER_DAY[table.name]} AS quota",
         )
-        for name, stream in shift_streams.items()
+        for stream, table, post in kinds
     )
     rule = Rule(["table_name", "property_id", "fortnight"], ["day", "post", "employee_id", "quota"], _post_holders)
     outcome = "CASE WHEN holder = seq THEN 'admitted' WHEN holder < seq THEN 'duplicate' ELSE 'over_quota' END"

@@ -1,6 +1,6 @@
 """Running bills and salaries. Requests must arrive in ``seq`` order from batch to batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from innledger.functions.money import money
 from innledger.functions.rules import is_valid, key_text
 from innledger.operators.billing import meal_charge
 from innledger.operators.payroll import paid_shifts
-from innledger.schema import BOOKING, DINING, PARKING, STAFF, TABLES, Table
+from innledger.schema import BOOKING, DINING, PARKING, SHIFT_TABLES, STAFF, Table
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialize
 from innledger.streaming.arrivals import first_arrivals
@@ -56,10 +56,11 @@ def bill_balances(parking: DataFrame, dining: DataFrame, booking: DataFrame, out
     return stream_balances(union_all([spots, meals]), price, KeyedTable(output, "balances", account), "balance")
 
 
-def pay_balances(shift_streams: Mapping[str, DataFrame], staff: DataFrame, output: OutputFolder) -> Flow:
+def pay_balances(reception_shift: DataFrame, cleaning_shift: DataFrame, staff: DataFrame, output: OutputFolder) -> Flow:
     """The ``salary`` of everyone with a shift. ``staff`` is a static table that holds the opening balances."""
     account = list(STAFF.key)
-    shifts = paid_shifts({name: _items(stream, TABLES[name]) for name, stream in shift_streams.items()})
+    streams = zip(SHIFT_TABLES, (reception_shift, cleaning_shift))
+    shifts = paid_shifts({table.name: _items(stream, table) for table, stream in streams})
 
     def price(postings: DataFrame) -> DataFrame:
         return _summed(postings, account, ["amount"]).join(staff.selectExpr(*account, "salary AS opening"), account)

@@ -19,14 +19,13 @@ from innledger.streaming.runner import Flow
 def typed_intake(intake: DataFrame, table: Table, output: OutputFolder) -> Flow:
     """Append each text row for ``table`` once: typed if it is readable and valid, otherwise to quarantine."""
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        judged = judge_rows(rows, [table])
+    def write(judged: DataFrame, batch_id: int) -> None:
         staged = judged.where("outcome = 'staged'").select(*table.columns)
         quarantined = judged.where("outcome != 'staged'").select(*INTAKE.columns, "outcome", "bad_column")
         output.publish({table.name: staged, "quarantine": quarantined}, batch_id)
 
     arrivals = first_arrivals(intake.where(F.col("table_name") == table.name), ["seq"])
-    return Flow(arrivals, output, write, partial(output.appended, table.name))
+    return Flow(judge_rows(arrivals, [table]), output, write, partial(output.appended, table.name))
 
 
 def room_rates(amendment: DataFrame, room: DataFrame, output: OutputFolder) -> Flow:

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.groups import union_all
 from innledger.functions.rules import is_valid
-from innledger.operators.billing import spot_charge
+from innledger.operators.billing import spot_charge, with_stay
 from innledger.schema import BOOKING, PARKING
 from innledger.sources.output import OutputFolder
 from innledger.streaming.arrivals import first_arrivals
@@ -32,7 +32,7 @@ def parking_pricing(parking: DataFrame, booking: DataFrame, output: OutputFolder
         if batch_id:
             unpriced = unpriced.unionByName(output.appended("waiting", [batch_id - 1]))
             known = known.unionByName(output.appended("stays"))
-        priced = lookup(unpriced, known, BOOKING.key, "inner").select("seq", *PARKING.key, spot_charge().alias("charge"))
+        priced = with_stay(unpriced, known).select("seq", *PARKING.key, spot_charge().alias("charge"))
         waiting = unpriced.join(priced, "seq", "left_anti")
         output.publish({"priced": priced, "waiting": waiting, "stays": new_stays}, batch_id)
 

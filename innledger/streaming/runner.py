@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.distributed.concurrency import run_together
 from innledger.schema import TABLES_AND_FEEDS
+from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
-from innledger.sources.scratch import ScratchFolder, materialized
+from innledger.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -24,20 +25,25 @@ class Flow:
 
     rows: DataFrame
     output: OutputFolder
-    write: Callable[[DataFrame, int], object]
+    write: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output_mode: str = "update"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume. Without a ``trigger`` it takes all files that have arrived and then ends."""
+        """Start, or resume from the checkpoint in ``output``, with a trigger such as ``processingTime``."""
         return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.path}/_checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**trigger)
             .foreachBatch(self._handle)
             .start()
         )
 
+    def catch_up(self) -> "Flow":
+        """Take in all the files that have arrived since the last run, and stop."""
+        self.start(availableNow=True).awaitTermination()
+        return self
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch updates the state exactly once, however often ``write`` reads it. It also
         # brings the rows back to a session with adaptive execution, which stateful streams turn off.
@@ -47,7 +53,7 @@ class Flow:
 
 
 class Inbox:
-    """A folder into which files arrive as ``<table>/*.parquet``. ``inbox[name]`` is a stream of their rows.
+    """A folder with a subfolder per table, into which Parquet files arrive. ``inbox[name]`` streams their rows.
 
     ``max_files`` limits a micro-batch, oldest files first. Where arrival order matters, use it only
     if the files themselves are written in ``seq`` order.
@@ -60,32 +66,39 @@ class Inbox:
 
     def __getitem__(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(TABLES_AND_FEEDS[name].ddl).options(**self._options)
-        return reader.parquet(f"{self.path}/{name}")
-
-    def deliver(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to the named tables. A flow that is not running sees them all in its next batch."""
-        run_together(partial(rows.write.parquet, f"{self.path}/{name}", "append") for name, rows in tables.items())
+        return reader.parquet(f"{self.path}/{name}", recursiveFileLookup=True)
 
 
 def replay(
-    tables: Mapping[str, DataFrame], make_flow: Callable[[Inbox, OutputFolder], Flow], deliveries: int = 3
-) -> DataFrame:
-    """What a flow makes of stored tables when they arrive in consecutive ranges of ``seq``.
+    tables: Mapping[str, DataFrame], make_flow: Callable[..., Flow], output: OutputFolder, deliveries: int = 3
+) -> Flow:
+    """Backfill ``output`` by delivering stored tables to a flow in consecutive ranges of ``seq``.
 
-    The flow stops after each delivery and resumes from its checkpoint, like a scheduled job.
+    ``make_flow`` gets one stream per table, and ``output``, as keywords. The flow stops after each
+    delivery and resumes from its checkpoint, and a replay that was stopped goes on where it left off.
     """
-    spark = next(iter(tables.values())).sparkSession
-    inbox, flow = Inbox(spark, ScratchFolder(spark).path), None
-    parts = run_together(partial(_split_by_arrival, rows, deliveries) for rows in tables.values())
-    for delivery in zip(*parts):
-        inbox.deliver(dict(zip(tables, delivery)))
-        flow = flow or make_flow(inbox, OutputFolder(spark))
-        flow.start().awaitTermination()
-    return flow.result()
-
-
-def _split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
+    spark = output.spark
+    held = OutputFolder(spark, f"{output.path}/_deliveries")
+    if not held.has(0):
+        split = run_together(partial(_split_by_arrival, name, rows, deliveries) for name, rows in tables.items())
+        held.publish({path: rows for parts in split for path, rows in parts.items()})
+
+    inbox = Inbox(spark, f"{output.path}/_inbox")
+    for name in tables:
+        Folder(spark, f"{inbox.path}/{name}").create()
+    flow = make_flow(**{name: inbox[name] for name in tables}, output=output)
+    (undelivered,) = (Folder(spark, path) for path in held.paths())
+    for delivery in range(deliveries):
+        due = [f"{name}/{delivery}" for name in tables if undelivered.names(f"{name}/{delivery}")]
+        for part in due:
+            undelivered.move(part, f"{inbox.path}/{part}")
+        if due or delivery == deliveries - 1:
+            flow.catch_up()
+    return flow
+
+
+def _split_by_arrival(name: str, rows: DataFrame, parts: int) -> dict[str, DataFrame]:
     starts = rows.agg(F.percentile_approx("seq", [part / parts for part in range(parts)], 100)).first()[0]
     reached = [F.col("seq") >= start for start in starts or [0] * parts]
-    edges = [F.lit(True), *reached[1:], F.lit(False)]
-    return [rows.where(this & ~following) for this, following in pairwise(edges)]
+    edges = pairwise([F.lit(True), *reached[1:], F.lit(False)])
+    return {f"{name}/{part}": rows.where(this & ~following) for part, (this, following) in enumerate(edges)}

@@ -126,7 +126,7 @@ class _Generator:
             row |= {"client_id": f"C{self.random.randint(25, 70)}", "offer_code": self.random.choice([*_OFFERS, None])}
         fields = [self.as_text(field.type, row[field.name]) for field in TABLES[name].fields]
         fields = self.mostly(fields, None, [], fields[:-1], fields + ["surplus"])
-        return {"property_id": row["property_id"], "table_name": self.mostly(name, None, name.upper()), "fields": fields}
+        return row | {"table_name": self.mostly(name, None, name.upper()), "fields": fields}
 
     def as_text(self, kind: str, value) -> str | None:
         if self.chance(0.06):

@@ -1,7 +1,6 @@
 """The jobs whose result depends on arrival order agree with a clerk who enters one row at a time."""
 
 from collections import Counter
-from datetime import date
 
 import pytest
 
@@ -102,11 +101,11 @@ def test_owner_summary_covers_admitted_bills(data):
     for key in grouped(data.rows("room"), "property_id"):
         bills = grouped(clerk.bills, "property_id")[key]
         year = [bill.total for bill in bills if bill.start_date.year == bill.end_date.year == 2018]
-        month = [bill.guests for bill in bills if date(2018, 9, 1) <= bill.start_date < bill.end_date < date(2018, 10, 1)]
+        month = [bill.guests for bill in bills if f"{bill.start_date:%Y-%m}" == f"{bill.end_date:%Y-%m}" == "2018-09"]
         spenders = [clerk.clients[(bill.client_id,)] for bill in bills if bill.total > 1000]
         names = grouped(spenders, "first_name", "last_name")
         both = sum(bool(bill.spots and bill.meals) for bill in bills)
-        expected.append((*key, sum(year) if year else None, sum(month) if month else None, len(month), len(names), both))
+        expected.append((*key, sum(year) if year else None, sum(month) or None, len(month), len(names), both))
     assert_same_rows(data.run(loading.publish_owner_reports), expected)
 
 

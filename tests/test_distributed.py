@@ -23,7 +23,8 @@ ROTA = Contest(("scope",), quotas={"code": 1, "room": 3})
 
 def requests_from(spark, rows):
     numbered = [(seq, 0, *row) for seq, row in enumerate(rows)]
-    return materialize(spark.createDataFrame(numbered, "seq long, scope int, code int, room int, lo int, hi int").coalesce(2))
+    schema = "seq long, scope int, code int, room int, lo int, hi int"
+    return materialize(spark.createDataFrame(numbered, schema).coalesce(2))
 
 
 def admitted_one_by_one(rows, contest):
@@ -60,7 +61,10 @@ def test_first_come_matches_admitting_one_by_one(spark, contest, wishes):
 
 
 def _random_requests(draw=random.Random(3).randint):
-    return [(draw(0, 300) * draw(0, 1), draw(0, 40) * draw(0, 1), lo := draw(0, 9), lo + draw(1, 2)) for _ in range(1500)]
+    """Half of them ask for code 0, and half for room 0."""
+    return [
+        (draw(0, 300) * draw(0, 1), draw(0, 40) * draw(0, 1), lo := draw(0, 9), lo + draw(1, 2)) for _ in range(1500)
+    ]
 
 
 @pytest.mark.parametrize("contest", [ROOMS, ROTA], ids=["rooms", "rota"])
@@ -84,7 +88,9 @@ def test_a_crowded_scope_is_judged_exactly_and_never_in_one_task(cramped_spark,
 
 def test_running_measures_equal_plain_windows_and_spread_a_hot_group(cramped_spark):
     rows = cramped_spark.range(3000).selectExpr(
-        "IF(id % 5 < 4, 7, id % 50) AS owner", "hash(id) AS moment", "IF(id % 997 < 2 OR id % 5 = 4, id, NULL) AS amount"
+        "IF(id % 5 < 4, 7, id % 50) AS owner",
+        "hash(id) AS moment",
+        "IF(id % 997 < 2 OR id % 5 = 4, id, NULL) AS amount",
     )
     groups = OrderedGroups.of(rows, ["owner"], ["moment"])
     measured = groups.with_columns(total=running_sum("amount"), before=previous("amount"), after=following("amount"))

@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pytest
 
-from innledger.functions.money import discounted, discounted_single_precision
+from innledger.functions.money import discounted, discounted_single_precision, money
 from innledger.functions.text import read_text, text_problem
 from innledger.schema import FIELDS
 from tests.support.datasets import assert_same_rows
@@ -48,14 +48,16 @@ def test_text_is_either_read_or_given_a_problem(spark, column):
     expected = [(None, None, None), *((text, value, None) for text, value in values.items())]
     expected += [(text, None, problem) for problem, texts in problems.items() for text in texts]
     texts = spark.createDataFrame([row[:1] for row in expected], "raw string")
-    assert_same_rows(texts.select("raw", read_text("raw", FIELDS[column]), text_problem("raw", FIELDS[column])), expected)
+    judged = texts.select("raw", read_text("raw", FIELDS[column]), text_problem("raw", FIELDS[column]))
+    assert_same_rows(judged, expected)
 
 
 def test_both_discount_rules_match_python_for_every_percentage(spark):
     def half_up(amount: Decimal, places: int) -> Decimal:
         return amount.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 
-    grid = spark.range(20_000).selectExpr("CAST((id DIV 100) * 12.55 AS decimal(18,2)) AS gross", "smallint(id % 100) AS pct")
+    grid = spark.range(20_000).selectExpr("id DIV 100 AS step", "smallint(id % 100) AS pct")
+    grid = grid.select(money("step * 12.55").alias("gross"), "pct")
     rows = grid.select("*", discounted("gross", "pct"), discounted_single_precision("gross", "pct")).collect()
     for gross, pct, exact, legacy in rows:
         assert exact == half_up(gross * (100 - pct) / 100, 2)

@@ -22,9 +22,11 @@ from tests.support.small_hotel import booking, dining, parking
 @pytest.fixture(scope="module")
 def many_requests(spark):
     """Far more clients than any sketch holds. Client 0 makes a third of the requests, 1 and 2 a small share."""
-    client = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 600 IN (1, 2, 4) THEN 1 WHEN id % 1200 IN (5, 7, 8) THEN 2 ELSE id END"
     return spark.range(240_000).selectExpr(
-        "id % 2 AS property_id", "date_add(DATE '2018-01-01', int(id % 59)) AS start_date", f"string({client}) AS client_id"
+        "id % 2 AS property_id",
+        "date_add(DATE '2018-01-01', int(id % 59)) AS start_date",
+        """string(CASE WHEN id % 3 = 0 THEN 0 WHEN id % 600 IN (1, 2, 4) THEN 1
+                       WHEN id % 1200 IN (5, 7, 8) THEN 2 ELSE id END) AS client_id""",
     )
 
 
@@ -41,7 +43,8 @@ def test_distinct_clients_are_exact_in_small_groups(data):
 
 
 def test_distinct_clients_are_close_in_large_groups_and_ignore_repeats(many_requests):
-    exact = {row[:2]: row[2] for row in many_requests.cube("property_id", F.trunc("start_date", "month")).agg(F.count_distinct("client_id")).collect()}
+    groups = many_requests.cube("property_id", F.trunc("start_date", "month"))
+    exact = {row[:2]: row[2] for row in groups.agg(F.count_distinct("client_id")).collect()}
     estimates = tuples(sketches.approx_distinct_clients(many_requests))
     assert {row[1:3]: row[3] for row in estimates} == pytest.approx(exact, rel=0.05)
     repeated = many_requests.union(many_requests.sample(0.5, seed=1)).repartition(5)
@@ -50,7 +53,8 @@ def test_distinct_clients_are_close_in_large_groups_and_ignore_repeats(many_requ
 
 @on("sample", "tangled", "empty")
 def test_bill_quantiles_are_real_bills_near_their_rank(data):
-    bills = data.query(f"WITH {KEPT_ROWS}, {BILLS} SELECT date_trunc('month', end_date)::DATE AS month, total FROM bills")
+    checkout_month = "date_trunc('month', end_date)::DATE AS month"
+    bills = data.query(f"WITH {KEPT_ROWS}, {BILLS} SELECT total, {checkout_month} FROM bills")
     months, estimates = grouped(bills, "month"), data.run(insights.approx_bill_quantiles).collect()
     assert sorted(row[:2] for row in estimates) == sorted((month, rank) for (month,) in months for rank in (50, 90, 99))
     for row in estimates:
@@ -88,7 +92,8 @@ def test_the_occupancy_forecast_beats_each_propertys_mean(sample):
             means[property_id] += count / ((history.last - history.first).days + 1)
 
     rows = sample.run(insights.forecast_occupancy).collect()
-    assert sorted(row[:2] for row in rows) == [(key, horizon.first + timedelta(n)) for key in sorted(rooms) for n in range(62)]
+    ahead = [horizon.first + timedelta(days) for days in range(62)]
+    assert sorted(row[:2] for row in rows) == [(key, night) for key in sorted(rooms) for night in ahead]
     assert all(row.actual == occupied.get(row[:2], 0) and 0 <= row.forecast <= rooms[row.property_id] for row in rows)
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error <= 0.8 * sum(abs(means[row.property_id] - row.actual) for row in rows)
@@ -97,15 +102,15 @@ def test_the_occupancy_forecast_beats_each_propertys_mean(sample):
 def test_later_bookings_never_change_a_forecast(sample):
     stays, room = sample.source.kept("booking"), sample.source.kept("room")
     with_future, without = (
-        occupancy_forecast.forecast_occupancy(rows, room, insights.DEMAND_HISTORY, insights.DEMAND_HORIZON).drop("actual")
+        occupancy_forecast.forecast_occupancy(rows, room, insights.DEMAND_HISTORY, insights.DEMAND_HORIZON)
         for rows in (stays, stays.where("start_date <= '2018-11-30'"))
     )
-    assert_same_rows(with_future, tuples(without))
+    assert_same_rows(with_future.drop("actual"), tuples(without.drop("actual")))
 
 
 def test_dining_uptake_ranks_diners_above_others(sample, tmp_path):
     diners = grouped(sample.kept("dining"), "property_id", "booking_id")
-    later = grouped((row for row in sample.kept("booking") if row.start_date >= date(2018, 10, 1)), "property_id", "booking_id")
+    later = [(row.property_id, row.booking_id) for row in sample.kept("booking") if row.start_date >= date(2018, 10, 1)]
     rows = sample.run(insights.predict_dining_uptake, str(tmp_path / "model")).collect()
 
     assert (tmp_path / "model" / "metadata").exists()
@@ -119,7 +124,8 @@ def test_the_meals_of_scored_bookings_reach_no_feature(tangled):
     stays, meals, room = (tangled.source.kept(name) for name in ("booking", "dining", "room"))
     past_meals = meals.join(stays.where("start_date < '2018-10-01'"), ["property_id", "booking_id"], "left_semi")
     with_answers, without = (
-        dining_uptake.uptake_examples(stays, rows, room, date(2018, 10, 1)).drop("dined") for rows in (meals, past_meals)
+        dining_uptake.uptake_examples(stays, rows, room, date(2018, 10, 1)).drop("dined")
+        for rows in (meals, past_meals)
     )
     assert sorted(tuples(with_answers)) == sorted(tuples(without))
 
@@ -172,7 +178,12 @@ def test_few_sample_bills_are_flagged_but_all_year_long_stays_are(sample):
 @on("hotel", "tangled", "empty")
 @pytest.mark.parametrize(
     "job",
-    [insights.forecast_occupancy, insights.predict_dining_uptake, insights.segment_clients, insights.flag_unusual_bills],
+    [
+        insights.forecast_occupancy,
+        insights.predict_dining_uptake,
+        insights.segment_clients,
+        insights.flag_unusual_bills,
+    ],
 )
 def test_models_cope_with_little_odd_or_no_data(data, job):
     assert all(value is not None and value == value for row in data.run(job).collect() for value in row)

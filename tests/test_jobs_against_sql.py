@@ -10,7 +10,7 @@ from tests.support.datasets import assert_same_rows, on
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
-# The jobs that cut large groups into slices or contract a graph.
+# The jobs that cut large groups into slices or shrink a graph in passes.
 _SPLITTING_JOBS = [
     "client_history",
     "conflict_clusters",

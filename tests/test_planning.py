@@ -24,7 +24,8 @@ def assert_no_two_meet(stays, *lane):
 def test_repacked_parking_has_no_clash_and_no_spare_spot(data):
     stays = grouped(data.kept("booking"), "property_id", "booking_id")
     wanted = {row.seq: stay for row in data.kept("parking") for stay in stays[row.property_id, row.booking_id]}
-    plan = [SimpleNamespace(**vars(wanted[row.seq]) | row.asDict()) for row in data.run(scheduling.repack_parking).collect()]
+    rows = data.run(scheduling.repack_parking).collect()
+    plan = [SimpleNamespace(**vars(wanted[row.seq]) | row.asDict()) for row in rows]
 
     assert sorted(row.seq for row in plan) == sorted(wanted)
     assert_no_two_meet(plan, "property_id", "new_spot_no")
@@ -64,7 +65,8 @@ def assert_fair_rota(data) -> list:
         crews.setdefault((shift.property_id, shift.shift_date.replace(day=1)), set()).add(shift.employee_id)
     rota = data.run(staffing.plan_cleaning_rota).collect()
 
-    assert sorted(row[:3] for row in rota) == sorted(grouped(data.kept("booking"), "property_id", "end_date", "room_no"))
+    checkouts = grouped(data.kept("booking"), "property_id", "end_date", "room_no")
+    assert sorted(row[:3] for row in rota) == sorted(checkouts)
     for (property_id, day), rooms in grouped(rota, "property_id", "shift_date").items():
         crew = crews.get((property_id, day.replace(day=1)), set()) & cleaners
         assigned = Counter(room.employee_id for room in rooms if room.employee_id is not None)

@@ -164,7 +164,8 @@ def test_a_hotel_that_obeys_the_rules_passes_every_audit(hotel, audit):
         ("reception_shift", [desk_shift(8, "sera", 8, "E9")], "invalid", integrity.check_domain, 1),
         (
             "cleaning_shift",
-            [cleaning(20, room_no, "E5") for room_no in (101, 102, 103, 201, 202, 203, 301)] + [cleaning(20, 301, "E6")],
+            [cleaning(20, room_no, "E5") for room_no in (101, 102, 103, 201, 202, 203, 301)]
+            + [cleaning(20, 301, "E6")],
             "admitted " * 6 + "overload admitted",
             scheduling.cleaning_overload,
             1,

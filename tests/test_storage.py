@@ -19,7 +19,8 @@ from tests.support.tangled_chain import tangled_chain
 
 
 def test_a_missing_or_retyped_column_is_named(hotel, tmp_path):
-    hotel.source["room"].selectExpr("property_id", "int(room_no)", "beds", "deposit").write.parquet(f"{tmp_path}/room.parquet")
+    altered = hotel.source["room"].selectExpr("property_id", "int(room_no)", "beds", "deposit")
+    altered.write.parquet(f"{tmp_path}/room.parquet")
     with pytest.raises(SchemaMismatch, match="room_no is int, expected smallint; nightly_rate is missing"):
         InputFolder(hotel.spark, str(tmp_path)).verify("room")
 
@@ -53,8 +54,9 @@ def test_tables_appear_together_or_not_at_all(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         output.latest("first")
     output.publish({"first": spark.range(1), "second": spark.range(1)})
+    failing = spark.sql("SELECT int(raise_error('stopped by the test')) AS id")
     with pytest.raises(Exception, match="stopped by the test"):
-        output.publish({"first": spark.range(2), "second": spark.sql("SELECT int(raise_error('stopped by the test')) id")})
+        output.publish({"first": spark.range(2), "second": failing})
     assert output.versions() == [0] and output.latest("first").count() == 1
 
     output.publish({"first": spark.range(3)}).publish({"first": spark.range(9)}, version=1)

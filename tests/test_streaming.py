@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from innledger.plans import streams, streams_sql
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
-from innledger.streaming import admission, balances, feeds, pricing
+from innledger.streaming import admission, feeds, pricing
 from innledger.streaming.keyed_table import KeyedTable
 from innledger.streaming.runner import Inbox, replay
 from tests.support.clerk import first_come, grouped, meet
@@ -29,6 +29,11 @@ def room_decisions(data):
     return decisions(first_come(valid(data, "booking"), ("property_id", "room_no"), meet), "property_id", "room_no")
 
 
+def deliver(inbox, tables):
+    for name, rows in tables.items():
+        rows.write.parquet(f"{inbox.path}/{name}", mode="append")
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, str(tmp_path / "inbox"))
@@ -81,28 +86,38 @@ def test_shift_admission(data):
 
 
 @pytest.mark.parametrize("deliveries", [1, 5])
-def test_batch_boundaries_change_no_decision(tangled, deliveries):
-    tables = {"booking": tangled.source["booking"]}
-    judged = replay(tables, lambda inbox, output: admission.room_admission(inbox["booking"], output), deliveries)
-    assert_same_rows(judged, room_decisions(tangled))
+def test_batch_boundaries_change_no_decision(tangled, output, deliveries):
+    flow = replay({"booking": tangled.source["booking"]}, admission.room_admission, output, deliveries)
+    assert output.versions() == list(range(deliveries))
+    assert_same_rows(flow.result(), room_decisions(tangled))
+
+
+def test_a_stopped_replay_goes_on_where_it_left_off(tangled, output, monkeypatch):
+    def stop_at_second_batch(folder, name, touch=Folder.touch):
+        if name.startswith("_committed/00000001"):
+            raise OSError("stopped by the test")
+        touch(folder, name)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patched.setattr(Folder, "touch", stop_at_second_batch)
+        tangled.run(streams.stream_room_admission, output.path)
+    for _ in range(2):
+        assert_same_rows(tangled.run(streams.stream_room_admission, output.path), room_decisions(tangled))
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_that_fails_is_posted_exactly_once_on_restart(tangled, inbox, output, monkeypatch, published):
     def run():
-        reopened = OutputFolder(output.spark, output.path)
-        flow = balances.bill_balances(inbox["parking"], inbox["dining"], tangled.source.kept("booking"), reopened)
-        flow.start().awaitTermination()
-        return flow.result()
+        return tangled.run(streams.stream_bill_balances, output.path, inbox.path)
 
     def fail(folder, name, touch=Folder.touch):
         if published:
             touch(folder, name)
         raise OSError("stopped by the test")
 
-    inbox.deliver({name: tangled.source[name].where("seq < 9e11") for name in ("parking", "dining")})
+    deliver(inbox, {name: tangled.source[name].where("seq < 9e11") for name in ("parking", "dining")})
     run()
-    inbox.deliver({name: tangled.source[name].where("seq >= 9e11") for name in ("parking", "dining")})
+    deliver(inbox, {name: tangled.source[name].where("seq >= 9e11") for name in ("parking", "dining")})
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patched.setattr(Folder, "touch", fail)
         run()
@@ -111,26 +126,26 @@ def test_a_batch_that_fails_is_posted_exactly_once_on_restart(tangled, inbox, ou
 
 def test_parking_waits_for_its_booking_across_restarts(tangled, inbox, output):
     parking, booking = tangled.source["parking"], tangled.source["booking"]
-    inbox.deliver({"parking": parking, "booking": booking.limit(0)})
+    deliver(inbox, {"parking": parking, "booking": booking.limit(0)})
     flow = pricing.parking_pricing(inbox["parking"], inbox["booking"], output)
-    flow.start().awaitTermination()
+    flow.catch_up()
     assert flow.result().isEmpty()
     for half in ("seq < 0", "seq >= 0"):
-        inbox.deliver({"booking": booking.where(half)})
-        flow.start().awaitTermination()
+        deliver(inbox, {"booking": booking.where(half)})
+        flow.catch_up()
     assert_same_rows(flow.result(), tangled.duck.execute(streams_sql.STREAM_PARKING_PRICING).fetchall())
 
 
 def test_older_and_redelivered_rates_never_overwrite_newer_ones(tangled, inbox, output):
     for part in ("seq >= 3e12", "seq < 3e12", "seq < 5e12"):
-        inbox.deliver({"amendment": tangled.source["amendment"].where(part)})
+        deliver(inbox, {"amendment": tangled.source["amendment"].where(part)})
         flow = feeds.room_rates(inbox["amendment"], tangled.source["room"], output)
-        flow.start().awaitTermination()
+        flow.catch_up()
     assert_same_rows(flow.result(), tangled.duck.execute(streams_sql.STREAM_ROOM_RATES).fetchall())
 
 
 def test_a_running_flow_takes_files_one_batch_at_a_time(tangled, inbox, output):
-    inbox.deliver({"booking": tangled.source["booking"].repartition(3)})
+    deliver(inbox, {"booking": tangled.source["booking"].repartition(3)})
     flow = feeds.booking_pace(Inbox(inbox.spark, inbox.path, max_files=1)["booking"], output)
     query = flow.start(processingTime="0 seconds")
     query.processAllAvailable()
