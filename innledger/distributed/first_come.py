@@ -37,13 +37,19 @@ class Contest:
 
     ``quotas`` gives, per column, how many admitted requests may share a value of it. If ``lane``
     names a column, admitted requests that share its value must have ranges ``lo`` to ``hi`` that do
-    not meet; ``bucket`` is then about the length of a usual range.
+    not meet; ``bucket`` is then about the length of a usual range. With ``ends_only`` an admitted
+    request holds just the two ends of its range, so a later one fits strictly inside it.
     """
 
     scope: tuple[str, ...]
     quotas: Mapping[str, int] = field(default_factory=dict)
     lane: str | None = None
     bucket: int = WEEK
+    ends_only: bool = False
+
+    def held_parts(self, lo, hi) -> tuple[tuple, ...]:
+        """The ranges that an admitted request for ``lo`` to ``hi`` keeps from others."""
+        return ((lo, lo), (hi, hi)) if self.ends_only else ((lo, hi),)
 
     @property
     def lane_key(self) -> list[str]:
@@ -59,7 +65,7 @@ class Claims:
 
     def __init__(self, contest: Contest):
         self._quotas = [(name, _left(name), quota, defaultdict(int)) for name, quota in contest.quotas.items()]
-        self._lane = contest.lane
+        self._lane, self._held_parts = contest.lane, contest.held_parts
         self._timelines = defaultdict(Timeline)
 
     def grant(self, request) -> bool:
@@ -71,7 +77,8 @@ class Claims:
             timeline = self._timelines[getattr(request, self._lane)]
             if timeline.meeting(request.lo, request.hi):
                 return False
-            timeline.hold(request.lo, request.hi, request)
+            for lo, hi in self._held_parts(request.lo, request.hi):
+                timeline.hold(lo, hi, request)
         for name, _, _, used in self._quotas:
             used[getattr(request, name)] += 1
         return True
@@ -138,17 +145,18 @@ def _sure_winners(pending: DataFrame, contest: Contest) -> DataFrame:
         return pending.join(in_quota, "seq", "left_semi")
     # With one request per distinct range, the calendar bounds a lane however many want it.
     ranges = first_per_key(pending, [*contest.lane_key, "lo", "hi"]).join(in_quota, "seq", "left")
-    return scan_groups(ranges, contest.lane_key, ["seq"], _sure_in_lane).drop("in_quota")
+    return scan_groups(ranges, contest.lane_key, ["seq"], partial(_sure_in_lane, contest)).drop("in_quota")
 
 
-def _sure_in_lane(requests: Iterator) -> Iterator:
+def _sure_in_lane(contest: Contest, requests: Iterator) -> Iterator:
     held, in_doubt = Timeline(), set()
     for request in requests:
         if held.meeting(request.lo, request.hi):
             continue
         points = range(request.lo, request.hi + 1)
         if request.in_quota and (not in_doubt or in_doubt.isdisjoint(points)):
-            held.hold(request.lo, request.hi, request.seq)
+            for lo, hi in contest.held_parts(request.lo, request.hi):
+                held.hold(lo, hi, request)
             yield request
         else:
             in_doubt.update(points)
@@ -164,4 +172,8 @@ def _still_possible(pending: DataFrame, admitted: DataFrame, contest: Contest) -
             .where(f"{_left(name)} > 0")
             .drop("count")
         )
-    return clear_of(pending, admitted, contest.lane_key, contest.bucket) if contest.lane else pending
+    if not contest.lane:
+        return pending
+    parts = contest.held_parts("lo", "hi")
+    held = union_all(admitted.selectExpr(*contest.lane_key, f"{lo} AS lo", f"{hi} AS hi") for lo, hi in parts)
+    return clear_of(pending, held, contest.lane_key, contest.bucket)

@@ -7,7 +7,7 @@ nothing, not even its key. Admitted rows also get their charge or pay.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from operator import attrgetter
 
@@ -65,21 +65,29 @@ _RULES = {
     "cleaning_shift": _shift_rule(CLEANING_SHIFT, "room_no", "overload"),
 }
 
+_LEGACY_RULES = _RULES | {"parking": replace(_RULES["parking"], contest=replace(_SPOTS, ends_only=True))}
+
 AMOUNTS = {name: rule.amount for name, rule in _RULES.items()}
 
 
 def admit_batch(
-    incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None
+    incoming: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    stored: DataFrame | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """Judge ``incoming`` rows of a request table, which all come after its ``stored`` rows.
 
     ``parents`` holds the stored tables that it links to, and for bookings also ``discount``.
+    ``compat`` applies the legacy rules: discounts in single precision, and a parking test that lets
+    in a stay lying strictly inside that of the spot's holder.
 
     A scope that fits into a task and has no history is judged in a single pass over its rows. The
     others are judged by joins, which spread a crowded scope and never send history through Python.
     """
-    rule = _RULES[table.name]
-    scope, screen = rule.contest.scope, partial(_screen, table=table, parents=parents)
+    rule = (_LEGACY_RULES if compat else _RULES)[table.name]
+    scope, screen = rule.contest.scope, partial(_screen, table=table, parents=parents, compat=compat)
     if stored is not None:
         parts = [_judge_by_joins(screen(incoming), rule, _with_range(stored, table, parents))]
     elif has_crowded_group(incoming, scope):
@@ -106,11 +114,11 @@ def refused(judged: DataFrame) -> DataFrame:
     return judged.where(~is_accepted()).drop(*AMOUNTS.values())
 
 
-def _screen(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def _screen(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame], compat: bool) -> DataFrame:
     """All that does not depend on other requests: ``fault``, ``orphan``, ``amount`` and the range wanted."""
     fault = F.when(~is_valid(table), "invalid")
     if table is BOOKING:
-        linked = _link_bookings(incoming, parents)
+        linked = billing.price_stays(_link_bookings(incoming, parents), compat)
         fault = F.when(F.expr("guests > beds"), "capacity").otherwise(fault)
         details = {"amount": F.col("room_charge"), **stay_range()}
     elif table is PARKING:
@@ -132,13 +140,13 @@ def _link_by_key(incoming: DataFrame, table: Table, parents: Mapping[str, DataFr
 
 
 def _link_bookings(incoming: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The joins that test a booking's links also fetch its price."""
+    """The joins that test a booking's links also fetch its rate and discount."""
     priced_parents = {
         "room": parents["room"].select(*ROOM.key, "beds", "nightly_rate"),
         "promotion": billing.promotion_rates(parents["promotion"]),
         "client": billing.client_offers(parents["client"], parents["discount"], how="left"),
     }
-    return billing.price_stays(follow_links(incoming, BOOKING, priced_parents).withColumn("pct", billing.best_pct()))
+    return follow_links(incoming, BOOKING, priced_parents).withColumn("pct", billing.best_pct())
 
 
 def _with_range(stored: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -36,10 +36,11 @@ class Database:
     """The outcome of offering raw tables to an empty database. ``judged`` has every row with its outcome.
 
     Only the named tables and their parents are loaded. Tables that do not depend on each other are
-    admitted side by side.
+    admitted side by side. ``compat`` applies the legacy rules, as in ``admit_batch``.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], names: Iterable[str] = TABLES):
+    def __init__(self, raw: Mapping[str, DataFrame], names: Iterable[str] = TABLES, compat: bool = False):
+        self._compat = compat
         self.judged: dict[str, DataFrame] = {}
         order = TopologicalSorter({name: _stored_parents(name) for name in with_parents(names)})
         order.prepare()
@@ -93,7 +94,7 @@ class Database:
     def _judge(self, raw: Mapping[str, DataFrame], name: str) -> DataFrame:
         table = TABLES[name]
         if table.is_request:
-            judged = admit_batch(raw[name], table, self._loaded(*_stored_parents(name)))
+            judged = admit_batch(raw[name], table, self._loaded(*_stored_parents(name)), compat=self._compat)
         else:
             judged = judge_master_table(raw, name)
         # Without links the outcome is a mere expression over the input, and not worth storing.

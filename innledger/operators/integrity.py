@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, union_all
+from innledger.functions.money import money
 from innledger.functions.rules import is_valid, key_text, not_null_rules, range_rules, row_ref, value_list_rules
-from innledger.schema import PARENT_TABLES, TABLES, Link, Table, links_to
+from innledger.policy import BALANCE_LIMITS
+from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Link, Table, links_to
 
 
 def check_domain(rows: DataFrame, table: Table) -> DataFrame:
@@ -48,6 +50,25 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(orphans)
 
 
+def check_balance_limits(folio: DataFrame, staff: DataFrame) -> DataFrame:
+    """Every bill and salary whose ``balance`` the schema cannot store, and of each kind the fullest that it can.
+
+    Computed amounts have no upper limit here. A negative ``headroom`` marks what a database with the
+    declared types would refuse, and the other rows show how close the rest come.
+    """
+    bills = folio.select(F.lit("bill").alias("kind"), key_text(BOOKING.key).alias("account"), "total")
+    salaries = staff.where(WORKS_SHIFTS).selectExpr("role AS kind", "employee_id AS account", "salary AS balance")
+    limits = ", ".join(f"'{kind}', {limit}" for kind, limit in BALANCE_LIMITS.items())
+    place = "row_number() OVER (PARTITION BY kind, IF(headroom < 0, account, NULL) ORDER BY headroom, account)"
+    return (
+        union_all([bills.withColumnRenamed("total", "balance"), salaries])
+        .withColumn("headroom", money(f"map({limits})[kind] - balance"))
+        .withColumn("place", F.expr(place))
+        .where("place = 1")
+        .drop("place")
+    )
+
+
 def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``orphan``: whether some link of the row finds no parent.
 

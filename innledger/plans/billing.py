@@ -41,9 +41,14 @@ def dining_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.dining_charges(InputFolder(spark, data_dir).kept("dining"))
 
 
-def booking_folio(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+def booking_folio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking's whole bill: discounted room, parking and restaurant."""
-    return kept_folio(InputFolder(spark, data_dir), compat).select(*BOOKING.key, "client_id", *CHARGES)
+    return kept_folio(InputFolder(spark, data_dir)).select(*BOOKING.key, "client_id", *CHARGES)
+
+
+def booking_folio_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking's whole bill with the legacy single-precision discount, to match bills already issued."""
+    return kept_folio(InputFolder(spark, data_dir), compat=True).select(*BOOKING.key, "client_id", *CHARGES)
 
 
 def folio_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from innledger.plans.inputs_sql import AMENDMENTS, BILLS, KEPT_ROWS
 
+_LEGACY_CHARGE = "round((gross::DOUBLE * ((100 - pct) / 100)::FLOAT::DOUBLE)::DECIMAL(30, 10), 2)::DECIMAL(18, 2)"
+
 BEST_DISCOUNT = f"""
 WITH {KEPT_ROWS}, {BILLS}
 SELECT property_id, booking_id, pct,
@@ -17,7 +19,7 @@ SELECT property_id, booking_id, nights, gross, pct, room_charge FROM priced
 ROOM_CHARGES_COMPAT = f"""
 WITH {KEPT_ROWS}, {BILLS}
 SELECT property_id, booking_id,
-       round((gross::DOUBLE * ((100 - pct) / 100)::FLOAT::DOUBLE)::DECIMAL(30, 10), 2)::DECIMAL(18, 2) AS compat_charge,
+       {_LEGACY_CHARGE} AS compat_charge,
        (compat_charge - room_charge)::DECIMAL(18, 2) AS difference
 FROM priced
 """
@@ -39,6 +41,13 @@ WITH {KEPT_ROWS}, {BILLS}
 SELECT property_id, booking_id, client_id, room_charge, parking_charge, dining_charge, total FROM bills
 """
 
+BOOKING_FOLIO_COMPAT = f"""
+WITH {KEPT_ROWS}, {BILLS}
+SELECT property_id, booking_id, client_id, {_LEGACY_CHARGE} AS room_charge, parking_charge, dining_charge,
+       ({_LEGACY_CHARGE} + parking_charge + dining_charge)::DECIMAL(18, 2) AS total
+FROM bills
+"""
+
 FOLIO_LEDGER = f"""
 WITH {KEPT_ROWS}, {BILLS},
 lines AS (

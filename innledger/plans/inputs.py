@@ -34,6 +34,11 @@ def kept_shifts(source: InputFolder) -> DataFrame:
     return payroll.paid_shifts(kept_tables(source, *SHIFT_NAMES))
 
 
+def accrued_staff(source: InputFolder) -> DataFrame:
+    """The kept staff with the pay of their kept shifts added to their salaries."""
+    return payroll.accrue_pay(source.kept("staff"), kept_shifts(source))
+
+
 def properties(source: InputFolder) -> DataFrame:
     """Every property that has a room, valid or not."""
     return source["room"].select("property_id").distinct()

@@ -1,10 +1,11 @@
-"""Audits of the raw tables against the schema. All rows count, valid or not."""
+"""Audits of the raw tables against the schema. All rows count, valid or not, unless a job says otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.distributed.groups import union_all
 from innledger.functions.rules import range_rules, value_list_rules
 from innledger.operators import intake, integrity
+from innledger.plans.inputs import accrued_staff, kept_folio
 from innledger.schema import BOOKING, CLIENT, REQUEST_TABLES, TABLES
 from innledger.sources.output import OutputFolder
 from innledger.sources.tables import InputFolder, register_views
@@ -61,6 +62,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_foreign_keys(InputFolder(spark, data_dir))
 
 
+def check_balance_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bills and salaries of the kept rows that overflow their column, and the closest that do not."""
+    source = InputFolder(spark, data_dir)
+    return integrity.check_balance_limits(kept_folio(source), accrued_staff(source))
+
+
 def integrity_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each property's invalid, repeated, orphaned and clean requests, and store those that are not clean."""
     source = InputFolder(spark, data_dir)

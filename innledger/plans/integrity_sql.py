@@ -1,6 +1,6 @@
 """The results of the integrity jobs, stated in DuckDB's SQL."""
 
-from innledger.plans.inputs_sql import INTAKE_ROWS, KEPT_ROWS, KEYS, LAYOUTS, ROW_REFS, VALID_IF
+from innledger.plans.inputs_sql import BILLS, INTAKE_ROWS, KEPT_ROWS, KEYS, LAYOUTS, ROW_REFS, SHIFTS, VALID_IF
 
 _ENVELOPES = {"room": ["property_id"], **dict.fromkeys(KEYS, ["seq", "entered_at", "property_id"])}
 _COLUMNS = [
@@ -123,6 +123,20 @@ SELECT table_name, row_ref, column_name, link_value AS missing_value
 FROM links ANTI JOIN parents USING (parent, parent_key)
 """
 
+CHECK_BALANCE_LIMITS = f"""
+WITH {KEPT_ROWS}, {BILLS}, {SHIFTS},
+accounts AS (
+    SELECT kind, account, balance, (most - balance)::DECIMAL(18, 2) AS headroom FROM (
+        SELECT 'bill' AS kind, property_id || '/' || booking_id AS account, total AS balance, 99999.99 AS most
+        FROM bills
+        UNION ALL
+        SELECT role, employee_id, salary, CASE role WHEN 'cleaner' THEN 999999.00 ELSE 999999.99 END FROM accrued
+    )
+)
+SELECT * FROM accounts WHERE headroom < 0
+UNION ALL (SELECT DISTINCT ON (kind) * FROM accounts WHERE headroom >= 0 ORDER BY balance DESC, account)
+"""
+
 _CATEGORIZED = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, property_id, CASE
             WHEN ({VALID_IF[table]}) IS NOT TRUE THEN 'invalid'

@@ -25,12 +25,13 @@ from innledger.sources.scratch import materialize
 from innledger.sources.tables import InputFolder, register_views
 
 
-def load_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_database(spark: SparkSession, data_dir: str, out_dir: str | None = None, compat: bool = False) -> DataFrame:
     """Load all ten tables, price every stay, accrue all pay, and report what was stored.
 
-    The stored tables become the views ``stored_<table>`` and ``stored_salary_roster``.
+    The stored tables become the views ``stored_<table>`` and ``stored_salary_roster``. With
+    ``compat``, discounts and parking follow the legacy rules.
     """
-    database = _load(InputFolder(spark, data_dir), *TABLES)
+    database = _load(InputFolder(spark, data_dir), *TABLES, compat=compat)
     output = OutputFolder(spark, out_dir).publish(_stored_and_refused(database, TABLES))
     stored = {name: output.latest(name) for name in TABLES}
     views = {**stored, "salary_roster": payroll.salary_roster(stored["staff"])}
@@ -51,27 +52,32 @@ def load_master_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def record_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit bookings first come, first served, and store them with their room charge as total."""
-    return _record(spark, data_dir, out_dir, "booking", posts_to="booking", shown=["booking_id"])
+    return _record(InputFolder(spark, data_dir), out_dir, "booking", shown=["booking_id"])
 
 
 def record_parking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit parking requests so that no spot is held twice, and add them to their bills."""
-    return _record(spark, data_dir, out_dir, "parking", posts_to="booking", shown=["spot_no", "booking_id"])
+    return _record(InputFolder(spark, data_dir), out_dir, "parking", shown=["spot_no", "booking_id"])
+
+
+def record_parking_compat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit and bill parking under the legacy test, which overlooks a stay lying strictly inside another."""
+    return _record(InputFolder(spark, data_dir), out_dir, "parking", shown=["spot_no", "booking_id"], compat=True)
 
 
 def record_dining(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit reservations so that a table's sittings are over three hours apart, and add them to their bills."""
-    return _record(spark, data_dir, out_dir, "dining", posts_to="booking", shown=["booking_id"])
+    return _record(InputFolder(spark, data_dir), out_dir, "dining", shown=["booking_id"])
 
 
 def record_reception_shifts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit desk shifts, one per slot and one per person a day, and add their pay to salaries."""
-    return _record(spark, data_dir, out_dir, "reception_shift", posts_to="staff", shown=["employee_id"])
+    return _record(InputFolder(spark, data_dir), out_dir, "reception_shift", shown=["employee_id"])
 
 
 def record_cleaning_shifts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit cleanings, one per room and six per person a day, and add their pay to salaries."""
-    return _record(spark, data_dir, out_dir, "cleaning_shift", posts_to="staff", shown=["employee_id"])
+    return _record(InputFolder(spark, data_dir), out_dir, "cleaning_shift", shown=["employee_id"])
 
 
 def settle_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,8 +132,8 @@ def publish_owner_reports(
     return OutputFolder(spark, out_dir).publish(report_set).latest("summary")
 
 
-def _load(source: InputFolder, *names: str) -> Database:
-    return Database(source.verify(*with_parents(names)), names)
+def _load(source: InputFolder, *names: str, compat: bool = False) -> Database:
+    return Database(source.verify(*with_parents(names)), names, compat)
 
 
 def _stored_and_refused(database: Database, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -135,12 +141,12 @@ def _stored_and_refused(database: Database, names: Iterable[str]) -> dict[str, D
     return stored | {f"quarantine/{name}": database.quarantine(name) for name in names}
 
 
-def _record(
-    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, posts_to: str, shown: list[str]
-) -> DataFrame:
+def _record(source: InputFolder, out_dir: str | None, name: str, shown: list[str], compat: bool = False) -> DataFrame:
     """Store one request table and the table that holds its balances, and return every request's outcome."""
-    database = _load(InputFolder(spark, data_dir), name)
-    OutputFolder(spark, out_dir).publish({posts_to: database.stored(posts_to), **_stored_and_refused(database, [name])})
+    database = _load(source, name, compat=compat)
+    balances = "staff" if name in SHIFT_NAMES else "booking"
+    tables = {balances: database.stored(balances), **_stored_and_refused(database, [name])}
+    OutputFolder(source.spark, out_dir).publish(tables)
     return database.judged[name].select("seq", "property_id", *shown, "outcome", AMOUNTS[name])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.dates import Period
 from innledger.operators import payroll, rota
-from innledger.plans.inputs import SEPTEMBER_2018, kept_shifts, kept_tables
+from innledger.plans.inputs import SEPTEMBER_2018, accrued_staff, kept_shifts, kept_tables
 from innledger.schema import IS_SALARIED, STAFF
 from innledger.sources.output import OutputFolder
 from innledger.sources.tables import InputFolder, register_views
@@ -26,14 +26,14 @@ def cleaning_pay(spark: SparkSession, data_dir: str, after_seq: int | None = Non
 
 def salary_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and accrued pay of receptionists and cleaners by last name, also as the view ``salary_roster``."""
-    roster = payroll.salary_roster(_accrued_staff(InputFolder(spark, data_dir)))
+    roster = payroll.salary_roster(accrued_staff(InputFolder(spark, data_dir)))
     register_views({"salary_roster": roster})
     return roster
 
 
 def team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and accrued pay of each manager's team."""
-    return payroll.team_payroll(_accrued_staff(InputFolder(spark, data_dir)))
+    return payroll.team_payroll(accrued_staff(InputFolder(spark, data_dir)))
 
 
 def payroll_reset(
@@ -79,7 +79,3 @@ def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_cleaning_rota(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaner for every checkout's room, shared evenly and within the daily limit."""
     return rota.plan_cleaning_rota(**kept_tables(InputFolder(spark, data_dir), "booking", "cleaning_shift", "staff"))
-
-
-def _accrued_staff(source: InputFolder) -> DataFrame:
-    return payroll.accrue_pay(source.kept("staff"), kept_shifts(source))

@@ -16,6 +16,9 @@ SITTING_GAP_SECONDS = 3 * 3600
 # A single bill above this amount makes its client a high spender.
 HIGH_SPEND = 1000
 
+# The largest balance that the schema can store, per kind of account: its column's type, or a tighter check.
+BALANCE_LIMITS = {"bill": "99999.99", "receptionist": "999999.99", "cleaner": "999999.00"}
+
 # Loyalty tiers: 5% for more than five bookings, 10% for more than three visits in one year.
 REGULAR_BOOKINGS, REGULAR_PCT = 5, 5
 FREQUENT_VISITS, FREQUENT_PCT = 3, 10

@@ -100,11 +100,20 @@ class Clerk:
 
     @cached_property
     def parking(self) -> list[Row]:
+        return self._enter_parking(meet)
+
+    @cached_property
+    def legacy_parking(self) -> list[Row]:
+        return self._enter_parking(
+            lambda new, held: any(new.start_date <= day <= new.end_date for day in (held.start_date, held.end_date))
+        )
+
+    def _enter_parking(self, clash: Callable[[Row, Row], bool]) -> list[Row]:
         def judge(row: Row, earlier: list[Row]) -> str:
             return _first_that_applies(
                 duplicate=lambda: any(other.booking_id == row.booking_id for other in earlier),
                 orphan=lambda: not self._stay(row),
-                spot_taken=lambda: any(meet(self._stay(row), self._stay(other)) for other in earlier),
+                spot_taken=lambda: any(clash(self._stay(row), self._stay(other)) for other in earlier),
             )
 
         return self._enter("parking", ["spot_no"], judge, lambda row: row.daily_rate * nights(self._stay(row)))

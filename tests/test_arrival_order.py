@@ -14,18 +14,18 @@ from tests.support.datasets import assert_same_rows, on
 
 everywhere = on("sample", "tangled", "cramped", "empty")
 
+RECORDING_JOBS = [
+    (loading.record_bookings, "booking", ["booking_id"]),
+    (loading.record_parking, "parking", ["spot_no", "booking_id"]),
+    (loading.record_parking_compat, "legacy_parking", ["spot_no", "booking_id"]),
+    (loading.record_dining, "dining", ["booking_id"]),
+    (loading.record_reception_shifts, "reception_shift", ["employee_id"]),
+    (loading.record_cleaning_shifts, "cleaning_shift", ["employee_id"]),
+]
+
 
 @everywhere
-@pytest.mark.parametrize(
-    ("job", "table", "shown"),
-    [
-        (loading.record_bookings, "booking", ["booking_id"]),
-        (loading.record_parking, "parking", ["spot_no", "booking_id"]),
-        (loading.record_dining, "dining", ["booking_id"]),
-        (loading.record_reception_shifts, "reception_shift", ["employee_id"]),
-        (loading.record_cleaning_shifts, "cleaning_shift", ["employee_id"]),
-    ],
-)
+@pytest.mark.parametrize(("job", "table", "shown"), RECORDING_JOBS)
 def test_each_request_gets_the_clerks_outcome(data, job, table, shown):
     columns = ["seq", "property_id", *shown, "outcome", "amount"]
     expected = [[getattr(row, name) for name in columns] for row in getattr(clerk_for(data), table)]

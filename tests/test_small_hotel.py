@@ -54,9 +54,11 @@ def october(day: int) -> date:
     return date(2018, 10, day)
 
 
-@pytest.mark.parametrize(("compat", "differences"), [(False, {}), (True, {"B1": "35.62 30 75 140.62"})])
-def test_bills(hotel, compat, differences):
-    bills = hotel.run(billing.booking_folio, compat).select("booking_id", *billing.CHARGES)
+@pytest.mark.parametrize(
+    ("job", "differences"), [(billing.booking_folio, {}), (billing.booking_folio_compat, {"B1": "35.62 30 75 140.62"})]
+)
+def test_bills(hotel, job, differences):
+    bills = hotel.run(job).select("booking_id", *billing.CHARGES)
     assert_same_rows(bills, [(code, *map(Decimal, amounts.split())) for code, amounts in (BILLS | differences).items()])
 
 
@@ -105,6 +107,11 @@ def test_the_whole_hotel_loads_and_is_open_to_sql(hotel):
     assert tuples(hotel.spark.sql("SELECT * FROM stored_salary_roster")) == ROSTER
 
 
+def test_a_legacy_load_bills_a_cent_less_and_admits_a_nested_parking_stay(hotel_with):
+    summary = hotel_with(parking=[parking(4, "B1", 20)]).run(loading.load_database, compat=True)
+    assert tuples(summary.where("table_name = 'booking'"), "amount") == [(Decimal("5213.87") + 20,)]
+
+
 @pytest.mark.parametrize(
     "audit",
     [

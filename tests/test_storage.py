@@ -151,5 +151,5 @@ def test_changing_keys_breaks_no_link(tangled, tmp_path, job, names):
 def test_the_command_line_passes_options_to_the_job(hotel, tmp_path, capsys):
     cli.main(["period_revenue", hotel.path, "--period", "2018-09-01..2018-09-07"])
     assert "513.00" in capsys.readouterr().out
-    cli.main(["booking_folio", hotel.path, "--compat", "--save", f"{tmp_path}/bills"])
-    assert hotel.spark.read.parquet(f"{tmp_path}/bills").where("total = 140.62").count() == 1
+    cli.main(["load_database", hotel.path, "--compat", "--save", f"{tmp_path}/summary"])
+    assert hotel.spark.read.parquet(f"{tmp_path}/summary").where("amount = 5213.87").count() == 1
