@@ -112,22 +112,31 @@ def booking_folio(tables: Mapping[str, DataFrame], compat: bool = False) -> Data
 
 
 def folio_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The lines of every bill with a running ``balance``: the room, then spots, then meals, as they came."""
-    bills = _with_room_charge(tables["booking"], tables, compat=False)
-    billed = lookup(tables["booking"], tables["room"].select(*ROOM.key), ROOM.key, "left_semi")
+    """The lines of every bill with a running ``balance``: the room, then spots, then meals, as they came.
+
+    Only the room line knows the nights. It comes first, so a running sum hands them to the other
+    lines without a join, and lines that get none belong to no bill.
+    """
     sections = {
-        "room": bills.withColumnRenamed("room_charge", "amount"),
-        "parking": with_stay(tables["parking"], billed).withColumn("amount", spot_charge()),
-        "dining": with_stay(tables["dining"], billed).withColumn("amount", meal_charge()),
+        "room": _with_room_charge(tables["booking"], tables, compat=False).withColumnRenamed("room_charge", "charge"),
+        "parking": tables["parking"].select(*_BILL, "seq", "daily_rate"),
+        "dining": tables["dining"].select(*_BILL, "seq", meal_charge().alias("charge")),
     }
-    lines = union_all(
-        rows.selectExpr(*_BILL, f"{section} AS section", f"'{kind}' AS kind", "seq AS source_seq", "amount")
-        for section, (kind, rows) in enumerate(sections.items())
+    lines = union_all(rows.withColumn("section", F.lit(section)) for section, rows in enumerate(sections.values()))
+    lines = lines.select(*_BILL, "section", "seq", "nights", "charge", "daily_rate")
+    ledger = OrderedGroups.of(lines, _BILL, ["section", "seq"]).with_columns(
+        line_no=running_sum("1"),
+        stay=running_sum("nights"),
+        charges=running_sum("charge"),
+        daily_rates=running_sum("daily_rate"),
     )
-    ordered = OrderedGroups.of(lines, _BILL, ["section", "source_seq"])
-    ledger = ordered.with_columns(line_no=running_sum("1"), balance=running_sum("amount")).rows
-    return ledger.select(
-        *_BILL, F.col("line_no").cast("int"), "kind", "source_seq", "amount", money("balance").alias("balance")
+    return ledger.rows.where("stay > 0").select(
+        *_BILL,
+        F.col("line_no").cast("int"),
+        F.get(F.lit(list(sections)), "section").alias("kind"),
+        F.col("seq").alias("source_seq"),
+        money("coalesce(charge, daily_rate * stay)").alias("amount"),
+        money("charges + daily_rates * stay").alias("balance"),
     )
 
 

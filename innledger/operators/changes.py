@@ -13,6 +13,7 @@ from innledger.schema import CLIENT, ROOM, STAFF, Table
 
 APPLIED = "applied"
 CLIENT_DETAILS = ("first_name", "last_name", "offer_code")
+MEAL_DETAILS = ("seats", "price_per_seat")
 
 
 def changes_to(amendment: DataFrame, table: Table, op: str | None = None, columns: Sequence[str] = ()) -> DataFrame:

@@ -66,7 +66,8 @@ def delete_unreferenced(tables: Mapping[str, DataFrame], parent: Table, requests
     one delete never frees another.
     """
     key = list(parent.key)
-    mentions = [tables[parent.name].selectExpr(*key, "false AS is_child")]
+    flags = {"is_present": tables[parent.name], "is_requested": requests}
+    mentions = [rows.selectExpr(*key, f"true AS {flag}") for flag, rows in flags.items()]
     for child, links in links_to(parent).items():
         for position, link in enumerate(links):
             # A row that names the same parent in two columns counts once.
@@ -75,10 +76,10 @@ def delete_unreferenced(tables: Mapping[str, DataFrame], parent: Table, requests
             target = (f"{source} AS {name}" for name, source in link.parent_key.items())
             mentions.append(tables[child.name].where(counts).selectExpr(*target, "true AS is_child"))
     targets = (
-        lookup(union_all(mentions), requests.select(*key).distinct(), key, "left_semi")
+        union_all(mentions)
         .groupBy(*key)
-        .agg(F.count_if("is_child").alias("children"), F.expr("bool_or(NOT is_child) AS is_present"))
-        .where("is_present")
+        .agg(F.count_if("is_child").alias("children"), *(F.max(name).alias(name) for name in flags))
+        .where("is_present AND is_requested")
     )
     outcome = "CASE WHEN is_present IS NULL THEN 'no_target' WHEN children > 0 THEN 'blocked' ELSE 'deleted' END"
     judged = lookup(requests, targets, key)

@@ -12,26 +12,23 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import union_all
 from innledger.distributed.running import OrderedGroups, previous
+from innledger.functions.dates import nights
 from innledger.functions.money import money_sum
 from innledger.operators.billing import with_stay
 from innledger.operators.changes import APPLIED, judge_changes
 from innledger.policy import SHIFT_HOURS, SHIFT_ROLE
 from innledger.schema import BOOKING, DINING, PARKING, STAFF, TABLES, Table
 
-MEAL_COLUMNS = ("seats", "price_per_seat")
-
 
 def bill_deltas(booking: DataFrame, parking: DataFrame, dining: DataFrame, amendment: DataFrame) -> DataFrame:
     """Per booking with applied amendments to its parking or meals: their number and both deltas."""
-    spots = _applied(with_stay(parking, booking), amendment, PARKING, ["daily_rate"]).selectExpr(
-        "item", "seq", "op", *BOOKING.key, "datediff(row.end_date, row.start_date) AS first_quantity",
-        "row.daily_rate AS first_price", "daily_rate AS price",
-    )
-    meals = _applied(with_stay(dining, booking), amendment, DINING, MEAL_COLUMNS).selectExpr(
-        "item", "seq", "op", "property_id", "row.booking_id", "row.seats AS first_quantity", "seats AS quantity",
-        "row.price_per_seat AS first_price", "price_per_seat AS price",
-    )
-    steps = _before_and_after(union_all([spots, meals]), ["quantity", "price"])
+    spots = _applied(parking, amendment, PARKING, {"daily_rate": "price"}, "property_id", "booking_id")
+    meal_factors = {"seats": "quantity", "price_per_seat": "price"}
+    meals = _applied(dining, amendment, DINING, meal_factors, "property_id", "row.booking_id")
+    # The quantity of a parking row is the nights of its stay.
+    applied = with_stay(union_all([spots, meals]), booking)
+    applied = applied.withColumn("first_quantity", F.coalesce("first_quantity", nights()))
+    steps = _before_and_after(applied, ["quantity", "price"])
     after = "IF(op = 'set', quantity * price, 0)"
     return steps.groupBy(*BOOKING.key).agg(
         F.count("*").alias("changes"),
@@ -42,17 +39,17 @@ def bill_deltas(booking: DataFrame, parking: DataFrame, dining: DataFrame, amend
 
 def pay_deltas(shift_tables: Mapping[str, DataFrame], amendment: DataFrame) -> DataFrame:
     """Both deltas for everyone who holds a shift just before or just after an applied amendment to it."""
+    patched = {"rate": "rate", "employee_id": "employee_id"}
     applied = union_all(
-        _applied(rows, amendment, TABLES[name], ["rate", "employee_id"]).selectExpr(
-            "item", "seq", "op", f"'{SHIFT_ROLE[name]}' AS role", f"{SHIFT_HOURS[name]} AS hours",
-            "row.rate AS first_rate", "rate", "row.employee_id AS first_employee_id", "employee_id",
+        _applied(rows, amendment, TABLES[name], patched).withColumns(
+            {"role": F.lit(SHIFT_ROLE[name]), "hours": F.lit(SHIFT_HOURS[name])}
         )
         for name, rows in shift_tables.items()
     )
     both_sides = """stack(2, old_employee_id, -old_rate * hours, false,
                              employee_id, rate * hours, true) AS (employee_id, amount, is_new)"""
     return (
-        _before_and_after(applied, ["rate", "employee_id"])
+        _before_and_after(applied, list(patched))
         .selectExpr("role", "op", both_sides)
         .where("op = 'set' OR NOT is_new")
         .groupBy(*STAFF.key)
@@ -71,10 +68,15 @@ def post_changes(
     return balances.select(*account, column).unionByName(posted).groupBy(*account).agg(money_sum(column).alias(column))
 
 
-def _applied(rows: DataFrame, amendment: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The amendments that take effect. ``item`` names the changed row across tables."""
-    judged = judge_changes(rows, amendment, table, columns).where(F.col("outcome") == APPLIED)
-    return judged.withColumn("item", F.expr(f"'{table.name} ' || row.seq"))
+def _applied(rows: DataFrame, amendment: DataFrame, table: Table, patched: Mapping[str, str], *more: str) -> DataFrame:
+    """The amendments that take effect, with an ``item`` that names the changed row across tables.
+
+    ``patched`` renames the columns that can change; ``first_<name>`` is the row's original value.
+    """
+    judged = judge_changes(rows, amendment, table, list(patched)).where(F.col("outcome") == APPLIED)
+    new_values = (f"{column} AS {name}" for column, name in patched.items())
+    first_values = (f"row.{column} AS first_{name}" for column, name in patched.items())
+    return judged.selectExpr(f"'{table.name} ' || row.seq AS item", "seq", "op", *new_values, *first_values, *more)
 
 
 def _before_and_after(applied: DataFrame, columns: Sequence[str]) -> DataFrame:

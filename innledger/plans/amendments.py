@@ -54,9 +54,9 @@ def merge_dining_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     """Apply updates and cancellations to the kept reservations, giving the current reservation table."""
     source = InputFolder(spark, data_dir).verify("dining", "amendment")
     dining = materialize(source.kept("dining").drop("seq", "entered_at"))
-    judged = changes.judge_changes(dining, source["amendment"], DINING, postings.MEAL_COLUMNS).drop("row")
+    judged = changes.judge_changes(dining, source["amendment"], DINING, changes.MEAL_DETAILS).drop("row")
     tables = {
-        "dining": changes.merge_changes(dining, judged, DINING, postings.MEAL_COLUMNS),
+        "dining": changes.merge_changes(dining, judged, DINING, changes.MEAL_DETAILS),
         "quarantine": judged.where(_NOT_APPLIED),
     }
     return OutputFolder(spark, out_dir).publish(tables).latest("dining")

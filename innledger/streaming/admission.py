@@ -1,6 +1,6 @@
 """First come, first served over streams. Requests must arrive in ``seq`` order from batch to batch.
 
-What has been admitted is streaming state, kept per room, per spot, or per property and fortnight.
+What has been admitted is streaming state, kept per property and block of rooms, spots or days.
 It never times out, since a request may concern any date. Of the requests that make the same claim
 only the first can win, so only that one goes to the task that holds the state. The others learn
 their answer from a join, and a flood of requests for one room never lands on one task.
@@ -29,7 +29,10 @@ from innledger.streaming.runner import Flow
 
 DECISIONS = "decisions"
 
+# Each state key costs milliseconds per batch, so one covers several rooms, spots or days.
+_BLOCK_PLACES = 16
 _FORTNIGHT = 14
+
 _BLOCKED_OR_NOT = ("holder = seq AS admitted", "nullif(holder, seq) AS blocked_by")
 
 
@@ -111,8 +114,9 @@ def shift_admission(reception_shift: DataFrame, cleaning_shift: DataFrame, outpu
 
 
 def _stay_admission(stays: DataFrame, place: str, output: OutputFolder) -> Flow:
-    requests = stays.withColumns(stay_range()).select("seq", "property_id", place, "lo", "hi")
-    rule = Rule(["property_id", place], ["lo", "hi"], _range_holders)
+    block = f"{place} DIV {_BLOCK_PLACES} AS block"
+    requests = stays.withColumns(stay_range()).selectExpr("seq", "property_id", block, place, "lo", "hi")
+    rule = Rule(["property_id", "block"], ["lo", "hi", place], _range_holders)
     return stream_admission(requests, rule, ["seq", "property_id", place, *_BLOCKED_OR_NOT], output)
 
 
