@@ -96,6 +96,10 @@ def first_come(
     pending = requests.selectExpr(*columns, *(f"{quota}L AS {_left(name)}" for name, quota in contest.quotas.items()))
     if held is not None:
         pending = materialize(_still_possible(pending, held, contest))
+    if not contest.quotas:
+        # Nothing ties the lanes together, so one pass over each lane's distinct ranges leaves no doubt.
+        ranges = first_per_key(pending, contest.columns)
+        return scan_groups(ranges, contest.lane_key, ["seq"], partial(_admit_in_order, contest))
 
     admitted = []
     while has_crowded_group(pending, contest.scope):

@@ -61,7 +61,7 @@ patches AS (
                WHEN 'dining' THEN target.dining_date || '/' || target.time_s || '/' || target.table_no
                WHEN 'reception_shift' THEN target.shift_date || '/' || target.slot
                WHEN 'cleaning_shift' THEN target.shift_date || '/' || target.room_no END AS item,
-           CASE WHEN table_name LIKE '%shift' THEN patch.employee_id END AS account,
+           CASE WHEN table_name LIKE '%shift' AND op = 'set' THEN patch.employee_id END AS account,
            CASE WHEN table_name = 'dining' THEN patch.seats END AS quantity,
            CASE table_name WHEN 'parking' THEN patch.daily_rate WHEN 'dining' THEN patch.price_per_seat
                            ELSE patch.rate END AS price

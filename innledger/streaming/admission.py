@@ -31,7 +31,7 @@ DECISIONS = "decisions"
 
 # Each state key costs milliseconds per batch, so one covers several rooms, spots or days.
 _BLOCK_PLACES = 16
-_FORTNIGHT = 14
+_BLOCK_DAYS = 28
 
 _BLOCKED_OR_NOT = ("holder = seq AS admitted", "nullif(holder, seq) AS blocked_by")
 
@@ -89,7 +89,7 @@ def table_admission(dining: DataFrame, output: OutputFolder) -> Flow:
     """Admit each valid reservation unless its table has an admitted one too close in time that day."""
     sittings = dining.where(is_valid(DINING)).withColumns(sitting_range())
     requests = sittings.selectExpr("seq", "property_id", *_calendar("dining_date"), "table_no", "lo", "hi")
-    rule = Rule(["property_id", "fortnight"], ["lo", "hi", "day", "table_no"], _range_holders)
+    rule = Rule(["property_id", "block"], ["lo", "hi", "day", "table_no"], _range_holders)
     return stream_admission(requests, rule, ["seq", "property_id", *_BLOCKED_OR_NOT], output)
 
 
@@ -108,7 +108,7 @@ def shift_admission(reception_shift: DataFrame, cleaning_shift: DataFrame, outpu
         )
         for stream, table, post in kinds
     )
-    rule = Rule(["table_name", "property_id", "fortnight"], ["day", "post", "employee_id", "quota"], _post_holders)
+    rule = Rule(["table_name", "property_id", "block"], ["day", "post", "employee_id", "quota"], _post_holders)
     outcome = "CASE WHEN holder = seq THEN 'admitted' WHEN holder < seq THEN 'duplicate' ELSE 'over_quota' END"
     return stream_admission(requests, rule, ["table_name", "seq", f"{outcome} AS outcome"], output)
 
@@ -121,7 +121,7 @@ def _stay_admission(stays: DataFrame, place: str, output: OutputFolder) -> Flow:
 
 
 def _calendar(column: str) -> tuple[str, str]:
-    return f"unix_date({column}) AS day", f"unix_date({column}) DIV {_FORTNIGHT} AS fortnight"
+    return f"unix_date({column}) AS day", f"unix_date({column}) DIV {_BLOCK_DAYS} AS block"
 
 
 def _first_claims(claim_key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import pytest
 from innledger.distributed.groups import TASK_ROWS
 from innledger.session import build_session
 from tests.support.datasets import Dataset
+from tests.support.plans import WatchedDataset
 from tests.support.small_hotel import small_hotel
 from tests.support.tangled_chain import tangled_chain
 
@@ -42,7 +43,8 @@ def sample(spark):
 
 @pytest.fixture(scope="session")
 def tangled(spark, tmp_path_factory):
-    return Dataset.write(spark, tmp_path_factory.mktemp("tangled"), tangled_chain(int(os.environ.get("TEST_SEED", 1))))
+    tables = tangled_chain(seed=int(os.environ.get("TEST_SEED", 1)))
+    return WatchedDataset.write(spark, tmp_path_factory.mktemp("tangled"), tables)
 
 
 @pytest.fixture(scope="session")

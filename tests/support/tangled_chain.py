@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from innledger.policy import DESK_SLOTS
+from innledger.policy import DESK_SLOTS, STAFF_ROLES
 from innledger.schema import REQUEST_TABLES, TABLES
 
 _FIRST_DAY = date(2018, 8, 25)
@@ -36,7 +36,7 @@ class _Generator:
 
     def tables(self) -> dict[str, list[dict]]:
         roles = {"employee": 0.92, "manager": 0.85, "cleaner": 0.85, "receptionist": 0.85, "Cleaner": 0.1}
-        staff = [(person, role) for person in _PEOPLE for role, share in roles.items() if self.chance(share)]
+        staff = [(person, role) for person in _PEOPLE[1:] for role, share in roles.items() if self.chance(share)]
         rooms = [(property_id, room_no) for property_id in (1, 2, 4) for room_no in range(11)]
         keys = {
             "staff": staff,
@@ -46,6 +46,9 @@ class _Generator:
             "promotion": [(_FIRST_DAY + timedelta(days),) for days in range(7)],
         }
         tables = {name: [self.master_row(name, key) for key in listed] for name, listed in keys.items()}
+        # The busiest person is always on the books, so that their shifts reach the daily limits.
+        busiest = {"salary": Decimal(100), "manager_id": _PEOPLE[0]}
+        tables["staff"] += [self.master_row("staff", (_PEOPLE[0], role)) | busiest for role in STAFF_ROLES]
         for table in REQUEST_TABLES:
             tables[table.name] = self.arrivals([self.with_nulls(self.row(table.name)) for _ in range(500)])
         tables["intake"] = self.redelivered(self.arrivals([self.text_row() for _ in range(900)]))
@@ -70,7 +73,7 @@ class _Generator:
         day = _FIRST_DAY + timedelta(self.hot(range(6, 9 if table_name == "cleaning_shift" else 30)))
         return {
             "property_id": pick([1, 1, 1, 1, 2, 2, 3]),
-            "employee_id": self.hot(_PEOPLE),
+            "employee_id": _PEOPLE[0] if table_name == "cleaning_shift" and self.chance(0.6) else self.hot(_PEOPLE),
             "substitute_id": pick(_PEOPLE) if self.chance(0.05) else None,
             "manager_id": self.hot(_PEOPLE),
             "role": pick(["employee", "manager", "cleaner", "receptionist", "Cleaner"]),

@@ -16,6 +16,7 @@ from innledger.distributed.scan import scan_groups
 from innledger.distributed.timeline import Timeline
 from innledger.sources.scratch import materialize
 from tests.support.datasets import assert_same_rows, tuples
+from tests.support.plans import plan_of
 
 ROOMS = Contest(("scope",), quotas={"code": 1}, lane="room")
 ROTA = Contest(("scope",), quotas={"code": 1, "room": 3})
@@ -127,4 +128,4 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark):
     table = first_per_key(rows, ["code"]).selectExpr("int(code) AS code", "seq AS first_seq")
     later = lookup(rows, table, ["code"]).where("seq > first_seq").groupBy("code").count()
     assert tuples(later) == [(0, 54_000)]
-    assert "skew=true" in later._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(later)
