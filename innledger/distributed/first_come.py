@@ -10,17 +10,18 @@ and Shun (2012). The result is exact either way.
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import (
-    crowded_groups,
     earliest_per_key,
     first_per_key,
     has_crowded_group,
     lookup,
+    split_crowded,
     task_rows,
     union_all,
 )
@@ -69,7 +70,10 @@ class Claims:
         self._timelines = defaultdict(Timeline)
 
     def grant(self, request) -> bool:
-        """Admit the request if there is room for it, and say whether there was."""
+        """Admit the request if there is room for it, and say whether there was.
+
+        A request that has been through earlier passes carries what they left of each quota.
+        """
         for name, left, quota, used in self._quotas:
             if used[getattr(request, name)] >= getattr(request, left, quota):
                 return False
@@ -101,14 +105,12 @@ def first_come(
         ranges = first_per_key(pending, contest.columns)
         return scan_groups(ranges, contest.lane_key, ["seq"], partial(_admit_in_order, contest))
 
-    admitted = []
+    admitted, passes = [], cycle([_settle_sure_winners, _settle_first_requests])
     while has_crowded_group(pending, contest.scope):
-        crowded = materialize(crowded_groups(pending, contest.scope))
-        admitted.append(_judge(lookup(pending, crowded, contest.scope, "left_anti"), contest))
-        contenders = _drop_early_losers(lookup(pending, crowded, contest.scope, "left_semi"), contest)
-        sure = materialize(_sure_winners(contenders, contest))
-        admitted.append(sure)
-        pending = materialize(_still_possible(contenders.join(sure, "seq", "left_anti"), sure, contest))
+        small, crowded = split_crowded(pending, contest.scope)
+        winners, undecided = next(passes)(crowded, contest)
+        admitted += [_judge(small, contest), winners]
+        pending = materialize(_still_possible(undecided, winners, contest))
     return union_all([*admitted, _judge(pending, contest)]).select(*columns)
 
 
@@ -125,31 +127,36 @@ def _admit_in_order(contest: Contest, requests: Iterator) -> Iterator:
     return filter(Claims(contest).grant, requests)
 
 
-def _drop_early_losers(pending: DataFrame, contest: Contest) -> DataFrame:
-    """Drop repeats of an earlier request's claims, and the losers among each scope's first requests.
+def _settle_first_requests(pending: DataFrame, contest: Contest) -> tuple[DataFrame, DataFrame]:
+    """The winners among as many of each scope's first requests as fit a task, and the later requests.
 
-    The first requests depend on nothing later, so one task can judge them. That guarantees progress
-    even along a chain in which every request hinges on the one before.
+    The first requests depend on nothing later. So this makes progress even along a chain in which
+    every request hinges on the one before.
     """
     admissible_copies = 1 if contest.lane else min(contest.quotas.values())
     distinct = earliest_per_key(pending, contest.columns, admissible_copies).drop("place")
-    numbered = number_rows(distinct, contest.scope, ["seq"], "position")
+    numbered = materialize(number_rows(distinct, contest.scope, ["seq"], "position"))
     is_early = F.col("position") <= task_rows(pending.sparkSession)
     early, late = (numbered.where(side).drop("position") for side in (is_early, ~is_early))
-    return materialize(_judge(early, contest).unionByName(late))
-
-
-def _sure_winners(pending: DataFrame, contest: Contest) -> DataFrame:
-    """The requests that are admitted however the undecided ones before them turn out."""
-    in_quota = pending.selectExpr("seq", "true AS in_quota")
-    for name, quota in contest.quotas.items():
-        leading = earliest_per_key(pending, [*contest.scope, name], quota).where(f"place <= {_left(name)}")
-        in_quota = in_quota.join(leading.select("seq"), "seq", "left_semi")
-    if not contest.lane:
-        return pending.join(in_quota, "seq", "left_semi")
-    # With one request per distinct range, the calendar bounds a lane however many want it.
-    ranges = first_per_key(pending, [*contest.lane_key, "lo", "hi"]).join(in_quota, "seq", "left")
-    return scan_groups(ranges, contest.lane_key, ["seq"], partial(_sure_in_lane, contest)).drop("in_quota")
+    return materialize(_judge(early, contest)), late
+
+
+def _settle_sure_winners(pending: DataFrame, contest: Contest) -> tuple[DataFrame, DataFrame]:
+    """The requests that are admitted however the undecided ones before them turn out, and the others."""
+    leading = (
+        earliest_per_key(pending, [*contest.scope, name], quota).where(f"place <= {_left(name)}").select("seq")
+        for name, quota in contest.quotas.items()
+    )
+    in_quota = reduce(lambda one, other: one.join(other, "seq"), leading)
+    if contest.lane:
+        # With one request per distinct range, the calendar bounds a lane however many want it.
+        ranges = first_per_key(pending, [*contest.lane_key, "lo", "hi"])
+        ranges = ranges.join(in_quota.withColumn("in_quota", F.lit(True)), "seq", "left")
+        sure = scan_groups(ranges, contest.lane_key, ["seq"], partial(_sure_in_lane, contest)).drop("in_quota")
+    else:
+        sure = pending.join(in_quota, "seq")
+    sure = materialize(sure)
+    return sure, pending.join(sure, "seq", "left_anti")
 
 
 def _sure_in_lane(contest: Contest, requests: Iterator) -> Iterator:

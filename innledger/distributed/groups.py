@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.sources.scratch import materialize
+
 TASK_ROWS = "spark.innledger.taskRows"
 _DEFAULT_TASK_ROWS = 100_000
 
@@ -24,6 +26,12 @@ def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not crowded_groups(rows, keys).isEmpty()
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that fit a task, and those of the groups that do not."""
+    crowded = materialize(crowded_groups(rows, keys))
+    return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys, "left_semi")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row with the lowest ``seq`` of each key.
 

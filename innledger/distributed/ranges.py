@@ -7,11 +7,13 @@ of the lane's size. Windows run over one row per lane and point, which the calen
 """
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.distributed.groups import lookup
+from innledger.distributed.groups import lookup, task_rows
+from innledger.sources.scratch import materialize
 
 # Suits ranges of days: most stays touch one or two buckets.
 WEEK = 7
@@ -19,11 +21,22 @@ WEEK = 7
 
 def overlapping_pairs(rows: DataFrame, lane: Sequence[str], bucket: int = WEEK) -> DataFrame:
     """Each pair of rows that meet, once: the lane and two structs, ``a`` starting no later than ``b``."""
+    rows, key = materialize(rows), [*lane, "bucket"]
     details = F.struct(*(name for name in rows.columns if name not in lane))
-    running = _in_buckets(rows, bucket).select(*lane, "bucket", details.alias("a"))
+    running = _in_buckets(rows, bucket).select(*key, details.alias("a"))
     starting = rows.select(*lane, F.expr(f"floor(lo / {bucket}) AS bucket"), details.alias("b"))
+
+    # A few thousand rows in one bucket make millions of pairs, which adaptive execution cannot foresee.
+    # So a busy bucket's starts are salted into shards, and the ranges running through it go to each.
+    shards = F.ceil(F.count("*") / isqrt(task_rows(rows.sparkSession))).alias("shards")
+    busy = starting.groupBy(*key).agg(shards).where("shards > 1")
+    if not busy.isEmpty():
+        busy = materialize(busy)
+        starting = _sharded(starting, busy, key, "pmod(xxhash64(b.seq), shards)")
+        running = _sharded(running, busy, key, "explode(sequence(0L, shards - 1))")
+        key = [*key, "shard"]
     starts_inside = "b.lo <= a.hi AND (a.lo < b.lo OR a.lo = b.lo AND a.seq < b.seq)"
-    return running.join(starting, [*lane, "bucket"]).where(starts_inside).drop("bucket")
+    return running.join(starting, key).where(starts_inside).select(*lane, "a", "b")
 
 
 def clear_of(rows: DataFrame, held: DataFrame, lane: Sequence[str], bucket: int = WEEK) -> DataFrame:
@@ -87,5 +100,11 @@ def free_ranges(lanes: DataFrame, rows: DataFrame, first: int, last: int) -> Dat
     )
 
 
+def _sharded(rows: DataFrame, busy: DataFrame, key: Sequence[str], shard: str) -> DataFrame:
+    """Add a ``shard``, and spread the shards over a fixed number of partitions that Spark will not merge."""
+    salted = lookup(rows, busy, key).fillna(1, ["shards"]).selectExpr(*rows.columns, f"{shard} AS shard")
+    return salted.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "shard")
+
+
 def _in_buckets(rows: DataFrame, width: int) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(floor(lo / {width}), floor(hi / {width}))) AS bucket")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.first_come import Claims, Contest, first_come
-from innledger.distributed.groups import crowded_groups, has_crowded_group, lookup, union_all
+from innledger.distributed.groups import has_crowded_group, lookup, split_crowded, union_all
 from innledger.distributed.scan import label_rows
 from innledger.functions.dates import sitting_range, stay_range
 from innledger.functions.rules import is_valid
@@ -91,9 +91,8 @@ def admit_batch(
     if stored is not None:
         parts = [_judge_by_joins(screen(incoming), rule, _with_range(stored, table, parents))]
     elif has_crowded_group(incoming, scope):
-        crowded = materialize(crowded_groups(incoming, scope))
-        small, large = (screen(lookup(incoming, crowded, scope, how)) for how in ("left_anti", "left_semi"))
-        parts = [_judge_in_one_pass(small, rule), _judge_by_joins(large, rule)]
+        small, crowded = split_crowded(incoming, scope)
+        parts = [_judge_in_one_pass(screen(small), rule), _judge_by_joins(screen(crowded), rule)]
     else:
         parts = [_judge_in_one_pass(screen(incoming), rule)]
     amount = f"IF(outcome = '{ADMITTED}', amount, NULL) AS {rule.amount}"

@@ -1,8 +1,8 @@
 """Loading raw tables under every rule of the schema, parents before children."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,39 +14,38 @@ from innledger.operators import billing, payroll
 from innledger.operators.admission import AMOUNTS, accepted, admit_batch, is_accepted, refused
 from innledger.operators.changes import update_by_key
 from innledger.operators.master_data import judge_master_table
-from innledger.schema import BOOKING, SHIFT_TABLES, STAFF, TABLES
+from innledger.schema import BOOKING, SHIFT_TABLES, STAFF, TABLES, Table, ancestors, with_ancestors
 from innledger.sources.scratch import materialize
 
 
-def with_parents(names: Iterable[str]) -> list[str]:
-    """The named tables and all that they link to, directly or not, parents first."""
-    needed = set(names)
-    for table in reversed(TABLES.values()):
-        if table.name in needed:
-            needed |= {link.parent for link in table.links}
-    return [name for name in TABLES if name in needed]
-
+@dataclass(frozen=True)
+class Database:
+    """The outcome of offering raw tables to an empty database. ``judged`` has every row with its outcome."""
 
-def _stored_parents(name: str) -> list[str]:
-    """The tables that must be judged before this one. Master tables are judged from raw rows alone."""
-    return with_parents([name])[:-1] if TABLES[name].is_request else []
+    judged: Mapping[str, DataFrame]
 
+    @classmethod
+    def load(cls, raw: Mapping[str, DataFrame], names: Iterable[str] = TABLES, compat: bool = False) -> "Database":
+        """Judge the named tables and their ancestors, side by side where they do not depend on each other.
 
-class Database:
-    """The outcome of offering raw tables to an empty database. ``judged`` has every row with its outcome.
+        ``compat`` applies the legacy rules, as in ``admit_batch``.
+        """
+        # Requests need their stored ancestors. Master tables are judged from raw rows alone.
+        needs = {name: ancestors(name) if TABLES[name].is_request else [] for name in with_ancestors(*names)}
+        judged: dict[str, DataFrame] = {}
 
-    Only the named tables and their parents are loaded. Tables that do not depend on each other are
-    admitted side by side. ``compat`` applies the legacy rules, as in ``admit_batch``.
-    """
+        def judge(table: Table) -> DataFrame:
+            if table.is_request:
+                parents = {name: accepted(judged[name]) for name in needs[table.name]}
+                rows = admit_batch(raw[table.name], table, parents, compat=compat)
+            else:
+                rows = judge_master_table(raw, table.name)
+            # Without links the outcome is a mere expression over the input, and not worth storing.
+            return materialize(rows) if table.links else rows
 
-    def __init__(self, raw: Mapping[str, DataFrame], names: Iterable[str] = TABLES, compat: bool = False):
-        self._compat = compat
-        self.judged: dict[str, DataFrame] = {}
-        order = TopologicalSorter({name: _stored_parents(name) for name in with_parents(names)})
-        order.prepare()
-        while ready := order.get_ready():
-            self.judged.update(zip(ready, run_together(partial(self._judge, raw, name) for name in ready)))
-            order.done(*ready)
+        while ready := [name for name in needs if name not in judged and judged.keys() >= set(needs[name])]:
+            judged.update(zip(ready, run_together(partial(judge, TABLES[name]) for name in ready)))
+        return cls(judged)
 
     def admitted(self, name: str) -> DataFrame:
         """The accepted rows as they were offered, requests with their charge or pay."""
@@ -91,14 +90,5 @@ class Database:
             )
         )
 
-    def _judge(self, raw: Mapping[str, DataFrame], name: str) -> DataFrame:
-        table = TABLES[name]
-        if table.is_request:
-            judged = admit_batch(raw[name], table, self._loaded(*_stored_parents(name)), compat=self._compat)
-        else:
-            judged = judge_master_table(raw, name)
-        # Without links the outcome is a mere expression over the input, and not worth storing.
-        return materialize(judged) if table.links else judged
-
     def _loaded(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.admitted(name) for name in names if name in self.judged}

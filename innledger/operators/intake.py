@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from innledger.distributed.groups import first_per_key
 from innledger.functions.rules import is_valid
 from innledger.functions.text import read_text, text_problem
-from innledger.schema import FIELDS, TABLES, Table
+from innledger.schema import FIELDS, INTAKE, TABLES, Table
 
 _ALL_TABLES = tuple(TABLES.values())
 
@@ -47,6 +47,17 @@ def judge_rows(intake: DataFrame, tables: Sequence[Table] = _ALL_TABLES) -> Data
     return tested.withColumn("outcome", F.expr(outcome)).drop("fits", "valid")
 
 
+def staged_rows(judged: DataFrame, table: Table) -> DataFrame:
+    """The readable and valid rows for a table, in its columns. Master rows keep their ``seq`` too."""
+    columns = table.columns if table.is_request else ["seq", *table.columns]
+    return judged.where(f"outcome = 'staged' AND table_name = '{table.name}'").select(*columns)
+
+
+def quarantined_rows(judged: DataFrame) -> DataFrame:
+    """The rows that cannot be staged, with their raw fields and the reason."""
+    return judged.where("outcome != 'staged'").select(*INTAKE.columns, "outcome", "bad_column")
+
+
 def check_types(intake: DataFrame) -> DataFrame:
     """One row for each field that cannot be stored in its column, with its ``raw_value`` and ``problem``."""
     faulty = F.filter(_per_table(_ALL_TABLES, _tested_cells), lambda cell: cell.problem.isNotNull())

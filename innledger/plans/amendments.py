@@ -11,9 +11,20 @@ from innledger.distributed.groups import lookup, union_all
 from innledger.functions.money import money
 from innledger.functions.rules import is_valid
 from innledger.operators import billing, changes, keys, moves, payroll, postings
-from innledger.operators.database import Database, with_parents
+from innledger.operators.database import Database
 from innledger.plans.inputs import SHIFT_NAMES, kept_tables
-from innledger.schema import BOOKING, CLIENT, DINING, IS_SALARIED, PARENT_TABLES, ROOM, STAFF, TABLES, links_to
+from innledger.schema import (
+    BOOKING,
+    CLIENT,
+    DINING,
+    IS_SALARIED,
+    PARENT_TABLES,
+    ROOM,
+    STAFF,
+    TABLES,
+    links_to,
+    with_ancestors,
+)
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialize, materialize_all
 from innledger.sources.tables import InputFolder
@@ -64,8 +75,8 @@ def merge_dining_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def amend_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move admitted bookings to other dates or rooms, refusing each move that would double-book a room."""
-    source = InputFolder(spark, data_dir).verify(*with_parents(["booking"]), "amendment")
-    database = Database(source, ["booking"])
+    source = InputFolder(spark, data_dir).verify(*with_ancestors("booking"), "amendment")
+    database = Database.load(source, ["booking"])
     booking, judged = moves.amend_bookings(database.stored("booking"), database.stored("room"), source["amendment"])
     OutputFolder(spark, out_dir).publish({"booking": booking, "quarantine": judged.where(_NOT_APPLIED)})
     return judged.select("seq", "outcome", "start_date", "end_date", "room_no")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from innledger.distributed.groups import union_all
 from innledger.operators import intake
 from innledger.operators.admission import accepted, admit_batch, is_accepted
-from innledger.operators.changes import append_rows
-from innledger.operators.database import Database, with_parents
+from innledger.operators.database import Database
 from innledger.operators.master_data import judge_new_clients
-from innledger.schema import BOOKING, CLIENT, DINING, INTAKE, TABLES, Table
+from innledger.schema import BOOKING, CLIENT, DINING, INTAKE, TABLES, Table, ancestors, with_ancestors
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialize
 from innledger.sources.tables import InputFolder
@@ -31,14 +30,10 @@ def coerce_dining_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each text row, typed, to ``staging/<table>``, or with its raw fields to ``quarantine``."""
     source, output = InputFolder(spark, data_dir).verify("intake"), OutputFolder(spark, out_dir)
-    judged = materialize(intake.judge_rows(_not_yet_judged(intake.distinct_rows(source["intake"]), output, 0)))
-    tables = {
-        f"staging/{name}": judged.where(f"outcome = 'staged' AND table_name = '{name}'").select(
-            *dict.fromkeys(["seq", *table.columns])
-        )
-        for name, table in TABLES.items()
-    }
-    tables["quarantine"] = judged.where("outcome != 'staged'").select(*INTAKE.columns, "outcome", "bad_column")
+    new_rows = _not_yet_judged(intake.distinct_rows(source["intake"]), output, output.versions())
+    judged = materialize(intake.judge_rows(new_rows))
+    tables = {f"staging/{name}": intake.staged_rows(judged, table) for name, table in TABLES.items()}
+    tables["quarantine"] = intake.quarantined_rows(judged)
     tables[_DECISIONS] = judged.select("seq", "table_name", "outcome", "bad_column")
     return output.publish(tables).appended(_DECISIONS)
 
@@ -51,7 +46,7 @@ def append_clients(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     readable, unreadable = _new_rows(source, CLIENT, output)
     judged = materialize(union_all([judge_new_clients(readable, stored, source.valid("discount")), unreadable]))
-    appended = append_rows(stored.limit(0), accepted(judged).withColumnRenamed("seq", "source_seq"))
+    appended = accepted(judged).selectExpr(*CLIENT.columns, "seq AS source_seq")
     output.publish({"client": appended, "quarantine": _quarantine(judged), _DECISIONS: judged.select("seq", "outcome")})
     return output.appended("client")
 
@@ -61,15 +56,14 @@ def admit_booking_batch(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The first run fills that table from the raw bookings.
     """
-    source = InputFolder(spark, data_dir).verify(*with_parents(["booking"]), "intake")
+    source = InputFolder(spark, data_dir).verify(*with_ancestors("booking"), "intake")
     output = OutputFolder(spark, out_dir)
-    masters = with_parents(["booking"])[:-1]
     if output.has(0):
-        database = Database(source, masters)
+        database = Database.load(source, ancestors("booking"))
     else:
-        database = Database(source, ["booking"])
+        database = Database.load(source, ["booking"])
         output.publish({"booking": database.stored("booking")})
-    parents = {name: database.admitted(name) for name in masters}
+    parents = {name: database.admitted(name) for name in ancestors("booking")}
 
     readable, unreadable = _new_rows(source, BOOKING, output)
     judged = materialize(union_all([admit_batch(readable, BOOKING, parents, output.appended("booking")), unreadable]))
@@ -78,18 +72,22 @@ def admit_booking_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         "quarantine": _quarantine(judged),
         _DECISIONS: judged.select("seq", "property_id", "outcome", "room_charge"),
     }
-    return output.publish(increment).appended(_DECISIONS, output.versions()[1:])
+    return output.publish(increment).appended(_DECISIONS, _increments(output))
+
+
+def _increments(output: OutputFolder) -> list[int]:
+    """The versions that runs have appended to version 0, which holds the table as it was before the feed."""
+    return output.versions()[1:]
 
 
-def _not_yet_judged(rows: DataFrame, output: OutputFolder, first_increment: int) -> DataFrame:
-    increments = output.versions()[first_increment:]
+def _not_yet_judged(rows: DataFrame, output: OutputFolder, increments: list[int]) -> DataFrame:
     return rows.join(output.appended(_DECISIONS, increments), "seq", "left_anti") if increments else rows
 
 
 def _new_rows(source: InputFolder, table: Table, output: OutputFolder) -> tuple[DataFrame, DataFrame]:
     """A table's unjudged feed rows, typed: the readable ones, and the others with the outcome unreadable."""
-    typed = intake.judge_rows(_not_yet_judged(intake.distinct_rows(source["intake"], table), output, 1), [table])
-    typed = materialize(typed.drop("bad_column"))
+    new_rows = _not_yet_judged(intake.distinct_rows(source["intake"], table), output, _increments(output))
+    typed = materialize(intake.judge_rows(new_rows, [table]).drop("bad_column"))
     unreadable = typed.where(f"NOT {_IS_READABLE}").withColumn("outcome", F.lit("unreadable"))
     return typed.where(_IS_READABLE).drop("outcome"), unreadable
 

@@ -15,11 +15,11 @@ from innledger.functions.dates import Period, month_of
 from innledger.functions.rules import row_ref
 from innledger.operators import payroll, reports
 from innledger.operators.admission import AMOUNTS
-from innledger.operators.database import Database, with_parents
+from innledger.operators.database import Database
 from innledger.plans.billing import CHARGES
 from innledger.plans.inputs import SEPTEMBER_2018, SHIFT_NAMES, YEAR_2018, properties
 from innledger.policy import HIGH_SPEND
-from innledger.schema import BOOKING, MASTER_TABLES, TABLES
+from innledger.schema import BOOKING, MASTER_TABLES, TABLES, with_ancestors
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialize
 from innledger.sources.tables import InputFolder, register_views
@@ -133,7 +133,7 @@ def publish_owner_reports(
 
 
 def _load(source: InputFolder, *names: str, compat: bool = False) -> Database:
-    return Database(source.verify(*with_parents(names)), names, compat)
+    return Database.load(source.verify(*with_ancestors(*names)), names, compat)
 
 
 def _stored_and_refused(database: Database, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -270,3 +270,17 @@ def links_to(parent: Table) -> dict[Table, list[Link]]:
     """The tables that link to ``parent``, each with its links to it."""
     links = {table: [link for link in table.links if link.parent == parent.name] for table in TABLES.values()}
     return {table: found for table, found in links.items() if found}
+
+
+def with_ancestors(*names: str) -> list[str]:
+    """The named tables and all that they link to, directly or not, parents first."""
+    needed = set(names)
+    for table in reversed(TABLES.values()):
+        if table.name in needed:
+            needed |= {link.parent for link in table.links}
+    return [name for name in TABLES if name in needed]
+
+
+def ancestors(name: str) -> list[str]:
+    """The other tables that a table links to, directly or not."""
+    return [other for other in with_ancestors(name) if other != name]

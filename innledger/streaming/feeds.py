@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import nights
 from innledger.functions.rules import is_valid
 from innledger.operators.changes import rate_changes
-from innledger.operators.intake import judge_rows
-from innledger.schema import BOOKING, INTAKE, ROOM, Table
+from innledger.operators.intake import judge_rows, quarantined_rows, staged_rows
+from innledger.schema import BOOKING, ROOM, Table
 from innledger.sources.output import OutputFolder
 from innledger.streaming.arrivals import first_arrivals
 from innledger.streaming.keyed_table import KeyedTable
@@ -20,9 +20,7 @@ def typed_intake(intake: DataFrame, table: Table, output: OutputFolder) -> Flow:
     """Append each text row for ``table`` once: typed if it is readable and valid, otherwise to quarantine."""
 
     def write(judged: DataFrame, batch_id: int) -> None:
-        staged = judged.where("outcome = 'staged'").select(*table.columns)
-        quarantined = judged.where("outcome != 'staged'").select(*INTAKE.columns, "outcome", "bad_column")
-        output.publish({table.name: staged, "quarantine": quarantined}, batch_id)
+        output.publish({table.name: staged_rows(judged, table), "quarantine": quarantined_rows(judged)}, batch_id)
 
     arrivals = first_arrivals(intake.where(F.col("table_name") == table.name), ["seq"])
     return Flow(judge_rows(arrivals, [table]), output, write, partial(output.appended, table.name))

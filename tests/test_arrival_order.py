@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 
 from innledger.operators.admission import accepted, admit_batch
-from innledger.operators.database import Database, with_parents
+from innledger.operators.database import Database
 from innledger.plans import amendments, ingestion, loading
-from innledger.schema import REQUEST_TABLES
+from innledger.schema import REQUEST_TABLES, ancestors
 from innledger.sources.output import OutputFolder
 from tests.support.clerk import admitted, clerk_for, grouped
 from tests.support.datasets import assert_same_rows, on
@@ -40,7 +40,7 @@ def test_the_tangled_chain_provokes_every_outcome(tangled):
 
 @pytest.mark.parametrize("table", REQUEST_TABLES, ids=lambda table: table.name)
 def test_a_later_batch_is_judged_as_if_it_had_come_with_the_first(tangled, table):
-    parents = Database(tangled.source, with_parents([table.name])[:-1])
+    parents = Database.load(tangled.source, ancestors(table.name))
     stored_parents = {name: parents.admitted(name) for name in parents.judged}
     rows = tangled.source[table.name]
     stored = accepted(admit_batch(rows.where("seq < 0"), table, stored_parents))

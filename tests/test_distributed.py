@@ -68,10 +68,16 @@ def _random_requests(draw=random.Random(3).randint):
     ]
 
 
+def _chained_requests():
+    """Each shares its code or its room with the one before, and every room has space for just one more."""
+    fillers = [(1000 + 10 * room + lo, room, lo, lo + 1) for room in range(45) for lo in (3, 6)]
+    return fillers + [((step + 1) // 2, step // 2, 0, 1) for step in range(90)]
+
+
 @pytest.mark.parametrize("contest", [ROOMS, ROTA], ids=["rooms", "rota"])
 @pytest.mark.parametrize(
     "rows",
-    [_random_requests(), [((step + 1) // 2, step // 2, 0, 1) for step in range(90)]],
+    [_random_requests(), _chained_requests()],
     ids=["hot room and hot code", "each request hinges on the one before"],
 )
 def test_a_crowded_scope_is_judged_exactly_and_never_in_one_task(cramped_spark, monkeypatch, contest, rows):

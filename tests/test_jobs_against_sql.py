@@ -10,16 +10,19 @@ from tests.support.datasets import assert_same_rows, on
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
-# The jobs that cut large groups into slices or shrink a graph in passes.
+# The jobs that cut large groups into slices or shards, or shrink a graph in passes.
 _SPLITTING_JOBS = [
     "client_history",
     "conflict_clusters",
     "cover_pools",
     "folio_ledger",
+    "parking_conflicts",
     "post_bill_changes",
     "post_pay_changes",
     "price_at_entry",
+    "room_conflicts",
     "room_rate_history",
+    "table_conflicts",
 ]
 
 
