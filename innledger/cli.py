@@ -68,13 +68,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action="store_true")
         return
     read, form = {
-        Period: (_period, "FIRST..LAST"),
+        Period: (Period.parse, "FIRST..LAST"),
         date: (date.fromisoformat, "YYYY-MM-DD"),
         datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
     }.get(kind, (kind, None))
     required = parameter.default is inspect.Parameter.empty
     command.add_argument(flag, type=read, metavar=form, required=required, default=argparse.SUPPRESS)
-
-
-def _period(text: str) -> Period:
-    return Period(*map(date.fromisoformat, text.split("..")))

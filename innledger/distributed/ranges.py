@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, task_rows
+from innledger.session import SHUFFLE_PARTITIONS
 from innledger.sources.scratch import materialize
 
 # Suits ranges of days: most stays touch one or two buckets.
@@ -103,7 +104,7 @@ def free_ranges(lanes: DataFrame, rows: DataFrame, first: int, last: int) -> Dat
 def _sharded(rows: DataFrame, busy: DataFrame, key: Sequence[str], shard: str) -> DataFrame:
     """Add a ``shard``, and spread the shards over a fixed number of partitions that Spark will not merge."""
     salted = lookup(rows, busy, key).fillna(1, ["shards"]).selectExpr(*rows.columns, f"{shard} AS shard")
-    return salted.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "shard")
+    return salted.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *key, "shard")
 
 
 def _in_buckets(rows: DataFrame, width: int) -> DataFrame:

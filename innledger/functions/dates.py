@@ -15,6 +15,11 @@ class Period(NamedTuple):
     first: date
     last: date
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read a period written as ``2018-09-01..2018-09-30``."""
+        return cls(*map(date.fromisoformat, text.split("..")))
+
     def holds(self, column: str) -> Column:
         return F.col(column).between(self.first, self.last)
 

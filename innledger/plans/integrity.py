@@ -70,7 +70,7 @@ def check_balance_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each property's invalid, repeated, orphaned and clean requests, and store those that are not clean."""
-    source = InputFolder(spark, data_dir)
+    source = InputFolder(spark, data_dir).verify(*(table.name for table in REQUEST_TABLES))
     flawed = {table.name: integrity.flawed_rows(source[table.name], table, source) for table in REQUEST_TABLES}
     output = OutputFolder(spark, out_dir).publish(flawed)
     return union_all(integrity.scorecard(source[name], output.latest(name), TABLES[name]) for name in flawed)

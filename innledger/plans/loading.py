@@ -33,10 +33,13 @@ def load_database(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     database = _load(InputFolder(spark, data_dir), *TABLES, compat=compat)
     output = OutputFolder(spark, out_dir).publish(_stored_and_refused(database, TABLES))
-    stored = {name: output.latest(name) for name in TABLES}
-    views = {**stored, "salary_roster": payroll.salary_roster(stored["staff"])}
-    register_views({f"stored_{name}": rows for name, rows in views.items()})
-    return database.summary(stored)
+    return database.summary(_open_stored(output))
+
+
+def query_database(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run ad hoc SQL on the ``stored_*`` views of a database that ``load_database`` published in ``data_dir``."""
+    _open_stored(OutputFolder(spark, data_dir))
+    return spark.sql(sql)
 
 
 def load_master_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,6 +139,14 @@ def _load(source: InputFolder, *names: str, compat: bool = False) -> Database:
     return Database.load(source.verify(*with_ancestors(*names)), names, compat)
 
 
+def _open_stored(output: OutputFolder) -> dict[str, DataFrame]:
+    """The newest stored tables, which also become views, as does the salary roster."""
+    stored = {name: output.latest(name) for name in TABLES}
+    views = {**stored, "salary_roster": payroll.salary_roster(stored["staff"])}
+    register_views({f"stored_{name}": rows for name, rows in views.items()})
+    return stored
+
+
 def _stored_and_refused(database: Database, names: Iterable[str]) -> dict[str, DataFrame]:
     stored = {name: database.stored(name) for name in names}
     return stored | {f"quarantine/{name}": database.quarantine(name) for name in names}

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Adaptive execution splits the partitions of hot join keys and broadcasts sides it has measured.
@@ -29,3 +31,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` out under spark-submit; ``settings`` take precedence."""
     builder = SparkSession.builder.appName("innledger").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.distributed.concurrency import run_together
+from innledger.session import is_local
 from innledger.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -62,7 +63,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innledger-"))
     return spark.sparkContext.getCheckpointDir()

@@ -1,6 +1,7 @@
 """Starting streams over folders of arriving Parquet files, and replaying stored tables through them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.distributed.concurrency import run_together
 from innledger.schema import TABLES_AND_FEEDS
+from innledger.session import SHUFFLE_PARTITIONS, is_local
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialized
@@ -31,13 +33,9 @@ class Flow:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint in ``output``, with a trigger such as ``processingTime``."""
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output.path}/_checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._handle)
-            .start()
-        )
+        writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._handle)
+        with _state_partitions_to_suit(self.rows.sparkSession):
+            return writer.start(checkpointLocation=f"{self.output.path}/_checkpoint")
 
     def catch_up(self) -> "Flow":
         """Take in all the files that have arrived since the last run, and stop."""
@@ -97,6 +95,21 @@ def replay(
     return flow
 
 
+@contextmanager
+def _state_partitions_to_suit(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start streams with no more partitions than cores; on a cluster, change nothing.
+
+    A stream copies the session's settings when it starts, and then commits every partition in every batch.
+    """
+    configured, cores = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def _split_by_arrival(name: str, rows: DataFrame, parts: int) -> dict[str, DataFrame]:
     starts = rows.agg(F.percentile_approx("seq", [part / parts for part in range(parts)], 100)).first()[0]
     reached = [F.col("seq") >= start for start in starts or [0] * parts]

@@ -151,5 +151,8 @@ def test_changing_keys_breaks_no_link(tangled, tmp_path, job, names):
 def test_the_command_line_passes_options_to_the_job(hotel, tmp_path, capsys):
     cli.main(["period_revenue", hotel.path, "--period", "2018-09-01..2018-09-07"])
     assert "513.00" in capsys.readouterr().out
-    cli.main(["load_database", hotel.path, "--compat", "--save", f"{tmp_path}/summary"])
-    assert hotel.spark.read.parquet(f"{tmp_path}/summary").where("amount = 5213.87").count() == 1
+    cli.main(["load_database", hotel.path, "--compat", "--out-dir", f"{tmp_path}/db", "--save", f"{tmp_path}/summary"])
+    assert hotel.spark.read.parquet(f"{tmp_path}/summary").count() == 10
+    hotel.spark.catalog.dropTempView("stored_booking")
+    cli.main(["query_database", f"{tmp_path}/db", "--sql", "SELECT sum(total) FROM stored_booking"])
+    assert "5213.87" in capsys.readouterr().out

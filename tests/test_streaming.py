@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from innledger.plans import streams, streams_sql
+from innledger.session import SHUFFLE_PARTITIONS
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
 from innledger.streaming import admission, feeds, pricing
@@ -154,6 +155,14 @@ def test_a_running_flow_takes_files_one_batch_at_a_time(tangled, inbox, output):
     assert_same_rows(flow.result(), tangled.duck.execute(streams_sql.STREAM_BOOKING_PACE).fetchall())
 
 
+def test_a_local_stream_has_no_more_state_partitions_than_cores(spark, hotel, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_PARTITIONS, "2000")
+    streams.stream_booking_pace(session, hotel.path, str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "2000"
+
+
 def test_a_keyed_table_reads_no_further_back_than_its_last_snapshot(spark, output):
     def rows(*pairs):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS t(code, balance)")
