@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
         # Results must not depend on the time zone, so the tests use one that changes its clocks at midnight.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

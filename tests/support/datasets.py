@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,6 +39,16 @@ class Dataset:
     def run(self, job: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:
         return job(self.spark, self.path, *args, **kwargs)
 
+    def collect_all(self, jobs: Mapping[str, Callable[..., DataFrame]]) -> dict[str, Future]:
+        """Each job's column types and rows. Small jobs mostly wait for Spark to plan, so several run at once."""
+
+        def collect(job: Callable[..., DataFrame]) -> tuple[list, list[tuple]]:
+            result = self.run(job)
+            return result.dtypes, tuples(result)
+
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(collect, job) for name, job in jobs.items()}
+
     def query(self, sql: str) -> list[SimpleNamespace]:
         result = self.duck.execute(sql)
         names = [column[0] for column in result.description]
@@ -70,9 +81,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
     """The same rows the same number of times, in any order."""
-    got, wanted = Counter(tuples(actual)), Counter(map(tuple, expected))
+    got = Counter(tuples(actual) if isinstance(actual, DataFrame) else actual)
+    wanted = Counter(map(tuple, expected))
     missing, surplus = list(wanted - got), list(got - wanted)
     assert not missing and not surplus, f"{len(missing)} missing: {missing[:4]}\n{len(surplus)} surplus: {surplus[:4]}"
 

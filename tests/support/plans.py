@@ -1,7 +1,8 @@
 """Looking at physical plans."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -22,13 +23,19 @@ def assert_scalable(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _checked_write(writer: DataFrameWriter, *args, write=DataFrameWriter.parquet, **options) -> None:
+    assert_scalable(writer._df)
+    write(writer, *args, **options)
+
+
 class WatchedDataset(Dataset):
     """A dataset on which a job fails if its result, or any table it writes on the way, has an unscalable plan."""
 
     def run(self, job: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:
-        def checked_write(writer, *write_args, write=DataFrameWriter.parquet, **options):
-            assert_scalable(writer._df)
-            write(writer, *write_args, **options)
-
-        with patch.object(DataFrameWriter, "parquet", checked_write):
+        with patch.object(DataFrameWriter, "parquet", _checked_write):
             return assert_scalable(super().run(job, *args, **kwargs))
+
+    def collect_all(self, jobs: Mapping[str, Callable[..., DataFrame]]) -> dict[str, Future]:
+        # The threads enter and leave ``run`` in any order, so the check is kept in place around them all.
+        with patch.object(DataFrameWriter, "parquet", _checked_write):
+            return super().collect_all(jobs)

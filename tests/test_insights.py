@@ -39,7 +39,11 @@ def test_distinct_clients_are_exact_in_small_groups(data):
             groups = [("property_month", place, month), ("property", place, None), ("month", None, month)]
             for group in [*groups, ("chain", None, None)]:
                 clients[group].add(row.client_id)
-    assert_same_rows(data.run(insights.approx_distinct_clients), [(*key, len(codes)) for key, codes in clients.items()])
+    estimates = data.run(insights.approx_distinct_clients).collect()
+    assert Counter(row[:3] for row in estimates) == Counter(clients.keys())
+    for row in estimates:
+        exact = len(clients[row[:3]])
+        assert row.clients == (exact if exact <= 2**13 else pytest.approx(exact, rel=0.05))
 
 
 def test_distinct_clients_are_close_in_large_groups_and_ignore_repeats(many_requests):

@@ -2,11 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import Future
+from functools import cache
 
 import pytest
 
 from innledger import plans
-from tests.support.datasets import assert_same_rows, on
+from tests.support.datasets import assert_same_rows
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -38,28 +40,32 @@ def _stated_jobs() -> dict[str, tuple]:
 
 STATED_JOBS = _stated_jobs()
 
+_CASES = [(dataset, name) for dataset in ("sample", "tangled", "empty") for name in STATED_JOBS]
+_CASES += [("cramped", name) for name in _SPLITTING_JOBS]
 
-def assert_job_matches_sql(data, name: str) -> list[tuple]:
-    job, sql = STATED_JOBS[name]
-    actual, expected = data.run(job), data.duck.execute(sql)
-    columns = [(column, _DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in actual.dtypes]
-    assert columns == [(column[0], str(column[1])) for column in expected.description]
-    rows = expected.fetchall()
-    assert_same_rows(actual, rows)
-    return rows
 
+@pytest.fixture(scope="module")
+def results_on(request):
+    """Gives the results of all the selected jobs on a dataset."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    @cache
+    def results(dataset: str) -> dict[str, Future]:
+        names = [case["name"] for case in selected if case["dataset"] == dataset]
+        return request.getfixturevalue(dataset).collect_all({name: STATED_JOBS[name][0] for name in names})
 
-@on("sample", "tangled")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(data, name):
-    assert assert_job_matches_sql(data, name), "an empty result proves nothing"
+    return results
 
 
-@pytest.mark.parametrize("name", _SPLITTING_JOBS)
-def test_splitting_large_groups_changes_no_result(cramped, name):
-    assert_job_matches_sql(cramped, name)
+def assert_matches_sql(data, name: str, result: Future) -> list[tuple]:
+    (dtypes, rows), expected = result.result(), data.duck.execute(STATED_JOBS[name][1])
+    columns = [(column, _DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in dtypes]
+    assert columns == [(column[0], str(column[1])) for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_copes_with_empty_tables(empty, name):
-    assert_job_matches_sql(empty, name)
+@pytest.mark.parametrize(("dataset", "name"), _CASES)
+def test_job_matches_its_sql(request, results_on, dataset, name):
+    rows = assert_matches_sql(request.getfixturevalue(dataset), name, results_on(dataset)[name])
+    assert rows or dataset == "empty", "an empty result proves nothing"
