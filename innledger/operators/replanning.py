@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.first_come import Contest, first_come
 from innledger.distributed.groups import earliest_per_key, lookup, union_all
-from innledger.distributed.scan import scan_groups
+from innledger.distributed.scan import Step, scan_groups
 from innledger.distributed.timeline import Timeline
 from innledger.functions.dates import stay_range
 from innledger.schema import BOOKING, ROOM
@@ -18,7 +18,8 @@ WING_ROOMS = 512
 
 _OWN_ROOM = Contest(ROOM.key, lane="room_no")
 _WING = ["property_id", "wing"]
-_WISH = [*_WING, "guests", "lo", "hi"]
+_WISH = ["property_id", "guests", "lo", "hi"]
+_WING_WISH = [*_WISH, "wing"]
 _ROOM, _PLACED, _WAITING = range(3)
 
 
@@ -31,30 +32,27 @@ def replan_rooms(booking: DataFrame, room: DataFrame, wing_rooms: int = WING_ROO
     fewest stays to rehouse. This is a heuristic; the best plan is NP-hard when rooms differ in size.
 
     A very large property is dealt into wings that are planned in parallel. A request that does not
-    fit one wing goes on to the next, until it has tried them all.
+    fit its wing is offered to all of them, and stays unplaced only if none can take it.
     """
     rooms = materialize(_in_wings(room, wing_rooms))
     stays = booking.withColumns(stay_range()).select("seq", *BOOKING.key, "room_no", "guests", "lo", "hi")
     stays = materialize(lookup(stays, rooms.select(*ROOM.key, "beds", "wing"), ROOM.key))
     placed = accepted = materialize(first_come(stays.where("guests <= beds"), _OWN_ROOM, carry=["guests", "wing"]))
 
-    properties = rooms.select("property_id", "wings").distinct()
-    waiting = lookup(stays, properties, ["property_id"], "inner")
-    finished = []
-    for turn in range(properties.agg(F.max("wings")).first()[0] or 0):
-        if turn:
-            done = properties.where(f"wings = {turn}").select("property_id")
-            finished.append(lookup(placed, done, ["property_id"], "left_semi"))
-            placed = lookup(placed, done, ["property_id"], "left_anti")
-        trying = waiting.where(f"wings > {turn}").join(placed.select("seq"), "seq", "left_anti")
-        trying = trying.withColumn("wing", F.expr(f"pmod(pmod(hash(seq), wings) + {turn}, wings)"))
-        placed = _plan_wings(rooms.where(f"wings > {turn}"), placed, materialize(trying), wing_rooms)
+    refused = stays.join(accepted, "seq", "left_anti").select("seq", *_WISH)
+    waiting = lookup(refused, rooms.select("property_id", "wings").distinct(), ["property_id"], "inner")
+    waiting = materialize(waiting.withColumn("wing", F.expr("pmod(hash(seq), wings)")))
+    placed = _plan_wings(rooms, placed, waiting, wing_rooms)
+    while not (left_over := waiting.where("wings > 1").join(placed, "seq", "left_anti")).isEmpty():
+        placed = materialize(placed)
+        waiting = materialize(_reroute(rooms, placed, left_over))
+        placed = _plan_wings(rooms, placed, waiting, wing_rooms)
 
     status = """CASE WHEN new_room_no IS NULL THEN 'unplaced' WHEN accepted IS NULL THEN 'fitted'
                      WHEN new_room_no = room_no THEN 'kept' ELSE 'moved' END AS status"""
     dates = ("date_from_unix_date(lo) AS start_date", "date_from_unix_date(hi) AS end_date")
     return (
-        stays.join(union_all([*finished, placed]).selectExpr("seq", "room_no AS new_room_no"), "seq", "left")
+        stays.join(placed.selectExpr("seq", "room_no AS new_room_no"), "seq", "left")
         .join(accepted.selectExpr("seq", "true AS accepted"), "seq", "left")
         .selectExpr(*BOOKING.key, *dates, "guests", "room_no", "new_room_no", status)
     )
@@ -74,72 +72,104 @@ def _in_wings(room: DataFrame, wing_rooms: int) -> DataFrame:
 
 def _plan_wings(rooms: DataFrame, placed: DataFrame, waiting: DataFrame, wing_rooms: int) -> DataFrame:
     """The placed stays after each wing has taken what it can. A task sees equal wishes as one row."""
-    wishes = waiting.groupBy(*_WISH).agg(F.count("*").alias("copies"))
-    rows = union_all(
+    wishes = waiting.groupBy(*_WING_WISH).agg(F.count("*").alias("copies"))
+    planned = materialize(_scan_wings(rooms, placed, wishes.withColumn("place", F.lit(0)), _plan_wing))
+    # The earliest requests of a wish get its rooms, of which a wing has no more than ``wing_rooms``.
+    queue = earliest_per_key(waiting.select("seq", *_WING_WISH), _WING_WISH, wing_rooms)
+    fitted = planned.where("seq IS NULL").drop("seq").join(queue, [*_WING_WISH, "place"])
+    untouched = lookup(placed, waiting.select(*_WING).distinct(), _WING, "left_anti")
+    parts = (untouched, planned.where("seq IS NOT NULL"), fitted)
+    return union_all(rows.select("seq", *_WING_WISH, "room_no") for rows in parts)
+
+
+def _reroute(rooms: DataFrame, placed: DataFrame, left_over: DataFrame) -> DataFrame:
+    """The requests that some wing of their property could still take, each sent to one such wing."""
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("wings") - 1)).alias("wing")
+    wishes = left_over.select(*_WISH, "wings").distinct().select(*_WISH, everywhere)
+    offers = _scan_wings(rooms, placed, wishes, _wishes_that_fit)
+    able = offers.groupBy(*_WISH).agg(F.sort_array(F.collect_list("wing")).alias("able"))
+    chosen = "able[int(pmod(xxhash64(seq), size(able)))] AS wing"
+    return lookup(left_over, able, _WISH, "inner").selectExpr("seq", *_WISH, "wings", chosen)
+
+
+def _scan_wings(rooms: DataFrame, placed: DataFrame, wishes: DataFrame, step: Step) -> DataFrame:
+    """Give ``step`` each wing that has wishes: its rooms, then its stays, then the wishes, shortest first."""
+    contents = union_all(
         [
             rooms.selectExpr(*_WING, f"{_ROOM} AS kind", "rank", "room_no", "beds"),
-            placed.selectExpr(*_WISH, f"{_PLACED} AS kind", "room_no", "seq"),
-            wishes.selectExpr(*_WISH, f"{_WAITING} AS kind", "hi - lo AS rank", "copies", "0 AS place"),
+            placed.selectExpr(*_WING_WISH, f"{_PLACED} AS kind", "room_no", "seq"),
         ]
     )
-    planned = materialize(scan_groups(rows, _WING, ["kind", "rank", "lo", "guests"], _plan_wing))
-    # The earliest requests of a wish get its rooms, of which a wing has no more than ``wing_rooms``.
-    queue = earliest_per_key(waiting.select("seq", *_WISH), _WISH, wing_rooms)
-    fitted = planned.where("seq IS NULL").drop("seq").join(queue, [*_WISH, "place"])
-    return planned.where("seq IS NOT NULL").unionByName(fitted).select("seq", *_WISH, "room_no")
+    wanted = lookup(contents, wishes.select(*_WING).distinct(), _WING, "inner")
+    rows = union_all([wanted, wishes.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")])
+    return scan_groups(rows, _WING, ["kind", "rank", "lo", "guests"], step)
 
 
 def _plan_wing(rows: Iterator) -> Iterator:
     wing = _Wing()
-    for row in rows:
-        if row.kind == _ROOM:
-            wing.add_room(row.room_no, row.beds)
-        elif row.kind == _PLACED:
-            wing.put(row, row.room_no)
-        else:
-            place = 1
-            while place <= row.copies and wing.fit(row._replace(place=place)):
-                place += 1
-    for room_no, timeline in wing.timelines.items():
-        yield from (stay._replace(room_no=room_no) for stay in timeline.owners)
+    for wish in wing.furnish(rows):
+        place = 1
+        while place <= wish.copies and wing.fit(wish._replace(place=place)):
+            place += 1
+    yield from wing.stays()
+
+
+def _wishes_that_fit(rows: Iterator) -> Iterator:
+    wing = _Wing()
+    return (wish for wish in wing.furnish(rows) if wing.room_for(wish) is not None)
 
 
 class _Wing:
     """The rooms that one task plans. Sets of rooms are the bits of an integer, smallest room lowest."""
 
     def __init__(self):
-        self.timelines: dict[int, Timeline] = {}
+        self._timelines: dict[int, Timeline] = defaultdict(Timeline)
         self._rooms: list[tuple[int, int]] = []
         self._bits: dict[int, int] = {}
         self._sleeping: dict[int, int] = {}
         self._busy: dict[int, int] = defaultdict(int)
 
-    def add_room(self, room_no: int, beds: int) -> None:
-        self.timelines[room_no] = Timeline()
-        self._bits[room_no] = 1 << len(self._rooms)
-        self._rooms.append((room_no, beds))
-
-    def put(self, stay, room_no: int) -> None:
-        self.timelines[room_no].hold(stay.lo, stay.hi, stay)
-        self._toggle(stay, room_no)
-
-    def fit(self, stay) -> bool:
-        """Place ``stay``, if need be by rehousing the stays in its way. Says whether that worked."""
+    def furnish(self, rows: Iterator) -> Iterator:
+        """Take in the rooms and placed stays among ``rows``, and pass on the wishes."""
+        for row in rows:
+            if row.kind == _ROOM:
+                self._bits[row.room_no] = 1 << len(self._rooms)
+                self._rooms.append((row.room_no, row.beds))
+            elif row.kind == _PLACED:
+                self._put(row, row.room_no)
+            else:
+                yield row
+
+    def stays(self) -> Iterator:
+        for room_no, timeline in self._timelines.items():
+            yield from (stay._replace(room_no=room_no) for stay in timeline.owners)
+
+    def room_for(self, stay) -> int | None:
+        """A free room for ``stay``, or else the one with the fewest stays in the way that can all be rehoused."""
         if (room_no := self._free_room(stay)) is not None:
-            self.put(stay, room_no)
-            return True
+            return room_no
         large_enough = (room_no for room_no, beds in self._rooms if beds >= stay.guests)
-        in_the_way = {room_no: self.timelines[room_no].meeting(stay.lo, stay.hi) for room_no in large_enough}
+        in_the_way = {room_no: self._timelines[room_no].meeting(stay.lo, stay.hi) for room_no in large_enough}
         for room_no, others in sorted(in_the_way.items(), key=lambda option: len(option[1])):
             # Stays of one room share no day, so they never compete for their new rooms.
             if all(self._free_room(other) is not None for other in others):
-                for other in others:
-                    self.put(other, self._free_room(other))
-                    self.timelines[room_no].release(other.lo)
-                    self._toggle(other, room_no)
-                self.put(stay, room_no)
-                return True
-        return False
+                return room_no
+        return None
+
+    def fit(self, stay) -> bool:
+        """Place ``stay``, if need be by rehousing the stays in its way. Says whether that worked."""
+        if (room_no := self.room_for(stay)) is None:
+            return False
+        for other in self._timelines[room_no].meeting(stay.lo, stay.hi):
+            self._put(other, self._free_room(other))
+            self._timelines[room_no].release(other.lo)
+            self._toggle(other, room_no)
+        self._put(stay, room_no)
+        return True
+
+    def _put(self, stay, room_no: int) -> None:
+        self._timelines[room_no].hold(stay.lo, stay.hi, stay)
+        self._toggle(stay, room_no)
 
     def _free_room(self, stay) -> int | None:
         if stay.guests not in self._sleeping:
