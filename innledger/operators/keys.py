@@ -1,17 +1,14 @@
 """Changing and deleting the keys of parent rows without breaking the links to them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.components import connected_components
 from innledger.distributed.groups import first_per_key, lookup, union_all
-from innledger.distributed.waves import apply_in_order
 from innledger.functions.rules import row_ref
 from innledger.operators.changes import changes_to
-from innledger.schema import CLIENT, TABLES, Table, links_to
-from innledger.sources.scratch import materialize
+from innledger.schema import TABLES, Table, links_to
 
 
 def rekey_mapping(rows: DataFrame, amendment: DataFrame, parent: Table) -> DataFrame:
@@ -92,36 +89,5 @@ def without_deleted(rows: DataFrame, parent: Table, judged: DataFrame) -> DataFr
     return lookup(rows, deleted, parent.key, "left_anti")
 
 
-def resolve_client_rekeys(client: DataFrame, amendment: DataFrame) -> DataFrame:
-    """Follow client code changes in arrival order: ``client_id``, ``final_id`` and ``renames`` of those renamed.
-
-    A change takes effect only if its old code is held and its new code is free at that moment.
-    Changes can only affect each other through shared codes, so each connected set of codes is
-    replayed on its own.
-    """
-    changes = changes_to(amendment, CLIENT, "rekey", ["client_id"])
-    changes = changes.selectExpr("seq", "client_id AS a", "new_client_id AS b").where("a != b").distinct()
-    codes = materialize(connected_components(changes).selectExpr("node AS code", "component"))
-    holders = client.selectExpr("client_id", "client_id AS code", "0L AS renames").join(codes, "code")
-    scoped = lookup(changes, codes.withColumnRenamed("code", "a"), ["a"], "inner")
-    holders, _ = apply_in_order(holders, scoped, ["component"], _codes_named, _rename_in_order)
-    return holders.where("renames > 0").selectExpr("client_id", "code AS final_id", "renames")
-
-
 def _scope_of(parent: Table) -> list[str]:
     return [name for name in parent.key if name == "property_id"]
-
-
-def _codes_named(changes: DataFrame) -> DataFrame:
-    return changes.selectExpr("explode(array(a, b)) AS code")
-
-
-def _rename_in_order(rows: Iterator) -> Iterator:
-    holders = {}
-    for row in rows:
-        if row.seq is None:
-            holders[row.code] = row
-        elif row.a in holders and row.b not in holders:
-            holder = holders.pop(row.a)
-            holders[row.b] = holder._replace(code=row.b, renames=holder.renames + 1)
-    yield from holders.values()

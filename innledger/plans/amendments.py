@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from innledger.distributed.groups import lookup, union_all
 from innledger.functions.money import money
 from innledger.functions.rules import is_valid
-from innledger.operators import billing, changes, keys, moves, payroll, postings
+from innledger.operators import billing, changes, keys, moves, payroll, postings, renames
 from innledger.operators.database import Database
 from innledger.plans.inputs import SHIFT_NAMES, kept_tables
 from innledger.schema import (
@@ -132,7 +132,7 @@ def delete_unreferenced(spark: SparkSession, data_dir: str, out_dir: str | None
 def resolve_client_rekeys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow chains and swaps of client codes to each client's final code, and carry it to their bookings."""
     source = InputFolder(spark, data_dir).verify("client", "booking", "amendment")
-    renamed = materialize(keys.resolve_client_rekeys(source["client"], source["amendment"]))
+    renamed = materialize(renames.resolve_client_rekeys(source["client"], source["amendment"]))
     mapping = renamed.selectExpr("client_id AS old_code", "final_id AS new_code")
     rekeyed, _ = keys.cascade_rekey(source, {"client": mapping})
     OutputFolder(spark, out_dir).publish(rekeyed)

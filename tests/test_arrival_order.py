@@ -4,13 +4,16 @@ from collections import Counter
 
 import pytest
 
+from innledger.distributed.waves import apply_in_order
+from innledger.operators import renames
 from innledger.operators.admission import accepted, admit_batch
 from innledger.operators.database import Database
 from innledger.plans import amendments, ingestion, loading
 from innledger.schema import REQUEST_TABLES, ancestors
 from innledger.sources.output import OutputFolder
 from tests.support.clerk import admitted, clerk_for, grouped
-from tests.support.datasets import assert_same_rows, on
+from tests.support.datasets import Dataset, assert_same_rows, on
+from tests.support.small_hotel import amendment, small_hotel
 
 everywhere = on("sample", "tangled", "cramped", "empty")
 
@@ -142,14 +145,33 @@ def test_each_move_sees_the_rooms_as_earlier_moves_left_them(data, tmp_path):
 
 @everywhere
 def test_client_codes_follow_chains_and_swaps(data, tmp_path):
-    holders, renames = {row.client_id: row.client_id for row in data.rows("client")}, Counter()
+    assert_codes_are_followed(data, tmp_path)
+
+
+def test_a_flood_of_changes_from_and_to_one_code_is_thinned_before_the_replay(cramped_spark, tmp_path, monkeypatch):
+    def counting(state, changes, *args):
+        replayed.append(changes.count())
+        return apply_in_order(state, changes, *args)
+
+    pairs, replayed = [], []
+    for turn in range(4):
+        pairs += [("C1", code) for code in ("C2", "N0-0", *(f"N{turn}-{number}" for number in range(100)))]
+        pairs += [(code, "C1") for code in ("nobody", f"C{turn + 2}", *(f"N0-{number}" for number in range(100)))]
+    feed = [amendment("client", "rekey", {"client_id": old}, {"client_id": new}) for old, new in pairs]
+    monkeypatch.setattr(renames, "apply_in_order", counting)
+    assert_codes_are_followed(Dataset.write(cramped_spark, tmp_path, small_hotel(amendment=feed)), tmp_path / "out")
+    assert replayed[0] < len(pairs) / 5
+
+
+def assert_codes_are_followed(data, tmp_path):
+    holders, moves = {row.client_id: row.client_id for row in data.rows("client")}, Counter()
     for change in data.amendments("client", "rekey"):
         old, new = change.target["client_id"], (change.patch or {}).get("client_id")
         if old in holders and new is not None and new not in holders:
             holders[new] = holders.pop(old)
-            renames[holders[new]] += 1
+            moves[holders[new]] += 1
     bookings = Counter(row.client_id for row in data.rows("booking"))
-    expected = [(first, last, renames[first], bookings[first]) for last, first in holders.items()]
+    expected = [(first, last, moves[first], bookings[first]) for last, first in holders.items()]
     assert_same_rows(data.run(amendments.resolve_client_rekeys, str(tmp_path)), expected)
 
     final = {first: last for last, first in holders.items()}
