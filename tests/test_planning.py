@@ -4,10 +4,10 @@ from collections import Counter
 from itertools import pairwise
 from types import SimpleNamespace
 
-from innledger.operators import replanning
+from innledger.operators import packing, replanning
 from innledger.plans import scheduling, staffing
 from tests.support.clerk import first_come, grouped, meet, nights
-from tests.support.datasets import Dataset, assert_same_rows, on
+from tests.support.datasets import Dataset, assert_same_rows, on, tuples
 from tests.support.small_hotel import booking, small_hotel
 
 
@@ -34,6 +34,15 @@ def test_repacked_parking_has_no_clash_and_no_spare_spot(data):
         assert all(1 <= car.new_spot_no <= car.spots_needed == busiest_day for car in cars)
 
 
+def test_huge_sets_of_equal_stays_each_get_their_own_spots(spark):
+    cars = spark.range(70_000).selectExpr("id AS seq", "1L AS property_id", "string(id) AS booking_id")
+    arrival = "date_add(DATE '2018-09-01', int(seq % 3))"
+    stays = cars.selectExpr("*", f"{arrival} AS start_date", f"date_add({arrival}, 1) AS end_date")
+    days = packing.repack_parking(cars, stays).selectExpr("*", "explode(array(seq % 3, seq % 3 + 1)) AS day")
+    figures = ("count(DISTINCT day, new_spot_no)", "min(new_spot_no)", "max(new_spot_no)", "max(spots_needed)")
+    assert tuples(days.selectExpr("count(*)", *figures)) == [(140_000, 140_000, 1, 46_667, 46_667)]
+
+
 @on("sample", "tangled", "empty")
 def test_room_yields_match_a_day_by_day_search(data):
     lane, expected = ("property_id", "room_no"), []
