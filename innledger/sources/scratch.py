@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from innledger.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folders: "WeakKeyDictionary[DataFrame, ScratchFolder]" = WeakKeyDictionary()
+
 
 class ScratchFolder(Folder):
     """A newly made folder under the checkpoint folder, removed when the application ends."""
@@ -35,7 +39,24 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage. Unlike ``checkpoint()``, it also lets later steps prune columns and shows
     the optimizer the true size of the rows.
     """
-    return _round_trip(rows.sparkSession, rows, ScratchFolder(rows.sparkSession), partition_by)
+    folder = ScratchFolder(rows.sparkSession)
+    table = _round_trip(rows.sparkSession, rows, folder, partition_by)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the next state of a loop and ``release`` the last, so that passes do not pile up copies."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -65,5 +86,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="innledger-"))
-    return spark.sparkContext.getCheckpointDir()
+    # In a single process every folder is shared.
+    return Path(tempfile.gettempdir()).as_uri()
