@@ -45,9 +45,10 @@ def feature_matrices(sample: DataFrame, features: Column, width: int) -> tuple[n
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> np.ndarray:
-    """Logistic weights, the bias last, that minimise the non-negative risk plus an L2 ``penalty``.
+    """Linear weights, the bias last, that minimise the non-negative risk plus an L2 ``penalty``.
 
-    If either matrix has no rows there is nothing to learn, and every score is the prior.
+    The loss is the sigmoid loss: a positive costs 1 less its score, and a negative its score. If either
+    matrix has no rows there is nothing to learn, and every score is the prior.
     """
     prior = float(np.clip(prior, *_PRIOR_LIMITS))
     start = np.append(np.zeros(positive.shape[1]), logit(prior))
@@ -55,13 +56,12 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, pe
         return start
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = margins(positive, weights), margins(unlabelled, weights)
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        of_negatives = _slope(unlabelled, sigmoid(on_unlabelled)) - prior * _slope(positive, sigmoid(on_positive))
+        ours, theirs = sigmoid(margins(positive, weights)), sigmoid(margins(unlabelled, weights))
+        of_positives = -prior * _slope(positive, ours * (1 - ours))
+        of_negatives = _slope(unlabelled, theirs * (1 - theirs)) + of_positives
+        negative_risk = theirs.mean() - prior * ours.mean()
         decay = penalty * np.append(weights[:-1], 0)
-        if negative_risk < 0:
-            return decay - of_negatives
-        return decay + of_negatives - prior * _slope(positive, sigmoid(-on_positive))
+        return decay + (of_positives + of_negatives if negative_risk >= 0 else -of_negatives)
 
     return descend(gradient, start, _STEPS, _RATE)
 
