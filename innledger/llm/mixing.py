@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup
 from innledger.llm.columns import looked_up, unused_name, with_fields
+from innledger.llm.sampling import uniform
 from innledger.sources.scratch import materialize, supersede
 
 Shares = Mapping[str, float]
@@ -64,7 +65,7 @@ def plan_mixture(
 
     described = with_fields(docs, F.struct(cell.alias("cell"), tokens.alias("n_tokens")))
     described, found = looked_up(described, F.col("cell"), raked.selectExpr("cell", "least(weight, 1)"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11) / 2.0**53
+    draw = uniform(F.lit(seed), id_column)
     plan = F.struct(F.col(found).alias("probability"), (draw < F.col(found)).alias("sampled"))
     return with_fields(described, plan).drop(found)
 

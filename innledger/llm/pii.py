@@ -19,13 +19,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.arrays import offsets_of, owners, row_sums, text_udf
 from innledger.llm.descent import descend, logit, sigmoid
 from innledger.llm.pii_kinds import KINDS, Kind
 from innledger.llm.pii_labelers import LABELERS, Candidate, find_candidates, votes_on
+from innledger.llm.sampling import draw_per_group
 from innledger.sources.scratch import materialize, release
 
 # The chance that a candidate on which nobody votes is personal data.
@@ -53,13 +54,12 @@ def fit_pii(
     """Estimate reliabilities from the votes on every span of every text, and train the span classifier.
 
     Only a count per kind and pattern of votes is collected, of which there are at most 144 per kind. The
-    classifier learns from at most ``spans_per_pattern`` spans of each, drawn by hash.
+    classifier learns from at most ``spans_per_pattern`` distinct spans of each, drawn by hash.
     """
     candidates = text_udf(partial(_candidates, kinds), "array<struct<kind:int,votes:array<int>,features:array<int>>>")
     spans = materialize(docs.select(candidates(text_column).alias("spans")).select(F.inline("spans")))
     patterns = spans.groupBy("kind", "votes").count().toArrow()
-    place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features")))
-    sample = spans.withColumn("place", place).where(F.col("place") <= spans_per_pattern).toArrow()
+    sample = draw_per_group(spans, ["kind", "votes"], spans_per_pattern).toArrow()
     release(spans)
 
     votes, counts, kind = _vote_matrix(patterns), patterns["count"].to_numpy(), patterns["kind"].to_numpy()
