@@ -3,27 +3,26 @@
 from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.first_come import Contest, first_come
-from innledger.distributed.groups import earliest_per_key, lookup, union_all
-from innledger.distributed.scan import Step, scan_groups
+from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.running import number_rows
+from innledger.distributed.scan import scan_groups
 from innledger.distributed.timeline import Timeline
 from innledger.functions.dates import stay_range
 from innledger.schema import BOOKING, ROOM
 from innledger.sources.scratch import materialize
 
-WING_ROOMS = 512
-
 _OWN_ROOM = Contest(ROOM.key, lane="room_no")
-_WING = ["property_id", "wing"]
+_PERIOD = ["property_id", "period"]
 _WISH = ["property_id", "guests", "lo", "hi"]
-_WING_WISH = [*_WISH, "wing"]
-_ROOM, _PLACED, _WAITING = range(3)
+_STAY = ["seq", *_WISH, "place", "room_no"]
+_ROOM, _PINNED, _MOVABLE, _WAITING = range(4)
 
 
-def replan_rooms(booking: DataFrame, room: DataFrame, wing_rooms: int = WING_ROOMS) -> DataFrame:
+def replan_rooms(booking: DataFrame, room: DataFrame, span_days: int = 16) -> DataFrame:
     """Every booking with its ``new_room_no`` and a ``status``: kept, moved, fitted or unplaced.
 
     The starting point is first come, first served in the room asked for, within its beds. Whoever
@@ -31,22 +30,29 @@ def replan_rooms(booking: DataFrame, room: DataFrame, wing_rooms: int = WING_ROO
     tried shortest first: in the smallest free room with enough beds, or else in the room with the
     fewest stays to rehouse. This is a heuristic; the best plan is NP-hard when rooms differ in size.
 
-    A very large property is dealt into wings that are planned in parallel. A request that does not
-    fit its wing is offered to all of them, and stays unplaced only if none can take it.
+    Requests and rehoused stays can go to any room of their property, whatever its size. The work is
+    divided by time instead: periods of twice ``span_days`` are planned in parallel, and then again
+    shifted by half. So rehousing is always tried where a request and the stays in its way lie within
+    ``span_days``, and never where they exceed a period. A request of any length can take a free room.
     """
-    rooms = materialize(_in_wings(room, wing_rooms))
     stays = booking.withColumns(stay_range()).select("seq", *BOOKING.key, "room_no", "guests", "lo", "hi")
-    stays = materialize(lookup(stays, rooms.select(*ROOM.key, "beds", "wing"), ROOM.key))
-    placed = accepted = materialize(first_come(stays.where("guests <= beds"), _OWN_ROOM, carry=["guests", "wing"]))
-
-    refused = stays.join(accepted, "seq", "left_anti").select("seq", *_WISH)
-    waiting = lookup(refused, rooms.select("property_id", "wings").distinct(), ["property_id"], "inner")
-    waiting = materialize(waiting.withColumn("wing", F.expr("pmod(hash(seq), wings)")))
-    placed = _plan_wings(rooms, placed, waiting, wing_rooms)
-    while not (left_over := waiting.where("wings > 1").join(placed, "seq", "left_anti")).isEmpty():
-        placed = materialize(placed)
-        waiting = materialize(_reroute(rooms, placed, left_over))
-        placed = _plan_wings(rooms, placed, waiting, wing_rooms)
+    stays = materialize(lookup(stays, room.select(*ROOM.key, "beds"), ROOM.key))
+    accepted = materialize(first_come(stays.where("guests <= beds"), _OWN_ROOM, carry=["guests"]))
+
+    # Equal requests are one wish, which the earliest of them get: as many as it is given a ``place`` for.
+    queue = materialize(number_rows(stays.join(accepted, "seq", "left_anti"), _WISH, ["seq"], "place"))
+    wishes = queue.groupBy(*_WISH).agg(F.max("place").alias("copies"))
+    placed, length = accepted.withColumn("place", F.lit(None).cast("long")).select(*_STAY), 2 * span_days
+    for shift in (0, span_days):
+        first, last = (F.floor((F.col(end) + shift) / length) for end in ("lo", "hi"))
+        held = placed.withColumn("kind", F.when(first == last, _MOVABLE).otherwise(_PINNED))
+        held = held.withColumn("period", F.explode(F.sequence(first, last)))
+        inside = _still_open(wishes, placed).where(first == last).withColumn("period", first)
+        placed = materialize(_plan_periods(room, held, inside).unionByName(placed.where(first != last)))
+    long_wishes = _still_open(wishes, placed).where(f"hi - lo > {span_days}").selectExpr("*", "0L AS period")
+    placed = materialize(placed.unionByName(_plan_periods(room, _busy_stretches(placed, span_days), long_wishes)))
+    fitted = placed.drop("seq").join(queue.select("seq", *_WISH, "place"), [*_WISH, "place"])
+    placed = placed.where("seq IS NOT NULL").unionByName(fitted)
 
     status = """CASE WHEN new_room_no IS NULL THEN 'unplaced' WHEN accepted IS NULL THEN 'fitted'
                      WHEN new_room_no = room_no THEN 'kept' ELSE 'moved' END AS status"""
@@ -58,69 +64,43 @@ def replan_rooms(booking: DataFrame, room: DataFrame, wing_rooms: int = WING_ROO
     )
 
 
-def _in_wings(room: DataFrame, wing_rooms: int) -> DataFrame:
-    """Rank each property's rooms, smallest first, and deal them so that every wing gets all sizes."""
-    whole = Window.partitionBy("property_id")
-    ranked = room.withColumns(
-        {
-            "rank": F.row_number().over(whole.orderBy("beds", "nightly_rate", "room_no")),
-            "wings": F.ceil(F.count("*").over(whole) / wing_rooms).cast("int"),
-        }
-    )
-    return ranked.selectExpr(*ROOM.key, "beds", "rank", "wings", "pmod(rank, wings) AS wing")
-
-
-def _plan_wings(rooms: DataFrame, placed: DataFrame, waiting: DataFrame, wing_rooms: int) -> DataFrame:
-    """The placed stays after each wing has taken what it can. A task sees equal wishes as one row."""
-    wishes = waiting.groupBy(*_WING_WISH).agg(F.count("*").alias("copies"))
-    planned = materialize(_scan_wings(rooms, placed, wishes.withColumn("place", F.lit(0)), _plan_wing))
-    # The earliest requests of a wish get its rooms, of which a wing has no more than ``wing_rooms``.
-    queue = earliest_per_key(waiting.select("seq", *_WING_WISH), _WING_WISH, wing_rooms)
-    fitted = planned.where("seq IS NULL").drop("seq").join(queue, [*_WING_WISH, "place"])
-    untouched = lookup(placed, waiting.select(*_WING).distinct(), _WING, "left_anti")
-    parts = (untouched, planned.where("seq IS NOT NULL"), fitted)
-    return union_all(rows.select("seq", *_WING_WISH, "room_no") for rows in parts)
-
-
-def _reroute(rooms: DataFrame, placed: DataFrame, left_over: DataFrame) -> DataFrame:
-    """The requests that some wing of their property could still take, each sent to one such wing."""
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("wings") - 1)).alias("wing")
-    wishes = left_over.select(*_WISH, "wings").distinct().select(*_WISH, everywhere)
-    offers = _scan_wings(rooms, placed, wishes, _wishes_that_fit)
-    able = offers.groupBy(*_WISH).agg(F.sort_array(F.collect_list("wing")).alias("able"))
-    chosen = "able[int(pmod(xxhash64(seq), size(able)))] AS wing"
-    return lookup(left_over, able, _WISH, "inner").selectExpr("seq", *_WISH, "wings", chosen)
-
-
-def _scan_wings(rooms: DataFrame, placed: DataFrame, wishes: DataFrame, step: Step) -> DataFrame:
-    """Give ``step`` each wing that has wishes: its rooms, then its stays, then the wishes, shortest first."""
-    contents = union_all(
-        [
-            rooms.selectExpr(*_WING, f"{_ROOM} AS kind", "rank", "room_no", "beds"),
-            placed.selectExpr(*_WING_WISH, f"{_PLACED} AS kind", "room_no", "seq"),
-        ]
-    )
-    wanted = lookup(contents, wishes.select(*_WING).distinct(), _WING, "inner")
-    rows = union_all([wanted, wishes.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")])
-    return scan_groups(rows, _WING, ["kind", "rank", "lo", "guests"], step)
+def _still_open(wishes: DataFrame, placed: DataFrame) -> DataFrame:
+    """The wishes with copies left to place, and the last ``place`` that each has been given."""
+    given = placed.where("place IS NOT NULL").groupBy(*_WISH).agg(F.max("place").alias("place"))
+    return wishes.join(given, _WISH, "left").fillna(0, ["place"]).where("place < copies")
 
 
-def _plan_wing(rows: Iterator) -> Iterator:
-    wing = _Wing()
-    for wish in wing.furnish(rows):
-        place = 1
-        while place <= wish.copies and wing.fit(wish._replace(place=place)):
-            place += 1
-    yield from wing.stays()
+def _busy_stretches(placed: DataFrame, span_days: int) -> DataFrame:
+    """Each room's stays, merged across gaps of up to ``span_days``. That is all a longer request needs to know."""
+    in_order = "OVER (PARTITION BY property_id, room_no ORDER BY lo)"
+    opened = placed.selectExpr("*", f"lo - lag(hi) {in_order} > {span_days} AS opens")
+    stretches = opened.selectExpr("*", f"count_if(opens) {in_order} AS stretch").groupBy(*ROOM.key, "stretch")
+    stretches = stretches.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("stretch")
+    return stretches.selectExpr("*", "0L AS period", f"{_PINNED} AS kind", "bigint(NULL) AS seq")
 
 
-def _wishes_that_fit(rows: Iterator) -> Iterator:
-    wing = _Wing()
-    return (wish for wish in wing.furnish(rows) if wing.room_for(wish) is not None)
+def _plan_periods(room: DataFrame, held: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The movable stays among ``held`` and the newly placed ones, after each period has taken what it can."""
+    periods = wishes.select(*_PERIOD).distinct()
+    rooms = lookup(room, periods, ["property_id"], "inner")
+    rooms = rooms.selectExpr(*_PERIOD, f"{_ROOM} AS kind", "room_no", "beds", "int(nightly_rate * 100) AS rank")
+    wishes = wishes.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")
+    rows = union_all([rooms, lookup(held, periods, _PERIOD, "left_semi"), wishes])
+    planned = scan_groups(rows, _PERIOD, ["kind", "beds", "rank", "lo", "guests", "room_no"], _plan_period)
+    return union_all([planned, lookup(held.where(f"kind = {_MOVABLE}"), periods, _PERIOD, "left_anti")]).select(*_STAY)
+
+
+def _plan_period(rows: Iterator) -> Iterator:
+    board = _Board()
+    for wish in board.furnish(rows):
+        place = wish.place + 1
+        while place <= wish.copies and board.fit(wish._replace(place=place)):
+            place += 1
+    yield from board.stays()
 
 
-class _Wing:
-    """The rooms that one task plans. Sets of rooms are the bits of an integer, smallest room lowest."""
+class _Board:
+    """A property's rooms over one period. Sets of rooms are the bits of an integer, smallest room lowest."""
 
     def __init__(self):
         self._timelines: dict[int, Timeline] = defaultdict(Timeline)
@@ -135,14 +115,14 @@ class _Wing:
             if row.kind == _ROOM:
                 self._bits[row.room_no] = 1 << len(self._rooms)
                 self._rooms.append((row.room_no, row.beds))
-            elif row.kind == _PLACED:
+            elif row.kind != _WAITING:
                 self._put(row, row.room_no)
             else:
                 yield row
 
     def stays(self) -> Iterator:
         for room_no, timeline in self._timelines.items():
-            yield from (stay._replace(room_no=room_no) for stay in timeline.owners)
+            yield from (stay._replace(room_no=room_no) for stay in timeline.owners if stay.kind != _PINNED)
 
     def room_for(self, stay) -> int | None:
         """A free room for ``stay``, or else the one with the fewest stays in the way that can all be rehoused."""
@@ -152,7 +132,7 @@ class _Wing:
         in_the_way = {room_no: self._timelines[room_no].meeting(stay.lo, stay.hi) for room_no in large_enough}
         for room_no, others in sorted(in_the_way.items(), key=lambda option: len(option[1])):
             # Stays of one room share no day, so they never compete for their new rooms.
-            if all(self._free_room(other) is not None for other in others):
+            if all(other.kind != _PINNED and self._free_room(other) is not None for other in others):
                 return room_no
         return None
 

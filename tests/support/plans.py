@@ -23,6 +23,18 @@ def assert_scalable(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def watch_groups(monkeypatch, module, function: str = "scan_groups") -> list[int]:
+    """A list that gets the size of the largest group each time that ``module`` hands groups to Python."""
+    sizes, scan = [], getattr(module, function)
+
+    def watched(rows: DataFrame, keys, *args) -> DataFrame:
+        sizes.append(rows.groupBy(*keys).count().groupBy().max("count").first()[0] or 0)
+        return scan(rows, keys, *args)
+
+    monkeypatch.setattr(module, function, watched)
+    return sizes
+
+
 def _checked_write(writer: DataFrameWriter, *args, write=DataFrameWriter.parquet, **options) -> None:
     assert_scalable(writer._df)
     write(writer, *args, **options)

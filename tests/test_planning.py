@@ -1,13 +1,18 @@
 """Jobs with many right answers give one that obeys the rules, and optimal ones reach the optimum."""
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from itertools import pairwise
 from types import SimpleNamespace
 
+import pytest
+
 from innledger.operators import packing, replanning
 from innledger.plans import scheduling, staffing
 from tests.support.clerk import first_come, grouped, meet, nights
 from tests.support.datasets import Dataset, assert_same_rows, on, tuples
+from tests.support.plans import watch_groups
 from tests.support.small_hotel import booking, small_hotel
 
 
@@ -95,12 +100,33 @@ def test_replanning_copes_with_empty_tables(empty):
     assert empty.run(scheduling.replan_rooms).isEmpty()
 
 
-def test_a_property_planned_in_wings_offers_every_room_to_every_request(hotel_with, tangled):
-    flooded = hotel_with(booking=[booking(f"N{number}", 8, 9, 101) for number in range(20)])
-    for data in (tangled, flooded):
-        plan = replanning.replan_rooms(data.source.kept("booking"), data.source.kept("room"), wing_rooms=4)
-        statuses = assert_sound_plan(data, plan)
-    assert statuses["fitted"] == 7
+@pytest.mark.parametrize(("first", "last", "fitted"), [(8, 9, 7), (8, date(2019, 3, 1), 4)])
+def test_every_room_is_offered_to_a_flood_of_equal_requests(hotel_with, first, last, fitted):
+    flooded = hotel_with(booking=[booking(f"N{number}", first, last, 101) for number in range(20)])
+    assert assert_sound_plan(flooded, flooded.run(scheduling.replan_rooms))["fitted"] == fitted
+
+
+def test_a_displaced_stay_reaches_any_room_of_a_property_of_any_size(spark, tmp_path):
+    sizes, tables = (3, 512, 513, 3000), {"room": [], "booking": []}
+    for size in sizes:
+        rooms = [{"room_no": number, "beds": 5 if number == 1 else 2} for number in range(1, size + 1)]
+        stays = [booking(f"R{number}", 1, 3, number, guests=2) for number in range(1, size + 1) if number != 2]
+        stays.append(booking("party", 1, 3, 1, guests=5))
+        tables["room"] += [{**row, "property_id": size, "nightly_rate": Decimal(50), "deposit": 0} for row in rooms]
+        tables["booking"] += [{**row, "property_id": size} for row in stays]
+    changed = Dataset.write(spark, tmp_path, small_hotel(**tables)).run(scheduling.replan_rooms).where("status != 'kept'")
+    expected = [(size, *change) for size in sizes for change in (("R1", 2, "moved"), ("party", 1, "fitted"))]
+    assert_same_rows(changed.select("property_id", "booking_id", "new_room_no", "status"), expected)
+
+
+def test_the_room_plan_does_not_depend_on_the_task_size(tangled, cramped):
+    assert_same_rows(cramped.run(scheduling.replan_rooms), tuples(tangled.run(scheduling.replan_rooms)))
+
+
+def test_no_task_plans_a_propertys_whole_history(sample, monkeypatch):
+    groups = watch_groups(monkeypatch, replanning)
+    sample.run(scheduling.replan_rooms)
+    assert max(groups) < max(map(len, grouped(sample.kept("booking"), "property_id").values())) / 5
 
 
 def test_a_stay_is_moved_when_that_lets_a_larger_party_in(spark, tmp_path):
