@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import has_crowded_group, lookup
 from innledger.distributed.scan import scan_groups
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import materialize, release, supersede
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,15 +24,16 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     is_split = bool(scope)
     if not is_split:
         edges, scope = edges.withColumn("whole", F.lit(True)), ["whole"]
-    edges = _distinct_edges(edges, scope)
+    edges = materialize(_distinct_edges(edges, scope))
 
     merges = []
     while not (is_split or merges) or has_crowded_group(edges, scope):
         merges.append(_choose_leaders(edges, seed=len(merges)))
+        merged = edges
         for end in ("a", "b"):
-            edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end], "inner")
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges, scope)
+            merged = lookup(merged, merges[-1].withColumnRenamed("node", end), [end], "inner")
+            merged = merged.drop(end).withColumnRenamed("leader", end)
+        edges = supersede(edges, _distinct_edges(merged, scope))
 
     node_type = dict(edges.dtypes)["a"]
     roots = scan_groups(edges, scope, [], _union_find, f"node {node_type}, root {node_type}")
@@ -40,13 +41,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         merged = lookup(leaders, roots.withColumnRenamed("node", "leader"), ["leader"])
         roots = merged.selectExpr("node", "coalesce(root, leader) AS root")
     roots = materialize(roots)
+    release(edges, *merges)
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["root"], "inner").drop("root")
 
 
 def _distinct_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ordered = edges.where("a != b").select(*scope, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

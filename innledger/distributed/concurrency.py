@@ -1,7 +1,7 @@
 """Submitting independent Spark actions side by side, so that one's tail does not idle the cluster."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,3 +18,17 @@ def run_together(actions: Iterable[Callable[[], T]]) -> list[T]:
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_in_order(needs: Mapping[str, Iterable[str]], action: Callable[[str, Mapping[str, T]], T]) -> dict[str, T]:
+    """Run ``action`` for each name as soon as it has the results of those that it ``needs``, listed before it."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    futures: dict[str, Future] = {}
+
+    def run(name: str) -> T:
+        return action(name, {needed: futures[needed].result() for needed in needs[name]})
+
+    with ThreadPoolExecutor(max(len(needs), 1)) as pool:
+        for name in needs:
+            futures[name] = pool.submit(inherit(run), name)
+    return {name: future.result() for name, future in futures.items()}

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import (
@@ -29,7 +29,7 @@ from innledger.distributed.ranges import WEEK, clear_of
 from innledger.distributed.running import number_rows
 from innledger.distributed.scan import scan_groups
 from innledger.distributed.timeline import Timeline
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import materialize, supersede
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,23 @@ class Claims:
         return True
 
 
+def has_rivals(contest: Contest, *apart_by: str) -> Column:
+    """Whether a request competes with any other of its scope. Those that do not win in any order.
+
+    The windows take a scope at a time, so use this only where scopes fit into a task.
+    """
+
+    def among(name: str) -> str:
+        return "PARTITION BY " + ", ".join(dict.fromkeys([*contest.scope, *apart_by, name]))
+
+    tests = [f"count(*) OVER ({among(name)}) > {quota}" for name, quota in contest.quotas.items()]
+    if contest.lane:
+        in_order = f"{among(contest.lane)} ORDER BY lo"
+        tests.append(f"lo <= max(hi) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+        tests.append(f"hi >= lead(lo) OVER ({in_order})")
+    return F.expr(f"({' OR '.join(tests)}) IS TRUE")
+
+
 def first_come(
     requests: DataFrame, contest: Contest, held: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -109,8 +126,8 @@ def first_come(
     while has_crowded_group(pending, contest.scope):
         small, crowded = split_crowded(pending, contest.scope)
         winners, undecided = next(passes)(crowded, contest)
-        admitted += [_judge(small, contest), winners]
-        pending = materialize(_still_possible(undecided, winners, contest))
+        admitted += [materialize(_judge(small, contest)), winners]
+        pending = supersede(pending, _still_possible(undecided, winners, contest))
     return union_all([*admitted, _judge(pending, contest)]).select(*columns)
 
 

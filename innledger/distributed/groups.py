@@ -17,13 +17,13 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that are too large for one task."""
-    return rows.groupBy(*keys).count().where(f"count > {task_rows(rows.sparkSession)}").drop("count")
+def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    """The keys of the groups that are too large for one task, or that have more than ``limit`` rows."""
+    return rows.groupBy(*keys).count().where(f"count > {limit or task_rows(rows.sparkSession)}").drop("count")
 
 
-def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return not crowded_groups(rows, keys).isEmpty()
+def has_crowded_group(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    return not crowded_groups(rows, keys, limit).isEmpty()
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

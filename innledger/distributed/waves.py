@@ -2,50 +2,61 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import crowded_groups, has_crowded_group, lookup, task_rows, union_all
 from innledger.distributed.running import number_rows
 from innledger.distributed.scan import Step, scan_groups
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import materialize, supersede
 
 Reach = Callable[[DataFrame], DataFrame]
+Brief = Callable[[DataFrame, DataFrame], DataFrame]
+
+# A change brings at most two state rows with it.
+_ROWS_PER_CHANGE = 3
+
+
+def wave_size(spark: SparkSession) -> int:
+    """The most changes of one scope that fit into a task together with their state."""
+    return max(task_rows(spark) // _ROWS_PER_CHANGE, 1)
 
 
 def apply_in_order(
-    state: DataFrame, changes: DataFrame, scope: Sequence[str], reach: Reach, step: Step
+    state: DataFrame, changes: DataFrame, scope: Sequence[str], reach: Reach, step: Step, brief: Brief | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``changes`` to ``state`` in ``seq`` order, and return the new state and the judged changes.
 
     Scopes are independent and run in parallel. ``reach`` maps changes to the keys of the state rows
-    that they can read or alter. ``step`` gets those rows of one scope, with a null ``seq``, followed
-    by its changes, and yields both kinds back as they end up. A scope with more changes than one
-    task may take is applied in consecutive waves, each stored before the next begins.
+    that they can alter, at most two each. ``step`` gets those rows of one scope, with a null ``seq``,
+    followed by its changes, and yields both kinds back as they end up. ``brief`` gets the same rows and
+    the rest of the state, which cannot change meanwhile, and adds what the step must know about it.
+
+    A scope with more changes than one task may take is applied in consecutive waves, each stored
+    before the next begins.
     """
-    if not has_crowded_group(changes, scope):
-        return _apply_wave(state, changes, scope, reach, step)
 
-    wave = F.expr(f"(position - 1) DIV {task_rows(changes.sparkSession)}")
-    numbered = number_rows(changes, scope, ["seq"], "position").withColumn("wave", wave).drop("position")
-    numbered = materialize(numbered, partition_by=["wave"])
-    crowded = materialize(crowded_groups(changes, scope))
+    def apply_wave(state: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        keys = reach(changes).distinct()
+        touched, untouched = (lookup(state, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        rows = union_all([touched, changes])
+        result = materialize(scan_groups(brief(rows, untouched) if brief else rows, scope, ["seq"], step))
+        new_state = untouched.unionByName(result.where("seq IS NULL").select(*state.columns))
+        return new_state, result.where("seq IS NOT NULL").select(*changes.columns)
+
+    size = wave_size(changes.sparkSession)
+    if not has_crowded_group(changes, scope, size):
+        return apply_wave(state, changes)
 
-    state, first_judged = _apply_wave(state, numbered.where("wave = 0").drop("wave"), scope, reach, step)
+    numbered = number_rows(changes, scope, ["seq"], "position")
+    numbered = materialize(numbered.selectExpr(*changes.columns, f"(position - 1) DIV {size} AS wave"), ["wave"])
+    crowded = materialize(crowded_groups(changes, scope, size))
+
+    state, first_judged = apply_wave(state, numbered.where("wave = 0").drop("wave"))
     settled, state = (lookup(state, crowded, scope, how) for how in ("left_anti", "left_semi"))
-    judged = [first_judged]
+    stored, judged = state, [first_judged]
     for number in range(1, numbered.agg(F.max("wave")).first()[0] + 1):
-        current = numbered.where(f"wave = {number}").drop("wave")
-        state, wave_judged = _apply_wave(materialize(state), current, scope, reach, step)
+        stored = supersede(stored, state)
+        state, wave_judged = apply_wave(stored, numbered.where(f"wave = {number}").drop("wave"))
         judged.append(wave_judged)
     return settled.unionByName(state), union_all(judged)
-
-
-def _apply_wave(
-    state: DataFrame, changes: DataFrame, scope: Sequence[str], reach: Reach, step: Step
-) -> tuple[DataFrame, DataFrame]:
-    keys = reach(changes).distinct()
-    touched, untouched = (lookup(state, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-    result = materialize(scan_groups(union_all([touched, changes]), scope, ["seq"], step))
-    new_state = untouched.unionByName(result.where("seq IS NULL").select(*state.columns))
-    return new_state, result.where("seq IS NOT NULL").select(*changes.columns)

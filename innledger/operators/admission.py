@@ -14,13 +14,13 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.first_come import Claims, Contest, first_come
+from innledger.distributed.first_come import Claims, Contest, first_come, has_rivals
 from innledger.distributed.groups import has_crowded_group, lookup, split_crowded, union_all
 from innledger.distributed.scan import label_rows
 from innledger.functions.dates import sitting_range, stay_range
 from innledger.functions.rules import is_valid
 from innledger.operators import billing
-from innledger.operators.integrity import follow_links
+from innledger.operators.integrity import as_parent, follow_links
 from innledger.operators.master_data import STORED
 from innledger.operators.payroll import shift_pay
 from innledger.policy import SHIFTS_PER_DAY, SITTING_GAP_SECONDS
@@ -83,8 +83,8 @@ def admit_batch(
     ``compat`` applies the legacy rules: discounts in single precision, and a parking test that lets
     in a stay lying strictly inside that of the spot's holder.
 
-    A scope that fits into a task and has no history is judged in a single pass over its rows. The
-    others are judged by joins, which spread a crowded scope and never send history through Python.
+    In a scope that fits into a task and has no history, only the requests with a rival are judged one
+    by one. Other scopes are judged by joins, which spread a crowd and keep history out of Python.
     """
     rule = (_LEGACY_RULES if compat else _RULES)[table.name]
     scope, screen = rule.contest.scope, partial(_screen, table=table, parents=parents, compat=compat)
@@ -121,7 +121,7 @@ def _screen(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame],
         fault = F.when(F.expr("guests > beds"), "capacity").otherwise(fault)
         details = {"amount": F.col("room_charge"), **stay_range()}
     elif table is PARKING:
-        stays = parents["booking"].select(*BOOKING.key, "start_date", "end_date")
+        stays = as_parent(parents["booking"], *BOOKING.key, "start_date", "end_date")
         linked = follow_links(incoming, table, {"booking": stays})
         details = {"amount": billing.spot_charge(), **stay_range()}
     elif table is DINING:
@@ -134,16 +134,17 @@ def _screen(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame],
 
 
 def _link_by_key(incoming: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    keys = {link.parent: parents[link.parent].select(*TABLES[link.parent].key) for link in table.links}
+    keys = {link.parent: as_parent(parents[link.parent], *TABLES[link.parent].key) for link in table.links}
     return follow_links(incoming, table, keys)
 
 
 def _link_bookings(incoming: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The joins that test a booking's links also fetch its rate and discount."""
+    offers = parents["discount"].selectExpr("offer_code", "pct AS offer_pct")
     priced_parents = {
-        "room": parents["room"].select(*ROOM.key, "beds", "nightly_rate"),
-        "promotion": billing.promotion_rates(parents["promotion"]),
-        "client": billing.client_offers(parents["client"], parents["discount"], how="left"),
+        "room": as_parent(parents["room"], *ROOM.key, "beds", "nightly_rate"),
+        "promotion": as_parent(parents["promotion"], "promo_date", "pct AS promotion_pct"),
+        "client": as_parent(lookup(parents["client"], offers, ["offer_code"]), "client_id", "offer_pct"),
     }
     return follow_links(incoming, BOOKING, priced_parents).withColumn("pct", billing.best_pct())
 
@@ -163,9 +164,7 @@ def _judge_in_one_pass(screened: DataFrame, rule: _Rule) -> DataFrame:
         claims, taken_keys = Claims(rule.contest), set()
         for request in requests:
             keys = [key_of(request) for key_of in key_getters]
-            if request.fault:
-                yield request.fault
-            elif not taken_keys.isdisjoint(keys):
+            if not taken_keys.isdisjoint(keys):
                 yield "duplicate"
             elif request.orphan:
                 yield "orphan"
@@ -177,8 +176,13 @@ def _judge_in_one_pass(screened: DataFrame, rule: _Rule) -> DataFrame:
 
     # Faulty rows compete for nothing. Scattering them keeps those with a null scope from piling up.
     scattered = screened.withColumn("scatter", F.expr("IF(fault IS NULL, 0, hash(seq))"))
-    reads = ["fault", "orphan", *rule.key_columns, *rule.contest.columns]
-    return label_rows(scattered, [*rule.contest.scope, "scatter"], ["seq"], outcomes, reads, "outcome")
+    scattered = scattered.repartition(*rule.contest.scope, "scatter")
+    # Requests that share a key also compete for a place, so one without a rival is no duplicate either.
+    marked = scattered.withColumn("contested", F.isnull("fault") & has_rivals(rule.contest, "scatter"))
+    settled = marked.where("NOT contested").selectExpr("*", f"nvl(fault, IF(orphan, 'orphan', '{ADMITTED}')) AS outcome")
+    reads = ["orphan", *rule.key_columns, *rule.contest.columns]
+    contested = label_rows(marked.where("contested"), rule.contest.scope, ["seq"], outcomes, reads, "outcome")
+    return settled.unionByName(contested)
 
 
 def _judge_by_joins(screened: DataFrame, rule: _Rule, stored: DataFrame | None = None) -> DataFrame:

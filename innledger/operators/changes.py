@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup
+from innledger.distributed.running import number_rows
 from innledger.functions.money import money
 from innledger.functions.rules import range_rules
 from innledger.schema import CLIENT, ROOM, STAFF, Table
@@ -47,6 +48,14 @@ def append_rows(rows: DataFrame, new: DataFrame) -> DataFrame:
     return rows.unionByName(new, allowMissingColumns=True).select(*rows.columns)
 
 
+def numbered_after(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``new`` requests in their order, with a ``seq`` that goes on from the ``stored`` ones and their ``source_seq``."""
+    last = stored.agg(F.max("seq")).first()[0] or 0
+    numbered = number_rows(new.withColumn("all", F.lit(True)), ["all"], ["seq"], "place")
+    renumbered = numbered.withColumns({"source_seq": F.col("seq"), "seq": F.col("place") + last})
+    return renumbered.select(*new.columns, "source_seq")
+
+
 def update_by_key(
     rows: DataFrame, changes: DataFrame, key: Sequence[str], column: str, mode: Literal["set", "add"]
 ) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.concurrency import run_together
+from innledger.distributed.concurrency import run_in_order
 from innledger.distributed.groups import union_all
 from innledger.functions.money import money_sum
 from innledger.operators import billing, payroll
 from innledger.operators.admission import AMOUNTS, accepted, admit_batch, is_accepted, refused
 from innledger.operators.changes import update_by_key
 from innledger.operators.master_data import judge_master_table
-from innledger.schema import BOOKING, SHIFT_TABLES, STAFF, TABLES, Table, ancestors, with_ancestors
+from innledger.schema import BOOKING, SHIFT_TABLES, STAFF, TABLES, ancestors, with_ancestors
 from innledger.sources.scratch import materialize
 
 
@@ -32,20 +31,18 @@ class Database:
         """
         # Requests need their stored ancestors. Master tables are judged from raw rows alone.
         needs = {name: ancestors(name) if TABLES[name].is_request else [] for name in with_ancestors(*names)}
-        judged: dict[str, DataFrame] = {}
 
-        def judge(table: Table) -> DataFrame:
+        def judge(name: str, judged: Mapping[str, DataFrame]) -> DataFrame:
+            table = TABLES[name]
             if table.is_request:
-                parents = {name: accepted(judged[name]) for name in needs[table.name]}
-                rows = admit_batch(raw[table.name], table, parents, compat=compat)
+                parents = {parent: accepted(rows) for parent, rows in judged.items()}
+                rows = admit_batch(raw[name], table, parents, compat=compat)
             else:
-                rows = judge_master_table(raw, table.name)
+                rows = judge_master_table(raw, name)
             # Without links the outcome is a mere expression over the input, and not worth storing.
             return materialize(rows) if table.links else rows
 
-        while ready := [name for name in needs if name not in judged and judged.keys() >= set(needs[name])]:
-            judged.update(zip(ready, run_together(partial(judge, TABLES[name]) for name in ready)))
-        return cls(judged)
+        return cls(run_in_order(needs, judge))
 
     def admitted(self, name: str) -> DataFrame:
         """The accepted rows as they were offered, requests with their charge or pay."""
@@ -66,6 +63,11 @@ class Database:
             rows = payroll.accrue_pay(rows, payroll.paid_shifts(shifts))
         return rows.select(*TABLES[name].columns)
 
+    def stored_and_refused(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The tables to publish: each ``stored`` one, and its refused rows as ``quarantine/<table>``."""
+        stored = {name: self.stored(name) for name in names}
+        return stored | {f"quarantine/{name}": self.quarantine(name) for name in stored}
+
     def bills(self) -> DataFrame:
         """The admitted bookings with their three charges and total. Parking and dining must be loaded."""
         return billing.add_total(billing.add_extras(**self._loaded("booking", "parking", "dining")))

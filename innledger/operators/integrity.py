@@ -11,6 +11,8 @@ from innledger.functions.rules import is_valid, key_text, not_null_rules, range_
 from innledger.policy import BALANCE_LIMITS
 from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Link, Table, links_to
 
+SINCE = "stored_since"
+
 
 def check_domain(rows: DataFrame, table: Table) -> DataFrame:
     """Values outside their column's list, as ``bad_value``. Case and spaces matter; nulls pass."""
@@ -72,7 +74,8 @@ def check_balance_limits(folio: DataFrame, staff: DataFrame) -> DataFrame:
 def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``orphan``: whether some link of the row finds no parent.
 
-    Each parent must have unique keys. Its columns beyond the key are added to the rows too.
+    Each parent must have unique keys. Its columns beyond the key are added to the rows too. A parent row
+    with a ``SINCE`` column that is not null exists only for rows with a higher ``seq``.
     """
     broken, found = [], []
     for link in table.links:
@@ -81,11 +84,18 @@ def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
         if link.role:
             parent = parent.where(F.col("role") == link.role).drop("role")
         found.append(f"has_{link.column}")
-        rows = lookup(rows, parent.withColumnsRenamed(own).withColumn(found[-1], F.lit(True)), list(own.values()))
+        in_time = F.expr(f"nvl({SINCE} < seq, true)") if SINCE in parent.columns else None
+        parent = parent.withColumnsRenamed(own).withColumn(found[-1], F.lit(True))
+        rows = lookup(rows, parent, list(own.values()), condition=in_time).drop(SINCE)
         broken.append(f"{link.is_set} AND {found[-1]} IS NULL")
     return rows.withColumn("orphan", F.expr(" OR ".join(broken) or "false")).drop(*found)
 
 
+def as_parent(rows: DataFrame, *columns: str) -> DataFrame:
+    """Narrow a parent for ``follow_links`` to these column expressions, keeping any ``SINCE``."""
+    return rows.selectExpr(*columns, *{SINCE}.intersection(rows.columns))
+
+
 def flawed_rows(rows: DataFrame, table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The requests that are not clean, with the first ``category`` that applies: invalid, repeated or orphaned."""
     repeated = (

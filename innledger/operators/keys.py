@@ -15,7 +15,7 @@ def rekey_mapping(rows: DataFrame, amendment: DataFrame, parent: Table) -> DataF
     """The requested code changes of a table that can all apply at once, from ``old_code`` to ``new_code``.
 
     The old code must exist and the new one must not. The first request per old code stays, and of
-    those the first per new code. Codes that are local to a property come with its ``property_id``.
+    those the first per new code. Each has its ``seq``, and its ``property_id`` if codes are local.
     """
     scope = _scope_of(parent)
     requests = changes_to(amendment, parent, "rekey", [parent.code])
@@ -24,7 +24,7 @@ def rekey_mapping(rows: DataFrame, amendment: DataFrame, parent: Table) -> DataF
     for side, how in (("old_code", "left_semi"), ("new_code", "left_anti")):
         requests = lookup(requests, codes.withColumnRenamed(parent.code, side), [*scope, side], how)
     possible = requests.where("new_code IS NOT NULL")
-    return first_per_key(first_per_key(possible, [*scope, "old_code"]), [*scope, "new_code"]).drop("seq")
+    return first_per_key(first_per_key(possible, [*scope, "old_code"]), [*scope, "new_code"])
 
 
 def cascade_rekey(
@@ -45,7 +45,8 @@ def cascade_rekey(
     for table, parents in coded.items():
         rows = mapped = tables[table.name]
         for column, parent in parents.items():
-            mapping = mappings[parent.name].withColumnsRenamed({"old_code": column, "new_code": f"new_{column}"})
+            codes = f"old_code AS {column}", f"new_code AS new_{column}"
+            mapping = mappings[parent.name].selectExpr(*_scope_of(parent), *codes)
             mapped = lookup(mapped, mapping, [*_scope_of(parent), column])
         new_codes = {column: F.coalesce(f"new_{column}", column) for column in parents}
         rekeyed[table.name] = mapped.withColumns(new_codes).select(*rows.columns)

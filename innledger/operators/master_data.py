@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.components import connected_components
 from innledger.distributed.first_come import Contest, first_come
-from innledger.distributed.groups import lookup
+from innledger.distributed.groups import lookup, union_all
 from innledger.functions.rules import is_valid
-from innledger.operators.integrity import follow_links
-from innledger.schema import CLIENT, DISCOUNT, STAFF, TABLES, Table
+from innledger.operators.integrity import SINCE, as_parent, follow_links
+from innledger.schema import CLIENT, DISCOUNT, STAFF, TABLES, WORKS_SHIFTS, Table
 from innledger.sources.scratch import materialize
 
 STORED = "stored"
 
-_NEW_CLIENTS = Contest(scope=("rivals",), quotas={"client_claim": 1, "offer_claim": 1})
+_NEW_CLIENTS = Contest(scope=("rivals",), quotas={"client_id": 1, "offer_claim": 1})
 
 
 def judge_master_table(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
@@ -36,26 +36,63 @@ def judge_new_clients(incoming: DataFrame, client: DataFrame, discount: DataFram
     A code or an offer is in use once ``client`` or an earlier stored row has it. ``discount`` holds
     the offers that may be named.
     """
-    taken_codes = client.selectExpr("client_id", "true AS code_taken")
-    taken_offers = client.where("offer_code IS NOT NULL").selectExpr("offer_code", "true AS offer_taken").distinct()
     linked = follow_links(incoming, CLIENT, {DISCOUNT.name: discount.select(*DISCOUNT.key)})
-    known = lookup(lookup(linked, taken_codes, ["client_id"]), taken_offers, ["offer_code"])
-    refusal = _first_refusal(CLIENT).when(F.expr("code_taken OR offer_taken"), "in_use")
-    screened = materialize(known.select(*incoming.columns, refusal.alias("refusal")))
-
-    # Rows are rivals if a chain of shared codes and offers joins them. Having no offer is no claim on others.
-    claims = screened.where("refusal IS NULL").selectExpr(
-        "seq",
-        "'client ' || client_id AS client_claim",
-        "coalesce('offer ' || offer_code, 'no offer ' || client_id) AS offer_claim",
-    )
-    components = connected_components(claims.selectExpr("client_claim AS a", "offer_claim AS b"))
-    rivals = components.selectExpr("node AS client_claim", "component AS rivals")
-    winners = first_come(materialize(lookup(claims, rivals, ["client_claim"], "inner")), _NEW_CLIENTS)
+    screened = linked.select(*incoming.columns, _first_refusal(CLIENT).alias("refusal"))
+    winners = _winning_clients(screened.where("refusal IS NULL"), client)
     judged = screened.join(winners.selectExpr("seq", f"'{STORED}' AS success"), "seq", "left")
     return judged.selectExpr(*incoming.columns, "coalesce(refusal, success, 'in_use') AS outcome")
 
 
+def admit_master_rows(incoming: DataFrame, table: Table, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Judge valid new rows of a master table in ``seq`` order: duplicate, orphan, offer_taken or admitted.
+
+    ``tables`` holds its stored rows, and its parents as ``follow_links`` takes them.
+    """
+    if table is not STAFF:
+        return _admit_in_order(incoming, table, tables[table.name], tables)
+    # Staff link to staff, so the register is judged first, then the managers, then their teams.
+    levels, known = [], tables[STAFF.name]
+    for level in ("role = 'employee'", "role = 'manager'", WORKS_SHIFTS):
+        levels.append(materialize(_admit_in_order(incoming.where(level), STAFF, tables["staff"], {"staff": known})))
+        known = with_admitted(known, levels[-1])
+    return union_all(levels)
+
+
+def with_admitted(stored: DataFrame, judged: DataFrame) -> DataFrame:
+    """A parent for ``follow_links``: the stored rows, and the admitted ones from their ``seq`` on."""
+    return union_all([stored, judged.where("outcome = 'admitted'").withColumn(SINCE, F.col("seq"))])
+
+
+def _admit_in_order(incoming: DataFrame, table: Table, stored: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    parents = {link.parent: as_parent(tables[link.parent], *TABLES[link.parent].key) for link in table.links}
+    rows = lookup(follow_links(incoming, table, parents), stored.selectExpr(*table.key, "true AS known"), table.key)
+    possible = rows.where("known IS NULL AND NOT orphan")
+    winners = _winning_clients(possible, stored) if table is CLIENT else possible
+    holders = winners.groupBy(*table.key).agg(F.min("seq").alias("holder"))
+    outcome = """CASE WHEN known OR holder < seq THEN 'duplicate' WHEN orphan THEN 'orphan'
+                      WHEN holder = seq THEN 'admitted' ELSE 'offer_taken' END"""
+    return lookup(rows, holders, table.key).selectExpr(*incoming.columns, f"{outcome} AS outcome")
+
+
+def _winning_clients(incoming: DataFrame, client: DataFrame) -> DataFrame:
+    """``seq`` and ``client_id`` of the new clients whose code and offer no stored or earlier winning client has."""
+    free = lookup(incoming, client.select("client_id"), ["client_id"], "left_anti")
+    free = lookup(free, client.select("offer_code").dropna().distinct(), ["offer_code"], "left_anti")
+    # Rows are rivals if a chain of shared codes and offers joins them. Having no offer is no claim on others.
+    offer_claim = "coalesce('offer ' || offer_code, 'no offer ' || client_id) AS offer_claim"
+    claims = materialize(free.selectExpr("seq", "client_id", offer_claim))
+    scoped = lookup(claims, rival_clients(claims, "offer_claim"), ["client_id"])
+    scoped = materialize(scoped.withColumn("rivals", F.coalesce("rivals", "client_id")))
+    return first_come(scoped, _NEW_CLIENTS).select("seq", "client_id")
+
+
+def rival_clients(claims: DataFrame, offer: str) -> DataFrame:
+    """For each ``client_id`` that shares an ``offer`` with another: the ``rivals`` that chains of these join it to."""
+    first = claims.groupBy(offer).agg(F.min("client_id").alias("b"))
+    edges = lookup(claims, first, [offer], "inner").selectExpr("client_id AS a", "b")
+    return connected_components(edges).selectExpr("node AS client_id", "component AS rivals")
+
+
 def _first_refusal(table: Table) -> Column:
     return F.when(~is_valid(table), "invalid").when(F.col("orphan"), "orphan")
 

@@ -1,23 +1,27 @@
 """Moving stored bookings to other dates or rooms without ever double-booking one."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.components import connected_components
 from innledger.distributed.groups import has_crowded_group, lookup, union_all
-from innledger.distributed.ranges import overlap_edges
+from innledger.distributed.ranges import overlap_edges, overlapping_pairs
 from innledger.distributed.timeline import Timeline
-from innledger.distributed.waves import apply_in_order
+from innledger.distributed.waves import apply_in_order, wave_size
 from innledger.functions.dates import stay_range
+from innledger.operators import billing
 from innledger.operators.changes import APPLIED, changes_to
 from innledger.schema import BOOKING, ROOM
 from innledger.sources.scratch import materialize
 
 _PLACE = ("room_no", "lo", "hi")
 _DATES = ("date_from_unix_date(lo) AS start_date", "date_from_unix_date(hi) AS end_date")
+_NO_OBSTACLES = {"held_los": None, "held_his": None}
 
 
 def amend_bookings(booking: DataFrame, room: DataFrame, amendment: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,28 +37,74 @@ def amend_bookings(booking: DataFrame, room: DataFrame, amendment: DataFrame) ->
     changes = materialize(lookup(changes, room.selectExpr(*ROOM.key, "true AS room_exists"), ROOM.key))
     moves = changes.where("stay IS NOT NULL").withColumn("outcome", F.lit(None).cast("string"))
 
-    stays, moves = _with_scope(stays.drop("booking_id"), moves)
-    stays, judged = apply_in_order(stays, moves, ["scope"], lambda wave: wave.select("scope"), _move_in_order)
+    moving, fixed = (stays.join(_targets(moves).distinct(), "stay", how) for how in ("left_semi", "left_anti"))
+    moving, moves = _with_scope(moving.drop("booking_id"), moves)
+    moving, judged = apply_in_order(moving, moves, ["scope"], _targets, _move_in_order, partial(_with_obstacles, fixed))
 
-    places = stays.selectExpr("stay AS seq", "room_no", *_DATES)
+    places = union_all([moving, fixed]).selectExpr("stay AS seq", "room_no", *_DATES)
     amended = booking.drop("room_no", "start_date", "end_date").join(places, "seq").select(*booking.columns)
     unmatched = changes.where("stay IS NULL").selectExpr("seq", *BOOKING.key, "'no_target' AS outcome")
     return amended, union_all([judged.selectExpr("seq", *BOOKING.key, "outcome", *_DATES, "room_no"), unmatched])
 
 
+def audit_moved_stays(bills: DataFrame, amended: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each booking that ended up elsewhere, with what its move did not check.
+
+    ``bills`` and the billing ``tables`` are the admitted rows before any move, and ``amended`` the bookings
+    after all. The result has ``excess_guests`` beyond the new room's beds, ``spot_clashes`` with other
+    bookings, and the ``stored_total`` beside the ``repriced_total`` for the new room and nights.
+    """
+    key, place = list(BOOKING.key), F.struct("room_no", "start_date", "end_date")
+    amended = materialize(amended.select(*BOOKING.columns))
+    before = bills.select(*key, place.alias("first_place"), F.col("total").alias("stored_total"))
+    moved = amended.join(before, key).where(place != F.col("first_place"))
+    repriced = billing.booking_folio({**tables, "booking": moved})
+
+    spots = billing.with_stay(tables["parking"], amended).withColumns(stay_range())
+    pairs = overlapping_pairs(spots.select("seq", *key, "spot_no", "lo", "hi"), ["property_id", "spot_no"])
+    both_ways = "stack(2, a.booking_id, b.booking_id, b.booking_id, a.booking_id) AS (booking_id, other)"
+    clashes = pairs.selectExpr("property_id", both_ways).groupBy(*key).agg(F.count_distinct("other").alias("others"))
+    return lookup(repriced, tables["room"].select(*ROOM.key, "beds"), ROOM.key).join(clashes, key, "left").selectExpr(
+        *key,
+        "greatest(int(guests) - beds, 0) AS excess_guests",
+        "nvl(others, 0) AS spot_clashes",
+        "stored_total",
+        "total AS repriced_total",
+    )
+
+
+def _targets(moves: DataFrame) -> DataFrame:
+    return moves.select("stay")
+
+
+def _reaches(rows: DataFrame) -> DataFrame:
+    """For stays and their moves: each room that they name for a ``stay``, with the span of all dates named for it."""
+    dates = rows.groupBy("stay").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    return rows.select(*ROOM.key, "stay").dropna().distinct().join(dates, "stay")
+
+
+def _with_obstacles(fixed: DataFrame, rows: DataFrame, resting: DataFrame) -> DataFrame:
+    """Give each stay or move that names a room the ranges within its reach that others hold there all the while.
+
+    So the stays that do not move in a wave are never sent to its tasks, and the calendar bounds each list.
+    """
+    others = union_all([fixed, resting]).selectExpr(*ROOM.key, "struct(lo, hi) AS held")
+    near = lookup(_reaches(rows), others, ROOM.key, "inner", F.expr("held.lo <= hi AND lo <= held.hi"))
+    held = near.groupBy("stay", "room_no").agg(F.sort_array(F.collect_list("held")).alias("held"))
+    held = held.selectExpr("stay", "room_no", "held.lo AS held_los", "held.hi AS held_his")
+    return lookup(rows, held, ["stay", "room_no"])
+
+
 def _with_scope(stays: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a ``scope`` such that moves in different scopes cannot affect each other.
 
     The property will do while each fits into a task. Otherwise a stay is taken to reach over all the
     rooms and dates that its moves name, and a scope is a set of stays whose reaches are connected.
     """
-    if not has_crowded_group(union_all(rows.select("property_id") for rows in (stays, moves)), ["property_id"]):
+    if not has_crowded_group(moves, ["property_id"], wave_size(moves.sparkSession)):
         return stays.withColumn("scope", F.col("property_id")), moves.withColumn("scope", F.col("property_id"))
 
-    named = union_all(rows.select("property_id", "stay", *_PLACE) for rows in (stays, moves))
-    dates = named.groupBy("stay").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    rooms = named.select(*ROOM.key, "stay").dropna().distinct()
-    reaches = materialize(rooms.join(dates, "stay").withColumnRenamed("stay", "seq"))
+    reaches = materialize(_reaches(union_all([stays, moves])).withColumnRenamed("stay", "seq"))
     components = connected_components(overlap_edges(reaches, ROOM.key), ["property_id"])
     scopes = materialize(components.selectExpr("node AS stay", "component"))
     stays, moves = (
@@ -73,16 +123,22 @@ def _move_in_order(rows: Iterator) -> Iterator:
             continue
         stay = stays[row.stay]
         wanted = stay._replace(**{name: getattr(row, name) for name in _PLACE if getattr(row, name) is not None})
+        if row.room_no is not None:
+            wanted = wanted._replace(held_los=row.held_los, held_his=row.held_his)
         if wanted.hi <= wanted.lo:
             outcome = "invalid"
         elif row.room_no is not None and not row.room_exists:
             outcome = "orphan"
-        elif any(other != row.stay for other in rooms[wanted.room_no].meeting(wanted.lo, wanted.hi)):
+        elif _meets_obstacle(wanted) or set(rooms[wanted.room_no].meeting(wanted.lo, wanted.hi)) - {row.stay}:
             outcome = "room_taken"
         else:
             outcome = APPLIED
             rooms[stay.room_no].release(stay.lo)
             rooms[wanted.room_no].hold(wanted.lo, wanted.hi, row.stay)
             stay = stays[row.stay] = wanted
-        yield row._replace(outcome=outcome, room_no=stay.room_no, lo=stay.lo, hi=stay.hi)
-    yield from stays.values()
+        yield row._replace(outcome=outcome, room_no=stay.room_no, lo=stay.lo, hi=stay.hi, **_NO_OBSTACLES)
+    yield from (stay._replace(**_NO_OBSTACLES) for stay in stays.values())
+
+
+def _meets_obstacle(stay) -> bool:
+    return stay.held_los is not None and bisect_left(stay.held_his, stay.lo) < bisect_right(stay.held_los, stay.hi)

@@ -70,18 +70,20 @@ def team_payroll(staff: DataFrame) -> DataFrame:
     return managers.join(teams, "manager_id", "left").fillna(0)
 
 
-def payroll_reset(staff: DataFrame, shifts: DataFrame, reset_at: datetime) -> DataFrame:
+def payroll_reset(staff: DataFrame, shifts: DataFrame, reset_at: datetime, accrued: bool = False) -> DataFrame:
     """The staff after one month end: ``paid_out`` is the balance at the reset, ``salary`` what came since.
 
     A shift counts by when it was entered, not by when it was worked. Fixed salaries stay as they are.
+    With ``accrued``, the salaries given already hold the pay of all the shifts.
     """
     before = f"entered_at < TIMESTAMP_NTZ '{reset_at.isoformat()}'"
     earned = shifts.groupBy(*_PAYEE).agg(
         money_sum(f"IF({before}, pay, NULL)").alias("earned_before"),
         money_sum(f"IF({before}, NULL, pay)").alias("earned_after"),
     )
+    due = "salary - coalesce(earned_after, 0)" if accrued else "salary + coalesce(earned_before, 0)"
     balances = {
-        "paid_out": money(f"IF({WORKS_SHIFTS}, salary + coalesce(earned_before, 0), 0)"),
+        "paid_out": money(f"IF({WORKS_SHIFTS}, {due}, 0)"),
         "salary": money(f"IF({WORKS_SHIFTS}, coalesce(earned_after, 0), salary)"),
     }
     return staff.join(earned, _PAYEE, "left").withColumns(balances).drop("earned_before", "earned_after")

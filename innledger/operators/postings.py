@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.distributed.groups import union_all
-from innledger.distributed.running import OrderedGroups, previous
+from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.running import OrderedGroups, previous, running_sum
 from innledger.functions.dates import nights
-from innledger.functions.money import money_sum
+from innledger.functions.money import money, money_sum
 from innledger.operators.billing import with_stay
 from innledger.operators.changes import APPLIED, judge_changes
 from innledger.policy import SHIFT_HOURS, SHIFT_ROLE
@@ -68,6 +68,12 @@ def post_changes(
     return balances.select(*account, column).unionByName(posted).groupBy(*account).agg(money_sum(column).alias(column))
 
 
+def with_balances(postings: DataFrame, accounts: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``balance`` right after each posting's ``amount``, starting from its account's ``opening``."""
+    posted = OrderedGroups.of(postings, key, order).with_columns(posted=running_sum("amount")).rows
+    return lookup(posted, accounts, key, "inner").select(*postings.columns, money("opening + posted").alias("balance"))
+
+
 def _applied(rows: DataFrame, amendment: DataFrame, table: Table, patched: Mapping[str, str], *more: str) -> DataFrame:
     """The amendments that take effect, with an ``item`` that names the changed row across tables.
 

@@ -14,9 +14,10 @@ from innledger.schema import CLIENT
 from innledger.sources.scratch import materialize
 
 
-def resolve_client_rekeys(client: DataFrame, amendment: DataFrame) -> DataFrame:
-    """Follow client code changes in arrival order: ``client_id``, ``final_id`` and ``renames`` of those renamed.
+def resolve_client_rekeys(client: DataFrame, amendment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow client code changes in arrival order.
 
+    Returns ``client_id``, ``final_id`` and ``renames`` of those renamed, and the ``seq`` of the effective changes.
     A change takes effect only if its old code is held and its new code is free at that moment.
     Changes can only affect each other through shared codes, so each connected set of codes is
     replayed on its own.
@@ -28,8 +29,8 @@ def resolve_client_rekeys(client: DataFrame, amendment: DataFrame) -> DataFrame:
     codes = materialize(connected_components(changes).selectExpr("node AS code", "component"))
     holders = client.selectExpr("client_id", "client_id AS code", "0L AS renames").join(codes, "code")
     scoped = lookup(changes, codes.withColumnRenamed("code", "a"), ["a"], "inner")
-    holders, _ = apply_in_order(holders, scoped, ["component"], _codes_named, _rename_in_order)
-    return holders.where("renames > 0").selectExpr("client_id", "code AS final_id", "renames")
+    holders, applied = apply_in_order(holders, scoped, ["component"], _codes_named, _rename_in_order)
+    return holders.where("renames > 0").selectExpr("client_id", "code AS final_id", "renames"), applied.select("seq")
 
 
 def _without_futile(changes: DataFrame, client: DataFrame) -> DataFrame:
@@ -63,4 +64,5 @@ def _rename_in_order(rows: Iterator) -> Iterator:
         elif row.a in holders and row.b not in holders:
             holder = holders.pop(row.a)
             holders[row.b] = holder._replace(code=row.b, renames=holder.renames + 1)
+            yield row
     yield from holders.values()

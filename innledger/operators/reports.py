@@ -12,6 +12,7 @@ from innledger.distributed.running import number_rows
 from innledger.functions.dates import Period, month_of
 from innledger.functions.money import discounted, money, money_sum
 from innledger.operators.billing import client_offers
+from innledger.operators.payroll import salary_roster
 from innledger.schema import BOOKING
 
 _NAMES = ("first_name", "last_name")
@@ -76,6 +77,34 @@ def with_client_names(client: DataFrame, booking: DataFrame) -> DataFrame:
     return named.orderBy("last_name", "first_name", *BOOKING.key)
 
 
+def with_services(booking: DataFrame, parking: DataFrame, dining: DataFrame) -> DataFrame:
+    """Add each booking's number of ``spots`` and ``meals``."""
+    for name, rows in (("spots", parking), ("meals", dining)):
+        booking = booking.join(rows.groupBy(*BOOKING.key).agg(F.count("*").alias(name)), list(BOOKING.key), "left")
+    return booking.fillna(0, ["spots", "meals"])
+
+
+def owner_reports(
+    properties: DataFrame,
+    folio: DataFrame,
+    client: DataFrame,
+    staff: DataFrame,
+    revenue_period: Period,
+    guest_period: Period,
+    threshold: float,
+) -> dict[str, DataFrame]:
+    """The owner's report set. The summary's columns are named after the year and the month that the periods start in."""
+    spenders = high_spenders(client, folio, threshold, by=["property_id"])
+    year, month = revenue_period.first.year, f"{guest_period.first:%B}".lower()
+    titles = {"revenue": f"revenue_{year}", "guests": f"{month}_guests", "bookings": f"{month}_bookings"}
+    return {
+        "summary": owner_summary(properties, folio, spenders, revenue_period, guest_period).withColumnsRenamed(titles),
+        "high_spenders": spenders,
+        "both_services": with_client_names(client, folio.where("spots > 0 AND meals > 0")),
+        "salary_roster": salary_roster(staff),
+    }
+
+
 def owner_summary(
     properties: DataFrame, folio: DataFrame, spenders: DataFrame, revenue_period: Period, guest_period: Period
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def update_room_rates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def adjust_salaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add bonuses and deductions to the salaries of valid staff, each exactly once."""
     source = InputFolder(spark, data_dir).verify("staff", "amendment")
-    adjustable = is_valid(STAFF) & F.expr(IS_SALARIED)
+    adjustable = F.expr(IS_SALARIED) & (source.has_posted("staff") or is_valid(STAFF))
     adjustments = changes.salary_adjustments(source["amendment"])
     adjusted = changes.update_by_key(source["staff"].where(adjustable), adjustments, STAFF.key, "salary", "add")
     adjusted = adjusted.withColumnRenamed("changes", "adjustments").drop("last_seq")
@@ -64,13 +64,13 @@ def upsert_clients(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def merge_dining_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply updates and cancellations to the kept reservations, giving the current reservation table."""
     source = InputFolder(spark, data_dir).verify("dining", "amendment")
-    dining = materialize(source.kept("dining").drop("seq", "entered_at"))
+    dining = materialize(source.kept("dining"))
     judged = changes.judge_changes(dining, source["amendment"], DINING, changes.MEAL_DETAILS).drop("row")
     tables = {
         "dining": changes.merge_changes(dining, judged, DINING, changes.MEAL_DETAILS),
         "quarantine": judged.where(_NOT_APPLIED),
     }
-    return OutputFolder(spark, out_dir).publish(tables).latest("dining")
+    return OutputFolder(spark, out_dir).publish(tables).latest("dining").drop("seq", "entered_at")
 
 
 def amend_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +82,15 @@ def amend_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return judged.select("seq", "outcome", "start_date", "end_date", "room_no")
 
 
+def audit_moved_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recheck moved bookings under the rules that a move skips: beds, parking spots and the price."""
+    source = InputFolder(spark, data_dir)
+    database = Database.load(source, ["parking", "dining"])
+    tables = {name: database.admitted(name) for name in billing.BILLING_TABLES}
+    amended, _ = moves.amend_bookings(tables["booking"], tables["room"], source["amendment"])
+    return moves.audit_moved_stays(database.bills(), amended, tables)
+
+
 def post_bill_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, compat: bool = False
 ) -> DataFrame:
@@ -132,7 +141,7 @@ def delete_unreferenced(spark: SparkSession, data_dir: str, out_dir: str | None
 def resolve_client_rekeys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow chains and swaps of client codes to each client's final code, and carry it to their bookings."""
     source = InputFolder(spark, data_dir).verify("client", "booking", "amendment")
-    renamed = materialize(renames.resolve_client_rekeys(source["client"], source["amendment"]))
+    renamed = materialize(renames.resolve_client_rekeys(source["client"], source["amendment"])[0])
     mapping = renamed.selectExpr("client_id AS old_code", "final_id AS new_code")
     rekeyed, _ = keys.cascade_rekey(source, {"client": mapping})
     OutputFolder(spark, out_dir).publish(rekeyed)

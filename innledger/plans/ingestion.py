@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from innledger.distributed.groups import union_all
 from innledger.operators import intake
 from innledger.operators.admission import accepted, admit_batch, is_accepted
+from innledger.operators.changes import numbered_after
 from innledger.operators.database import Database
 from innledger.operators.master_data import judge_new_clients
 from innledger.schema import BOOKING, CLIENT, DINING, INTAKE, TABLES, Table, ancestors, with_ancestors
@@ -54,7 +55,8 @@ def append_clients(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def admit_booking_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit and price new bookings against the stored ``booking`` table, whose rows never change.
 
-    The first run fills that table from the raw bookings.
+    The first run fills that table from the raw bookings. Appended rows are numbered on from its highest
+    ``seq`` and keep the feed's as ``source_seq``.
     """
     source = InputFolder(spark, data_dir).verify(*with_ancestors("booking"), "intake")
     output = OutputFolder(spark, out_dir)
@@ -62,13 +64,15 @@ def admit_booking_batch(spark: SparkSession, data_dir: str, out_dir: str | None
         database = Database.load(source, ancestors("booking"))
     else:
         database = Database.load(source, ["booking"])
-        output.publish({"booking": database.stored("booking")})
+        output.publish({"booking": database.stored("booking").selectExpr("*", "bigint(NULL) AS source_seq")})
     parents = {name: database.admitted(name) for name in ancestors("booking")}
 
     readable, unreadable = _new_rows(source, BOOKING, output)
-    judged = materialize(union_all([admit_batch(readable, BOOKING, parents, output.appended("booking")), unreadable]))
+    stored = output.appended("booking")
+    judged = materialize(union_all([admit_batch(readable, BOOKING, parents, stored), unreadable]))
+    priced = accepted(judged).withColumn("total", F.col("room_charge"))
     increment = {
-        "booking": accepted(judged).withColumn("total", F.col("room_charge")).select(*BOOKING.columns),
+        "booking": numbered_after(stored, priced.select(*BOOKING.columns)),
         "quarantine": _quarantine(judged),
         _DECISIONS: judged.select("seq", "property_id", "outcome", "room_charge"),
     }

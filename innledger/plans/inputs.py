@@ -24,6 +24,11 @@ def kept_folio(source: InputFolder, compat: bool = False) -> DataFrame:
     return billing.booking_folio(kept_tables(source, *billing.BILLING_TABLES), compat)
 
 
+def bills(source: InputFolder) -> DataFrame:
+    """The bookings with their ``total``: the stored one if a job has posted it, else that of the kept rows."""
+    return source["booking"] if source.has_posted("booking") else kept_folio(source)
+
+
 def kept_discounts(source: InputFolder) -> DataFrame:
     """The kept bookings with their best discount."""
     return billing.best_discount(**kept_tables(source, "booking", "client", "discount", "promotion"))
@@ -35,7 +40,9 @@ def kept_shifts(source: InputFolder) -> DataFrame:
 
 
 def accrued_staff(source: InputFolder) -> DataFrame:
-    """The kept staff with the pay of their kept shifts added to their salaries."""
+    """The staff with their salaries: stored ones if a job has posted them, else with the pay of the kept shifts."""
+    if source.has_posted("staff"):
+        return source["staff"]
     return payroll.accrue_pay(source.kept("staff"), kept_shifts(source))
 
 

@@ -4,7 +4,6 @@ Each job publishes its tables as one new version of ``out_dir``, refused rows un
 A version is computed from the raw tables alone, so a rerun never stores, bills or pays anything twice.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ def load_database(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``compat``, discounts and parking follow the legacy rules.
     """
     database = _load(InputFolder(spark, data_dir), *TABLES, compat=compat)
-    output = OutputFolder(spark, out_dir).publish(_stored_and_refused(database, TABLES))
+    output = OutputFolder(spark, out_dir).publish(database.stored_and_refused(TABLES))
     return database.summary(_open_stored(output))
 
 
@@ -46,7 +45,7 @@ def load_master_data(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load staff, offers, clients, rooms and promotions, and give each row's outcome."""
     names = [table.name for table in MASTER_TABLES]
     database = _load(InputFolder(spark, data_dir), *names)
-    OutputFolder(spark, out_dir).publish(_stored_and_refused(database, names))
+    OutputFolder(spark, out_dir).publish(database.stored_and_refused(names))
     return union_all(
         rows.select(F.lit(name).alias("table_name"), row_ref(TABLES[name]), "outcome")
         for name, rows in database.judged.items()
@@ -121,17 +120,8 @@ def publish_owner_reports(
     """
     source = InputFolder(spark, data_dir)
     database = _load(source, *TABLES)
-    bills, client = materialize(database.bills()), database.admitted("client")
-    spenders = reports.high_spenders(client, bills, threshold, by=["property_id"])
-    summary = reports.owner_summary(properties(source), bills, spenders, revenue_period, guest_period)
-    year, month = revenue_period.first.year, f"{guest_period.first:%B}".lower()
-    titles = {"revenue": f"revenue_{year}", "guests": f"{month}_guests", "bookings": f"{month}_bookings"}
-    report_set = {
-        "summary": summary.withColumnsRenamed(titles),
-        "high_spenders": spenders,
-        "both_services": reports.with_client_names(client, bills.where("spots > 0 AND meals > 0")),
-        "salary_roster": payroll.salary_roster(database.stored("staff")),
-    }
+    bills, client, staff = materialize(database.bills()), database.admitted("client"), database.stored("staff")
+    report_set = reports.owner_reports(properties(source), bills, client, staff, revenue_period, guest_period, threshold)
     return OutputFolder(spark, out_dir).publish(report_set).latest("summary")
 
 
@@ -147,16 +137,11 @@ def _open_stored(output: OutputFolder) -> dict[str, DataFrame]:
     return stored
 
 
-def _stored_and_refused(database: Database, names: Iterable[str]) -> dict[str, DataFrame]:
-    stored = {name: database.stored(name) for name in names}
-    return stored | {f"quarantine/{name}": database.quarantine(name) for name in names}
-
-
 def _record(source: InputFolder, out_dir: str | None, name: str, shown: list[str], compat: bool = False) -> DataFrame:
     """Store one request table and the table that holds its balances, and return every request's outcome."""
     database = _load(source, name, compat=compat)
     balances = "staff" if name in SHIFT_NAMES else "booking"
-    tables = {balances: database.stored(balances), **_stored_and_refused(database, [name])}
+    tables = {balances: database.stored(balances), **database.stored_and_refused([name])}
     OutputFolder(source.spark, out_dir).publish(tables)
     return database.judged[name].select("seq", "property_id", *shown, "outcome", AMOUNTS[name])
 

@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innledger.functions.dates import Period
+from innledger.functions.rules import is_valid
 from innledger.operators import payroll, rota
+from innledger.operators.changes import append_rows
 from innledger.plans.inputs import SEPTEMBER_2018, accrued_staff, kept_shifts, kept_tables
 from innledger.schema import IS_SALARIED, STAFF
 from innledger.sources.output import OutputFolder
@@ -39,11 +42,17 @@ def team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 def payroll_reset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reset_at: datetime = datetime(2018, 10, 1)
 ) -> DataFrame:
-    """Pay out cleaners and receptionists at one month end, and store the staff with what accrued since."""
+    """Pay out cleaners and receptionists at one month end, and store the staff with what accrued since.
+
+    Invalid rows of a raw staff table are stored unchanged and are not paid.
+    """
     source = InputFolder(spark, data_dir).verify("staff", "reception_shift", "cleaning_shift")
-    staff = payroll.payroll_reset(source.kept("staff"), kept_shifts(source), reset_at)
+    is_posted = source.has_posted("staff")
+    payable = F.lit(True) if is_posted else is_valid(STAFF)
+    staff = payroll.payroll_reset(source["staff"].where(payable), kept_shifts(source), reset_at, is_posted)
+    staff = append_rows(staff, source["staff"].where(~payable))
     stored = OutputFolder(spark, out_dir).publish({"staff": staff}).latest("staff")
-    return stored.where(IS_SALARIED).select(*STAFF.key, "paid_out", "salary")
+    return stored.where(f"{IS_SALARIED} AND paid_out IS NOT NULL").select(*STAFF.key, "paid_out", "salary")
 
 
 def substitute_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ Parquet enforces none of this. The operators read these declarations to find, re
 rows that break them, so a rule is stated once. Conditions are Spark SQL over the table's columns.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from innledger.functions.money import MONEY
 from innledger.policy import DESK_SLOTS, STAFF_ROLES
 
 
@@ -80,7 +81,14 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {spark_type}" for name, spark_type in self.types.items())
 
+    @property
+    def stored(self) -> "Table":
+        """The table as jobs store it once charges or pay are posted: its balance then has no narrow limit."""
+        widened = (replace(field, type=MONEY) if field.name in _BALANCES else field for field in self.fields)
+        return replace(self, fields=tuple(widened))
+
 
+_BALANCES = ("total", "salary")
 _PROPERTY = Field("property_id", "bigint")
 _ARRIVAL = (Field("seq", "bigint"), Field("entered_at", "timestamp_ntz"), _PROPERTY)
 _NAMES = (Field("first_name", "string", 30), Field("last_name", "string", 30))

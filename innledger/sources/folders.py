@@ -19,10 +19,10 @@ class Folder:
         """Create an empty file; it is an error if there already is one."""
         self._files.create(self._child(name), False).close()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
+    def names(self, pattern: str, up: int = 0) -> list[str]:
+        """The sorted names of the entries that match a glob pattern, or of their ancestors ``up`` levels above."""
         found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().toString().split("/")[-1 - up] for status in found)
 
     def move(self, name: str, path: str) -> None:
         """Move an entry to another path on the same file system."""

@@ -1,7 +1,8 @@
 """Publishing result tables so that a stopped job leaves nothing half done."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ class OutputFolder:
     def versions(self) -> list[int]:
         return list(self._committed())
 
+    def versions_with(self, name: str) -> list[int]:
+        """The published versions that hold a table."""
+        attempts = set(self._folder.names(f"[0-9]*-*/{name}", up=name.count("/") + 1))
+        return [version for version, attempt in self._committed().items() if attempt in attempts]
+
     def has(self, version: int) -> bool:
         return bool(self._committed([version]))
 
@@ -44,22 +50,28 @@ class OutputFolder:
 
         ``partitions`` names, per table, a column whose values get a subfolder each.
         """
+        if version is not None and self.has(version):
+            return self
+        with self.new_version(version) as path:
+            run_together(
+                partial(rows.write.parquet, f"{path}/{name}", partitionBy=(partitions or {}).get(name))
+                for name, rows in tables.items()
+            )
+        self._schemas.update({name: rows.schema for name, rows in tables.items()})
+        return self
+
+    @contextmanager
+    def new_version(self, version: int | None = None) -> Iterator[str]:
+        """A fresh folder to write into, which is published if the block ends without an error."""
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        elif self.has(version):
-            return self
         attempt = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        run_together(
-            partial(rows.write.parquet, f"{self.path}/{attempt}/{name}", partitionBy=(partitions or {}).get(name))
-            for name, rows in tables.items()
-        )
+        yield f"{self.path}/{attempt}"
         self._folder.touch(f"_committed/{attempt}")
-        self._schemas.update({name: rows.schema for name, rows in tables.items()})
-        return self
 
     def latest(self, name: str) -> DataFrame:
-        """A table that every version replaces."""
-        return self.appended(name, self.versions()[-1:])
+        """A table that versions replace: its rows in the newest one that has it."""
+        return self.appended(name, self.versions_with(name)[-1:])
 
     def appended(self, name: str, versions: Iterable[int] | None = None) -> DataFrame:
         """A table that every version adds to: its rows in all versions, or in the given ones."""

@@ -1,4 +1,4 @@
-"""Reading the input tables under their declared schemas."""
+"""Reading raw tables, and those that other jobs have stored, under their declared schemas."""
 
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -9,6 +9,8 @@ from innledger.distributed.concurrency import run_together
 from innledger.distributed.groups import first_per_key
 from innledger.functions.rules import is_valid
 from innledger.schema import TABLES, TABLES_AND_FEEDS, Table
+from innledger.sources.folders import Folder
+from innledger.sources.output import OutputFolder
 
 
 class SchemaMismatch(ValueError):
@@ -44,17 +46,22 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
 
 
 class InputFolder(Mapping[str, DataFrame]):
-    """A folder with one ``<table>.parquet`` file or directory per table. ``folder[name]`` is all its rows."""
+    """The tables of a job. ``folder[name]`` is all rows of one, in its declared columns.
+
+    ``path`` is a folder with a ``<table>.parquet`` file or directory per table, or the output folder of
+    another job, or several of either joined by commas. Each table then comes from the first that has it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = str(path)
+        self._located: dict[str, tuple[str, Table]] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         # A table's files are listed once, so that every step of a job sees the same ones.
         if name not in self._opened:
-            self._opened[name] = load_table(self.spark, self._path_of(name), TABLES_AND_FEEDS[name])
+            self._opened[name] = load_table(self.spark, *self.locate(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -69,10 +76,28 @@ class InputFolder(Mapping[str, DataFrame]):
     def kept(self, name: str) -> DataFrame:
         return kept_rows(self[name], TABLES[name])
 
+    def has_posted(self, name: str) -> bool:
+        """Whether a job has stored the table with its totals or salaries filled in."""
+        return self.locate(name)[1] != TABLES[name]
+
     def verify(self, *names: str) -> "InputFolder":
         """Fail early if one of the named tables differs from its declaration."""
-        run_together(partial(verify_schema, self.spark, self._path_of(name), TABLES_AND_FEEDS[name]) for name in names)
+        run_together(partial(verify_schema, self.spark, *self.locate(name)) for name in names)
         return self
 
-    def _path_of(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+    def locate(self, name: str) -> tuple[str, Table]:
+        """Where a table is, and the declaration that it has there."""
+        if name not in self._located:
+            self._located[name] = self._search(TABLES_AND_FEEDS[name])
+        return self._located[name]
+
+    def _search(self, table: Table) -> tuple[str, Table]:
+        for folder in self.path.split(","):
+            if Folder(self.spark, folder).names(f"{table.name}.parquet"):
+                return f"{folder}/{table.name}.parquet", table
+            output = OutputFolder(self.spark, folder)
+            if versions := output.versions_with(table.name):
+                path = f"{output.paths(versions[-1:])[0]}/{table.name}"
+                is_posted = set(self.spark.read.parquet(path).dtypes) >= set(table.stored.types.items())
+                return path, table.stored if is_posted else table
+        raise FileNotFoundError(f"there is no table {table.name} in {self.path}")

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import cache, cached_property
 from types import SimpleNamespace as Row
 
-from innledger.plans.loading_sql import LOAD_MASTER_DATA
 from tests.support.datasets import Dataset
 
 
@@ -26,6 +25,12 @@ def grouped(rows: Iterable, *columns: str) -> dict[tuple, list]:
     return groups
 
 
+def superiors(person: Row) -> set[tuple]:
+    """The keys of the staff rows that a staff row links to."""
+    register = {(person.employee_id, "employee")} if person.role != "employee" else set()
+    return register | ({(person.manager_id, "manager")} if person.role in ("cleaner", "receptionist") else set())
+
+
 def admitted(rows: Iterable[Row]) -> list[Row]:
     return [row for row in rows if row.outcome == "admitted"]
 
@@ -42,7 +47,7 @@ def first_come(rows: Iterable[Row], lane: tuple[str, ...], clash: Callable[[Row,
     return rows
 
 
-def _first_that_applies(**outcomes: Callable[[], object]) -> str:
+def first_that_applies(**outcomes: Callable[[], object]) -> str:
     return next((name for name, applies in outcomes.items() if applies()), "admitted")
 
 
@@ -56,17 +61,21 @@ class Clerk:
 
     def __init__(self, data: Dataset):
         self.data = data
-        stored = {(row.table_name, row.row_ref) for row in data.query(LOAD_MASTER_DATA) if row.outcome == "stored"}
-
-        def master(name: str, *key: str) -> dict[tuple, Row]:
-            by_key = grouped(data.rows(name), *key).items()
-            return {value: row for value, (row,) in by_key if (name, "/".join(map(str, value))) in stored}
 
-        self.staff = master("staff", "employee_id", "role")
-        self.offers = master("discount", "offer_code")
-        self.clients = master("client", "client_id")
-        self.rooms = master("room", "property_id", "room_no")
-        self.promotions = master("promotion", "promo_date")
+        def valid(name: str, *key: str) -> dict[tuple, Row]:
+            return {value: row for value, (row,) in grouped(data.rows(name), *key).items() if row.valid}
+
+        self.offers = valid("discount", "offer_code")
+        self.rooms = valid("room", "property_id", "room_no")
+        self.promotions = valid("promotion", "promo_date")
+        self.staff, self.clients, free_offers = {}, {}, set(self.offers)
+        for role in ("employee", "manager", "cleaner", "receptionist"):
+            people = valid("staff", "employee_id", "role").items()
+            self.staff |= {key: row for key, row in people if row.role == role and superiors(row) <= set(self.staff)}
+        for key, row in sorted(valid("client", "client_id").items()):
+            if row.offer_code is None or (row.offer_code,) in free_offers:
+                self.clients[key] = row
+                free_offers.discard((row.offer_code,))
 
     @cached_property
     def booking(self) -> list[Row]:
@@ -83,7 +92,7 @@ class Clerk:
             promotion = self.promotions.get((row.promo_date,))
             same_code, same_room = by_code[row.property_id, row.booking_id], by_room[row.property_id, row.room_no]
             dates = [(other.start_date, other.end_date) for other in same_room]
-            row.amount, row.outcome = None, _first_that_applies(
+            row.amount, row.outcome = None, first_that_applies(
                 capacity=lambda: room and (row.guests or 0) > room.beds,
                 invalid=lambda: not row.valid,
                 duplicate=lambda: same_code or (row.start_date, row.end_date) in dates,
@@ -110,7 +119,7 @@ class Clerk:
 
     def _enter_parking(self, clash: Callable[[Row, Row], bool]) -> list[Row]:
         def judge(row: Row, earlier: list[Row]) -> str:
-            return _first_that_applies(
+            return first_that_applies(
                 duplicate=lambda: any(other.booking_id == row.booking_id for other in earlier),
                 orphan=lambda: not self._stay(row),
                 spot_taken=lambda: any(clash(self._stay(row), self._stay(other)) for other in earlier),
@@ -121,7 +130,7 @@ class Clerk:
     @cached_property
     def dining(self) -> list[Row]:
         def judge(row: Row, earlier: list[Row]) -> str:
-            return _first_that_applies(
+            return first_that_applies(
                 duplicate=lambda: any(other.time_s == row.time_s for other in earlier),
                 orphan=lambda: not self._stay(row),
                 table_taken=lambda: any(abs(other.time_s - row.time_s) <= 10800 for other in earlier),
@@ -132,7 +141,7 @@ class Clerk:
     @cached_property
     def reception_shift(self) -> list[Row]:
         def judge(row: Row, earlier: list[Row]) -> str:
-            return _first_that_applies(
+            return first_that_applies(
                 duplicate=lambda: any(other.slot == row.slot for other in earlier),
                 orphan=lambda: self._unknown_crew(row, "receptionist"),
                 second_shift=lambda: any(other.employee_id == row.employee_id for other in earlier),
@@ -143,7 +152,7 @@ class Clerk:
     @cached_property
     def cleaning_shift(self) -> list[Row]:
         def judge(row: Row, earlier: list[Row]) -> str:
-            return _first_that_applies(
+            return first_that_applies(
                 duplicate=lambda: any(other.room_no == row.room_no for other in earlier),
                 orphan=lambda: (row.property_id, row.room_no) not in self.rooms or self._unknown_crew(row, "cleaner"),
                 overload=lambda: sum(other.employee_id == row.employee_id for other in earlier) == 6,
@@ -179,7 +188,7 @@ class Clerk:
             patch = {name: (move.patch or {}).get(name) for name in ("start_date", "end_date", "room_no")}
             new = Row(**vars(stay) | {name: value for name, value in patch.items() if value is not None})
             others = [other for other in by_property[(stay.property_id,)] if other is not stay]
-            outcome = _first_that_applies(
+            outcome = first_that_applies(
                 invalid=lambda: nights(new) <= 0,
                 orphan=lambda: (new.property_id, new.room_no) not in self.rooms,
                 room_taken=lambda: any(other.room_no == new.room_no and meet(new, other) for other in others),

@@ -66,6 +66,10 @@ class Dataset:
         flags = "outcome = 'staged' AS valid, outcome IN ('staged', 'invalid') AS readable"
         return self.query(f"WITH {INTAKE_ROWS} SELECT *, {flags} FROM typed WHERE table_name = '{name}' ORDER BY seq")
 
+    def typed_intake(self) -> list[SimpleNamespace]:
+        """All rows of the intake feed, typed and in arrival order."""
+        return self.query(f"WITH {INTAKE_ROWS} SELECT * FROM typed ORDER BY seq")
+
     def amendments(self, name: str, op: str) -> list[SimpleNamespace]:
         return self.query(f"SELECT DISTINCT * FROM amendment WHERE table_name = '{name}' AND op = '{op}' ORDER BY seq")
 

@@ -1,19 +1,23 @@
 """The jobs whose result depends on arrival order agree with a clerk who enters one row at a time."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
+from innledger.distributed import waves
+from innledger.distributed.groups import task_rows
 from innledger.distributed.waves import apply_in_order
-from innledger.operators import renames
+from innledger.operators import admission, moves, renames
 from innledger.operators.admission import accepted, admit_batch
 from innledger.operators.database import Database
 from innledger.plans import amendments, ingestion, loading
 from innledger.schema import REQUEST_TABLES, ancestors
 from innledger.sources.output import OutputFolder
 from tests.support.clerk import admitted, clerk_for, grouped
-from tests.support.datasets import Dataset, assert_same_rows, on
-from tests.support.small_hotel import amendment, small_hotel
+from tests.support.datasets import Dataset, assert_same_rows, on, tuples
+from tests.support.plans import watch_groups
+from tests.support.small_hotel import amendment, booking, small_hotel
 
 everywhere = on("sample", "tangled", "cramped", "empty")
 
@@ -35,6 +39,14 @@ def test_each_request_gets_the_clerks_outcome(data, job, table, shown):
     assert_same_rows(data.run(job), expected)
 
 
+def test_only_requests_with_a_rival_go_to_python(hotel, hotel_with, monkeypatch):
+    groups = watch_groups(monkeypatch, admission, "label_rows")
+    Database.load(hotel.source)
+    assert groups == [0] * 5
+    Database.load(hotel_with(booking=[booking("N1", 18, 19, 101), booking("N2", 18, 19, 101, guests=9)]).source, ["booking"])
+    assert groups[5:] == [2]
+
+
 def test_the_tangled_chain_provokes_every_outcome(tangled):
     clerk = clerk_for(tangled)
     outcomes = {table.name: {row.outcome for row in getattr(clerk, table.name)} for table in REQUEST_TABLES}
@@ -121,6 +133,20 @@ def test_a_batch_of_text_bookings_comes_after_the_stored_ones(data):
     assert_same_rows(data.run(ingestion.admit_booking_batch), expected)
 
 
+def test_appended_bookings_are_numbered_after_the_stored_ones(sample, tmp_path):
+    output = OutputFolder(sample.spark, str(tmp_path))
+    sample.run(ingestion.admit_booking_batch, output.path)
+    rows = sorted(tuples(output.appended("booking"), "seq", "source_seq"))
+    sources = [source for _, source in rows if source is not None]
+    assert len({seq for seq, _ in rows}) == len(rows)
+    assert sources and [source for _, source in rows[-len(sources) :]] == sorted(sources)
+
+    sample.run(ingestion.admit_booking_batch, output.path)
+    assert_same_rows(output.appended("booking").select("seq", "source_seq"), rows)
+    amended, _ = moves.amend_bookings(output.appended("booking"), sample.source.kept("room"), sample.source["amendment"])
+    assert amended.count() == len(rows)
+
+
 @everywhere
 def test_new_clients_take_only_free_codes_and_offers(data):
     offers = {row.offer_code for row in data.rows("discount") if row.valid}
@@ -143,6 +169,20 @@ def test_each_move_sees_the_rooms_as_earlier_moves_left_them(data, tmp_path):
     assert_same_rows(stored.select("seq", "room_no", "start_date", "end_date", "total"), expected)
 
 
+def test_wide_moves_in_one_property_never_crowd_a_task(cramped_spark, tmp_path, monkeypatch):
+    first, rooms = date(2019, 1, 1), (101, 102, 103, 201, 202, 203)
+    days = [first + timedelta(5 * week) for week in range(40)]
+    stays = [booking(f"{room}-{n}", day, day + timedelta(1), room) for room in rooms for n, day in enumerate(days)]
+    patches = [{"start_date": first, "end_date": days[-1], "room_no": room} for room in rooms]
+    patches += [{"start_date": day + timedelta(2), "end_date": day + timedelta(3)} for day in days[:2]]
+    feed = [amendment("booking", "set", stay, patch) for stay, patch in zip(stays[::13], patches * 2)]
+    data = Dataset.write(cramped_spark, tmp_path, small_hotel(booking=stays, amendment=feed))
+    groups = watch_groups(monkeypatch, waves)
+    _, judged = moves.amend_bookings(*(data.source[name] for name in ("booking", "room", "amendment")))
+    assert_same_rows(judged.drop("property_id", "booking_id"), clerk_for(data).move_bookings()[1])
+    assert len(groups) > 1 and max(groups) <= task_rows(cramped_spark)
+
+
 @everywhere
 def test_client_codes_follow_chains_and_swaps(data, tmp_path):
     assert_codes_are_followed(data, tmp_path)

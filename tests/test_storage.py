@@ -12,7 +12,7 @@ from innledger.plans import amendments, ingestion, integrity, loading
 from innledger.schema import CLIENT, TABLES
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
-from innledger.sources.scratch import CHECKPOINT_DIR, materialize, materialized
+from innledger.sources.scratch import CHECKPOINT_DIR, materialized, supersede
 from innledger.sources.tables import InputFolder, SchemaMismatch, kept_rows
 from tests.support.datasets import Dataset, assert_same_rows, tuples
 from tests.support.tangled_chain import tangled_chain
@@ -36,10 +36,15 @@ def test_appended_rows_get_nulls_for_omitted_columns(hotel):
     assert_same_rows(append_rows(client, new), [*tuples(client), ("C6", "Kim", "Zane", None)])
 
 
-def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in path
+def test_intermediate_tables_go_to_the_shared_checkpoint_folder_and_loops_free_theirs(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    rows = session.range(1, numPartitions=1)
+    for _ in range(3):
+        rows = supersede(rows, rows.selectExpr("id + 1 AS id"))
+    assert tuples(rows) == [(3,)] and str(tmp_path) in rows.inputFiles()[0]
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_streams_copy_of_its_batch_is_removed_after_use(spark):
