@@ -1,59 +1,86 @@
 """Flagging bills that look like a slip of the keyboard, against what is normal at their property."""
 
+from collections.abc import Sequence
+from itertools import starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, union_all
-from innledger.schema import BOOKING
+from innledger.operators.billing import with_stay
+from innledger.schema import BOOKING, ROOM
 from innledger.sources.scratch import materialize
 
 _BILL = list(BOOKING.key)
-_QUANTILE_ACCURACY = 2000
+_PERCENTILES = [step / 200 for step in range(201)]
+_PERCENTILE_ACCURACY = 2000
 
 # The usual range of a figure leaves out this share at either end, which is more than slips make up.
-_TAIL = 0.02
+_TAIL = 0.03
+
+# The chain's range counts as this many examples beside a property's own.
+_CHAIN_WEIGHT = 5
+
+# A meal scores 1 inside its stay, and 1 more for each week that it lies outside.
+_MEAL_DISTANCE = "1 + greatest(datediff(start_date, dining_date), datediff(dining_date, end_date), 0) / 7"
 
 
 def flag_unusual_bills(
-    folio: DataFrame, parking: DataFrame, dining: DataFrame, factor: float = 2.0, min_examples: int = 100
+    folio: DataFrame, room: DataFrame, parking: DataFrame, dining: DataFrame, factor: float = 2.5
 ) -> DataFrame:
     """The bills with a typed figure more than ``factor`` times above or below its usual range.
 
-    Slips multiply a value: a shifted decimal point, a doubled key, a wrong month or year. The usual
-    range is learnt per property from percentiles, which the slips themselves hardly move, or from
-    the whole chain where a property has fewer than ``min_examples``. Free items are never odd.
+    Slips multiply a value: a shifted decimal point, a doubled key, a wrong month or year. The figures are
+    the nights, the room's rate for its size, parking rates, and each meal's price, seats and distance from
+    the stay. Ranges come from percentiles, which slips hardly move. A property's range is blended with the
+    chain's, the less so the more examples it has. Free items are never odd.
 
     Each bill comes with its oddest ``figure``, the slip it makes one ``suspect``, its ``value``, the
     range, and a ``score`` that says how many times beyond the range the value lies.
     """
-    folio = materialize(folio.select(*_BILL, "nights", "total"))
-    figures = materialize(_typed_figures(folio, parking, dining))
-    usual = F.percentile_approx("value", [_TAIL, 1 - _TAIL], _QUANTILE_ACCURACY)
-    local = figures.groupBy("property_id", "figure").agg(F.when(F.count("*") >= min_examples, usual).alias("local"))
-    ranges = lookup(local, figures.groupBy("figure").agg(usual.alias("chain")), ["figure"], "inner").selectExpr(
-        "property_id", "figure", "coalesce(local, chain)[0] AS usual_low", "coalesce(local, chain)[1] AS usual_high"
-    )
-    findings = ["score", "suspect", "figure", "value", "usual_low", "usual_high"]
-    oddest = (
-        lookup(figures, ranges, ["property_id", "figure"], "inner")
-        .withColumn("score", F.expr("greatest(value / usual_high, usual_low / value)"))
-        .where(F.col("score") > factor)
-        .groupBy(*_BILL)
-        .agg(F.max(F.struct(*findings)).alias("oddest"))
-    )
+    folio = materialize(folio.select(*_BILL, "room_no", "start_date", "end_date", "nights", "total"))
+    figures = materialize(_typed_figures(folio, room, parking, dining))
+    local, chain = _usual_range(figures, "own", "property_id"), _usual_range(figures, "chain")
+    ranges = lookup(local, chain, ["figure"], "inner").selectExpr("property_id", "figure", *map(_blend, ("low", "high")))
+    scored = lookup(figures, ranges, ["property_id", "figure"], "inner")
+    scored = scored.withColumn("score", F.expr("greatest(value / usual_high, usual_low / value)"))
+    odd = materialize(scored.where(F.col("score") > factor))
+
+    by_room = lookup(folio.select(*_BILL, "room_no"), odd.drop("booking_id"), ROOM.key, "inner")
+    findings = F.struct("score", "suspect", "figure", "value", "usual_low", "usual_high")
+    oddest = odd.unionByName(by_room).groupBy(*_BILL).agg(F.max(findings).alias("oddest"))
     return folio.join(oddest, _BILL).select(*_BILL, "total", "oddest.*")
 
 
-def _typed_figures(folio: DataFrame, parking: DataFrame, dining: DataFrame) -> DataFrame:
-    """One row per bill line and positive figure that someone typed for it."""
+def _typed_figures(folio: DataFrame, room: DataFrame, parking: DataFrame, dining: DataFrame) -> DataFrame:
+    """One row per positive figure that someone typed. A room's rate is typed once, however many bills it is on."""
+    # Rates grow about as the square root of the beds.
+    rooms = room.selectExpr(*ROOM.key, "nightly_rate * sqrt(2 / beds) AS rate_for_two")
+    meals = with_stay(dining, folio).withColumn("meal_distance", F.expr(_MEAL_DISTANCE))
     suspects = (
-        (folio, {"nights": "date"}),
-        (parking, {"daily_rate": "price"}),
-        (dining, {"price_per_seat": "price", "seats": "seat_count"}),
+        (folio, _BILL, {"nights": "date"}),
+        (rooms, ROOM.key, {"rate_for_two": "price"}),
+        (parking, _BILL, {"daily_rate": "price"}),
+        (meals, _BILL, {"price_per_seat": "price", "seats": "seat_count", "meal_distance": "date"}),
     )
-    return union_all(_unfolded(lines, figures) for lines, figures in suspects).where("value > 0")
+    return union_all(starmap(_unfolded, suspects)).where("value > 0")
 
 
-def _unfolded(lines: DataFrame, figures: dict[str, str]) -> DataFrame:
+def _unfolded(lines: DataFrame, key: Sequence[str], figures: dict[str, str]) -> DataFrame:
     values = ", ".join(f"'{figure}', '{suspect}', double({figure})" for figure, suspect in figures.items())
-    return lines.selectExpr(*_BILL, f"stack({len(figures)}, {values}) AS (figure, suspect, value)")
+    return lines.selectExpr(*key, f"stack({len(figures)}, {values}) AS (figure, suspect, value)")
+
+
+def _blend(end: str) -> str:
+    mean_log = f"(own_count * ln(own_{end}) + {_CHAIN_WEIGHT} * ln(chain_{end})) / (own_count + {_CHAIN_WEIGHT})"
+    return f"round(exp({mean_log}), 6) AS usual_{end}"
+
+
+def _usual_range(figures: DataFrame, name: str, *by: str) -> DataFrame:
+    """Each figure's count and range. Besides the tail one more example is left out, which matters among few."""
+    percentiles = F.percentile_approx("value", _PERCENTILES, _PERCENTILE_ACCURACY).alias("percentiles")
+    last = len(_PERCENTILES) - 1
+    skipped = f"int(least(ceil({last} * ({_TAIL} + 1 / n)), {last // 2}))"
+    ends = f"percentiles[{skipped}] AS {name}_low", f"percentiles[{last} - {skipped}] AS {name}_high"
+    summary = figures.groupBy(*by, "figure").agg(F.count("*").alias("n"), percentiles)
+    return summary.selectExpr(*by, "figure", f"n AS {name}_count", *ends)

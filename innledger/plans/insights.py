@@ -8,7 +8,8 @@ from innledger.functions.dates import Period
 from innledger.models import client_segments, dining_uptake, occupancy_forecast, unusual_bills
 from innledger.operators import sketches
 from innledger.plans.inputs import kept_folio, kept_tables
-from innledger.sources.scratch import ScratchFolder, materialize
+from innledger.sources.output import OutputFolder
+from innledger.sources.scratch import materialize
 from innledger.sources.tables import InputFolder
 
 DEMAND_HISTORY = Period(date(2017, 10, 1), date(2018, 11, 30))
@@ -41,13 +42,16 @@ def forecast_occupancy(
 def predict_dining_uptake(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: date = date(2018, 10, 1)
 ) -> DataFrame:
-    """Learn from earlier bookings who uses the restaurant, save the model, and score the later ones with it."""
+    """Learn from earlier bookings who uses the restaurant, and score the later ones.
+
+    Each run saves its model as a new version of ``model_dir``, and scores with that saved copy.
+    """
     source = InputFolder(spark, data_dir)
     tables = kept_tables(source, "booking", "dining", "room")
     examples = materialize(dining_uptake.uptake_examples(**tables, cutoff=cutoff))
-    model_dir = model_dir or f"{ScratchFolder(spark).path}/model"
-    dining_uptake.train_uptake_model(examples, model_dir)
-    return dining_uptake.predict_dining_uptake(examples, model_dir)
+    with OutputFolder(spark, model_dir).new_version() as version:
+        dining_uptake.train_uptake_model(examples, f"{version}/model")
+    return dining_uptake.predict_dining_uptake(examples, f"{version}/model")
 
 
 def segment_clients(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -59,4 +63,4 @@ def segment_clients(spark: SparkSession, data_dir: str, segments: int = 5) -> Da
 def flag_unusual_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills whose price, seat count or dates are so unusual for their property that they look mistyped."""
     source = InputFolder(spark, data_dir)
-    return unusual_bills.flag_unusual_bills(kept_folio(source), source.kept("parking"), source.kept("dining"))
+    return unusual_bills.flag_unusual_bills(kept_folio(source), **kept_tables(source, "room", "parking", "dining"))

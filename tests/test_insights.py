@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from innledger.models import dining_uptake, occupancy_forecast
+from innledger.models import dining_uptake, occupancy_forecast, unusual_bills
 from innledger.operators import sketches
 from innledger.plans import insights
+from innledger.plans.inputs import kept_folio, kept_tables
 from innledger.plans.inputs_sql import BILLS, KEPT_ROWS
 from innledger.plans.reports_sql import NIGHTLY_OCCUPANCY
+from innledger.sources.output import OutputFolder
 from tests.support.clerk import grouped, nights
 from tests.support.datasets import assert_same_rows, on, tuples
 from tests.support.small_hotel import booking, dining, parking
@@ -117,13 +119,19 @@ def test_dining_uptake_ranks_diners_above_others(sample, tmp_path):
     later = [(row.property_id, row.booking_id) for row in sample.kept("booking") if row.start_date >= date(2018, 10, 1)]
     rows = sample.run(insights.predict_dining_uptake, str(tmp_path / "model")).collect()
 
-    assert (tmp_path / "model" / "metadata").exists()
+    assert list(tmp_path.glob("model/*/model/metadata"))
     assert sorted(row[:3] for row in rows) == sorted((*key, key in diners) for key in later)
     assert all(0 <= row.probability <= 1 for row in rows)
     dined, others = (np.array([row.probability for row in rows if row.dined == side]) for side in (True, False))
     assert (np.sign(dined[:, None] - others).mean() + 1) / 2 >= 0.65
 
 
+def test_each_training_run_saves_a_new_version_of_the_model(hotel, tmp_path):
+    for _ in range(2):
+        hotel.run(insights.predict_dining_uptake, str(tmp_path))
+    assert OutputFolder(hotel.spark, str(tmp_path)).versions_with("model") == [0, 1]
+
+
 def test_the_meals_of_scored_bookings_reach_no_feature(tangled):
     stays, meals, room = (tangled.source.kept(name) for name in ("booking", "dining", "room"))
     past_meals = meals.join(stays.where("start_date < '2018-10-01'"), ["property_id", "booking_id"], "left_semi")
@@ -167,11 +175,36 @@ def test_mistyped_bills_are_flagged_and_ordinary_ones_are_not(hotel_with):
     meals[3]["seats"] = 22
     spots[4]["daily_rate"] = Decimal("95.00")
     spots[5]["daily_rate"] = Decimal(0)
+    meals[6]["dining_date"] = date(2018, 11, 1)
     flagged = hotel_with(booking=stays, dining=meals, parking=spots).run(insights.flag_unusual_bills)
-    expected = {"N0": "date", "N1": "price", "N2": "price", "N3": "seat_count", "N4": "price"}
+    expected = {"N0": "date", "N1": "price", "N2": "price", "N3": "seat_count", "N4": "price", "N6": "date"}
     assert_same_rows(flagged.select("booking_id", "suspect"), expected.items())
 
 
+def test_a_room_rate_with_a_shifted_decimal_point_flags_all_its_bills(sample):
+    tables, folio = kept_tables(sample.source, "room", "parking", "dining"), kept_folio(sample.source)
+    rooms = sorted(tuples(tables["room"], "nightly_rate", "property_id", "room_no"))
+    # These slips are made up for the test: on the cheapest room, two middling ones and the dearest.
+    chosen = {100: rooms[0], 10: rooms[len(rooms) // 3], 0.1: rooms[2 * len(rooms) // 3], 0.01: rooms[-1]}
+    cases = " ".join(f"WHEN '{room[1]}/{room[2]}' THEN {factor}" for factor, room in chosen.items())
+    slip = F.expr(f"CASE property_id || '/' || room_no {cases} END")
+    tables["room"] = tables["room"].withColumn("nightly_rate", F.col("nightly_rate") * F.nvl(slip, F.lit(1)))
+    flagged = set(tuples(unusual_bills.flag_unusual_bills(folio, **tables), "property_id", "booking_id"))
+    affected = set(tuples(folio.where(slip.isNotNull()), "property_id", "booking_id"))
+    assert len(affected) > 100 and affected <= flagged
+
+
+def test_one_more_example_hardly_moves_a_propertys_usual_range(hotel_with):
+    stays = [booking(f"N{n}", 1, 20, 101) for n in range(300)]
+    for count in (99, 100):
+        stays += [{**booking(f"N{n}", 1, 3 if n else 20, 101), "property_id": count} for n in range(count)]
+    room = {"room_no": 101, "beds": 2, "nightly_rate": Decimal(50), "deposit": 0}
+    rooms = [{**room, "property_id": count} for count in (99, 100)]
+    flagged = hotel_with(booking=stays, room=rooms).run(insights.flag_unusual_bills).where("property_id > 1").collect()
+    assert [row.booking_id for row in flagged] == ["N0", "N0"]
+    assert flagged[0].score == pytest.approx(flagged[1].score, rel=0.01)
+
+
 def test_few_sample_bills_are_flagged_but_all_year_long_stays_are(sample):
     bills = sample.query(f"WITH {KEPT_ROWS}, {BILLS} SELECT property_id, booking_id, nights FROM bills")
     flagged = set(tuples(sample.run(insights.flag_unusual_bills), "property_id", "booking_id"))
