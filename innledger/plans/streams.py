@@ -14,7 +14,7 @@ from innledger.schema import BOOKING
 from innledger.sources.output import OutputFolder
 from innledger.sources.tables import InputFolder
 from innledger.streaming import admission, balances, feeds, pricing
-from innledger.streaming.runner import Flow, Inbox, replay
+from innledger.streaming.runner import Flow, Inbox, replay, table_beside
 
 
 def stream_bill_balances(
@@ -22,7 +22,7 @@ def stream_bill_balances(
 ) -> DataFrame:
     """Each booking's parking and restaurant balance, kept up to date as postings arrive."""
     source = InputFolder(spark, data_dir)
-    make_flow = partial(balances.bill_balances, booking=source.kept("booking"))
+    make_flow = _with_accounts(balances.bill_balances, source, "booking")
     return _run(make_flow, source, ["parking", "dining"], out_dir, inbox_dir)
 
 
@@ -31,7 +31,7 @@ def stream_pay_balances(
 ) -> DataFrame:
     """Each cleaner's and receptionist's salary, kept up to date as shifts arrive."""
     source = InputFolder(spark, data_dir)
-    make_flow = partial(balances.pay_balances, staff=source.kept("staff"))
+    make_flow = _with_accounts(balances.pay_balances, source, "staff")
     return _run(make_flow, source, SHIFT_NAMES, out_dir, inbox_dir)
 
 
@@ -97,6 +97,16 @@ def stream_booking_pace(
     return _run(feeds.booking_pace, InputFolder(spark, data_dir), ["booking"], out_dir, inbox_dir)
 
 
+def _with_accounts(make_flow: Callable[..., Flow], source: InputFolder, name: str) -> Callable[..., Flow]:
+    """Also give a flow a stored table, which it takes into its state once."""
+
+    def make(output: OutputFolder, **streams: DataFrame) -> Flow:
+        accounts = table_beside(next(iter(streams.values())), *source.locate(name))
+        return make_flow(**streams, **{name: accounts}, output=output)
+
+    return make
+
+
 def _run(
     make_flow: Callable[..., Flow],
     source: InputFolder,

@@ -1,6 +1,6 @@
 """First come, first served over streams. Requests must arrive in ``seq`` order from batch to batch.
 
-What has been admitted is streaming state, kept per property and block of rooms, spots or days.
+What has been admitted is streaming state, kept per block of a property's rooms or spots, or per day.
 It never times out, since a request may concern any date. Of the requests that make the same claim
 only the first can win, so only that one goes to the task that holds the state. The others learn
 their answer from a join, and a flood of requests for one room never lands on one task.
@@ -29,9 +29,13 @@ from innledger.streaming.runner import Flow
 
 DECISIONS = "decisions"
 
-# Each state key costs milliseconds per batch, so one covers several rooms, spots or days.
+# Each state key costs milliseconds per batch, so one covers several places, or a day of several properties.
 _BLOCK_PLACES = 16
-_BLOCK_DAYS = 28
+_BLOCK_TABLES = 256
+_BLOCK_PROPERTIES = 32
+
+# The most distinct claims that a task gathers before it passes them on.
+_GATHERED_CLAIMS = 100_000
 
 _BLOCKED_OR_NOT = ("holder = seq AS admitted", "nullif(holder, seq) AS blocked_by")
 
@@ -40,22 +44,32 @@ _BLOCKED_OR_NOT = ("holder = seq AS admitted", "nullif(holder, seq) AS blocked_b
 class Rule:
     """Requests with equal ``state_key`` compete, and their ``claim`` columns say for what.
 
-    ``holders`` gets ``(seq, *claim)`` tuples in order and gives each the ``seq`` of the admitted
-    request that holds what it claims: its own if it is admitted, None if nobody does.
+    ``holders`` gets the admitted and the new ``(seq, *claim)`` tuples, in order. It gives each new one the
+    ``seq`` of the admitted request that holds what it claims: its own if it is admitted, None if nobody does.
     """
 
     state_key: Sequence[str]
     claim: Sequence[str]
-    holders: Callable[[list[tuple]], list[int | None]]
+    holders: Callable[[list[tuple], list[tuple]], list[int | None]]
+
 
+def stream_admission(
+    requests: DataFrame,
+    rule: Rule,
+    decision: Sequence[str],
+    output: OutputFolder,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> Flow:
+    """Append one row per request: the ``decision`` expressions over its columns and its ``holder``.
 
-def stream_admission(requests: DataFrame, rule: Rule, decision: Sequence[str], output: OutputFolder) -> Flow:
-    """Append one row per request: the ``decision`` expressions over its columns and its ``holder``."""
+    ``complete`` joins requests to a static table for the rest of their claim. A stream cannot split the
+    hot key of a join, so there it sees only the first of equal requests, and all only once they are stored.
+    """
     claim_key = [*rule.state_key, *rule.claim]
-    claims = requests.select(*rule.state_key, "seq", *rule.claim)
+    claims = (complete(_without_repeats(requests)) if complete else requests).select("seq", *claim_key)
     types = dict(claims.dtypes)
     verdicts = (
-        claims.mapInArrow(partial(_first_claims, claim_key), claims.schema)
+        _without_repeats(claims)
         .groupBy(*rule.state_key)
         .applyInPandasWithState(
             partial(_judge_claims, rule),
@@ -68,7 +82,8 @@ def stream_admission(requests: DataFrame, rule: Rule, decision: Sequence[str], o
 
     def write(rows: DataFrame, batch_id: int) -> None:
         holders = rows.where("seq IS NULL").select(*claim_key, "holder")
-        decided = lookup(rows.where("seq IS NOT NULL").drop("holder"), holders, claim_key)
+        arrived = rows.where("seq IS NOT NULL").select(*requests.columns)
+        decided = lookup(complete(arrived) if complete else arrived, holders, claim_key)
         output.publish({DECISIONS: decided.selectExpr(*decision)}, batch_id)
 
     return Flow(union_all([requests, verdicts]), output, write, partial(output.appended, DECISIONS), "append")
@@ -76,20 +91,25 @@ def stream_admission(requests: DataFrame, rule: Rule, decision: Sequence[str], o
 
 def room_admission(booking: DataFrame, output: OutputFolder) -> Flow:
     """Admit each valid stay unless it shares a day with an admitted stay of its room."""
-    return _stay_admission(booking.where(is_valid(BOOKING)), "room_no", output)
+    return _stay_admission(booking.where(is_valid(BOOKING)).withColumns(stay_range()), "room_no", ["lo", "hi"], output)
 
 
 def parking_admission(parking: DataFrame, booking: DataFrame, output: OutputFolder) -> Flow:
     """Admit each valid request unless its spot is held during its stay. ``booking`` is static, with unique keys."""
     stays = materialize(booking.select(*BOOKING.key, "start_date", "end_date"))
-    return _stay_admission(with_stay(parking.where(is_valid(PARKING)), stays), "spot_no", output)
+
+    def with_range(requests: DataFrame) -> DataFrame:
+        return with_stay(requests, stays).withColumns(stay_range())
+
+    return _stay_admission(parking.where(is_valid(PARKING)), "spot_no", ["booking_id"], output, with_range)
 
 
 def table_admission(dining: DataFrame, output: OutputFolder) -> Flow:
     """Admit each valid reservation unless its table has an admitted one too close in time that day."""
     sittings = dining.where(is_valid(DINING)).withColumns(sitting_range())
-    requests = sittings.selectExpr("seq", "property_id", *_calendar("dining_date"), "table_no", "lo", "hi")
-    rule = Rule(["property_id", "block"], ["lo", "hi", "day", "table_no"], _range_holders)
+    table = "table_no", f"table_no DIV {_BLOCK_TABLES} AS tables"
+    requests = sittings.selectExpr("seq", "property_id", *_calendar("dining_date"), *table, "lo", "hi")
+    rule = Rule(["block", "day", "tables"], ["lo", "hi", "property_id", "table_no"], _range_holders)
     return stream_admission(requests, rule, ["seq", "property_id", *_BLOCKED_OR_NOT], output)
 
 
@@ -108,28 +128,38 @@ def shift_admission(reception_shift: DataFrame, cleaning_shift: DataFrame, outpu
         )
         for stream, table, post in kinds
     )
-    rule = Rule(["table_name", "property_id", "block"], ["day", "post", "employee_id", "quota"], _post_holders)
+    rule = Rule(["table_name", "block", "day"], ["property_id", "post", "employee_id", "quota"], _post_holders)
     outcome = "CASE WHEN holder = seq THEN 'admitted' WHEN holder < seq THEN 'duplicate' ELSE 'over_quota' END"
     return stream_admission(requests, rule, ["table_name", "seq", f"{outcome} AS outcome"], output)
 
 
-def _stay_admission(stays: DataFrame, place: str, output: OutputFolder) -> Flow:
-    block = f"{place} DIV {_BLOCK_PLACES} AS block"
-    requests = stays.withColumns(stay_range()).selectExpr("seq", "property_id", block, place, "lo", "hi")
+def _stay_admission(
+    stays: DataFrame, place: str, details: Sequence[str], output: OutputFolder, complete: Callable | None = None
+) -> Flow:
+    requests = stays.selectExpr("seq", "property_id", f"{place} DIV {_BLOCK_PLACES} AS block", place, *details)
     rule = Rule(["property_id", "block"], ["lo", "hi", place], _range_holders)
-    return stream_admission(requests, rule, ["seq", "property_id", place, *_BLOCKED_OR_NOT], output)
+    return stream_admission(requests, rule, ["seq", "property_id", place, *_BLOCKED_OR_NOT], output, complete)
 
 
 def _calendar(column: str) -> tuple[str, str]:
-    return f"unix_date({column}) AS day", f"unix_date({column}) DIV {_BLOCK_DAYS} AS block"
+    return f"unix_date({column}) AS day", f"property_id DIV {_BLOCK_PROPERTIES} AS block"
+
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """Thin rows that differ only in ``seq`` to the first, within each task. Spark allows no aggregation here."""
+    return rows.mapInArrow(_first_claims, rows.schema)
 
-def _first_claims(claim_key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one input partition to its first request per claim; Spark allows no aggregation at this point."""
-    if batches := list(batches):
-        claims = pa.Table.from_batches(batches)
-        firsts = claims.group_by(claim_key, use_threads=False).aggregate([("seq", "min")])
-        yield from firsts.rename_columns({"seq_min": "seq"}).select(claims.column_names).to_batches()
+
+def _first_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered = []
+    for batch in batches:
+        claims = pa.Table.from_batches([*gathered, batch])
+        firsts = claims.group_by(claims.drop("seq").column_names, use_threads=False).aggregate([("seq", "min")])
+        gathered = firsts.rename_columns({"seq_min": "seq"}).select(claims.column_names).cast(batch.schema).to_batches()
+        if len(firsts) > _GATHERED_CLAIMS:
+            yield from gathered
+            gathered = []
+    yield from gathered
 
 
 def _judge_claims(rule: Rule, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -138,16 +168,19 @@ def _judge_claims(rule: Rule, key: tuple, batches: Iterator[pd.DataFrame], state
         for seq, claim in zip(batch["seq"].tolist(), zip(*(batch[name].tolist() for name in rule.claim))):
             first[claim] = min(seq, first.get(claim, seq))
     admitted = list(zip(*state.get)) if state.exists else []
-    claims = admitted + sorted((seq, *claim) for claim, seq in first.items())
-    judged = list(zip(claims, rule.holders(claims)))
-    state.update(tuple(map(list, zip(*(claim for claim, holder in judged if holder == claim[0])))))
-    held = [(*key, *claim[1:], holder) for claim, holder in judged[len(admitted) :] if holder is not None]
+    claims = sorted((seq, *claim) for claim, seq in first.items())
+    judged = list(zip(claims, rule.holders(admitted, claims)))
+    if winners := [claim for claim, holder in judged if holder == claim[0]]:
+        state.update(tuple(map(list, zip(*admitted, *winners))))
+    held = [(*key, *claim[1:], holder) for claim, holder in judged if holder is not None]
     yield pd.DataFrame(held, columns=[*rule.state_key, *rule.claim, "holder"])
 
 
-def _range_holders(claims: list[tuple]) -> list[int]:
+def _range_holders(admitted: list[tuple], claims: list[tuple]) -> list[int]:
     """A range is held by the earliest admitted request that meets it."""
     lanes, holders = defaultdict(Timeline), []
+    for seq, lo, hi, *lane in admitted:
+        lanes[tuple(lane)].hold(lo, hi, seq)
     for seq, lo, hi, *lane in claims:
         timeline = lanes[tuple(lane)]
         holders.append(min(timeline.meeting(lo, hi), default=seq))
@@ -156,11 +189,12 @@ def _range_holders(claims: list[tuple]) -> list[int]:
     return holders
 
 
-def _post_holders(claims: list[tuple]) -> list[int | None]:
-    """A day's slot or room is held by the first request for it whose assignee is still within quota."""
-    posts, worked = {}, Counter()
-    for seq, day, post, employee_id, quota in claims:
-        if (day, post) not in posts and worked[day, employee_id] < quota:
-            posts[day, post] = seq
-            worked[day, employee_id] += 1
-    return [posts.get((day, post)) for _, day, post, _, _ in claims]
+def _post_holders(admitted: list[tuple], claims: list[tuple]) -> list[int | None]:
+    """A property's slot or room is held for the day by the first request whose assignee is still within quota."""
+    posts = {(property_id, post): seq for seq, property_id, post, _, _ in admitted}
+    worked = Counter((property_id, employee_id) for _, property_id, _, employee_id, _ in admitted)
+    for seq, property_id, post, employee_id, quota in claims:
+        if (property_id, post) not in posts and worked[property_id, employee_id] < quota:
+            posts[property_id, post] = seq
+            worked[property_id, employee_id] += 1
+    return [posts.get((property_id, post)) for _, property_id, post, _, _ in claims]

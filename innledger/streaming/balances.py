@@ -1,7 +1,5 @@
 """Running bills and salaries. Requests must arrive in ``seq`` order from batch to batch."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,67 +11,50 @@ from innledger.operators.billing import meal_charge
 from innledger.operators.payroll import paid_shifts
 from innledger.schema import BOOKING, DINING, PARKING, SHIFT_TABLES, STAFF, Table
 from innledger.sources.output import OutputFolder
-from innledger.sources.scratch import materialize
 from innledger.streaming.arrivals import first_arrivals
 from innledger.streaming.keyed_table import KeyedTable
 from innledger.streaming.runner import Flow
 
 
-def stream_balances(
-    postings: DataFrame, price: Callable[[DataFrame], DataFrame], table: KeyedTable, column: str
-) -> Flow:
+def stream_balances(postings: DataFrame, accounts: DataFrame, table: KeyedTable, column: str) -> Flow:
     """Keep each account's ``postings`` count and balance, posting every ``item`` of the stream once.
 
-    ``price`` reduces a batch's new postings to one row per account, with their number in ``added``,
-    their ``amount``, and the ``opening`` balance that applies if the account has none yet.
+    A posting adds its ``amount``, and its ``rate`` times the account's ``units``. ``accounts`` is a stream too,
+    whose row with the lowest ``seq`` gives those units and the ``opening`` balance. All of this is state
+    by account, so a batch reads no table and writes only the accounts that it changes.
     """
-
-    def write(new_postings: DataFrame, batch_id: int) -> None:
-        accounts = price(new_postings)
-        known = table.before(batch_id, new_postings.select(*table.key).distinct())
-        if known is None:
-            accounts = accounts.withColumns({"postings": F.lit(0), column: F.col("opening")})
-        else:
-            accounts = accounts.join(known, list(table.key), "left")
-        count = F.expr("coalesce(postings, 0) + added AS postings")
-        balance = money(f"coalesce({column}, opening) + amount").alias(column)
-        table.upsert(accounts.select(*table.key, count, balance), batch_id)
-
-    return Flow(first_arrivals(postings, ["item"]), table.output, write, table.read)
+    # Postings lose their seq and so never give the terms. A FILTER would be optimised away in a batch without accounts.
+    terms = F.expr("min_by(struct(opening, units), seq) AS terms")
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("amount", "rate"))
+    changed = (
+        union_all([first_arrivals(postings, ["item"]).drop("seq"), accounts])
+        .groupBy(*table.key)
+        .agg(F.count("item").alias("postings"), terms, *sums)
+        .where("postings > 0 AND terms IS NOT NULL")
+        .select(*table.key, "postings", money("terms.opening + amount + rate * terms.units").alias(column))
+    )
+    return Flow(changed, table.output, table.upsert, table.read)
 
 
 def bill_balances(parking: DataFrame, dining: DataFrame, booking: DataFrame, output: OutputFolder) -> Flow:
-    """Each booking's parking and restaurant ``balance``. ``booking`` is a static table with unique keys."""
+    """Each booking's parking and restaurant ``balance``. The first valid booking of a key sets its nights."""
     account = list(BOOKING.key)
-    stays = materialize(booking.select(*account, nights().alias("nights")))
-    spots = _items(parking, PARKING).select("item", "seq", *account, "daily_rate")
-    meals = _items(dining, DINING).select("item", "seq", *account, meal_charge().alias("charge"))
-
-    def price(postings: DataFrame) -> DataFrame:
-        amounts = ("daily_rate * nights + charge AS amount", "0 AS opening")
-        return _summed(postings, account, ["daily_rate", "charge"]).join(stays, account).selectExpr("*", *amounts)
-
-    return stream_balances(union_all([spots, meals]), price, KeyedTable(output, "balances", account), "balance")
+    stays = booking.where(is_valid(BOOKING)).select("seq", *account, F.lit(0).alias("opening"), nights().alias("units"))
+    spots = _items(parking, PARKING).selectExpr("item", "seq", *account, "daily_rate AS rate")
+    meals = _items(dining, DINING).select("item", "seq", *account, meal_charge().alias("amount"))
+    return stream_balances(union_all([spots, meals]), stays, KeyedTable(output, "balances", account), "balance")
 
 
 def pay_balances(reception_shift: DataFrame, cleaning_shift: DataFrame, staff: DataFrame, output: OutputFolder) -> Flow:
-    """The ``salary`` of everyone with a shift. ``staff`` is a static table that holds the opening balances."""
+    """The ``salary`` of everyone with a shift. The valid ``staff`` rows hold the opening balances."""
     account = list(STAFF.key)
     streams = zip(SHIFT_TABLES, (reception_shift, cleaning_shift))
     shifts = paid_shifts({table.name: _items(stream, table) for table, stream in streams})
-
-    def price(postings: DataFrame) -> DataFrame:
-        return _summed(postings, account, ["amount"]).join(staff.selectExpr(*account, "salary AS opening"), account)
-
-    postings = shifts.selectExpr("item", "seq", *account, "pay AS amount")
-    return stream_balances(postings, price, KeyedTable(output, "salaries", account), "salary")
+    postings = shifts.selectExpr("item", "seq", *account, "pay AS amount", "0 AS rate")
+    people = staff.where(is_valid(STAFF)).selectExpr("0L AS seq", *account, "salary AS opening", "0 AS units")
+    return stream_balances(postings, people, KeyedTable(output, "salaries", account), "salary")
 
 
 def _items(stream: DataFrame, table: Table) -> DataFrame:
     """The valid rows, with an ``item`` that names their key across tables."""
     return stream.where(is_valid(table)).withColumn("item", key_text([*table.key, repr(table.name)]))
-
-
-def _summed(postings: DataFrame, account: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts)
-    return postings.groupBy(*account).agg(F.count("*").alias("added"), *sums)

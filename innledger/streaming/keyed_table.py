@@ -27,9 +27,9 @@ class KeyedTable:
         """The table after the last published batch."""
         return self._after(max(self.output.versions(), default=0))
 
-    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame | None:
-        """The rows as batch ``batch_id`` finds them, at least those of ``keys``. None if there is no table yet."""
-        return self._after(batch_id - 1, keys) if batch_id else self.initial
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The rows as batch ``batch_id`` finds them. None if there is no table yet."""
+        return self._after(batch_id - 1) if batch_id else self.initial
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace or add ``rows``, which have unique keys."""
@@ -37,9 +37,9 @@ class KeyedTable:
             rows = self._newest(_in_batch(table, batch_id - 1).unionByName(_in_batch(rows, batch_id)))
         self.output.publish({self.name: _in_batch(rows, batch_id)}, batch_id)
 
-    def _after(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+    def _after(self, batch_id: int) -> DataFrame:
         rows = self.output.appended(self.name, range(batch_id - batch_id % self.snapshot_every, batch_id + 1))
-        return self._newest(rows if keys is None else rows.join(keys, list(self.key), "left_semi"))
+        return self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.key, "batch_id")]

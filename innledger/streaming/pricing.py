@@ -4,37 +4,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from innledger.distributed.groups import union_all
 from innledger.functions.rules import is_valid
-from innledger.operators.billing import spot_charge, with_stay
+from innledger.operators.billing import spot_charge
 from innledger.schema import BOOKING, PARKING
 from innledger.sources.output import OutputFolder
 from innledger.streaming.arrivals import first_arrivals
 from innledger.streaming.runner import Flow
 
-_SPOT = ("seq", *PARKING.key, "daily_rate")
-_STAY = (*BOOKING.key, "start_date", "end_date")
-
 
 def parking_pricing(parking: DataFrame, booking: DataFrame, output: OutputFolder) -> Flow:
     """Append each parking request's ``charge`` as soon as both it and its booking have arrived.
 
     Each stream must come in ``seq`` order from batch to batch, and only the first valid row of a key
-    counts. Spark cannot join two streams after that step, so the stays seen so far and the requests
-    still waiting for theirs are tables, published together with each batch's charges.
+    counts. Stays and requests wait in the state of a stream join, so a batch reads none of the earlier
+    ones. Repeats are gone before the join, which leaves a booking one row per spot at most.
     """
-    spots = parking.where(is_valid(PARKING)).select(*_SPOT)
-    stays = booking.where(is_valid(BOOKING)).select("seq", *_STAY)
-
-    def write(arrived: DataFrame, batch_id: int) -> None:
-        unpriced = arrived.where("spot_no IS NOT NULL").select(*_SPOT)
-        known = new_stays = arrived.where("spot_no IS NULL").select(*_STAY)
-        if batch_id:
-            unpriced = unpriced.unionByName(output.appended("waiting", [batch_id - 1]))
-            known = known.unionByName(output.appended("stays"))
-        priced = with_stay(unpriced, known).select("seq", *PARKING.key, spot_charge().alias("charge"))
-        waiting = unpriced.join(priced, "seq", "left_anti")
-        output.publish({"priced": priced, "waiting": waiting, "stays": new_stays}, batch_id)
-
-    arrivals = first_arrivals(union_all([spots, stays]), PARKING.key)
-    return Flow(arrivals, output, write, partial(output.appended, "priced"))
+    spots = first_arrivals(parking.where(is_valid(PARKING)).select("seq", *PARKING.key, "daily_rate"), PARKING.key)
+    stays = booking.where(is_valid(BOOKING)).select("seq", *BOOKING.key, "start_date", "end_date")
+    matched = spots.join(first_arrivals(stays, BOOKING.key).drop("seq"), list(BOOKING.key))
+
+    def write(priced: DataFrame, batch_id: int) -> None:
+        output.publish({"priced": priced}, batch_id)
+
+    charges = matched.select("seq", *PARKING.key, spot_charge().alias("charge"))
+    return Flow(charges, output, write, partial(output.appended, "priced"))

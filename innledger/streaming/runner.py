@@ -1,7 +1,6 @@
 """Starting streams over folders of arriving Parquet files, and replaying stored tables through them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innledger.distributed.concurrency import run_together
-from innledger.schema import TABLES_AND_FEEDS
+from innledger.schema import TABLES_AND_FEEDS, Table
 from innledger.session import SHUFFLE_PARTITIONS, is_local
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
 from innledger.sources.scratch import materialized
 
+_PLAN_CHECK = "spark.sql.streaming.unsupportedOperationCheck"
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -34,8 +35,7 @@ class Flow:
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from the checkpoint in ``output``, with a trigger such as ``processingTime``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._handle)
-        with _state_partitions_to_suit(self.rows.sparkSession):
-            return writer.start(checkpointLocation=f"{self.output.path}/_checkpoint")
+        return writer.start(checkpointLocation=f"{self.output.path}/_checkpoint")
 
     def catch_up(self) -> "Flow":
         """Take in all the files that have arrived since the last run, and stop."""
@@ -54,19 +54,26 @@ class Inbox:
     """A folder with a subfolder per table, into which Parquet files arrive. ``inbox[name]`` streams their rows.
 
     ``max_files`` limits a micro-batch, oldest files first. Where arrival order matters, use it only
-    if the files themselves are written in ``seq`` order.
+    if the files themselves are written in ``seq`` order. The streams run in a session of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_files: int | None = None):
         self.spark = spark
         self.path = path
+        self._session = _stream_session(spark)
         self._options = {"maxFilesPerTrigger": max_files} if max_files else {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(TABLES_AND_FEEDS[name].ddl).options(**self._options)
+        reader = self._session.readStream.schema(TABLES_AND_FEEDS[name].ddl).options(**self._options)
         return reader.parquet(f"{self.path}/{name}", recursiveFileLookup=True)
 
 
+def table_beside(stream: DataFrame, path: str, table: Table) -> DataFrame:
+    """A stored table as a stream to go with another. Its files are read once, in the first batch that sees them."""
+    # A stream can read a single file only through a pattern.
+    return stream.sparkSession.readStream.schema(table.ddl).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def replay(
     tables: Mapping[str, DataFrame], make_flow: Callable[..., Flow], output: OutputFolder, deliveries: int = 3
 ) -> Flow:
@@ -74,18 +81,24 @@ def replay(
 
     ``make_flow`` gets one stream per table, and ``output``, as keywords. The flow stops after each
     delivery and resumes from its checkpoint, and a replay that was stopped goes on where it left off.
+    Other rows than those that it began with are refused; a flow takes new rows through an ``Inbox``.
     """
     spark = output.spark
     held = OutputFolder(spark, f"{output.path}/_deliveries")
+    digests, split = zip(*run_together(partial(_split_by_arrival, *table, deliveries) for table in tables.items()))
+    marker = f"_rows_{deliveries}_{'_'.join(digests)}"
     if not held.has(0):
-        split = run_together(partial(_split_by_arrival, name, rows, deliveries) for name, rows in tables.items())
-        held.publish({path: rows for parts in split for path, rows in parts.items()})
+        with held.new_version() as path:
+            run_together(partial(rows.write.parquet, f"{path}/{name}") for parts in split for name, rows in parts.items())
+            Folder(spark, path).touch(marker)
+    (undelivered,) = (Folder(spark, path) for path in held.paths())
+    if not undelivered.names(marker):
+        raise ValueError(f"{output.path} holds a replay of other rows; use a new folder, or an inbox for new rows")
 
     inbox = Inbox(spark, f"{output.path}/_inbox")
     for name in tables:
         Folder(spark, f"{inbox.path}/{name}").create()
     flow = make_flow(**{name: inbox[name] for name in tables}, output=output)
-    (undelivered,) = (Folder(spark, path) for path in held.paths())
     for delivery in range(deliveries):
         due = [f"{name}/{delivery}" for name in tables if undelivered.names(f"{name}/{delivery}")]
         for part in due:
@@ -95,23 +108,26 @@ def replay(
     return flow
 
 
-@contextmanager
-def _state_partitions_to_suit(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start streams with no more partitions than cores; on a cluster, change nothing.
-
-    A stream copies the session's settings when it starts, and then commits every partition in every batch.
-    """
-    configured, cores = spark.conf.get(SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with what streams need, so that the caller's own settings never change."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    # Spark refuses a stateful step after an aggregation in update mode, lest it count an updated row again.
+    # The only aggregation that these flows build on is ``first_arrivals``, which never updates a row.
+    session.conf.set(_PLAN_CHECK, "false")
     if is_local(spark):
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+        # Every partition is committed in every batch, so on one machine there are no more than cores.
+        cores = spark.sparkContext.defaultParallelism
+        session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores))
+    return session
 
 
-def _split_by_arrival(name: str, rows: DataFrame, parts: int) -> dict[str, DataFrame]:
-    starts = rows.agg(F.percentile_approx("seq", [part / parts for part in range(parts)], 100)).first()[0]
+def _split_by_arrival(name: str, rows: DataFrame, parts: int) -> tuple[str, dict[str, DataFrame]]:
+    """A digest of the rows, and the rows in consecutive parts."""
+    cuts = F.percentile_approx("seq", [part / parts for part in range(parts)], 100)
+    starts, digest = rows.agg(cuts, F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
     reached = [F.col("seq") >= start for start in starts or [0] * parts]
     edges = pairwise([F.lit(True), *reached[1:], F.lit(False)])
-    return {f"{name}/{part}": rows.where(this & ~following) for part, (this, following) in enumerate(edges)}
+    return str(digest), {f"{name}/{part}": rows.where(this & ~later) for part, (this, later) in enumerate(edges)}

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,11 +10,12 @@ from innledger.plans import streams, streams_sql
 from innledger.session import SHUFFLE_PARTITIONS
 from innledger.sources.folders import Folder
 from innledger.sources.output import OutputFolder
-from innledger.streaming import admission, feeds, pricing
+from innledger.streaming import admission, balances, feeds, pricing
 from innledger.streaming.keyed_table import KeyedTable
 from innledger.streaming.runner import Inbox, replay
 from tests.support.clerk import first_come, grouped, meet
-from tests.support.datasets import assert_same_rows, on
+from tests.support.datasets import assert_same_rows, on, tuples
+from tests.support.small_hotel import cleaning, dining, parking
 
 everywhere = on("sample", "tangled", "empty")
 
@@ -126,8 +128,8 @@ def test_a_batch_that_fails_is_posted_exactly_once_on_restart(tangled, inbox, ou
 
 
 def test_parking_waits_for_its_booking_across_restarts(tangled, inbox, output):
-    parking, booking = tangled.source["parking"], tangled.source["booking"]
-    deliver(inbox, {"parking": parking, "booking": booking.limit(0)})
+    booking = tangled.source["booking"]
+    deliver(inbox, {"parking": tangled.source["parking"], "booking": booking.limit(0)})
     flow = pricing.parking_pricing(inbox["parking"], inbox["booking"], output)
     flow.catch_up()
     assert flow.result().isEmpty()
@@ -137,6 +139,60 @@ def test_parking_waits_for_its_booking_across_restarts(tangled, inbox, output):
     assert_same_rows(flow.result(), tangled.duck.execute(streams_sql.STREAM_PARKING_PRICING).fetchall())
 
 
+@pytest.mark.parametrize(
+    ("make_flow", "names", "table", "written"),
+    [
+        (balances.bill_balances, ["parking", "dining", "booking"], "balances", (1, "B2", 3, 100 + 90 + 50, 1)),
+        (pricing.parking_pricing, ["parking", "booking"], "priced", (5, 1, 9, "B2", 50)),
+    ],
+)
+def test_a_late_batch_reads_no_earlier_input_or_output(hotel_with, inbox, output, monkeypatch, make_flow, names, table, written):
+    source = hotel_with(parking=[parking(9, "B2", 10)]).source
+    deliver(inbox, {name: source[name].where("seq < 5" if name == "parking" else "true") for name in names})
+    make_flow(*(inbox[name] for name in names), output).catch_up()
+    deliver(inbox, {"parking": source["parking"].where("seq = 5")})
+    with monkeypatch.context() as patched:
+        patched.setattr(OutputFolder, "appended", lambda *_: pytest.fail("an earlier version was read"))
+        query = make_flow(*(inbox[name] for name in names), output).start(availableNow=True)
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+    assert tuples(output.latest(table)) == [written]
+
+
+def test_a_replay_refuses_other_rows_than_it_began_with(hotel, tangled, output):
+    hotel.run(streams.stream_booking_pace, output.path)
+    with pytest.raises(ValueError, match="other rows"):
+        tangled.run(streams.stream_booking_pace, output.path)
+
+
+def test_each_day_of_a_property_has_a_state_key_of_its_own(hotel_with, inbox, tmp_path):
+    days = range(1, 29)
+    data = hotel_with(dining=[dining(day, "9:00", 1) for day in days], cleaning_shift=[cleaning(day, 101, "E3") for day in days])
+    deliver(inbox, {name: data.source[name] for name in ("dining", "reception_shift", "cleaning_shift")})
+    tables = admission.table_admission(inbox["dining"], OutputFolder(data.spark, f"{tmp_path}/tables"))
+    shifts = admission.shift_admission(inbox["reception_shift"], inbox["cleaning_shift"], OutputFolder(data.spark))
+    for flow, keys in ((tables, 28), (shifts, 28 + 2)):
+        query = flow.start(availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == keys
+
+
+def test_a_flood_of_one_booking_code_is_thinned_before_the_stream_joins_it(hotel_with, inbox, output):
+    source = hotel_with(parking=[parking(9, "B2")] * 3000).source
+    deliver(inbox, {"parking": source["parking"]})
+    flow = admission.parking_admission(inbox["parking"], source["booking"], output)
+    plan = flow.rows._jdf.queryExecution().analyzed().toString()
+    assert "_first_claims" in plan.partition("Join")[2]
+    assert_same_rows(flow.catch_up().result().groupBy("blocked_by").count(), [(None, 5), (5, 2999)])
+
+
+def test_claims_are_thinned_batch_by_batch(monkeypatch):
+    monkeypatch.setattr(admission, "_GATHERED_CLAIMS", 5)
+    batches = (pa.record_batch({"seq": range(10 * n, 10 * n + 10), "claim": [0] * 9 + [n]}) for n in range(100))
+    assert next(admission._first_claims(batches)).to_pydict() == {"seq": [0, 19, 29, 39, 49, 59], "claim": [*range(6)]}
+    assert len(list(batches)) == 94
+
+
 def test_older_and_redelivered_rates_never_overwrite_newer_ones(tangled, inbox, output):
     for part in ("seq >= 3e12", "seq < 3e12", "seq < 5e12"):
         deliver(inbox, {"amendment": tangled.source["amendment"].where(part)})
