@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.arrays import lists, owners, text_udf
+from innledger.llm.arrays import lists, owners, places, text_udf, to_offsets
 from innledger.llm.descent import sigmoid
 from innledger.llm.positive_unlabelled import estimate_prior, feature_matrices, margins, minimise_risk, training_sample
 from innledger.llm.words import letter_words
@@ -25,6 +25,7 @@ from innledger.sources.scratch import release
 _LEAST_EVIDENCE = 3.0
 # A term counts in full from one use in this many words.
 _FULL_DENSITY = 200
+_PASSAGE_WORDS = 600
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def fit_toxicity(
     prior: float | None = None,
     max_positives: int = 3000,
     max_unlabelled: int = 12_000,
-    max_terms: int = 256,
+    max_terms: int = 512,
     penalty: float = 1e-4,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -62,9 +63,12 @@ def fit_toxicity(
     return ToxicityModel(terms, minimise_risk(positive, unlabelled, prior, penalty), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` up. No shuffle.
 
+    A text scores as its worst passage of up to 600 words, so that length cannot hide one.
     A null or empty text scores as one without any telling term.
     """
     scored = docs.withColumn("score", text_udf(partial(_scores, model), "double")(text_column))
@@ -88,6 +92,7 @@ def _telling_terms(sample: DataFrame, count: int) -> np.ndarray:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two terms per word, end to end, and the texts' offsets in them."""
     words = letter_words(texts)
     stems = words.heads & np.uint64(0xFFFFFFFF)
     return np.column_stack([words.hashes, stems]).ravel().view(np.int64), 2 * words.offsets
@@ -97,18 +102,25 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return lists(*_terms(texts))
 
 
-def _features(terms: np.ndarray, texts: pa.Array) -> np.ndarray:
-    found, offsets = _terms(texts)
+def _features(terms: np.ndarray, found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How densely each stretch of ``found`` uses each of the model's terms, from 0 to 1."""
     columns = pc.index_in(found, pa.array(terms)).fill_null(-1).to_numpy()
     cells = (owners(offsets) * len(terms) + columns)[columns >= 0]
-    counts = np.bincount(cells, minlength=len(texts) * len(terms)).reshape(len(texts), len(terms))
     words = np.maximum(np.diff(offsets) // 2, 1)
+    counts = np.bincount(cells, minlength=len(words) * len(terms)).reshape(len(words), len(terms))
     return np.minimum(counts * (_FULL_DENSITY / words[:, None]), 1)
 
 
 def _feature_lists(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    return lists(_features(terms, texts).astype(np.float32).ravel(), len(terms) * np.arange(len(texts) + 1))
+    return lists(_features(terms, *_terms(texts)).astype(np.float32).ravel(), len(terms) * np.arange(len(texts) + 1))
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    return pa.array(sigmoid(margins(_features(model.terms, texts), model.weights)))
+    found, offsets = _terms(texts)
+    words = np.diff(offsets) // 2
+    counts = words // _PASSAGE_WORDS + 1
+    passages = to_offsets(counts)
+    text = owners(passages)
+    starts = offsets[text] + 2 * (places(passages) * words[text] // counts[text])
+    by_passage = margins(_features(model.terms, found, np.append(starts, len(found))), model.weights)
+    return pa.array(sigmoid(np.maximum.reduceat(by_passage, passages[:-1])))

@@ -93,11 +93,24 @@ def test_unlabelled_positives_are_found_and_odd_texts_get_a_score(spark, fit, sc
     assert keeps_other_columns(scored, "Score") and "Exchange" not in physical_plan(scored)
 
 
-@pytest.mark.parametrize(("fit", "score", "expected"), [(fit_toxicity, score_toxicity, 0), (fit_quality, score_quality, 0.5)])
+def test_a_toxic_passage_at_the_end_of_a_very_long_text_is_found(spark):
+    pick = random.Random(4)
+    docs = documents(spark, [(plain if number % 5 else insulting)(pick) for number in range(1000)])
+    model = fit_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=0.2)
+    long_text = " ".join(plain(pick) for _ in range(1000))
+    texts = [long_text, f"{long_text} {insulting(pick)} {insulting(pick)}"]
+    assert column(score_toxicity(documents(spark, texts), model), "predicted") == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("fit", "score", "expected"), [(fit_toxicity, score_toxicity, 0), (fit_quality, score_quality, 0.5)]
+)
 @pytest.mark.parametrize("texts", [[], ["some text", None]])
 def test_without_positives_every_text_scores_alike(spark, fit, score, expected, texts):
     model = fit(documents(spark, texts), documents(spark, []))
-    assert column(score(documents(spark, ["any", "other text"]), model), "score") == pytest.approx([expected] * 2, abs=0.01)
+    assert column(score(documents(spark, ["any", "other text"]), model), "score") == pytest.approx(
+        [expected] * 2, abs=0.01
+    )
     assert score(documents(spark, []), model).collect() == []
 
 
@@ -105,7 +118,9 @@ def test_without_positives_every_text_scores_alike(spark, fit, score, expected,
 def test_held_out_accuracy(spark, large_corpus_dir, job, label):
     rows = job(spark, large_corpus_dir).join(read_table(spark, large_corpus_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    found, left_alone = (np.mean([row.predicted == k for row in rows if row.held_out and row[label] == k]) for k in (1, 0))
+    found, left_alone = (
+        np.mean([row.predicted == k for row in rows if row.held_out and row[label] == k]) for k in (1, 0)
+    )
     assert found >= 0.9 and left_alone >= 0.97
 
 
