@@ -121,7 +121,9 @@ class _PrefixJoin:
         """A row per node and prefix ``token``, with the token ``before`` it and the count ``rest`` from it on."""
         length = F.size("tokens") - self._least_overlap("size") + 1
         entries = self.sets.select("*", F.posexplode(F.slice("tokens", 1, length.cast("int"))).alias("pos", "token"))
-        return entries.selectExpr("token", "node", "size", "size(tokens) - pos AS rest", "get(tokens, pos - 1) AS before")
+        return entries.selectExpr(
+            "token", "node", "size", "size(tokens) - pos AS rest", "get(tokens, pos - 1) AS before"
+        )
 
     def spanning_links(self) -> DataFrame:
         """Links ``a``-``b`` that connect exactly what all links would."""

@@ -71,7 +71,7 @@ FAMILY_NAMES = _words("""
 """)
 
 # Words before a span that say it is a reference number, a version or a digest.
-HARMLESS_CUES = _words("build checksum commit digest hash invoice isbn md5 order release serial sha1 sha256 sku version")
+HARMLESS_CUES = _words("build checksum commit digest hash invoice isbn md5 order serial sha1 sha256 sku version")
 
 _MAIL_CUES = _words("contact correo courriel email kontakt mail write")
 _MAIL_ENDS = _words("com de edu es eu fr gov info io it net org uk")

@@ -80,7 +80,9 @@ def _pack(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
     alone = np.sort(bucket[alone] << 32 | alone) & 0xFFFFFFFF
 
     used = bucket[order][run_starts(bucket[order])]
-    alone_offsets, shared_offsets = (np.searchsorted(bucket[part], np.append(used, buckets)) for part in (alone, shared))
+    alone_offsets, shared_offsets = (
+        np.searchsorted(bucket[part], np.append(used, buckets)) for part in (alone, shared)
+    )
     tags = hashes.astype(np.uint32)
     return pa.record_batch(
         {

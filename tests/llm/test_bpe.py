@@ -65,6 +65,8 @@ def test_job_digests_match_tiktoken(spark, corpus_dir, expected_ids):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    docs = [(row.doc_id, row.text, expected_ids(row.text)) for row in read_table(spark, corpus_dir, "documents").collect()]
+    docs = [
+        (row.doc_id, row.text, expected_ids(row.text)) for row in read_table(spark, corpus_dir, "documents").collect()
+    ]
     expected = [(number, len(ids), digest(",".join(map(str, ids))), digest(text)) for number, text, ids in docs]
     assert as_tuples(jobs.token_round_trip(spark, corpus_dir)) == sorted(expected, key=repr)

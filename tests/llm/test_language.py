@@ -97,6 +97,8 @@ def test_too_many_languages_are_refused(spark):
 
 
 def test_held_out_accuracy(spark, corpus_dir):
-    rows = jobs.document_languages(spark, corpus_dir).join(read_table(spark, corpus_dir, "documents"), "doc_id").collect()
+    rows = jobs.document_languages(spark, corpus_dir).join(
+        read_table(spark, corpus_dir, "documents"), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98

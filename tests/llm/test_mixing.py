@@ -31,7 +31,9 @@ def skewed():
     for number in range(30_000):
         source = pick.choices(["web", "books", "code"], [7, 1.5, 1.5])[0]
         lang = pick.choices(["en", "de"], [1 if source == "books" else 4, 1])[0]
-        rows.append((number, source, lang, pick.choices("ab", [3 if source == "code" else 1, 1])[0], pick.randrange(200)))
+        rows.append(
+            (number, source, lang, pick.choices("ab", [3 if source == "code" else 1, 1])[0], pick.randrange(200))
+        )
     return rows
 
 
@@ -53,7 +55,9 @@ def test_probabilities_are_those_of_raking_a_dense_table(spark, skewed):
 def test_the_sample_meets_all_targets_although_some_cells_run_out(spark, skewed):
     rows = plan(spark, skewed, targets=TARGETS, keep_share=0.4).collect()
     assert max(row.probability for row in rows) == 1
-    assert sum(row.tokens * row.sampled for row in rows) == pytest.approx(0.4 * sum(row.tokens for row in rows), rel=0.03)
+    assert sum(row.tokens * row.sampled for row in rows) == pytest.approx(
+        0.4 * sum(row.tokens for row in rows), rel=0.03
+    )
     for name, wanted in TARGETS.items():
         wanted = {value: share / sum(wanted.values()) for value, share in wanted.items()}
         assert shares(rows, name, lambda row: row.probability) == pytest.approx(wanted, abs=0.002)

@@ -75,7 +75,9 @@ def test_the_index_loses_no_match_of_trying_every_rule(cramped_spark):
 
 def test_a_url_fetches_only_the_rules_under_its_rare_tokens(spark):
     rules = [Rule(str(number), f"||site{number}.example.com/", BLOCK) for number in range(1000)]
-    addresses = spark.createDataFrame([(f"site{number}.example.com/",) for number in range(0, 2000, 10)], "address string")
+    addresses = spark.createDataFrame(
+        [(f"site{number}.example.com/",) for number in range(0, 2000, 10)], "address string"
+    )
     assert candidate_rules(addresses, rule_table(spark, rules)).count() == 100
 
 
