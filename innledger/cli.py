@@ -54,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="a folder of <table>.parquet, a job's output folder, or several with commas")
+        command.add_argument(
+            "data_dir", help="a folder of <table>.parquet, a job's output folder, or several with commas"
+        )
         command.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new path")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows instead")

@@ -41,7 +41,9 @@ def flag_unusual_bills(
     folio = materialize(folio.select(*_BILL, "room_no", "start_date", "end_date", "nights", "total"))
     figures = materialize(_typed_figures(folio, room, parking, dining))
     local, chain = _usual_range(figures, "own", "property_id"), _usual_range(figures, "chain")
-    ranges = lookup(local, chain, ["figure"], "inner").selectExpr("property_id", "figure", *map(_blend, ("low", "high")))
+    ranges = lookup(local, chain, ["figure"], "inner").selectExpr(
+        "property_id", "figure", *map(_blend, ("low", "high"))
+    )
     scored = lookup(figures, ranges, ["property_id", "figure"], "inner")
     scored = scored.withColumn("score", F.expr("greatest(value / usual_high, usual_low / value)"))
     odd = materialize(scored.where(F.col("score") > factor))

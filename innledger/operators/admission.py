@@ -179,7 +179,9 @@ def _judge_in_one_pass(screened: DataFrame, rule: _Rule) -> DataFrame:
     scattered = scattered.repartition(*rule.contest.scope, "scatter")
     # Requests that share a key also compete for a place, so one without a rival is no duplicate either.
     marked = scattered.withColumn("contested", F.isnull("fault") & has_rivals(rule.contest, "scatter"))
-    settled = marked.where("NOT contested").selectExpr("*", f"nvl(fault, IF(orphan, 'orphan', '{ADMITTED}')) AS outcome")
+    settled = marked.where("NOT contested").selectExpr(
+        "*", f"nvl(fault, IF(orphan, 'orphan', '{ADMITTED}')) AS outcome"
+    )
     reads = ["orphan", *rule.key_columns, *rule.contest.columns]
     contested = label_rows(marked.where("contested"), rule.contest.scope, ["seq"], outcomes, reads, "outcome")
     return settled.unionByName(contested)

@@ -113,7 +113,9 @@ def amend_bookings(tables: Tables, amendment: DataFrame) -> Result:
 def delete_unreferenced(tables: Tables, amendment: DataFrame) -> Result:
     """Delete the parent rows that nothing links to."""
     requests = {parent: changes.changes_to(amendment, parent, "delete").distinct() for parent in PARENT_TABLES}
-    judged = materialize_all({parent.name: keys.delete_unreferenced(tables, parent, requests[parent]) for parent in requests})
+    judged = materialize_all(
+        {parent.name: keys.delete_unreferenced(tables, parent, requests[parent]) for parent in requests}
+    )
     remaining = {name: keys.without_deleted(tables[name], TABLES[name], rows) for name, rows in judged.items()}
     return remaining, union_all(rows.select("seq", "outcome", "children") for rows in judged.values())
 

@@ -49,7 +49,7 @@ def append_rows(rows: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def numbered_after(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """``new`` requests in their order, with a ``seq`` that goes on from the ``stored`` ones and their ``source_seq``."""
+    """Renumber ``new`` requests in order after the ``stored`` ones. Their own ``seq`` becomes ``source_seq``."""
     last = stored.agg(F.max("seq")).first()[0] or 0
     numbered = number_rows(new.withColumn("all", F.lit(True)), ["all"], ["seq"], "place")
     renumbered = numbered.withColumns({"source_seq": F.col("seq"), "seq": F.col("place") + last})

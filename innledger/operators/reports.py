@@ -93,7 +93,7 @@ def owner_reports(
     guest_period: Period,
     threshold: float,
 ) -> dict[str, DataFrame]:
-    """The owner's report set. The summary's columns are named after the year and the month that the periods start in."""
+    """The owner's report set. The summary's columns are named after the periods' first year and month."""
     spenders = high_spenders(client, folio, threshold, by=["property_id"])
     year, month = revenue_period.first.year, f"{guest_period.first:%B}".lower()
     titles = {"revenue": f"revenue_{year}", "guests": f"{month}_guests", "bookings": f"{month}_bookings"}

@@ -78,7 +78,8 @@ def amend_clients(client: DataFrame, discount: DataFrame, amendment: DataFrame)
     bystanders = client.join(bidders, "client_id", "left_anti").select("offer_code")
     rivals = rival_clients(union_all([bids, bidders]), "offer_code")
     bidders, bids = (
-        lookup(rows, rivals, CLIENT.key).withColumn("rivals", F.coalesce("rivals", "client_id")) for rows in (bidders, bids)
+        lookup(rows, rivals, CLIENT.key).withColumn("rivals", F.coalesce("rivals", "client_id"))
+        for rows in (bidders, bids)
     )
 
     def with_holders(rows: DataFrame, resting: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def amend_clients(client: DataFrame, discount: DataFrame, amendment: DataFrame)
 
 def _as_shifts(rows: DataFrame, table: Table, *more: str) -> DataFrame:
     """Shifts or their changes in columns that suit both tables: the slot or the room is the ``post``."""
-    terms = f"'{table.name}' AS table_name", f"'{SHIFT_ROLE[table.name]}' AS role", f"{SHIFT_HOURS[table.name]} AS hours"
+    name = table.name
+    terms = f"'{name}' AS table_name", f"'{SHIFT_ROLE[name]}' AS role", f"{SHIFT_HOURS[name]} AS hours"
     return rows.selectExpr(*terms, *table.key[:2], f"string({table.key[2]}) AS post", *_SHIFT_DETAILS, *more)
 
 
@@ -129,13 +131,14 @@ def _amend_day(rows: Iterator) -> Iterator:
         old = new = shifts.pop(row.post)
         worked[old.employee_id] -= 1
         if (outcome := _shift_outcome(row, worked)) == APPLIED:
-            new = old._replace(**{name: getattr(row, name) for name in _SHIFT_DETAILS if getattr(row, name) is not None})
+            new = old._replace(
+                **{name: getattr(row, name) for name in _SHIFT_DETAILS if getattr(row, name) is not None}
+            )
         if outcome != DELETED:
             shifts[row.post] = new
             worked[new.employee_id] += 1
-        yield row._replace(
-            outcome=outcome, old_employee_id=old.employee_id, old_rate=old.rate, employee_id=new.employee_id, rate=new.rate
-        )
+        before = {"old_employee_id": old.employee_id, "old_rate": old.rate}
+        yield row._replace(outcome=outcome, employee_id=new.employee_id, rate=new.rate, **before)
     yield from shifts.values()
 
 

@@ -121,7 +121,9 @@ def publish_owner_reports(
     source = InputFolder(spark, data_dir)
     database = _load(source, *TABLES)
     bills, client, staff = materialize(database.bills()), database.admitted("client"), database.stored("staff")
-    report_set = reports.owner_reports(properties(source), bills, client, staff, revenue_period, guest_period, threshold)
+    report_set = reports.owner_reports(
+        properties(source), bills, client, staff, revenue_period, guest_period, threshold
+    )
     return OutputFolder(spark, out_dir).publish(report_set).latest("summary")
 
 

@@ -49,7 +49,10 @@ def operate_database(
     shown = {BOOKING: ("total", "client_id", "room_no", "start_date", "end_date"), STAFF: ("salary",)}
     return union_all(
         tables[table.name].select(
-            F.lit(table.name).alias("table_name"), key_text(table.key).alias("row_ref"), *more, money(amount).alias("balance")
+            F.lit(table.name).alias("table_name"),
+            key_text(table.key).alias("row_ref"),
+            *more,
+            money(amount).alias("balance"),
         )
         for table, (amount, *more) in shown.items()
     )

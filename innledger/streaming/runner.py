@@ -89,7 +89,9 @@ def replay(
     marker = f"_rows_{deliveries}_{'_'.join(digests)}"
     if not held.has(0):
         with held.new_version() as path:
-            run_together(partial(rows.write.parquet, f"{path}/{name}") for parts in split for name, rows in parts.items())
+            run_together(
+                partial(rows.write.parquet, f"{path}/{name}") for parts in split for name, rows in parts.items()
+            )
             Folder(spark, path).touch(marker)
     (undelivered,) = (Folder(spark, path) for path in held.paths())
     if not undelivered.names(marker):

@@ -89,7 +89,10 @@ class Bookkeeper:
 
     def admit_intake(self) -> list[tuple]:
         results, clerk = [], self.clerk()
-        last_seq = {name: max((getattr(row, "seq", 0) for row in rows.values()), default=0) for name, rows in self.tables.items()}
+        last_seq = {
+            name: max((getattr(row, "seq", 0) for row in rows.values()), default=0)
+            for name, rows in self.tables.items()
+        }
         for row in self.data.typed_intake():
             name, seq, row.valid, row.amount, balance = row.table_name, row.seq, True, None, None
             if row.outcome == "staged" and name == "booking":
@@ -152,7 +155,9 @@ class Bookkeeper:
                         self._post(name, self.tables[name].setdefault(change.key, _patched(row, change, *least)), 1)
 
     def delete_unreferenced(self) -> None:
-        linked = Counter(link for name, rows in self.tables.items() for row in rows.values() for link in links_of(name, row))
+        linked = Counter(
+            link for name, rows in self.tables.items() for row in rows.values() for link in links_of(name, row)
+        )
         for name in ("staff", "discount", "client", "room", "promotion", "booking"):
             for row, change in self.changes(name, "delete"):
                 if row and not linked[name, change.key]:
@@ -183,7 +188,9 @@ class Bookkeeper:
         def like(*columns: str) -> list[Row]:
             return self._like(name, row, *columns)
 
-        refusals = {"duplicate": lambda: key_of(name, row) in self.tables[name], "orphan": lambda: self._is_orphan(name, row)}
+        refusals = {
+            "duplicate": lambda: key_of(name, row) in self.tables[name], "orphan": lambda: self._is_orphan(name, row)
+        }
         if name == "client" and row.offer_code is not None:
             refusals["offer_taken"] = lambda: any(o.offer_code == row.offer_code for o in self.tables[name].values())
         elif name == "parking":

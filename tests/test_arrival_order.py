@@ -43,7 +43,9 @@ def test_only_requests_with_a_rival_go_to_python(hotel, hotel_with, monkeypatch)
     groups = watch_groups(monkeypatch, admission, "label_rows")
     Database.load(hotel.source)
     assert groups == [0] * 5
-    Database.load(hotel_with(booking=[booking("N1", 18, 19, 101), booking("N2", 18, 19, 101, guests=9)]).source, ["booking"])
+    Database.load(
+        hotel_with(booking=[booking("N1", 18, 19, 101), booking("N2", 18, 19, 101, guests=9)]).source, ["booking"]
+    )
     assert groups[5:] == [2]
 
 
@@ -143,7 +145,9 @@ def test_appended_bookings_are_numbered_after_the_stored_ones(sample, tmp_path):
 
     sample.run(ingestion.admit_booking_batch, output.path)
     assert_same_rows(output.appended("booking").select("seq", "source_seq"), rows)
-    amended, _ = moves.amend_bookings(output.appended("booking"), sample.source.kept("room"), sample.source["amendment"])
+    amended, _ = moves.amend_bookings(
+        output.appended("booking"), sample.source.kept("room"), sample.source["amendment"]
+    )
     assert amended.count() == len(rows)
 
 

@@ -23,7 +23,9 @@ STAGES = ["admit_intake", "amend_shifts", "amend_clients"]
 
 
 def final_balances(books):
-    stays = books.rows("booking", ["property_id", "booking_id", "client_id", "room_no", "start_date", "end_date", "total"])
+    stays = books.rows(
+        "booking", ["property_id", "booking_id", "client_id", "room_no", "start_date", "end_date", "total"]
+    )
     staff = books.rows("staff", ["employee_id", "role", "salary"])
     return [("booking", f"{row[0]}/{row[1]}", *row[2:]) for row in stays] + [
         ("staff", f"{row[0]}/{row[1]}", None, None, None, None, row[2]) for row in staff
@@ -101,7 +103,9 @@ def test_jobs_chain_through_their_output_folders_without_losing_a_row_or_column(
     bonus = amendment("staff", "add", {"employee_id": "E1", "role": "receptionist"}, {"salary": Decimal(5)})
     data = hotel_with(amendment=[bonus, amendment("dining", "set", sitting, {"seats": 4})])
     path = data.path
-    for job in (loading.load_database, amendments.adjust_salaries, amendments.merge_dining_changes, staffing.payroll_reset):
+    for job in (
+        loading.load_database, amendments.adjust_salaries, amendments.merge_dining_changes, staffing.payroll_reset
+    ):
         result = job(data.spark, path, f"{tmp_path}/{job.__name__}")
         path = f"{tmp_path}/{job.__name__},{path}"
 

@@ -114,7 +114,9 @@ def test_a_displaced_stay_reaches_any_room_of_a_property_of_any_size(spark, tmp_
         stays.append(booking("party", 1, 3, 1, guests=5))
         tables["room"] += [{**row, "property_id": size, "nightly_rate": Decimal(50), "deposit": 0} for row in rooms]
         tables["booking"] += [{**row, "property_id": size} for row in stays]
-    changed = Dataset.write(spark, tmp_path, small_hotel(**tables)).run(scheduling.replan_rooms).where("status != 'kept'")
+    changed = Dataset.write(spark, tmp_path, small_hotel(**tables)).run(scheduling.replan_rooms).where(
+        "status != 'kept'"
+    )
     expected = [(size, *change) for size in sizes for change in (("R1", 2, "moved"), ("party", 1, "fitted"))]
     assert_same_rows(changed.select("property_id", "booking_id", "new_room_no", "status"), expected)
 

@@ -146,7 +146,9 @@ def test_parking_waits_for_its_booking_across_restarts(tangled, inbox, output):
         (pricing.parking_pricing, ["parking", "booking"], "priced", (5, 1, 9, "B2", 50)),
     ],
 )
-def test_a_late_batch_reads_no_earlier_input_or_output(hotel_with, inbox, output, monkeypatch, make_flow, names, table, written):
+def test_a_late_batch_reads_no_earlier_input_or_output(
+    hotel_with, inbox, output, monkeypatch, make_flow, names, table, written
+):
     source = hotel_with(parking=[parking(9, "B2", 10)]).source
     deliver(inbox, {name: source[name].where("seq < 5" if name == "parking" else "true") for name in names})
     make_flow(*(inbox[name] for name in names), output).catch_up()
@@ -167,7 +169,9 @@ def test_a_replay_refuses_other_rows_than_it_began_with(hotel, tangled, output):
 
 def test_each_day_of_a_property_has_a_state_key_of_its_own(hotel_with, inbox, tmp_path):
     days = range(1, 29)
-    data = hotel_with(dining=[dining(day, "9:00", 1) for day in days], cleaning_shift=[cleaning(day, 101, "E3") for day in days])
+    data = hotel_with(
+        dining=[dining(day, "9:00", 1) for day in days], cleaning_shift=[cleaning(day, 101, "E3") for day in days]
+    )
     deliver(inbox, {name: data.source[name] for name in ("dining", "reception_shift", "cleaning_shift")})
     tables = admission.table_admission(inbox["dining"], OutputFolder(data.spark, f"{tmp_path}/tables"))
     shifts = admission.shift_admission(inbox["reception_shift"], inbox["cleaning_shift"], OutputFolder(data.spark))

@@ -41,12 +41,16 @@ MORE_ROWS = {
         ]
     },
     "clashing": {
-        "booking": [booking("N1", 18, 20, 101, 3), booking("N2", 20, 22, 101, 2, "C5"), booking("N3", 21, 23, 103, 1, "C3")],
+        "booking": [
+            booking("N1", 18, 20, 101, 3), booking("N2", 20, 22, 101, 2, "C5"), booking("N3", 21, 23, 103, 1, "C3")
+        ],
         "parking": [parking(3, "N3")],
     },
     "moved": {
         "parking": [parking(3, "B6", 10)],
-        "amendment": [move("B6", room_no=103, start_date=day(18), end_date=day(20)), *(move("B1", room_no=n) for n in (302, 101))],
+        "amendment": [
+            move("B6", room_no=103, start_date=day(18), end_date=day(20)), *(move("B1", room_no=n) for n in (302, 101))
+        ],
     },
     "later": {
         "booking": [
@@ -58,7 +62,9 @@ MORE_ROWS = {
     "flawed": {
         "staff": staff_member("E10 Kim Zane", "cleaner", manager_id="nobody"),
         "discount": [{"offer_code": "D3", "pct": 100}],
-        "client": [{"client_id": f"C{n + 5}", "first_name": "A", "last_name": "B", "offer_code": f"D{n}"} for n in (1, 3)],
+        "client": [
+            {"client_id": f"C{n + 5}", "first_name": "A", "last_name": "B", "offer_code": f"D{n}"} for n in (1, 3)
+        ],
         "booking": [booking("N1", date(2019, 1, 1), date(2020, 2, 5), 303)],
     },
 }
@@ -66,7 +72,9 @@ MORE_ROWS = {
 # Per variant of the hotel and job: a filter on its result, and the rows that are left.
 EXAMPLES = {
     "amended": {
-        "load_table_profile": ("column_name = 'offer_code'", [("client", "offer_code", 5, 3, 2), ("discount", "offer_code", 2, 0, 2)]),
+        "load_table_profile": (
+            "column_name = 'offer_code'", [("client", "offer_code", 5, 3, 2), ("discount", "offer_code", 2, 0, 2)]
+        ),
         "update_room_rates": ("room_no < 103", [(1, 101, 3, 42, 0, 3), (1, 102, 4, 55, 0, None)]),
         "stream_room_rates": ("room_no < 103 OR room_no > 303", [(1, 101, 42, 3), (1, 102, 55, None)]),
         "room_rate_history": (
@@ -79,11 +87,19 @@ EXAMPLES = {
             ],
         ),
         "price_at_entry": ("booking_id < 'B3'", [(1, "B1", 42, 45, 3), (1, "B2", 250, 250, 0)]),
-        "adjust_salaries": ("employee_id < 'E4'", [("E1", "receptionist", 2, 20), ("E2", "manager", 1, 5000), ("E3", "cleaner", 0, 0)]),
-        "post_pay_changes": ("true", [("E1", "receptionist", -60, 0), ("E4", "receptionist", 60, 60), ("E5", "cleaner", -8, 0)]),
+        "adjust_salaries": (
+            "employee_id < 'E4'", [("E1", "receptionist", 2, 20), ("E2", "manager", 1, 5000), ("E3", "cleaner", 0, 0)]
+        ),
+        "post_pay_changes": (
+            "true", [("E1", "receptionist", -60, 0), ("E4", "receptionist", 60, 60), ("E5", "cleaner", -8, 0)]
+        ),
         "room_availability": (
             "room_no = 303",
-            [(1, 303, date(2018, 1, 1), day(6), 248), (1, 303, day(14), day(19), 5), (1, 303, day(26), date(2018, 12, 31), 96)],
+            [
+                (1, 303, date(2018, 1, 1), day(6), 248),
+                (1, 303, day(14), day(19), 5),
+                (1, 303, day(26), date(2018, 12, 31), 96),
+            ],
         ),
         "folio_ledger": (
             "booking_id = 'B4'",
@@ -102,7 +118,9 @@ EXAMPLES = {
         ),
         "cover_pools": ("true", [("E3", "E3", 3), ("E5", "E3", 3), ("E6", "E3", 3), ("E4", "E4", 2), ("E9", "E4", 2)]),
         "reception_gaps": ("true", [(1, day(8), "Pomeriggio", 12)]),
-        "top_clients": ("place < 4", [(1, 1, "C1", 3, Decimal("2530.63")), (1, 2, "C2", 1, 1252.5), (1, 3, "C4", 2, 917.75)]),
+        "top_clients": (
+            "place < 4", [(1, 1, "C1", 3, Decimal("2530.63")), (1, 2, "C2", 1, 1252.5), (1, 3, "C4", 2, 917.75)]
+        ),
         "promotion_cost": ("true", [(CHRISTMAS, 2, 1415, 2, 125 + 24.75), (MIDSUMMER, 1, 37.5, 1, Decimal("1.87"))]),
         "monthly_margin": (
             "true",
@@ -113,17 +131,23 @@ EXAMPLES = {
         ),
         "nightly_occupancy": ("day(night) IN (13, 17)", [(1, day(17), 3, 11, 150, 1 / 3)]),
         "client_peak_rooms": ("true", [("C1", 2, day(17))]),
-        "stream_bill_balances": ("booking_id IN ('B3', 'B4', 'B6')", [(1, "B3", 1, 50), (1, "B4", 3, 360), (1, "B6", 1, 90)]),
+        "stream_bill_balances": (
+            "booking_id IN ('B3', 'B4', 'B6')", [(1, "B3", 1, 50), (1, "B4", 3, 360), (1, "B6", 1, 90)]
+        ),
         "stream_pay_balances": ("employee_id < 'E4'", [("E1", "receptionist", 2, 120), ("E3", "cleaner", 8, 59.5)]),
         "stream_parking_pricing": ("spot_no > 3", [(1, 1, 7, "B1", 30), (3, 1, 4, "B4", 135)]),
         "stream_booking_pace": ("day(window_start) < 27", [(1, date(2018, 8, 26), 8, 33, 27), (1, day(1), 8, 33, 27)]),
     },
     "clashing": {
-        "conflict_clusters": ("true", [(1, "B1", 1, 3), (1, "N1", 1, 3), (1, "N2", 1, 3), (1, "B2", 2, 2), (1, "N3", 2, 2)]),
+        "conflict_clusters": (
+            "true", [(1, "B1", 1, 3), (1, "N1", 1, 3), (1, "N2", 1, 3), (1, "B2", 2, 2), (1, "N3", 2, 2)]
+        ),
         "suggest_other_room": ("true", [(1, "N1", 102, 55), (1, "N2", 202, 45)]),
         "suggest_other_dates": ("true", [(1, "N1", day(23), day(25)), (1, "N2", day(21), day(23))]),
         "loyalty_offers": ("true", [("C1", 4, 4, 10, 0)]),
-        "uncleaned_turnovers": ("true", [(1, "N1", 101, day(18), day(18), day(17)), (1, "N2", 101, day(20), day(20), day(19))]),
+        "uncleaned_turnovers": (
+            "true", [(1, "N1", 101, day(18), day(18), day(17)), (1, "N2", 101, day(20), day(20), day(19))]
+        ),
     },
     # Two nights at 30, on spots at 15 and 10. The other booking was moved back.
     "moved": {"audit_moved_stays": ("true", [(1, "B6", 1, 1, 1590 + 60, 110)])},
@@ -137,7 +161,9 @@ EXAMPLES = {
                 (1, date(2018, 12, 1), 2, 279, 71.25, 35.625, 7125 / 27900),
             ],
         ),
-        "client_retention": ("true", [(day(1), 0, 5, 5, 2), (day(1), 1, 5, 0, 2), (day(1), 2, 5, 1, 3), (date(2018, 11, 1), 0, 1, 1, 0)]),
+        "client_retention": (
+            "true", [(day(1), 0, 5, 5, 2), (day(1), 1, 5, 0, 2), (day(1), 2, 5, 1, 3), (date(2018, 11, 1), 0, 1, 1, 0)]
+        ),
     },
     "flawed": {
         "load_master_data": (
@@ -146,7 +172,9 @@ EXAMPLES = {
             + [("client", "C6", "offer_taken"), ("client", "C8", "orphan")],
         ),
         # 400 nights at 250 are one cent too much.
-        "check_balance_limits": ("kind = 'bill'", [("bill", "1/N1", 100000, Decimal("-0.01")), ("bill", "1/B6", 1590, Decimal("98409.99"))]),
+        "check_balance_limits": (
+            "kind = 'bill'", [("bill", "1/N1", 100000, Decimal("-0.01")), ("bill", "1/B6", 1590, Decimal("98409.99"))]
+        ),
     },
 }
 
