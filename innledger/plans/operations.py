@@ -6,12 +6,13 @@ that it changed, ``decisions/<stage>`` and the refused feed rows as ``quarantine
 feed rows without a decision, so a run can be stopped, repeated or given a longer feed at any point.
 """
 
+from collections import ChainMap
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.distributed.groups import union_all
+from innledger.distributed.groups import lookup, union_all
 from innledger.functions.dates import Period
 from innledger.functions.money import money
 from innledger.functions.rules import key_text
@@ -39,7 +40,7 @@ def operate_database(
     for stage in backlog.AMENDMENT_STAGES:
         database.amend(stage)
 
-    tables = database.tables()
+    tables = database.tables
     bills = reports.with_services(tables["booking"], tables["parking"], tables["dining"])
     report_set = reports.owner_reports(
         properties(tables), bills, tables["client"], tables["staff"], revenue_period, guest_period, threshold
@@ -88,21 +89,19 @@ class _StoredDatabase:
         if not self.output.versions():
             names = with_ancestors(*(TABLES if out_dir else needed))
             self.output.publish(Database.load(self.source.verify(*names), names).stored_and_refused(names))
-
-    def tables(self) -> InputFolder:
-        return InputFolder(self.output.spark, self.output.path)
+        self.tables = ChainMap({}, InputFolder(spark, self.output.path))
 
     def admit_intake(self) -> DataFrame:
         stage, staging = "admit_intake", OutputFolder(self.output.spark, f"{self.output.path}/_staged")
         read = ingestion.ingest_intake(staging.spark, self.source.path, staging.path)
         staged = {name: self._undecided(stage, staging.appended(f"staging/{name}")) for name in TABLES}
-        tables, judged = backlog.admit_staged(self.tables(), staged)
+        tables, judged = backlog.admit_staged(self.tables, staged)
         unread = self._undecided(stage, read.where("outcome != 'staged'").drop("bad_column"))
         return self._publish(stage, tables, union_all([judged, unread]), self.source["intake"])
 
     def amend(self, stage: str) -> DataFrame:
         feed = self._undecided(stage, self.source.verify("amendment")["amendment"])
-        return self._publish(stage, *backlog.AMENDMENT_STAGES[stage](self.tables(), feed), feed)
+        return self._publish(stage, *backlog.AMENDMENT_STAGES[stage](self.tables, feed), feed)
 
     def _undecided(self, stage: str, feed: DataFrame) -> DataFrame:
         is_rerun = self.output.versions_with(f"decisions/{stage}")
@@ -112,6 +111,7 @@ class _StoredDatabase:
         return self.output.appended(f"decisions/{stage}", self.output.versions_with(f"decisions/{stage}"))
 
     def _publish(self, stage: str, tables: backlog.Tables, judged: DataFrame, feed: DataFrame) -> DataFrame:
-        refused = feed.distinct().join(judged.where(backlog.IS_REFUSED).select("seq", "outcome"), "seq")
+        refused = lookup(feed, judged.where(backlog.IS_REFUSED).select("seq", "outcome"), ["seq"], "inner").distinct()
         self.output.publish({**tables, f"decisions/{stage}": judged, f"quarantine/{stage}": refused})
+        self.tables.update({name: self.output.latest(name) for name in tables})
         return self._decisions(stage)
