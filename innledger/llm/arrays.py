@@ -17,8 +17,8 @@ def text_udf(
 ) -> Callable[..., Column]:
     """A column function that gives ``function`` chunks of whole texts, and the same rows of further columns.
 
-    Null texts arrive as empty ones. A task's working memory follows the chunk size or the longest
-    text, not the partition.
+    Null texts arrive as empty ones, and bytes that are not UTF-8 as U+FFFD. A task's working memory
+    follows the chunk size or the longest text, not the partition.
     """
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
@@ -27,7 +27,8 @@ def text_udf(
         return pa.concat_arrays([function(texts[part], *(other[part] for other in others)) for part in parts])
 
     # Otherwise the optimizer would evaluate it once more for each filter on its result.
-    return F.arrow_udf(over_chunks, result_type).asNondeterministic()
+    udf = F.arrow_udf(over_chunks, result_type).asNondeterministic()
+    return lambda text, *others: udf(F.make_valid_utf8(text), *others)
 
 
 def chunks(offsets: np.ndarray, size: int) -> Iterator[slice]:

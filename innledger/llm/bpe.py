@@ -97,8 +97,12 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
-    """Add each whole text's ``token_ids``. A null text has none, and special tokens are ordinary text."""
-    return docs.withColumn("token_ids", _per_partition(docs, vocabulary, _Codec.encode, "array<int>")(text_column))
+    """Add each whole text's ``token_ids``.
+
+    A null text has none, special tokens are ordinary text, and bytes that are not UTF-8 count as U+FFFD.
+    """
+    token_ids = _per_partition(docs, vocabulary, _Codec.encode, "array<int>")
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_column)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -110,7 +114,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """``encode`` and then ``decode``, in one pass and with one database per task."""
     both = _per_partition(docs, vocabulary, _Codec.round_trip, "token_ids array<int>, decoded binary")
-    return with_fields(docs, both(text_column))
+    return with_fields(docs, both(F.make_valid_utf8(text_column)))
 
 
 def _per_partition(rows: DataFrame, vocabulary: Vocabulary, step: Callable, result_type: str) -> Callable[..., Column]:

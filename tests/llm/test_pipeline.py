@@ -1,7 +1,9 @@
+import random
 import re
 
 import corpus_pipeline
 from innledger.llm.tables import read_table
+from innledger.sources.scratch import materialize
 from tests.llm.support import keeps_other_columns, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,3 +45,16 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_huge_near_copies_and_broken_bytes_pass_through_every_stage(spark, tmp_path):
+    pick = random.Random(1)
+    huge = " ".join("".join(pick.choices("etaoin", k=5)) for _ in range(500_000))
+    # The last text is corrupted on purpose.
+    texts = [huge.encode(), f"{huge} at one".encode(), b"teaon \xff\xc3 notie"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    docs = rows.selectExpr("doc_id", "string(text)", "'en' AS lang", "'web' AS source", "0L AS n_chars")
+    for name, stage in corpus_pipeline.STAGES:
+        result = materialize(stage(spark, docs, str(tmp_path)))
+        docs = docs if name == "source_mixture" else result
+    assert sorted(docs.select("doc_id", "round_trips").collect()) == [(0, True), (2, True)]
