@@ -24,7 +24,7 @@ def kept_folio(source: InputFolder, compat: bool = False) -> DataFrame:
     return billing.booking_folio(kept_tables(source, *billing.BILLING_TABLES), compat)
 
 
-def bills(source: InputFolder) -> DataFrame:
+def billed_bookings(source: InputFolder) -> DataFrame:
     """The bookings with their ``total``: the stored one if a job has posted it, else that of the kept rows."""
     return source["booking"] if source.has_posted("booking") else kept_folio(source)
 

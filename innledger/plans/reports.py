@@ -10,7 +10,7 @@ from innledger.operators.database import Database
 from innledger.plans.inputs import (
     SEPTEMBER_2018,
     YEAR_2018,
-    bills,
+    billed_bookings,
     kept_discounts,
     kept_shifts,
     kept_tables,
@@ -24,30 +24,31 @@ LATE_SEPTEMBER_2018 = Period(date(2018, 9, 20), date(2018, 9, 25))
 
 def checkout_totals(spark: SparkSession, data_dir: str, period: Period = LATE_SEPTEMBER_2018) -> DataFrame:
     """What each guest who leaves in a period owes."""
-    return reports.checkout_totals(bills(InputFolder(spark, data_dir)), period)
+    return reports.checkout_totals(billed_bookings(InputFolder(spark, data_dir)), period)
 
 
 def checkout_total(
     spark: SparkSession, data_dir: str, property_id: int, room_no: int, start_date: date, end_date: date
 ) -> DataFrame:
     """What one guest owes, looked up by property, room and both dates."""
-    return reports.checkout_total(bills(InputFolder(spark, data_dir)), property_id, room_no, start_date, end_date)
+    bills = billed_bookings(InputFolder(spark, data_dir))
+    return reports.checkout_total(bills, property_id, room_no, start_date, end_date)
 
 
 def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's stays and bills, numbered from the earliest."""
-    return reports.client_histories(bills(InputFolder(spark, data_dir)))
+    return reports.client_histories(billed_bookings(InputFolder(spark, data_dir)))
 
 
 def client_stays(spark: SparkSession, data_dir: str, client_id: str) -> DataFrame:
     """One client's stays and bills, earliest first."""
-    return reports.client_history(bills(InputFolder(spark, data_dir)), client_id)
+    return reports.client_history(billed_bookings(InputFolder(spark, data_dir)), client_id)
 
 
 def period_revenue(spark: SparkSession, data_dir: str, period: Period = YEAR_2018) -> DataFrame:
     """Each property's takings from stays wholly inside a period; null if it has none."""
     source = InputFolder(spark, data_dir)
-    return properties(source).join(reports.period_revenue(bills(source), period), "property_id", "left")
+    return properties(source).join(reports.period_revenue(billed_bookings(source), period), "property_id", "left")
 
 
 def period_guests(spark: SparkSession, data_dir: str, period: Period = SEPTEMBER_2018) -> DataFrame:
@@ -58,7 +59,7 @@ def period_guests(spark: SparkSession, data_dir: str, period: Period = SEPTEMBER
 def high_spenders(spark: SparkSession, data_dir: str, threshold: float = HIGH_SPEND) -> DataFrame:
     """The names of clients who spent more than a threshold on a single booking."""
     source = InputFolder(spark, data_dir)
-    return reports.high_spenders(source.kept("client"), bills(source), threshold)
+    return reports.high_spenders(source.kept("client"), billed_bookings(source), threshold)
 
 
 def both_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def both_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_clients(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each property's best clients by total spending."""
-    return reports.top_clients(bills(InputFolder(spark, data_dir)), places)
+    return reports.top_clients(billed_bookings(InputFolder(spark, data_dir)), places)
 
 
 def loyalty_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def promotion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takings less shift pay per property and month, with property totals and a chain total."""
     source = InputFolder(spark, data_dir)
-    return reports.monthly_margin(bills(source), kept_shifts(source))
+    return reports.monthly_margin(billed_bookings(source), kept_shifts(source))
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
