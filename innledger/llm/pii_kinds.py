@@ -77,6 +77,11 @@ _MAIL_CUES = _words("contact correo courriel email kontakt mail write")
 _MAIL_ENDS = _words("com de edu es eu fr gov info io it net org uk")
 _PHONE_CUES = _words("call cell fax handy mobile móvil phone portable tel tél telefon teléfono téléphone")
 _IP_CUES = _words("address client host ip ipv4 ipv6 server")
+_CARD_CUES = _words("amex card carta carte credit karte kreditkarte mastercard tarjeta visa")
+_CARD_ISSUERS = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
+_CARD_FORM = r"\d{15,16}|\d{4}([ -])\d{4,6}(?:\1\d{4,5}){1,2}"
+_KEY_CUES = _words("apikey bearer credential key passwd password secret token")
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 
 KINDS = (
@@ -104,9 +109,9 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9])+",
         check=_is_card,
         certain=True,
-        form=r"\d{15,16}|\d{4}([ -])\d{4,6}(?:\1\d{4,5}){1,2}",
-        starts=("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65"),
-        cues=_words("amex card carta carte credit karte kreditkarte mastercard tarjeta visa"),
+        form=_CARD_FORM,
+        starts=_CARD_ISSUERS,
+        cues=_CARD_CUES,
     ),
     Kind(
         "phone",
@@ -133,11 +138,20 @@ KINDS = (
         starts=("2001:", "2600:", "2a0", "fd", "fe80:"),
         cues=_IP_CUES,
     ),
+    # A card or phone number right beside another number makes one long run with it, which fails as a whole.
+    Kind(
+        "card",
+        r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b",
+        check=_is_card,
+        form=_CARD_FORM,
+        starts=_CARD_ISSUERS,
+        cues=_CARD_CUES,
+    ),
     Kind(
         "phone",
-        r"(?<![\w+.(-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}(?![\w-])",
-        form=r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\(?0(?:\D{0,2}\d){8,11}",
-        starts=("(", "01", "02", "03", "06", "07"),
+        r"(?<![\w+.(-])(?:(?:\+1 )?\([0-9]{3}\) [0-9]{3}-[0-9]{4}|\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4})(?![\w-])",
+        form=r"(?:\+1 )?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\(?0(?:\D{0,2}\d){8,11}",
+        starts=("(", "+1", "01", "02", "03", "06", "07"),
         cues=_PHONE_CUES,
     ),
     Kind(
@@ -158,9 +172,17 @@ KINDS = (
         "secret",
         r"(?<![\w-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}",
         form=r"(?:\D*\d){2}.*",
-        starts=("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-"),
-        cues=_words("apikey bearer credential key passwd password secret token"),
+        starts=_KEY_PREFIXES,
+        cues=_KEY_CUES,
+    ),
+    Kind(
+        "secret",
+        r"""[=:] ?["']?(?=[^\s0-9]{0,64}[0-9])(?P<span>[^\s"']{6,})""",
+        trigger="[=:]",
+        form=r"[^A-Za-z]*[A-Za-z].*",
+        cues=_KEY_CUES,
     ),
+    Kind("secret", r"\bAKIA[A-Z0-9]{12,}", trigger="AKIA", form=r".{20}", starts=_KEY_PREFIXES, cues=_KEY_CUES),
     Kind(
         "name",
         # Looking ahead lets pairs overlap, so that a capitalised word before a name does not hide it.
