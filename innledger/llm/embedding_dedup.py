@@ -8,8 +8,9 @@
 4. The vectors of the remaining pairs are fetched and their cosine is computed in double precision.
 
 So no link is false, and one right at the threshold is missed with a chance of ``miss_rate`` at most.
-Tiles report counts and spanning trees, never pairs. A crowd of near copies still takes arithmetic
-for each of its pairs, because they are counted, but is spread over as many tasks as it has tiles.
+Tiles report counts and spanning trees, never pairs. A crowd of near copies becomes a *clique*: all within
+half the threshold's angle of one pivot are linked for certain, so they are counted without being
+compared. Only a looser crowd takes arithmetic for each of its pairs, spread over its tiles.
 """
 
 import math
@@ -32,8 +33,11 @@ from innledger.sources.scratch import materialize, release
 
 _BUCKET_NODES = 256
 _EXACT_VALUES = 1 << 18
+_ROUNDING = 1e-9
 
-_TILE = ("group", "band", "bucket", "left_block", "right_block")
+_BUCKET = ("group", "band", "bucket")
+_SIDES = ("left_block", "right_block")
+_TILE = (*_BUCKET, *_SIDES)
 _CODES_TYPE = "signs binary, factor float, levels binary, low float, step float"
 _IS_USABLE = """label IS NOT NULL AND id IS NOT NULL AND exists(vector, x -> x != 0)
                 AND forall(vector, x -> nvl(abs(x) < double('inf'), false))"""
@@ -43,7 +47,7 @@ def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.93,
     miss_rate: float = 1e-4,
-    block_nodes: int = 1024,
+    block_nodes: int = 512,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -75,13 +79,16 @@ def near_duplicate_vectors(
     sized = lookup(nodes, nodes.groupBy("group").count(), ["group"], "inner")
     coded_type = f"node long, group long, hash long, buckets array<int>, {_CODES_TYPE}"
     coded = materialize(sized.select("node", "group", "hash", "count", "vector").mapInArrow(search.encode, coded_type))
-    tiles = _tiles(coded, block_nodes)
+    cliques = materialize(_cliques(coded, nodes, threshold, block_nodes))
+    tiles = _tiles(lookup(coded, cliques.drop("copies"), ["node"]), block_nodes)
     doubtful = tiles.groupBy(*_TILE).applyInArrow(lambda tile: search.screen(tile), tiles.schema)
     details = nodes.select("node", "copies", "vector").join(coded.select("node", "buckets"), "node")
     tiles = lookup(doubtful, details, ["node"], "inner").groupBy(*_TILE)
     found = materialize(tiles.applyInArrow(lambda tile: search.link(tile), "a long, b long, links long"))
     release(coded)
 
+    members = lookup(cliques, cliques.groupBy("clique").agg(F.sum("copies").alias("total")), ["clique"], "inner")
+    found = found.union(members.selectExpr("node", "clique", "total - copies"))
     nodes = lookup(nodes, found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), ["node"])
     nodes = lookup(nodes, connected_components(found), ["node"]).withColumn("component", F.expr("nvl(component, node)"))
     names = nodes.groupBy("component").agg(F.min("lowest").alias("name"))
@@ -94,14 +101,47 @@ def near_duplicate_vectors(
     )
 
 
+def _entries(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+
+
+def _cliques(coded: DataFrame, nodes: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
+    """The nodes that lie close to the pivot of their most crowded bucket, which names their ``clique``."""
+    entries = _entries(coded)
+    pivots = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.min_by("node", "hash").alias("pivot"))
+    crowded = lookup(entries, materialize(pivots.where(F.col("size") > block_nodes)), _BUCKET, "inner")
+    chosen = crowded.groupBy("node").agg(F.max(F.struct("size", "pivot"))["pivot"].alias("clique"))
+    paired = lookup(
+        chosen.join(nodes, "node"), nodes.selectExpr("node AS clique", "vector AS pivot"), ["clique"], "inner"
+    )
+    dot = "aggregate(zip_with({}, {}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)".format
+    cosine = F.expr(f"try_divide({dot('vector', 'pivot')}, sqrt({dot('vector', 'vector')} * {dot('pivot', 'pivot')}))")
+    is_close = F.nanvl(cosine, F.lit(0.0)) > math.cos(math.acos(threshold) / 2) + _ROUNDING
+    return paired.where(is_close).select("node", "clique", "copies")
+
+
 def _tiles(coded: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node's code once for every tile that its block is in."""
-    entries = coded.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
-    sizes = entries.groupBy(*_TILE[:3]).count().where("count > 1")
-    entries = lookup(entries, sizes, _TILE[:3], "inner").withColumn("blocks", F.ceil(F.col("count") / block_nodes))
-    entries = entries.selectExpr("*", "pmod(hash, blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    """Each node's code once for every tile that its block is in.
+
+    A bucket's largest clique has blocks of its own, after the ``open`` ones, and meets only those.
+    """
+    entries = _entries(coded)
+    largest = F.expr("max(struct(count, clique)) FILTER (WHERE clique IS NOT NULL) AS largest")
+    sizes = entries.groupBy(*_BUCKET, "clique").count().groupBy(*_BUCKET).agg(F.sum("count").alias("size"), largest)
+    layouts = sizes.where(F.col("size") > block_nodes).selectExpr(
+        *_BUCKET,
+        "largest.clique AS largest",
+        f"(size - nvl(largest.count, 0)) DIV {block_nodes} + 1 AS open",
+        f"open + ceil(nvl(largest.count, 0) / {block_nodes}) AS blocks",
+    )
+    entries = lookup(entries, materialize(layouts), _BUCKET).fillna(1, ["open", "blocks"])
+    entries = entries.selectExpr(
+        "*",
+        "IF(clique = largest, open + pmod(hash, blocks - open), pmod(hash, open)) AS block",
+        "explode(sequence(0, IF(clique = largest, open, blocks) - 1)) AS other",
+    )
     sides = "least(block, other) AS left_block", "greatest(block, other) AS right_block"
-    return entries.selectExpr(*_TILE[:3], *sides, "block", "node", "hash", *Codes._fields)
+    return entries.selectExpr(*_BUCKET, *sides, "block", "node", "hash", "clique", *Codes._fields)
 
 
 @dataclass(frozen=True)
@@ -158,9 +198,11 @@ class _Search:
         """The rows of the tile's two blocks, and which of their pairs need the exact cosine."""
         parts = {name: tile[name].to_numpy() for name in ("factor", "low", "step")}
         parts |= {name: unpacked(tile[name], np.uint8).reshape(len(tile), -1) for name in ("signs", "levels")}
-        left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in _TILE[3:])
+        left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in _SIDES)
         codes, deviations = Codes(**parts), NormalDist().inv_cdf(1 - self.miss_rate / 2)
         doubtful = may_reach(codes.take(left), codes.take(right), self.threshold, deviations)
+        cliques = tile["clique"].fill_null(-1).to_numpy()
+        doubtful &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
         if np.array_equal(left, right):
             rank = np.lexsort((tile["node"].to_numpy(), tile["hash"].to_numpy())).argsort()
             doubtful &= rank[:, None] < rank

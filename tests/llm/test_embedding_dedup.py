@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from innledger.llm import jobs, jobs_sql
+from innledger.llm import embedding_dedup, jobs, jobs_sql
 from innledger.llm.binary_codes import Quantiser, estimate_cosines, may_reach
 from innledger.llm.embedding_dedup import near_duplicate_vectors
 from innledger.llm.tables import read_table
@@ -41,7 +41,7 @@ def test_borderline_pairs_crowds_and_odd_vectors_match_brute_force(cramped_spark
     strangers = units(random.standard_normal((500, 64)))
     borderline = at_cosine(random, strangers, random.uniform(0.92, 0.94, (500, 1)))
     chained = at_cosine(random, borderline, 0.95)[:100]
-    crowd = at_cosine(random, strangers[[0] * 300], 0.965)
+    crowd = at_cosine(random, strangers[[0] * 300 + [1] * 400], np.append([0.965] * 330, [0.995] * 370)[:, None])
     vectors = np.vstack([strangers, borderline, chained, crowd, crowd[:50], 3 * strangers[:20]]).tolist()
     odd = [None, [], [0.0] * 64, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 2.0], [1e38, 2e38], [1.0]]
     labelled = [(vector, number % 2) for number, vector in enumerate(vectors)]
@@ -52,6 +52,20 @@ def test_borderline_pairs_crowds_and_odd_vectors_match_brute_force(cramped_spark
     assert sum(row[1] for row in expected) > 10_000
 
 
+def test_a_crowd_of_near_copies_is_counted_without_meeting_itself_in_tiles(spark, monkeypatch):
+    def watched(*args, make=embedding_dedup._tiles):
+        tiles = make(*args)
+        tiles_per_entry.append(tiles.count() / tiles.select("node", "band").distinct().count())
+        return tiles
+
+    random, tiles_per_entry = np.random.default_rng(4), []
+    crowd = at_cosine(random, np.eye(1, 64)[[0] * 3000], 0.997).tolist()
+    monkeypatch.setattr(embedding_dedup, "_tiles", watched)
+    rows = spark.createDataFrame([(number, vector, 0) for number, vector in enumerate(crowd)], SCHEMA)
+    assert {row[1:3] for row in near_duplicate_vectors(rows, block_nodes=64).collect()} == {(2999, 0)}
+    assert tiles_per_entry[0] < 1.5
+
+
 def test_null_and_repeated_ids_without_labels(spark):
     rows = spark.createDataFrame([(None, [1.0], 1), (2, [1.0], None), (2, [1.0], 1), (3, [5.0], 2)], SCHEMA)
     expected = [(2, 2, 2, True), (2, 2, 2, True), (3, 2, 2, False), (None, 0, None, True)]
