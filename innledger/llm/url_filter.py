@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup
 from innledger.llm.columns import looked_up, with_fields
+from innledger.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -71,11 +72,12 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     tokens = addresses.distinct().select("address", _each_token("address", r"[a-z0-9]+"))
     rules = rules.select(*Rule._fields).dropna(subset=["pattern", "verdict"])
     # Only a token with literal text on both sides is sure to be a whole token of the URL.
-    choices = rules.select("*", _each_token("pattern", r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"))
-    counts = lookup(tokens, choices.select("token").distinct(), ["token"], "left_semi").groupBy("token").count()
+    choices = materialize(rules.select("*", _each_token("pattern", r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])")))
+    counts = lookup(tokens, choices.select("token"), ["token"], "left_semi").groupBy("token").count()
     rarity = F.struct(F.col("token") == "", F.coalesce("count", F.lit(0)), "token")
     index = lookup(choices, counts, ["token"]).groupBy(*Rule._fields).agg(F.min(rarity)["token"].alias("token"))
-    return lookup(tokens, index.withColumn("regex", _to_regex(F.col("pattern"))), ["token"], "inner")
+    # Spark knows the size of a stored index, and if that is small joins it without shuffling the tokens.
+    return lookup(tokens, materialize(index.withColumn("regex", _to_regex(F.col("pattern")))), ["token"], "inner")
 
 
 def _each_token(column: str, pattern: str) -> Column:
