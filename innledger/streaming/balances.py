@@ -24,14 +24,14 @@ def stream_balances(postings: DataFrame, accounts: DataFrame, table: KeyedTable,
     by account, so a batch reads no table and writes only the accounts that it changes.
     """
     # Postings lose their seq and so never give the terms. A FILTER would be optimised away in a batch without accounts.
-    terms = F.expr("min_by(struct(opening, units), seq) AS terms")
+    terms = (F.min_by(name, "seq").alias(name) for name in ("opening", "units"))
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("amount", "rate"))
     changed = (
         union_all([first_arrivals(postings, ["item"]).drop("seq"), accounts])
         .groupBy(*table.key)
-        .agg(F.count("item").alias("postings"), terms, *sums)
-        .where("postings > 0 AND terms IS NOT NULL")
-        .select(*table.key, "postings", money("terms.opening + amount + rate * terms.units").alias(column))
+        .agg(F.count("item").alias("postings"), *terms, *sums)
+        .where("postings > 0 AND units IS NOT NULL")
+        .select(*table.key, "postings", money("opening + amount + rate * units").alias(column))
     )
     return Flow(changed, table.output, table.upsert, table.read)
 
