@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.arrays import bytes_of, chunks, find, offsets_of, row_sums, structs, text_udf
 from innledger.llm.columns import unused_name, with_fields
+from innledger.llm.sampling import draw_per_group, first_per_group
 from innledger.llm.words import BY_NON_LETTERS, SPACE
 
 UNDETERMINED = "und"
@@ -113,12 +114,12 @@ def fit_languages(
     if (found := labelled.select("lang").distinct().count()) > max_languages:
         raise ValueError(f"{lang_column} has {found} values; at most {max_languages} are allowed")
 
-    ids = labelled.where(F.col("text").rlike(r"\p{L}")).select("id", "lang")
-    drawn = _first_per_language(ids, [F.xxhash64("id")], docs_per_language)
-    sample = labelled.join(F.broadcast(drawn), ["id", "lang"], "left_semi").select("lang", "text")
+    drawn = draw_per_group(labelled.select("id", "lang"), ["lang"], docs_per_language)
+    sample = labelled.join(F.broadcast(drawn), ["id", "lang"], "left_semi")
+    sample = sample.where(F.col("text").rlike(r"\p{L}")).select("lang", F.make_valid_utf8("text").alias("text"))
     counts = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    table = _first_per_language(counts, [F.desc("count"), "gram"], grams_per_language).toArrow()
+    table = first_per_group(counts, ["lang"], [F.desc("count"), "gram"], grams_per_language).toArrow()
 
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
@@ -140,7 +141,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_column: str = "text", lang_column: str = "lang"
+    docs: DataFrame,
+    model: LanguageModel,
+    least_score: float = 0.5,
+    text_column: str = "text",
+    lang_column: str = "lang",
 ) -> DataFrame:
     """The rows whose language is identified with ``least_score`` or more. It fills in a null ``lang_column``."""
     row = unused_name(docs)
@@ -171,11 +176,6 @@ def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & (1 << 8 * count) - 1
 
 
-def _first_per_language(rows: DataFrame, order: list, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
