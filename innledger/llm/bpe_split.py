@@ -21,7 +21,7 @@ _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 
 def character_classes() -> np.ndarray:
     """The class that the pattern puts each code point in."""
-    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    every = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     classes = np.full(len(every), _OTHER, np.uint8)
     for kind, pattern in {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _BLANK: r"\s+"}.items():
         for run in regex.finditer(pattern, every):
