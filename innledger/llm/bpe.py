@@ -72,7 +72,7 @@ ORDER BY run
 LONGEST_QUERIED_WORD = 128
 
 # The bytes or ids that a task works on at once, and the bytes of the words or runs in one query.
-_BLOCK_ITEMS = 1 << 24
+_BLOCK_ITEMS = 1 << 22
 _QUERY_BYTES = 1 << 19
 
 
