@@ -9,7 +9,7 @@ from innledger.distributed.groups import lookup, union_all
 from innledger.functions.money import money
 from innledger.functions.rules import is_valid, key_text, not_null_rules, range_rules, row_ref, value_list_rules
 from innledger.policy import BALANCE_LIMITS
-from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Link, Table, links_to
+from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Table
 
 SINCE = "stored_since"
 
@@ -43,13 +43,18 @@ def check_primary_key(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each non-null link, in any table, whose ``missing_value`` has no parent row."""
-    orphans = []
-    for parent in PARENT_TABLES:
-        keys = _keys_of(tables[parent.name], parent)
-        for child, links in links_to(parent).items():
-            orphans += [_orphans(tables[child.name], child, link, keys) for link in links]
-    return union_all(orphans)
+    """One row for each non-null link, in any table, whose ``missing_value`` has no parent row.
+
+    Each table is scanned once for all its links, and all links meet all keys in one join.
+    """
+    links = union_all(_unfolded_links(tables[name], table) for name, table in TABLES.items() if table.links)
+    keys = union_all(
+        _keys_of(tables[parent.name], parent).selectExpr(*_target(parent, {name: name for name in parent.key}))
+        for parent in PARENT_TABLES
+    )
+    # The optimizer would push an anti join into the union, and then read all keys once for each table.
+    orphans = lookup(links, keys.withColumn("found", F.lit(True)), keys.columns).where("found IS NULL")
+    return orphans.selectExpr("table_name", "row_ref", "column_name", "code AS missing_value")
 
 
 def check_balance_limits(folio: DataFrame, staff: DataFrame) -> DataFrame:
@@ -162,12 +167,18 @@ def _repeats(rows: DataFrame, table: Table, columns: Sequence[str], more: Mappin
     )
 
 
-def _orphans(rows: DataFrame, table: Table, link: Link, parent_keys: DataFrame) -> DataFrame:
-    key = (F.expr(f"{source} AS {name}") for name, source in link.parent_key.items())
-    wanted = rows.where(link.is_set).select(row_ref(table), *key)
-    return lookup(wanted, parent_keys, list(link.parent_key), "left_anti").selectExpr(
-        f"'{table.name}' AS table_name",
-        "row_ref",
-        f"'{link.column}' AS column_name",
-        f"string({TABLES[link.parent].code}) AS missing_value",
+def _unfolded_links(rows: DataFrame, table: Table) -> DataFrame:
+    """One row for each link that is set, with its ``_target``."""
+    links = ", ".join(
+        f"struct({link.is_set} AS is_set, '{link.column}' AS column_name, "
+        f"{', '.join(_target(TABLES[link.parent], link.parent_key))})"
+        for link in table.links
     )
+    unfolded = rows.select(row_ref(table), F.lit(table.name).alias("table_name"), F.expr(f"inline(array({links}))"))
+    return unfolded.where("is_set").drop("is_set")
+
+
+def _target(parent: Table, key: Mapping[str, str]) -> list[str]:
+    """Any parent's key in the same three columns. The ``scope`` is the property or role that a code belongs to."""
+    scope = next((source for name, source in key.items() if name != parent.code), "''")
+    return [f"'{parent.name}' AS parent", f"string({scope}) AS scope", f"string({key[parent.code]}) AS code"]

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from innledger.plans import billing, reports, scheduling, staffing
+from innledger.plans import billing, integrity, reports, scheduling, staffing
+from innledger.schema import PARENT_TABLES, TABLES
 from tests.support.datasets import Dataset
 from tests.support.plans import assert_scalable, plan_of
 from tests.support.small_hotel import september
@@ -39,6 +40,12 @@ def test_a_bill_reads_each_table_once_and_forces_no_broadcast(large):
     assert scan_of(plan, "client", "PushedFilters").count("IsNotNull(offer_code)") == 1
 
 
+def test_links_are_checked_in_one_join_with_a_scan_per_child_and_per_parent(large):
+    plan = plan_of(large.run(integrity.check_foreign_keys))
+    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("FileScan") == sum(bool(table.links) for table in TABLES.values()) + len(PARENT_TABLES)
+
+
 def test_a_checkout_lookup_reads_only_its_property(large):
     plan = plan_of(large.run(reports.checkout_total, 1, 303, september(20), september(25)))
     for table in ("booking", "parking", "dining", "room"):
