@@ -21,16 +21,27 @@ def room_counts(room: DataFrame) -> DataFrame:
 
 
 def occupied_nights(booking: DataFrame, room: DataFrame) -> DataFrame:
-    """Per property and night with a guest: distinct ``rooms_occupied``, ``guests`` and ``deposits_held``."""
+    """Per property and night with a guest: distinct ``rooms_occupied``, ``guests`` and ``deposits_held``.
+
+    A stay is two steps, however long it is. Running sums of the steps tell when each room fills or
+    empties, and then how full the property is; only those totals are spread over their nights.
+    """
     stays = lookup(booking, room.select(*ROOM.key, "deposit"), ROOM.key, "inner").withColumns(stay_range())
+    steps = "stack(2, lo, 1, guests, deposit, hi, -1, -guests, -deposit) AS (day, stays, guests, deposits_held)"
+    measures = ("rooms_occupied", "guests", "deposits_held")
+    so_far = Window.partitionBy("property_id").orderBy("day")
     return (
-        stays.selectExpr(*ROOM.key, "guests", "deposit", "explode(sequence(lo, hi - 1)) AS day")
-        .groupBy("property_id", F.date_from_unix_date("day").alias("night"))
-        .agg(
-            F.count_distinct("room_no").alias("rooms_occupied"),
-            F.sum("guests").alias("guests"),
-            F.sum("deposit").alias("deposits_held"),
-        )
+        stays.selectExpr(*ROOM.key, steps)
+        .groupBy(*ROOM.key, "day")
+        .agg(*(F.sum(name).alias(name) for name in ("stays", "guests", "deposits_held")))
+        .withColumn("held", F.sum("stays").over(Window.partitionBy(*ROOM.key).orderBy("day")))
+        .withColumn("rooms_occupied", F.expr("int(held > 0) - int(held - stays > 0)"))
+        .groupBy("property_id", "day")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .withColumns({"until": F.lead("day").over(so_far), **{name: F.sum(name).over(so_far) for name in measures}})
+        .where("rooms_occupied > 0")
+        .withColumn("day", F.expr("explode(sequence(day, until - 1))"))
+        .select("property_id", F.date_from_unix_date("day").alias("night"), *measures)
     )
 
 
