@@ -2,7 +2,7 @@
 
 A window sends a whole group to one task. Here the rows are range-partitioned into even slices, so a
 large group spans many. Windows work inside each slice, and what crosses a slice's edge is carried
-over from one summary row per group and slice.
+over from summary rows. A group that crosses one is the first of the next slice, so only those are summarised.
 """
 
 from collections.abc import Mapping, Sequence
@@ -66,14 +66,16 @@ class OrderedGroups:
     """Rows grouped by non-null ``keys`` and sorted by ``order``, which must not tie within a group."""
 
     sliced: DataFrame
+    first_groups: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         # Range bounds come from a sample, so the slices are stored to keep them the same for every reader.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        first_groups = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+        return cls(sliced, first_groups, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -103,7 +105,8 @@ class OrderedGroups:
             summaries.append(F.expr(f"{recipe.summary.format(value=value, order=order)} AS {name}"))
             carried.append(f"{recipe.across.format(value=name, window=window)} AS _{name}")
         return (
-            self.sliced.groupBy(*self.keys, _SLICE)
+            self.sliced.join(F.broadcast(self.first_groups), list(self.keys), "left_semi")
+            .groupBy(*self.keys, _SLICE)
             .agg(*summaries)
             .selectExpr(*self.keys, _SLICE, *carried)
             .where(" OR ".join(f"_{name} IS NOT NULL" for name in measures))
