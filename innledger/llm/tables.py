@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from innledger.llm.bpe import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 4 MB at a time, unless its owner has chosen a size.
+
+    Spark's default suits short rows. Of documents it gathers up to 64 MB, and each task holds several
+    copies of that outside the executor's heap. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,7 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. Work on texts is dear, so one that would leave half the cores idle is dealt anew."""
+    """The ``documents`` table, in small batches. One that would leave half the cores idle is dealt anew."""
+    use_small_batches(spark)
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     return docs.repartition(cores, "doc_id") if 2 * docs.rdd.getNumPartitions() <= cores else docs
 
