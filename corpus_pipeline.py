@@ -13,22 +13,25 @@ from innledger.llm.jaccard import drop_near_duplicates
 from innledger.llm.jobs import mixture_dimensions
 from innledger.llm.language import fit_languages, keep_identified
 from innledger.llm.pii import fit_pii, redact_pii
-from innledger.llm.tables import read_documents, read_vocabulary
+from innledger.llm.tables import read_documents, read_vocabulary, use_small_batches
 from innledger.sources.scratch import supersede
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no learned language, and fill in missing languages."""
+    use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near duplicates, keep the document with the lowest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count the characters anew. Every row stays."""
+    use_small_batches(spark)
     return redact_pii(docs, fit_pii(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -39,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether the ids decode to the text again. A null text is empty."""
+    use_small_batches(spark)
     coded = bpe.round_trip(docs, read_vocabulary())
     decodes = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": decodes}).drop("decoded")
