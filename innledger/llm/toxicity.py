@@ -23,9 +23,11 @@ from innledger.sources.scratch import release
 
 # A term must be this many standard deviations more common among the confirmed documents than elsewhere.
 _LEAST_EVIDENCE = 3.0
-# A term counts in full from one use in this many words.
-_FULL_DENSITY = 200
-_PASSAGE_WORDS = 600
+# A passage is any run of this many words, or a whole shorter text.
+_PASSAGE_WORDS = 200
+# A repeated insult weighs more than a single one, but a word that fills a page must not outweigh all else.
+_COUNTED_USES = 3
+_FITS = 3
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,21 @@ def fit_toxicity(
 
     ``prior`` is the toxic share of ``docs``; without it, it is estimated. At most ``max_positives`` and
     ``max_unlabelled`` whole texts are used, and ``max_terms`` numbers of each are collected.
+
+    A text is learned from as it is scored, by its worst passage. At first that is the one with the most
+    telling terms; each further fit takes the one that the fit before it scores highest.
     """
     sample = training_sample(docs, confirmed, max_positives, max_unlabelled, id_column, text_column)
     terms = _telling_terms(sample, max_terms)
-    features = text_udf(partial(_feature_lists, terms), "array<float>")("text")
-    positive, unlabelled = feature_matrices(sample, features, len(terms))
+    model = ToxicityModel(terms, np.ones(len(terms) + 1), 0.0)
+    for _ in range(_FITS):
+        features = text_udf(partial(_feature_lists, model), "array<float>")("text")
+        positive, unlabelled = feature_matrices(sample, features, len(terms))
+        if (share := prior) is None:
+            share = estimate_prior(positive, unlabelled, penalty) if len(positive) else 0.0
+        model = ToxicityModel(terms, minimise_risk(positive, unlabelled, share, penalty), share)
     release(sample)
-    if prior is None:
-        prior = estimate_prior(positive, unlabelled, penalty) if len(positive) else 0.0
-    return ToxicityModel(terms, minimise_risk(positive, unlabelled, prior, penalty), prior)
+    return model
 
 
 def score_toxicity(
@@ -68,7 +76,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` up. No shuffle.
 
-    A text scores as its worst passage of up to 600 words, so that length cannot hide one.
+    A text scores as its worst run of 200 words, wherever that starts, so that length cannot hide a passage.
     A null or empty text scores as one without any telling term.
     """
     scored = docs.withColumn("score", text_udf(partial(_scores, model), "double")(text_column))
@@ -102,25 +110,36 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return lists(*_terms(texts))
 
 
-def _features(terms: np.ndarray, found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How densely each stretch of ``found`` uses each of the model's terms, from 0 to 1."""
-    columns = pc.index_in(found, pa.array(terms)).fill_null(-1).to_numpy()
-    cells = (owners(offsets) * len(terms) + columns)[columns >= 0]
-    words = np.maximum(np.diff(offsets) // 2, 1)
-    counts = np.bincount(cells, minlength=len(words) * len(terms)).reshape(len(words), len(terms))
-    return np.minimum(counts * (_FULL_DENSITY / words[:, None]), 1)
+def _worst_passages(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    """Per text, the counted uses of each of the model's terms in its highest-scoring passage. Ties go to the first."""
+    found, offsets = _terms(texts)
+    columns = pc.index_in(found, pa.array(model.terms)).fill_null(-1).to_numpy()
+    uses = np.flatnonzero(columns >= 0)
+    uses = uses[np.argsort(columns[uses], kind="stable")]
+    term, text = columns[uses], np.searchsorted(offsets, uses, "right") - 1
+
+    # Each use lies in the passages from ``first`` up to ``end``, and counts in those not yet full of its term.
+    passages = to_offsets(np.maximum(np.diff(offsets) // 2 - _PASSAGE_WORDS, 0) + 1)
+    after = passages[text] + (uses - offsets[text]) // 2 + 1
+    first, end = np.maximum(after - _PASSAGE_WORDS, passages[text]), np.minimum(after, passages[text + 1])
+    is_early = places(to_offsets(np.bincount(term))) < _COUNTED_USES
+    adds_from = np.where(is_early, first, np.maximum(first, np.roll(end, _COUNTED_USES)))
+
+    # Whole numbers add up exactly, so no text's result depends on the texts before it.
+    gains, size = np.round(model.weights[term] * 2**24), passages[-1] + 1
+    sums = np.cumsum(np.bincount(adds_from, gains, size) - np.bincount(end, gains, size))[:-1]
+    highest = np.flatnonzero(sums == np.maximum.reduceat(sums, passages[:-1])[owners(passages)])
+    worst = highest[np.searchsorted(highest, passages[:-1])][text]
+
+    counted, features = (adds_from <= worst) & (worst < end), np.zeros((len(texts), len(model.terms)))
+    np.add.at(features, (text[counted], term[counted]), 1)
+    return features
 
 
-def _feature_lists(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    return lists(_features(terms, *_terms(texts)).astype(np.float32).ravel(), len(terms) * np.arange(len(texts) + 1))
+def _feature_lists(model: ToxicityModel, texts: pa.Array) -> pa.Array:
+    features = _worst_passages(model, texts).astype(np.float32)
+    return lists(features.ravel(), len(model.terms) * np.arange(len(texts) + 1))
 
 
 def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    found, offsets = _terms(texts)
-    words = np.diff(offsets) // 2
-    counts = words // _PASSAGE_WORDS + 1
-    passages = to_offsets(counts)
-    text = owners(passages)
-    starts = offsets[text] + 2 * (places(passages) * words[text] // counts[text])
-    by_passage = margins(_features(model.terms, found, np.append(starts, len(found))), model.weights)
-    return pa.array(sigmoid(np.maximum.reduceat(by_passage, passages[:-1])))
+    return pa.array(sigmoid(margins(_worst_passages(model, texts), model.weights)))

@@ -102,6 +102,28 @@ def test_a_toxic_passage_at_the_end_of_a_very_long_text_is_found(spark):
     assert column(score_toxicity(documents(spark, texts), model), "predicted") == [0, 1]
 
 
+def test_one_short_toxic_text_is_found_anywhere_in_a_very_long_clean_one(spark):
+    pick = random.Random(5)
+    docs = documents(spark, [(plain if number % 5 else insulting)(pick) for number in range(1000)])
+    model = fit_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=0.2)
+    clean, toxic = " ".join(plain(pick) for _ in range(100)).split(), insulting(pick)
+    texts = [" ".join([*clean[:place], toxic, *clean[place:]]) for place in (*range(0, 700, 13), len(clean))]
+    scored = score_toxicity(documents(spark, [" ".join(clean), toxic, *texts]), model)
+    assert column(scored, "predicted") == [0, 1] + [1] * len(texts)
+
+
+def test_toxicity_is_learned_from_short_passages_of_long_texts(spark):
+    pick = random.Random(6)
+
+    def buried(passage):
+        return " ".join([*(plain(pick) for _ in range(15)), passage, *(plain(pick) for _ in range(15))])
+
+    docs = documents(spark, [buried((plain if number % 5 else insulting)(pick)) for number in range(500)])
+    model = fit_toxicity(docs, docs.where("doc_id % 10 = 0"), prior=0.2)
+    scores = np.array(column(score_toxicity(docs, model), "score")).reshape(-1, 5)
+    assert scores[:, 0].min() > 0.5 > scores[:, 1:].max()
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "expected"), [(fit_toxicity, score_toxicity, 0), (fit_quality, score_quality, 0.5)]
 )
