@@ -7,7 +7,7 @@ runs of ASCII non-letters become one space, since neither case nor punctuation t
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.arrays import bytes_of, chunks, find, offsets_of, row_sums, structs, text_udf
+from innledger.llm.arrays import bytes_of, chunks, find, offsets_of, row_sums, structs, text_udf, to_offsets
 from innledger.llm.columns import unused_name, with_fields
 from innledger.llm.sampling import draw_per_group, first_per_group
 from innledger.llm.words import BY_NON_LETTERS, SPACE
@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 
 # Each distinct gram of a chunk is looked up once, so chunks are larger than usual.
 _CHUNK_BYTES = 1 << 20
+# Text of a language takes at most this many times its usual bits, and a few more for a name or a rare word.
+_MOST_COST, _SPARE_BITS = 2.0, 32
 
 
 class _Level(NamedTuple):
@@ -78,8 +80,11 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A tree per language, and the ``usual_bits`` that a byte of new text in that language takes; 8 if not known."""
+
     order: int
     trees: dict[str, ContextTree]
+    usual_bits: dict[str, float] = field(default_factory=dict)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each text (columns) under each language (rows), and in a last row at 8 bits a byte."""
@@ -89,6 +94,11 @@ class LanguageModel:
         by_language = [row_sums(tree.code_lengths(distinct)[repeats], offsets) for tree in self.trees.values()]
         return np.array([*by_language, 8.0 * np.diff(offsets)])
 
+    def excess(self, bits: np.ndarray) -> np.ndarray:
+        """From their ``code_lengths``, the bits by which texts exceed the range of the language that fits best."""
+        ceilings = _MOST_COST * np.array([self.usual_bits.get(lang, 8.0) for lang in self.trees])
+        return (bits[:-1] - np.outer(ceilings, bits[-1] / 8)).min(axis=0, initial=np.inf)
+
 
 def fit_languages(
     docs: DataFrame,
@@ -121,23 +131,30 @@ def fit_languages(
     counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     table = first_per_group(counts, ["lang"], [F.desc("count"), "gram"], grams_per_language).toArrow()
 
-    trees = {}
+    trees, usual_bits = {}, {}
     for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+        own = table.filter(pc.field("lang") == lang).sort_by("gram")
+        grams, counts = own["gram"].to_numpy(), own["count"].to_numpy()
+        trees[lang], usual_bits[lang] = ContextTree(grams, counts, order), _usual_bits(grams, counts, order)
+    return LanguageModel(order, trees, usual_bits)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", learned_only: bool = False
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and its ``bits_per_byte`` to every row, without a shuffle.
 
     The score is the probability of that language against the others and against random bytes, so it
     is near 0 for a script that no language knows. Ties go to the first language by name. A text that
     is null or has no letter is ``und`` with score 0 and null bits, as is any under an empty model.
+
+    An unlearned language in a known script gets the nearest learned one, often with a high score. With
+    ``learned_only`` it is ``und`` instead, if it takes over twice the bits that are usual in that language.
+    For that limit each sentence may have its own language, and keys and addresses do not count.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result_type = "lang_pred string, score double, bits_per_byte double"
-    return with_fields(docs, text_udf(partial(_identify, shared), result_type, _CHUNK_BYTES)(text_column))
+    return with_fields(docs, text_udf(partial(_identify, shared, learned_only), result_type, _CHUNK_BYTES)(text_column))
 
 
 def keep_identified(
@@ -147,9 +164,10 @@ def keep_identified(
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """The rows whose language is identified with ``least_score`` or more. It fills in a null ``lang_column``."""
+    """The rows in a learned language, identified with ``least_score`` or more. It fills in a null ``lang_column``."""
     row = unused_name(docs)
-    found = identify_languages(docs.select(F.struct("*").alias(row), F.col(text_column).alias("text")), model)
+    texts = docs.select(F.struct("*").alias(row), F.col(text_column).alias("text"))
+    found = identify_languages(texts, model, learned_only=True)
     found = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
     filled = F.col(row).withField(lang_column, F.coalesce(F.col(row)[lang_column], "lang_pred"))
     return found.select(filled.alias(row)).select(f"{row}.*")
@@ -185,10 +203,28 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
 
-def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
+def _usual_bits(grams: np.ndarray, counts: np.ndarray, order: int) -> float:
+    """The bits per byte of every second use of the grams, under a tree of the other uses."""
+    held_out = np.diff(to_offsets(counts) // 2)
+    if not held_out.any():
+        return 8.0
+    rest = counts - held_out
+    return float(np.average(ContextTree(grams[rest > 0], rest[rest > 0], order).code_lengths(grams), weights=held_out))
+
+
+def _excess_by_sentence(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Each text's excess bits if every sentence has a language of its own, and keys and addresses have none."""
+    prose = pc.replace_substring_regex(texts, r"[!-~]*([0-9@]|://)[!-~]*", " ")
+    sentences = pc.split_pattern_regex(prose, r"[.!?]\s|\n")
+    return row_sums(model.excess(model.code_lengths(sentences.flatten())), offsets_of(sentences))
+
+
+def _identify(shared: Broadcast, learned_only: bool, texts: pa.Array) -> pa.Array:
     model: LanguageModel = shared.value
     bits = model.code_lengths(texts)
     is_known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(model.trees)
+    if learned_only and (doubtful := is_known & (model.excess(bits) > _SPARE_BITS)).any():
+        is_known[doubtful] = _excess_by_sentence(model, texts.filter(doubtful)) <= _SPARE_BITS
     best = bits[: max(len(model.trees), 1)].argmin(axis=0)
     shortest = bits[best, np.arange(len(texts))]
     score = np.exp2(-np.logaddexp2.reduce(shortest - bits, axis=0))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from innledger.llm import jobs, language
 from innledger.llm.tables import read_table
@@ -85,6 +86,24 @@ def test_unidentified_rows_go_and_missing_languages_are_filled(spark, model):
     assert column(kept, "lang") == ["en", "own"] and keeps_other_columns(kept)
 
 
+def test_unlearned_languages_in_a_known_script_go_and_mixed_texts_stay(spark, corpus_dir):
+    docs = read_table(spark, corpus_dir, "documents")
+    unlearned = [
+        "Il tempo è bello e i bambini giocano con i loro amici nel giardino.",
+        "Het weer is mooi en de kinderen spelen met hun vrienden in de tuin.",
+        "O tempo está bom e as crianças brincam com os seus amigos no jardim.",
+    ]
+    firsts = docs.where("n_chars > 1000").groupBy("lang").agg(F.min_by("text", "doc_id"))
+    learned = [text[:300] for _, text in sorted(firsts.collect())]
+    rows = [(number, text, None) for number, text in enumerate([*unlearned, *learned, "\n".join(learned)])]
+    model = language.fit_languages(docs)
+    kept = language.keep_identified(spark.createDataFrame(rows, LABELLED), model)
+    assert column(kept, "doc_id") == list(range(len(unlearned), len(rows)))
+    # The key is made up for the test.
+    with_key = documents(spark, [f"{learned[0]} {'q7zx3kv9wj' * 100}"])
+    assert column(language.identify_languages(with_key, model, learned_only=True), "lang_pred") != ["und"]
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     model = language.fit_languages(spark.createDataFrame([], LABELLED))
     assert column(language.identify_languages(documents(spark, [ENGLISH]), model), "lang_pred") == ["und"]
