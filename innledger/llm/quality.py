@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from innledger.llm.arrays import bytes_of, lists, owners, places, row_sums, text_udf
 from innledger.llm.descent import sigmoid
 from innledger.llm.positive_unlabelled import estimate_prior, feature_matrices, margins, minimise_risk, training_sample
+from innledger.llm.shingles import shingle_sets
 from innledger.llm.words import BY_WHITE_SPACE, split_words
 from innledger.sources.scratch import release
 
@@ -27,8 +28,9 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS))
     for byte in range(256)
 )
-_N_MEASURES = len(_BYTE_KINDS) + 8
+_N_MEASURES = len(_BYTE_KINDS) + 9
 _REPEAT_REACH = 8
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,8 @@ def fit_quality(
     """Learn from the documents whose ids are ``trusted``, and from ``docs`` as unlabelled text.
 
     ``prior``, the good share of ``docs``, is estimated unless it is given. At most ``max_positives`` and
-    ``max_unlabelled`` whole texts are used, and 15 numbers of each are collected. Without any trusted
-    document every text scores one half.
+    ``max_unlabelled`` whole texts are used, and 16 numbers of each are collected. Without any trusted
+    document every text that does not repeat itself scores one half.
     """
     sample = training_sample(docs, trusted, max_positives, max_unlabelled, id_column, text_column)
     measures = feature_matrices(sample, text_udf(_measure_lists, "array<float>")("text"), _N_MEASURES)
@@ -86,14 +88,15 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, 1 from ``threshold`` up. No shuffle.
 
-    A text that is null or has no word scores 0.
+    The score shrinks with the share of five-word shingles that repeat earlier ones, at any distance, so
+    that copies of good prose do not pass where training saw none. A text that is null or has no word scores 0.
     """
     scored = docs.withColumn("score", text_udf(partial(_scores, model), "double")(text_column))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def _measures(texts: pa.Array) -> np.ndarray:
-    """Per text: the share of each kind of byte and of each kind of word, and last the log of its word count."""
+    """Per text: the shares of each kind of byte and word and of repeated shingles, and last the log of its words."""
     data, offsets = bytes_of(texts)
     kinds = len(_BYTE_KINDS) + 1
     cells = owners(offsets) * kinds + np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
@@ -106,7 +109,9 @@ def _measures(texts: pa.Array) -> np.ndarray:
     word_kinds = (lengths == 1, (lengths > 1) & (lengths <= 3), lengths > 7, lengths > 24, echoes[0], sum(echoes) > 0)
     word_shares = [row_sums(is_kind, words.offsets) / np.maximum(word_counts, 1) for is_kind in word_kinds]
     byte_shares = byte_counts / np.maximum(np.diff(offsets), 1)[:, None]
-    return np.column_stack([byte_shares, *word_shares, np.log1p(word_counts)])
+    shingles = np.maximum(word_counts - _SHINGLE_WORDS + 1, np.minimum(word_counts, 1))
+    repeated = (shingles - np.diff(shingle_sets(texts, _SHINGLE_WORDS)[1])) / np.maximum(shingles, 1)
+    return np.column_stack([byte_shares, *word_shares, repeated, np.log1p(word_counts)])
 
 
 def _measure_lists(texts: pa.Array) -> pa.Array:
@@ -115,4 +120,5 @@ def _measure_lists(texts: pa.Array) -> pa.Array:
 
 def _scores(model: QualityModel, texts: pa.Array) -> pa.Array:
     measures = _measures(texts)
-    return pa.array(sigmoid(margins(model.scale.departures(measures), model.weights)) * (measures[:, -1] > 0))
+    unrepeated = (1 - measures[:, -2]) * (measures[:, -1] > 0)
+    return pa.array(sigmoid(margins(model.scale.departures(measures), model.weights)) * unrepeated)
