@@ -13,13 +13,17 @@ from innledger.distributed.scan import scan_groups
 from innledger.distributed.timeline import Timeline
 from innledger.functions.dates import stay_range
 from innledger.schema import BOOKING, ROOM
-from innledger.sources.scratch import materialize
+from innledger.sources.scratch import materialize, release, supersede
 
 _OWN_ROOM = Contest(ROOM.key, lane="room_no")
 _PERIOD = ["property_id", "period"]
 _WISH = ["property_id", "guests", "lo", "hi"]
 _STAY = ["seq", *_WISH, "place", "room_no"]
+_GAP = ["property_id", "beds", "gap_lo", "gap_hi"]
 _ROOM, _PINNED, _MOVABLE, _WAITING = range(4)
+_NEVER = 2**30
+# Rooms offered to a wish in one pass beyond those it needs, in case rivals take some. Later passes offer the rest.
+_SPARE_OFFERS = 3
 
 
 def replan_rooms(booking: DataFrame, room: DataFrame, span_days: int = 16) -> DataFrame:
@@ -32,8 +36,8 @@ def replan_rooms(booking: DataFrame, room: DataFrame, span_days: int = 16) -> Da
 
     Requests and rehoused stays can go to any room of their property, whatever its size. The work is
     divided by time instead: periods of twice ``span_days`` are planned in parallel, and then again
-    shifted by half. So rehousing is always tried where a request and the stays in its way lie within
-    ``span_days``, and never where they exceed a period. A request of any length can take a free room.
+    shifted by half. Joins over the whole calendar then find what the periods could not. A request stays
+    unplaced only if every room with enough beds has a stay in its way for which no other room is free.
     """
     stays = booking.withColumns(stay_range()).select("seq", *BOOKING.key, "room_no", "guests", "lo", "hi")
     stays = materialize(lookup(stays, room.select(*ROOM.key, "beds"), ROOM.key))
@@ -51,6 +55,7 @@ def replan_rooms(booking: DataFrame, room: DataFrame, span_days: int = 16) -> Da
         placed = materialize(_plan_periods(room, held, inside).unionByName(placed.where(first != last)))
     long_wishes = _still_open(wishes, placed).where(f"hi - lo > {span_days}").selectExpr("*", "0L AS period")
     placed = materialize(placed.unionByName(_plan_periods(room, _busy_stretches(placed, span_days), long_wishes)))
+    placed = _rehouse_across_periods(room, placed, wishes, span_days)
     fitted = placed.drop("seq").join(queue.select("seq", *_WISH, "place"), [*_WISH, "place"])
     placed = placed.where("seq IS NOT NULL").unionByName(fitted)
 
@@ -99,6 +104,87 @@ def _plan_period(rows: Iterator) -> Iterator:
     yield from board.stays()
 
 
+def _rehouse_across_periods(room: DataFrame, placed: DataFrame, wishes: DataFrame, span_days: int) -> DataFrame:
+    """Place wishes until no room can be cleared for any. Each pass places at least one at every property that can."""
+    room = materialize(lookup(room, wishes.select("property_id").distinct(), ["property_id"], "left_semi"))
+    while True:
+        held = lookup(placed, room.select(*ROOM.key), ROOM.key, "left_semi")
+        free = materialize(_gaps(room, held))
+        stuck = lookup(held, _fits(held, free, span_days).select(*_WISH).distinct(), _WISH, "left_anti")
+        offers = materialize(_offers(_still_open(wishes, placed), held, _gaps(room, stuck), span_days))
+        if offers.isEmpty():
+            release(room, free, offers)
+            return placed
+
+        wanted = offers.selectExpr(*ROOM.key, "lo AS wish_lo", "hi AS wish_hi")
+        in_the_way = lookup(placed, wanted, ROOM.key, "left_semi", F.expr("lo <= wish_hi AND wish_lo <= hi"))
+        homes = lookup(_fits(in_the_way, free, span_days), free, _GAP, "inner").groupBy(*_WISH)
+        homes = homes.agg(F.expr("sort_array(collect_list(struct(beds, nightly_rate, room_no))).room_no AS homes"))
+        movable = lookup(in_the_way, homes, _WISH).selectExpr("*", f"{_MOVABLE} AS kind", "room_no AS old_room_no")
+        rows = union_all([movable, offers.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")])
+        changed = materialize(scan_groups(rows, ["property_id"], ["kind", "rank", "lo", "guests", "choice"], _settle))
+
+        vacated = changed.selectExpr("property_id", "old_room_no AS room_no", "lo")
+        unmoved = lookup(placed, vacated, [*ROOM.key, "lo"], "left_anti")
+        placed = supersede(placed, unmoved.unionByName(changed.select(*_STAY)))
+        room = supersede(room, lookup(room, changed.select("property_id").distinct(), ["property_id"], "left_semi"))
+        release(free, offers, changed)
+
+
+def _gaps(room: DataFrame, stays: DataFrame) -> DataFrame:
+    """The stretches from ``gap_lo`` to ``gap_hi`` in which each room has none of ``stays``."""
+    ends = room.selectExpr(*ROOM.key, f"{_NEVER} AS lo", f"{_NEVER} AS hi")
+    start = f"lag(hi + 1, 1, {-_NEVER}) OVER (PARTITION BY property_id, room_no ORDER BY lo) AS gap_lo"
+    gaps = stays.select(*ends.columns).union(ends).selectExpr(*ROOM.key, start, "lo - 1 AS gap_hi")
+    return lookup(gaps.where("gap_lo <= gap_hi"), room.select(*ROOM.key, "beds", "nightly_rate"), ROOM.key, "inner")
+
+
+def _fits(stays: DataFrame, gaps: DataFrame, span_days: int) -> DataFrame:
+    """Which stays fit into which gaps. Equal ones count once, so the calendar bounds the pairs, not the rooms."""
+    stays = stays.select(*_WISH).distinct().withColumn("period", F.floor(F.col("lo") / span_days))
+    touches = F.expr(f"period BETWEEN floor(gap_lo / {span_days}) AND floor(gap_hi / {span_days})")
+    gaps = lookup(gaps.select(*_GAP).distinct(), stays.select(*_PERIOD).distinct(), ["property_id"], "inner", touches)
+    holds = F.expr("guests <= beds AND gap_lo <= lo AND hi <= gap_hi")
+    return lookup(stays, gaps, _PERIOD, "inner", holds).drop("period")
+
+
+def _offers(wishes: DataFrame, held: DataFrame, clearable: DataFrame, span_days: int) -> DataFrame:
+    """Each wish's best rooms among the ``clearable`` gaps, numbered in ``choice`` by the stays in the way."""
+    options = lookup(_fits(wishes, clearable, span_days), clearable, _GAP, "inner")
+    others = held.selectExpr(*ROOM.key, "lo AS other_lo", "hi AS other_hi")
+    met = lookup(options, others, ROOM.key, "left", F.expr("lo <= other_hi AND other_lo <= hi"))
+    counted = met.groupBy(*_WISH, "beds", "nightly_rate", "room_no").agg(F.count("other_lo").alias("moves"))
+    choice = f"row_number() OVER (PARTITION BY {', '.join(_WISH)} ORDER BY moves, beds, nightly_rate, room_no)"
+    ranked = lookup(counted.selectExpr(*_WISH, "room_no", f"{choice} AS choice"), wishes, _WISH, "inner")
+    return ranked.where(f"choice <= copies - place + {_SPARE_OFFERS}")
+
+
+def _settle(rows: Iterator) -> Iterator:
+    """Take up a property's offers in order, unless earlier ones took the space. Yields what is placed or moved."""
+    staying, taken, given = defaultdict(Timeline), defaultdict(Timeline), {}
+
+    def first_free(stay, rooms) -> int | None:
+        return next((int(no) for no in rooms if not taken[no].meeting(stay.lo, stay.hi)), None)
+
+    for row in rows:
+        if row.kind == _MOVABLE:
+            staying[row.room_no].hold(row.lo, row.hi, row)
+            continue
+        place = given.get((row.guests, row.lo, row.hi), row.place) + 1
+        if place > row.copies or taken[row.room_no].meeting(row.lo, row.hi):
+            continue
+        others = staying[row.room_no].meeting(row.lo, row.hi)
+        moved = [other._replace(room_no=first_free(other, other.homes), homes=None) for other in others]
+        if any(other.room_no is None for other in moved):
+            continue
+        given[row.guests, row.lo, row.hi] = place
+        for other in others:
+            staying[row.room_no].release(other.lo)
+        for stay in (*moved, row._replace(place=place)):
+            taken[stay.room_no].hold(stay.lo, stay.hi, stay)
+            yield stay
+
+
 class _Board:
     """A property's rooms over one period. Sets of rooms are the bits of an integer, smallest room lowest."""
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import cache
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -100,7 +101,7 @@ def test_replanning_copes_with_empty_tables(empty):
     assert empty.run(scheduling.replan_rooms).isEmpty()
 
 
-@pytest.mark.parametrize(("first", "last", "fitted"), [(8, 9, 7), (8, date(2019, 3, 1), 4)])
+@pytest.mark.parametrize(("first", "last", "fitted"), [(8, 9, 7), (8, date(2019, 3, 1), 6)])
 def test_every_room_is_offered_to_a_flood_of_equal_requests(hotel_with, first, last, fitted):
     flooded = hotel_with(booking=[booking(f"N{number}", first, last, 101) for number in range(20)])
     assert assert_sound_plan(flooded, flooded.run(scheduling.replan_rooms))["fitted"] == fitted
@@ -138,6 +139,21 @@ def test_a_stay_is_moved_when_that_lets_a_larger_party_in(spark, tmp_path):
     assert_same_rows(plan, [("N1", 103, "moved"), ("N2", 301, "fitted")])
 
 
+def test_stays_make_way_however_long_they_or_the_requests_are(spark, tmp_path):
+    spring, tables = date(2019, 3, 1), {"room": [], "booking": []}
+    for number, (couple_end, party_end) in enumerate([(3, spring), (spring, 4), (spring, spring)]):
+        rooms = [{"room_no": 1, "beds": 5}, {"room_no": 2, "beds": 2}]
+        parties = [booking(code, 2, party_end, 1, guests=5) for code in ("party", "late")]
+        stays = [booking("couple", 1, couple_end, 1, guests=2), *parties]
+        own = {"property_id": 10 + number}
+        tables["room"] += [{**row, **own, "nightly_rate": Decimal(50), "deposit": 0} for row in rooms]
+        tables["booking"] += [{**row, **own} for row in stays]
+    plan = Dataset.write(spark, tmp_path, small_hotel(**tables)).run(scheduling.replan_rooms).where("property_id >= 10")
+    outcomes = [("couple", 2, "moved"), ("party", 1, "fitted"), ("late", None, "unplaced")]
+    expected = [(property_id, *outcome) for property_id in (10, 11, 12) for outcome in outcomes]
+    assert_same_rows(plan.select("property_id", "booking_id", "new_room_no", "status"), expected)
+
+
 def assert_sound_plan(data, plan) -> Counter:
     beds = {(room.property_id, room.room_no): room.beds for room in data.rows("room") if room.valid}
     requests = data.kept("booking")
@@ -152,4 +168,21 @@ def assert_sound_plan(data, plan) -> Counter:
     placed = [row for row in rows if row.status != "unplaced"]
     assert all(row.guests <= beds[row.property_id, row.new_room_no] for row in placed)
     assert_no_two_meet(placed, "property_id", "new_room_no")
+    assert_no_room_can_be_cleared(beds, placed, [row for row in rows if row.status == "unplaced"])
     return Counter(row.status for row in rows)
+
+
+def assert_no_room_can_be_cleared(beds, placed, unplaced):
+    def shape(stay):
+        return stay.property_id, stay.guests, days_of(stay)
+
+    held = {room: {} for room in beds}
+    for stay in placed:
+        held[stay.property_id, stay.new_room_no].update(dict.fromkeys(days_of(stay), shape(stay)))
+
+    def in_the_way(property_id, guests, days):
+        rooms = (held[room] for room, count in beds.items() if room[0] == property_id and count >= guests)
+        return ({room[day] for day in days if day in room} for room in rooms)
+
+    can_move = cache(lambda stay: not all(in_the_way(*stay)))
+    assert not any(all(map(can_move, others)) for wish in set(map(shape, unplaced)) for others in in_the_way(*wish))
