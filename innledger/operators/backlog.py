@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.concurrency import run_in_order, run_together
 from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.sieve import narrow, sift
 from innledger.functions.rules import key_text, range_rules
 from innledger.operators import changes, keys, moves, postings, renames, updates
 from innledger.operators.admission import ADMITTED, AMOUNTS, accepted, admit_batch
@@ -92,14 +93,17 @@ def adjust_salaries(tables: Tables, amendment: DataFrame) -> Result:
 def post_bill_changes(tables: Tables, amendment: DataFrame) -> Result:
     """Change and cancel parking and meals, and post the differences to their bills."""
     details = {PARKING: ["daily_rate"], DINING: changes.MEAL_DETAILS}
+    named, others = changes.split_named(tables, amendment, {table: table.key for table in details})
     judged = materialize_all(
-        {table.name: changes.judge_changes(tables[table.name], amendment, table, details[table]) for table in details}
+        {table.name: changes.judge_changes(named[table.name], amendment, table, details[table]) for table in details}
     )
     merged = {
-        table.name: changes.merge_changes(tables[table.name], judged[table.name], table, columns).drop("updates")
+        table.name: changes.merge_changes(named[table.name], judged[table.name], table, columns).drop("updates")
         for table, columns in details.items()
     }
-    deltas = postings.bill_deltas(tables["booking"], tables["parking"], tables["dining"], amendment)
+    merged = {name: rows.unionByName(others[name]) for name, rows in merged.items()}
+    billed = narrow(tables["booking"], union_all(rows.select(*BOOKING.key) for rows in named.values()))
+    deltas = materialize(postings.bill_deltas(billed, named["parking"], named["dining"], amendment))
     merged[BOOKING.name] = _post(tables["booking"], BOOKING, deltas.selectExpr("*", "delta AS amount", "0 AS seq"))
     return merged, union_all(rows.select("seq", "outcome") for rows in judged.values())
 
@@ -152,7 +156,9 @@ AMENDMENT_STAGES: dict[str, Callable[[Tables, DataFrame], Result]] = {
 def _post(rows: DataFrame, table: Table, lines: DataFrame) -> DataFrame:
     """Add each line's ``amount`` to the total or salary of the row with its key."""
     amounts = lines.select("seq", *table.key, F.col("amount").alias(_BALANCES[table]))
-    return changes.update_by_key(rows, amounts, table.key, _BALANCES[table], "add").select(*rows.columns)
+    named, others = sift(rows, amounts.select(*table.key))
+    posted = changes.update_by_key(named, amounts, table.key, _BALANCES[table], "add")
+    return posted.select(*rows.columns).unionByName(others)
 
 
 def _judge_by_key(requests: DataFrame, rows: DataFrame, table: Table, acceptable: str) -> DataFrame:

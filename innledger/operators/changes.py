@@ -1,6 +1,6 @@
 """Applying the amendment feed to a table. Every function returns a new snapshot; nothing changes in place."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup
 from innledger.distributed.running import number_rows
+from innledger.distributed.sieve import sift
 from innledger.functions.money import money
 from innledger.functions.rules import range_rules
 from innledger.schema import CLIENT, ROOM, STAFF, Table
+from innledger.sources.scratch import materialize_all
 
 APPLIED = "applied"
 CLIENT_DETAILS = ("first_name", "last_name", "offer_code")
@@ -28,6 +30,16 @@ def changes_to(amendment: DataFrame, table: Table, op: str | None = None, column
     return amendment.where(wanted).selectExpr("seq", "entered_at", "op", *key, *patch)
 
 
+def split_named(
+    tables: Mapping[str, DataFrame], amendment: DataFrame, by: Mapping[Table, Sequence[str]]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Per table, the rows that an amendment may name ``by`` these key columns, and the others, which none does."""
+    named, others = {}, {}
+    for table, key in by.items():
+        named[table.name], others[table.name] = sift(tables[table.name], changes_to(amendment, table).select(*key))
+    return materialize_all(named), others
+
+
 def rate_changes(amendment: DataFrame) -> DataFrame:
     """The amendments that give a room an acceptable ``nightly_rate``."""
     return changes_to(amendment, ROOM, "set", ["nightly_rate"]).where(range_rules(ROOM)["nightly_rate"])

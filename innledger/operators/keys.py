@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import first_per_key, lookup, union_all
+from innledger.distributed.sieve import narrow, sift
 from innledger.functions.rules import row_ref
 from innledger.operators.changes import changes_to
 from innledger.schema import TABLES, Table, links_to
@@ -20,7 +21,8 @@ def rekey_mapping(rows: DataFrame, amendment: DataFrame, parent: Table) -> DataF
     scope = _scope_of(parent)
     requests = changes_to(amendment, parent, "rekey", [parent.code])
     requests = requests.selectExpr("seq", *scope, f"{parent.code} AS old_code", f"new_{parent.code} AS new_code")
-    codes = rows.select(*scope, parent.code).distinct()
+    named = requests.selectExpr(*scope, f"explode(array(old_code, new_code)) AS {parent.code}")
+    codes = narrow(rows.select(*scope, parent.code), named).distinct()
     for side, how in (("old_code", "left_semi"), ("new_code", "left_anti")):
         requests = lookup(requests, codes.withColumnRenamed(parent.code, side), [*scope, side], how)
     possible = requests.where("new_code IS NOT NULL")
@@ -43,13 +45,15 @@ def cascade_rekey(
 
     rekeyed, logs = {}, []
     for table, parents in coded.items():
-        rows = mapped = tables[table.name]
+        rows, recodings = tables[table.name], {}
         for column, parent in parents.items():
             codes = f"old_code AS {column}", f"new_code AS new_{column}"
-            mapping = mappings[parent.name].selectExpr(*_scope_of(parent), *codes)
-            mapped = lookup(mapped, mapping, [*_scope_of(parent), column])
+            recodings[column] = mappings[parent.name].selectExpr(*_scope_of(parent), *codes)
+        mapped, others = sift(rows, *(mapping.drop(f"new_{column}") for column, mapping in recodings.items()))
+        for column, parent in parents.items():
+            mapped = lookup(mapped, recodings[column], [*_scope_of(parent), column])
         new_codes = {column: F.coalesce(f"new_{column}", column) for column in parents}
-        rekeyed[table.name] = mapped.withColumns(new_codes).select(*rows.columns)
+        rekeyed[table.name] = mapped.withColumns(new_codes).select(*rows.columns).unionByName(others)
         values = ", ".join(f"'{column}', string({column}), string(new_{column})" for column in parents)
         unfolded = F.expr(f"stack({len(parents)}, {values}) AS (column_name, old_value, new_value)")
         changed = mapped.where(" OR ".join(f"new_{column} IS NOT NULL" for column in parents))
@@ -74,7 +78,7 @@ def delete_unreferenced(tables: Mapping[str, DataFrame], parent: Table, requests
             target = (f"{source} AS {name}" for name, source in link.parent_key.items())
             mentions.append(tables[child.name].where(counts).selectExpr(*target, "true AS is_child"))
     targets = (
-        union_all(mentions)
+        narrow(union_all(mentions), requests.select(*key))
         .groupBy(*key)
         .agg(F.count_if("is_child").alias("children"), *(F.max(name).alias(name) for name in flags))
         .where("is_present AND is_requested")
@@ -87,7 +91,8 @@ def delete_unreferenced(tables: Mapping[str, DataFrame], parent: Table, requests
 def without_deleted(rows: DataFrame, parent: Table, judged: DataFrame) -> DataFrame:
     """The rows that remain after the requests that ``delete_unreferenced`` granted."""
     deleted = judged.where("outcome = 'deleted'").select(*parent.key).distinct()
-    return lookup(rows, deleted, parent.key, "left_anti")
+    named, others = sift(rows, deleted)
+    return lookup(named, deleted, parent.key, "left_anti").unionByName(others)
 
 
 def _scope_of(parent: Table) -> list[str]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from innledger.distributed.components import connected_components
 from innledger.distributed.groups import has_crowded_group, lookup, union_all
 from innledger.distributed.ranges import overlap_edges, overlapping_pairs
+from innledger.distributed.sieve import sift
 from innledger.distributed.timeline import Timeline
 from innledger.distributed.waves import apply_in_order, wave_size
 from innledger.functions.dates import stay_range
@@ -30,8 +31,10 @@ def amend_bookings(booking: DataFrame, room: DataFrame, amendment: DataFrame) ->
     Returns the amended bookings, totals unchanged, and each amendment with its ``outcome``
     (no_target, invalid, orphan, room_taken or applied) and where the booking stood right after it.
     """
-    stays = booking.withColumns(stay_range()).selectExpr(*BOOKING.key, "seq AS stay", *_PLACE)
     changes = changes_to(amendment, BOOKING, "set", ["start_date", "end_date", "room_no"])
+    named, others = sift(booking, changes.select(*BOOKING.key))
+    named = materialize(named)
+    stays = named.withColumns(stay_range()).selectExpr(*BOOKING.key, "seq AS stay", *_PLACE)
     changes = changes.withColumns(stay_range()).select("seq", *BOOKING.key, *_PLACE).distinct()
     changes = lookup(changes, stays.select(*BOOKING.key, "stay"), BOOKING.key)
     changes = materialize(lookup(changes, room.selectExpr(*ROOM.key, "true AS room_exists"), ROOM.key))
@@ -39,10 +42,11 @@ def amend_bookings(booking: DataFrame, room: DataFrame, amendment: DataFrame) ->
 
     moving, fixed = (stays.join(_targets(moves).distinct(), "stay", how) for how in ("left_semi", "left_anti"))
     moving, moves = _with_scope(moving.drop("booking_id"), moves)
-    moving, judged = apply_in_order(moving, moves, ["scope"], _targets, _move_in_order, partial(_with_obstacles, fixed))
+    brief = partial(_with_obstacles, union_all([fixed, others.withColumns(stay_range()).select(*ROOM.key, "lo", "hi")]))
+    moving, judged = apply_in_order(moving, moves, ["scope"], _targets, _move_in_order, brief)
 
     places = union_all([moving, fixed]).selectExpr("stay AS seq", "room_no", *_DATES)
-    amended = booking.drop("room_no", "start_date", "end_date").join(places, "seq").select(*booking.columns)
+    amended = others.unionByName(named.drop("room_no", "start_date", "end_date").join(places, "seq"))
     unmatched = changes.where("stay IS NULL").selectExpr("seq", *BOOKING.key, "'no_target' AS outcome")
     return amended, union_all([judged.selectExpr("seq", *BOOKING.key, "outcome", *_DATES, "room_no"), unmatched])
 

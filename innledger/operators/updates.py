@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from innledger.distributed.groups import lookup, union_all
 from innledger.distributed.running import OrderedGroups, previous
 from innledger.distributed.waves import apply_in_order
-from innledger.operators.changes import APPLIED, CLIENT_DETAILS, changes_to, merge_changes, update_by_key
+from innledger.operators.changes import APPLIED, CLIENT_DETAILS, changes_to, merge_changes, split_named, update_by_key
 from innledger.operators.master_data import rival_clients
 from innledger.operators.postings import with_balances
 from innledger.policy import SHIFT_HOURS, SHIFT_ROLE, SHIFTS_PER_DAY
@@ -33,7 +33,9 @@ def amend_shifts(tables: Mapping[str, DataFrame], amendment: DataFrame) -> tuple
     invalid, orphan, over_quota or applied), the shift's assignee after it, and that person's ``salary`` then.
     """
     staff = tables[STAFF.name]
-    shifts = union_all(_as_shifts(tables[table.name], table) for table in SHIFT_TABLES)
+    # Quotas are daily, so only the days that a change names take part.
+    named, others = split_named(tables, amendment, dict.fromkeys(SHIFT_TABLES, _DAY[1:]))
+    shifts = union_all(_as_shifts(named[table.name], table) for table in SHIFT_TABLES)
     changes = union_all(
         _as_shifts(changes_to(amendment, table, columns=_SHIFT_DETAILS), table, "seq", "op") for table in SHIFT_TABLES
     )
@@ -53,7 +55,10 @@ def amend_shifts(tables: Mapping[str, DataFrame], amendment: DataFrame) -> tuple
     results = changes.select("seq", "table_name").join(results, "seq", "left")
 
     salaries = update_by_key(staff, postings.withColumnRenamed("amount", "salary"), STAFF.key, "salary", "add")
-    amended = {table.name: _with_current_crew(tables[table.name], table, shifts) for table in SHIFT_TABLES}
+    amended = {
+        table.name: _with_current_crew(named[table.name], table, shifts).unionByName(others[table.name])
+        for table in SHIFT_TABLES
+    }
     return amended | {STAFF.name: salaries.select(*staff.columns)}, results.selectExpr(
         "seq", "table_name", "nvl(outcome, 'no_target') AS outcome", "employee_id", "balance AS salary"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.sieve import narrow
 from innledger.functions.dates import Period
 from innledger.functions.money import money
 from innledger.functions.rules import key_text
@@ -23,6 +24,7 @@ from innledger.plans.inputs import SEPTEMBER_2018, SHIFT_NAMES, YEAR_2018, prope
 from innledger.policy import HIGH_SPEND
 from innledger.schema import BOOKING, STAFF, TABLES, with_ancestors
 from innledger.sources.output import OutputFolder
+from innledger.sources.scratch import materialize, release
 from innledger.sources.tables import InputFolder
 
 
@@ -111,7 +113,10 @@ class _StoredDatabase:
         return self.output.appended(f"decisions/{stage}", self.output.versions_with(f"decisions/{stage}"))
 
     def _publish(self, stage: str, tables: backlog.Tables, judged: DataFrame, feed: DataFrame) -> DataFrame:
-        refused = lookup(feed, judged.where(backlog.IS_REFUSED).select("seq", "outcome"), ["seq"], "inner").distinct()
+        judged = materialize(judged)
+        refusals = judged.where(backlog.IS_REFUSED).select("seq", "outcome")
+        refused = lookup(narrow(feed, refusals.select("seq")), refusals, ["seq"], "inner").distinct()
         self.output.publish({**tables, f"decisions/{stage}": judged, f"quarantine/{stage}": refused})
+        release(judged)
         self.tables.update({name: self.output.latest(name) for name in tables})
         return self._decisions(stage)

@@ -1,11 +1,12 @@
 """Looking at physical plans."""
 
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support.datasets import Dataset
 
@@ -35,6 +36,25 @@ def watch_groups(monkeypatch, module, function: str = "scan_groups") -> list[int
     return sizes
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all tasks write to shuffles while ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def compute(*tables: DataFrame) -> None:
+    for rows in tables:
+        rows.write.format("noop").mode("overwrite").save()
+
+
 def _checked_write(writer: DataFrameWriter, *args, write=DataFrameWriter.parquet, **options) -> None:
     assert_scalable(writer._df)
     write(writer, *args, **options)
