@@ -28,6 +28,7 @@ from innledger.distributed.groups import (
 from innledger.distributed.ranges import WEEK, clear_of
 from innledger.distributed.running import number_rows
 from innledger.distributed.scan import scan_groups
+from innledger.distributed.sieve import narrow
 from innledger.distributed.timeline import Timeline
 from innledger.sources.scratch import materialize, supersede
 
@@ -192,16 +193,17 @@ def _sure_in_lane(contest: Contest, requests: Iterator) -> Iterator:
 
 def _still_possible(pending: DataFrame, admitted: DataFrame, contest: Contest) -> DataFrame:
     """The pending requests that ``admitted`` leaves room for, with their quotas reduced."""
+    possible = pending
+    if contest.lane:
+        parts = contest.held_parts("lo", "hi")
+        held = union_all(admitted.selectExpr(*contest.lane_key, f"{lo} AS lo", f"{hi} AS hi") for lo, hi in parts)
+        possible = clear_of(pending, held, contest.lane_key, contest.bucket)
     for name in contest.quotas:
         key = [*contest.scope, name]
-        pending = (
-            lookup(pending, admitted.groupBy(*key).count(), key)
+        possible = (
+            lookup(possible, narrow(admitted, pending.select(*key)).groupBy(*key).count(), key)
             .withColumn(_left(name), F.expr(f"{_left(name)} - coalesce(count, 0)"))
             .where(f"{_left(name)} > 0")
             .drop("count")
         )
-    if not contest.lane:
-        return pending
-    parts = contest.held_parts("lo", "hi")
-    held = union_all(admitted.selectExpr(*contest.lane_key, f"{lo} AS lo", f"{hi} AS hi") for lo, hi in parts)
-    return clear_of(pending, held, contest.lane_key, contest.bucket)
+    return possible

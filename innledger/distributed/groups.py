@@ -69,6 +69,23 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def lookup_gathered(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], by: Sequence[str], condition: Column | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a ``table`` with unique keys, which leaves the rows partitioned ``by`` a part of the key.
+
+    Steps that then take such a group at a time need no shuffle of their own. The groups must fit into a task.
+    """
+    details = [name for name in table.columns if name not in on]
+    entries = table.dropna(subset=list(on)).select(*on, F.struct(*details).alias("_entry"))
+    found = f"first(_entry, true) OVER (PARTITION BY {', '.join(on)}) AS _found"
+    both = union_all([rows, entries]).repartition(*by).selectExpr("*", found)
+    joined = both.where("_entry IS NULL").select(*rows.columns, "_found.*")
+    if condition is None:
+        return joined
+    return joined.withColumns({name: F.when(condition, F.col(name)) for name in details})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, task_rows
+from innledger.distributed.sieve import narrow
 from innledger.session import SHUFFLE_PARTITIONS
 from innledger.sources.scratch import materialize
 
@@ -44,7 +45,8 @@ def clear_of(rows: DataFrame, held: DataFrame, lane: Sequence[str], bucket: int
     """The rows that meet none of the ``held`` ranges, which must not meet each other."""
     taken = _in_buckets(held, bucket).selectExpr(*lane, "bucket", "lo AS held_lo", "hi AS held_hi")
     meets = F.expr("lo <= held_hi AND held_lo <= hi")
-    blocked = lookup(_in_buckets(rows, bucket), taken, [*lane, "bucket"], "left_semi", meets)
+    wanted, key = _in_buckets(rows, bucket), [*lane, "bucket"]
+    blocked = lookup(wanted, narrow(taken, wanted.select(*key)), key, "left_semi", meets)
     return rows.join(blocked.select("seq"), "seq", "left_anti")
 
 

@@ -61,7 +61,8 @@ def admit_staged(tables: Tables, staged: Tables) -> Result:
     for table, column in _BALANCES.items():
         account = key_text([repr(table.name), *table.key]).alias("account")
         entries.append(lines[table].select("seq", account, "amount"))
-        accounts.append(extended[table.name].select(account, F.col(column).alias("opening")))
+        named = narrow(extended[table.name], lines[table].select(*table.key))
+        accounts.append(named.select(account, F.col(column).alias("opening")))
         extended[table.name] = _post(extended[table.name], table, lines[table])
     balances = postings.with_balances(union_all(entries), union_all(accounts), ["account"], ["seq"])
     outcomes = union_all(rows.selectExpr("seq", f"'{name}' AS table_name", "outcome") for name, rows in judged.items())

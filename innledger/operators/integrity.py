@@ -1,15 +1,17 @@
 """Finding the rows that break the schema's rules. Every check looks at all rows, valid or not."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.distributed.groups import lookup, union_all
+from innledger.distributed.sieve import narrow, sift
 from innledger.functions.money import money
 from innledger.functions.rules import is_valid, key_text, not_null_rules, range_rules, row_ref, value_list_rules
 from innledger.policy import BALANCE_LIMITS
-from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Table
+from innledger.schema import BOOKING, PARENT_TABLES, TABLES, WORKS_SHIFTS, Link, Table
+from innledger.sources.scratch import materialize, materialize_all, release
 
 SINCE = "stored_since"
 
@@ -76,7 +78,9 @@ def check_balance_limits(folio: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def follow_links(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], join: Callable[..., DataFrame] = lookup
+) -> DataFrame:
     """Add ``orphan``: whether some link of the row finds no parent.
 
     Each parent must have unique keys. Its columns beyond the key are added to the rows too. A parent row
@@ -84,18 +88,44 @@ def follow_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
     """
     broken, found = [], []
     for link in table.links:
-        own = {name: source for name, source in link.parent_key.items() if name != "role"}
-        parent = parents[link.parent]
-        if link.role:
-            parent = parent.where(F.col("role") == link.role).drop("role")
+        parent, key = _as_named_by(link, parents[link.parent])
         found.append(f"has_{link.column}")
         in_time = F.expr(f"nvl({SINCE} < seq, true)") if SINCE in parent.columns else None
-        parent = parent.withColumnsRenamed(own).withColumn(found[-1], F.lit(True))
-        rows = lookup(rows, parent, list(own.values()), condition=in_time).drop(SINCE)
+        rows = join(rows, parent.withColumn(found[-1], F.lit(True)), key, condition=in_time).drop(SINCE)
         broken.append(f"{link.is_set} AND {found[-1]} IS NULL")
     return rows.withColumn("orphan", F.expr(" OR ".join(broken) or "false")).drop(*found)
 
 
+def follow_notable_links(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``follow_links`` for a large table that is cheap to read, and whose parents mostly have nothing to add.
+
+    Each distinct link value is looked up first. Only rows whose parent is missing or has a value beyond
+    its key are then joined; the others are not shuffled.
+    """
+    notable = {}
+    for link in table.links:
+        parent, key = _as_named_by(link, parents[link.parent])
+        bare = parent.where(" AND ".join(f"{name} IS NULL" for name in parent.columns if name not in key) or "true")
+        notable[link.column] = rows.where(link.is_set).select(*key).distinct().join(bare, key, "left_anti")
+    joined, others = sift(rows, *materialize_all(notable).values())
+    joined = materialize(joined)
+
+    def join(linked: DataFrame, parent: DataFrame, key: Sequence[str], **options) -> DataFrame:
+        return lookup(linked, narrow(parent, joined.select(*key)), key, **options)
+
+    linked = materialize(follow_links(joined, table, parents, join))
+    release(joined)
+    return union_all([linked, others.withColumn("orphan", F.lit(False))])
+
+
+def _as_named_by(link: Link, parent: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The parent rows that a link may name, with their key under the child's column names, and those names."""
+    own = {name: source for name, source in link.parent_key.items() if name != "role"}
+    if link.role:
+        parent = parent.where(F.col("role") == link.role).drop("role")
+    return parent.withColumnsRenamed(own), list(own.values())
+
+
 def as_parent(rows: DataFrame, *columns: str) -> DataFrame:
     """Narrow a parent for ``follow_links`` to these column expressions, keeping any ``SINCE``."""
     return rows.selectExpr(*columns, *{SINCE}.intersection(rows.columns))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from innledger.distributed.concurrency import run_together
 from innledger.sources.folders import Folder
-from innledger.sources.scratch import ScratchFolder
+from innledger.sources.scratch import ScratchFolder, write_table
 
 
 class OutputFolder:
@@ -54,7 +54,7 @@ class OutputFolder:
             return self
         with self.new_version(version) as path:
             run_together(
-                partial(rows.write.parquet, f"{path}/{name}", partitionBy=(partitions or {}).get(name))
+                partial(write_table, rows, f"{path}/{name}", (partitions or {}).get(name))
                 for name, rows in tables.items()
             )
         self._schemas.update({name: rows.schema for name, rows in tables.items()})

@@ -15,6 +15,7 @@ from innledger.session import is_local
 from innledger.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 _folders: "WeakKeyDictionary[DataFrame, ScratchFolder]" = WeakKeyDictionary()
 
@@ -33,6 +34,11 @@ class ScratchFolder(Folder):
         self._files.delete(self._root, True)
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
+    """Write Parquet with the session's codec if it sets one, and otherwise with the compact Zstandard."""
+    rows.write.parquet(path, partitionBy=partition_by, compression=rows.sparkSession.conf.get(_CODEC, "zstd"))
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from a scratch table.
 
@@ -76,7 +82,7 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 def _round_trip(spark: SparkSession, rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    write_table(rows, path, list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

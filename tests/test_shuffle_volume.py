@@ -7,6 +7,8 @@ import pytest
 
 from innledger.distributed import sieve
 from innledger.operators import backlog
+from innledger.operators.admission import admit_batch
+from innledger.schema import TABLES
 from tests.support.datasets import Dataset, assert_same_rows, tuples
 from tests.support.plans import compute, rows_shuffled
 from tests.support.small_hotel import amendment, booking, cleaning, dining, september, small_hotel
@@ -57,3 +59,24 @@ def test_a_few_changes_do_not_shuffle_the_history(old_hotel, stage):
     # A move must still see the dates of all other stays, once.
     needed = HISTORY if stage == "amend_bookings" else 0
     assert 0 < rows_shuffled(old_hotel.spark, amend) < needed + HISTORY / 2
+
+
+@pytest.mark.parametrize("name", ["booking", "dining", "cleaning_shift"])
+def test_a_small_batch_does_not_shuffle_the_history(old_hotel, name):
+    rows = old_hotel.source[name]
+
+    def admit():
+        compute(admit_batch(rows.where("seq < 4"), TABLES[name], old_hotel.source, rows.where("seq >= 4")))
+
+    assert 0 < rows_shuffled(old_hotel.spark, admit) < HISTORY / 2
+
+
+@pytest.mark.parametrize("name", ["booking", "cleaning_shift"])
+def test_a_load_shuffles_a_request_once_and_not_once_more_per_link(old_hotel, name):
+    # There is one promotion per date at most, so Spark broadcasts them for a chain of any size.
+    parents = {**old_hotel.source, "promotion": old_hotel.source["promotion"].hint("broadcast")}
+
+    def load():
+        compute(admit_batch(old_hotel.source[name], TABLES[name], parents))
+
+    assert HISTORY < rows_shuffled(old_hotel.spark, load) < 1.5 * HISTORY
