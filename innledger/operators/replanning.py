@@ -10,16 +10,18 @@ from innledger.distributed.first_come import Contest, first_come
 from innledger.distributed.groups import lookup, union_all
 from innledger.distributed.running import number_rows
 from innledger.distributed.scan import scan_groups
+from innledger.distributed.sieve import narrow, sift
 from innledger.distributed.timeline import Timeline
 from innledger.functions.dates import stay_range
 from innledger.schema import BOOKING, ROOM
-from innledger.sources.scratch import materialize, release, supersede
+from innledger.sources.scratch import materialize, materialize_all, release, supersede
 
 _OWN_ROOM = Contest(ROOM.key, lane="room_no")
 _PERIOD = ["property_id", "period"]
 _WISH = ["property_id", "guests", "lo", "hi"]
-_STAY = ["seq", *_WISH, "place", "room_no"]
+_STAY = ["seq", *_WISH, "place", "room_no", "asked"]
 _GAP = ["property_id", "beds", "gap_lo", "gap_hi"]
+_FITS = "guests <= beds AND gap_lo <= lo AND hi <= gap_hi"
 _ROOM, _PINNED, _MOVABLE, _WAITING = range(4)
 _NEVER = 2**30
 # Rooms offered to a wish in one pass beyond those it needs, in case rivals take some. Later passes offer the rest.
@@ -42,37 +44,39 @@ def replan_rooms(booking: DataFrame, room: DataFrame, span_days: int = 16) -> Da
     stays = booking.withColumns(stay_range()).select("seq", *BOOKING.key, "room_no", "guests", "lo", "hi")
     stays = materialize(lookup(stays, room.select(*ROOM.key, "beds"), ROOM.key))
     accepted = materialize(first_come(stays.where("guests <= beds"), _OWN_ROOM, carry=["guests"]))
+    refused = stays.select("seq", *_WISH).join(accepted, "seq", "left_anti")
 
     # Equal requests are one wish, which the earliest of them get: as many as it is given a ``place`` for.
-    queue = materialize(number_rows(stays.join(accepted, "seq", "left_anti"), _WISH, ["seq"], "place"))
-    wishes = queue.groupBy(*_WISH).agg(F.max("place").alias("copies"))
-    placed, length = accepted.withColumn("place", F.lit(None).cast("long")).select(*_STAY), 2 * span_days
+    queue = materialize(number_rows(materialize(refused), _WISH, ["seq"], "place"))
+    wishes = materialize(queue.groupBy(*_WISH).agg(F.max("place").alias("copies")))
+    placed = accepted.selectExpr("*", "bigint(NULL) AS place", "room_no AS asked").select(*_STAY)
     for shift in (0, span_days):
-        first, last = (F.floor((F.col(end) + shift) / length) for end in ("lo", "hi"))
+        first, last = (F.floor((F.col(end) + shift) / (2 * span_days)) for end in ("lo", "hi"))
         held = placed.withColumn("kind", F.when(first == last, _MOVABLE).otherwise(_PINNED))
         held = held.withColumn("period", F.explode(F.sequence(first, last)))
         inside = _still_open(wishes, placed).where(first == last).withColumn("period", first)
-        placed = materialize(_plan_periods(room, held, inside).unionByName(placed.where(first != last)))
+        placed = _with_changes(placed, _plan_periods(room, held, inside))
     long_wishes = _still_open(wishes, placed).where(f"hi - lo > {span_days}").selectExpr("*", "0L AS period")
-    placed = materialize(placed.unionByName(_plan_periods(room, _busy_stretches(placed, span_days), long_wishes)))
+    placed = _with_changes(placed, _plan_periods(room, _busy_stretches(placed, span_days), long_wishes))
     placed = _rehouse_across_periods(room, placed, wishes, span_days)
-    fitted = placed.drop("seq").join(queue.select("seq", *_WISH, "place"), [*_WISH, "place"])
-    placed = placed.where("seq IS NOT NULL").unionByName(fitted)
 
-    status = """CASE WHEN new_room_no IS NULL THEN 'unplaced' WHEN accepted IS NULL THEN 'fitted'
-                     WHEN new_room_no = room_no THEN 'kept' ELSE 'moved' END AS status"""
-    dates = ("date_from_unix_date(lo) AS start_date", "date_from_unix_date(hi) AS end_date")
-    return (
-        stays.join(placed.selectExpr("seq", "room_no AS new_room_no"), "seq", "left")
-        .join(accepted.selectExpr("seq", "true AS accepted"), "seq", "left")
-        .selectExpr(*BOOKING.key, *dates, "guests", "room_no", "new_room_no", status)
+    given = placed.where("place IS NOT NULL").selectExpr(*_WISH, "place", "room_no AS new_room_no")
+    answered = queue.join(given, [*_WISH, "place"], "left").selectExpr(
+        "seq", "new_room_no", "IF(new_room_no IS NULL, 'unplaced', 'fitted') AS status"
     )
+    moved = placed.where("room_no != asked").selectExpr("seq", "room_no AS new_room_no", "'moved' AS status")
+    changes = materialize(answered.unionByName(moved))
+    named, others = sift(stays, changes.select("seq"))
+    dates = ("date_from_unix_date(lo) AS start_date", "date_from_unix_date(hi) AS end_date")
+    outcome = ("IF(status IS NULL, room_no, new_room_no) AS new_room_no", "nvl(status, 'kept') AS status")
+    plan = union_all([lookup(named, changes, ["seq"]), others])
+    return plan.selectExpr(*BOOKING.key, *dates, "guests", "room_no", *outcome)
 
 
 def _still_open(wishes: DataFrame, placed: DataFrame) -> DataFrame:
     """The wishes with copies left to place, and the last ``place`` that each has been given."""
     given = placed.where("place IS NOT NULL").groupBy(*_WISH).agg(F.max("place").alias("place"))
-    return wishes.join(given, _WISH, "left").fillna(0, ["place"]).where("place < copies")
+    return wishes.drop("place").join(given, _WISH, "left").fillna(0, ["place"]).where("place < copies")
 
 
 def _busy_stretches(placed: DataFrame, span_days: int) -> DataFrame:
@@ -85,14 +89,15 @@ def _busy_stretches(placed: DataFrame, span_days: int) -> DataFrame:
 
 
 def _plan_periods(room: DataFrame, held: DataFrame, wishes: DataFrame) -> DataFrame:
-    """The movable stays among ``held`` and the newly placed ones, after each period has taken what it can."""
-    periods = wishes.select(*_PERIOD).distinct()
-    rooms = lookup(room, periods, ["property_id"], "inner")
+    """The stays that are newly placed or moved once each period has taken what it can."""
+    wishes = materialize(wishes.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank"))
+    periods = wishes.select(*_PERIOD)
+    rooms = lookup(room, periods.distinct(), ["property_id"], "inner")
     rooms = rooms.selectExpr(*_PERIOD, f"{_ROOM} AS kind", "room_no", "beds", "int(nightly_rate * 100) AS rank")
-    wishes = wishes.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")
-    rows = union_all([rooms, lookup(held, periods, _PERIOD, "left_semi"), wishes])
-    planned = scan_groups(rows, _PERIOD, ["kind", "beds", "rank", "lo", "guests", "room_no"], _plan_period)
-    return union_all([planned, lookup(held.where(f"kind = {_MOVABLE}"), periods, _PERIOD, "left_anti")]).select(*_STAY)
+    rows = union_all([rooms, narrow(held, periods).selectExpr("*", "room_no AS old_room_no"), wishes])
+    changed = materialize(scan_groups(rows, _PERIOD, ["kind", "beds", "rank", "lo", "guests", "room_no"], _plan_period))
+    release(wishes)
+    return changed
 
 
 def _plan_period(rows: Iterator) -> Iterator:
@@ -101,57 +106,96 @@ def _plan_period(rows: Iterator) -> Iterator:
         place = wish.place + 1
         while place <= wish.copies and board.fit(wish._replace(place=place)):
             place += 1
-    yield from board.stays()
+    yield from board.changes()
+
+
+def _with_changes(placed: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored plan after the ``changed`` stays have left their ``old_room_no``. Both arguments are released."""
+    vacated = changed.selectExpr("property_id", "old_room_no AS room_no", "lo").dropna()
+    named, others = sift(placed, vacated)
+    unmoved = lookup(named, vacated, vacated.columns, "left_anti")
+    placed = supersede(placed, union_all([others, unmoved, changed]).select(*_STAY))
+    release(changed)
+    return placed
 
 
 def _rehouse_across_periods(room: DataFrame, placed: DataFrame, wishes: DataFrame, span_days: int) -> DataFrame:
-    """Place wishes until no room can be cleared for any. Each pass places at least one at every property that can."""
-    room = materialize(lookup(room, wishes.select("property_id").distinct(), ["property_id"], "left_semi"))
+    """Place wishes until no room can be cleared for any. Each pass places at least one at every property that can.
+
+    A property that cannot is finished, and later passes read none of its stays.
+    """
+    room, finished = materialize(room), []
     while True:
-        held = lookup(placed, room.select(*ROOM.key), ROOM.key, "left_semi")
-        free = materialize(_gaps(room, held))
-        stuck = lookup(held, _fits(held, free, span_days).select(*_WISH).distinct(), _WISH, "left_anti")
-        offers = materialize(_offers(_still_open(wishes, placed), held, _gaps(room, stuck), span_days))
-        if offers.isEmpty():
-            release(room, free, offers)
-            return placed
-
-        wanted = offers.selectExpr(*ROOM.key, "lo AS wish_lo", "hi AS wish_hi")
-        in_the_way = lookup(placed, wanted, ROOM.key, "left_semi", F.expr("lo <= wish_hi AND wish_lo <= hi"))
-        homes = lookup(_fits(in_the_way, free, span_days), free, _GAP, "inner").groupBy(*_WISH)
-        homes = homes.agg(F.expr("sort_array(collect_list(struct(beds, nightly_rate, room_no))).room_no AS homes"))
-        movable = lookup(in_the_way, homes, _WISH).selectExpr("*", f"{_MOVABLE} AS kind", "room_no AS old_room_no")
-        rows = union_all([movable, offers.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")])
-        changed = materialize(scan_groups(rows, ["property_id"], ["kind", "rank", "lo", "guests", "choice"], _settle))
-
-        vacated = changed.selectExpr("property_id", "old_room_no AS room_no", "lo")
-        unmoved = lookup(placed, vacated, [*ROOM.key, "lo"], "left_anti")
-        placed = supersede(placed, unmoved.unionByName(changed.select(*_STAY)))
-        room = supersede(room, lookup(room, changed.select("property_id").distinct(), ["property_id"], "left_semi"))
-        release(free, offers, changed)
+        waiting, free = materialize_all({"waiting": _still_open(wishes, placed), "free": _gaps(room, placed)}).values()
+        clearable = materialize(_clearable(room, placed, free, span_days))
+        options = materialize(lookup(_fits(waiting, clearable, span_days), clearable, _GAP, "inner"))
+        release(wishes, clearable)
+        if options.isEmpty():
+            release(waiting, free, options)
+            return union_all([*finished, placed])
+
+        hopeful = materialize(options.select("property_id").distinct())
+        tables = {"room": room, "placed": placed, "wishes": waiting, "free": free}
+        parts = {name: rows.join(hopeful, "property_id", "left_semi") for name, rows in tables.items()}
+        parts = materialize_all({"finished": placed.join(hopeful, "property_id", "left_anti"), **parts})
+        release(room, placed, waiting, free, hopeful)
+        finished.append(parts.pop("finished"))
+        room, placed, wishes, free = parts.values()
+        placed = _with_changes(placed, _take_offers(_offers(wishes, placed, options), placed, free, span_days))
+        release(free, options)
+
+
+def _take_offers(offers: DataFrame, placed: DataFrame, free: DataFrame, span_days: int) -> DataFrame:
+    """The stays that are newly placed or moved when the ``offers`` are taken up as far as they agree."""
+    offers = materialize(offers)
+    wanted = offers.selectExpr(*ROOM.key, "lo AS wish_lo", "hi AS wish_hi")
+    nearby = narrow(placed, offers.select(*ROOM.key))
+    in_the_way = materialize(lookup(nearby, wanted, ROOM.key, "left_semi", F.expr("lo <= wish_hi AND wish_lo <= hi")))
+    homes = lookup(_fits(in_the_way, free, span_days), free, _GAP, "inner").groupBy(*_WISH)
+    homes = homes.agg(F.expr("sort_array(collect_list(struct(beds, nightly_rate, room_no))).room_no AS homes"))
+    movable = lookup(in_the_way, homes, _WISH).selectExpr("*", f"{_MOVABLE} AS kind", "room_no AS old_room_no")
+    rows = union_all([movable, offers.selectExpr("*", f"{_WAITING} AS kind", "hi - lo AS rank")])
+    changed = materialize(scan_groups(rows, ["property_id"], ["kind", "rank", "lo", "guests", "choice"], _settle))
+    release(offers, in_the_way)
+    return changed
 
 
 def _gaps(room: DataFrame, stays: DataFrame) -> DataFrame:
     """The stretches from ``gap_lo`` to ``gap_hi`` in which each room has none of ``stays``."""
-    ends = room.selectExpr(*ROOM.key, f"{_NEVER} AS lo", f"{_NEVER} AS hi")
-    start = f"lag(hi + 1, 1, {-_NEVER}) OVER (PARTITION BY property_id, room_no ORDER BY lo) AS gap_lo"
-    gaps = stays.select(*ends.columns).union(ends).selectExpr(*ROOM.key, start, "lo - 1 AS gap_hi")
-    return lookup(gaps.where("gap_lo <= gap_hi"), room.select(*ROOM.key, "beds", "nightly_rate"), ROOM.key, "inner")
+    ends = room.selectExpr(*ROOM.key, f"{-_NEVER} AS lo", f"{-_NEVER} AS hi", "beds", "nightly_rate")
+    in_order = "PARTITION BY property_id, room_no ORDER BY lo"
+    details = (f"first({name}) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS {name}" for name in ends.columns[-2:])
+    edges = "hi + 1 AS gap_lo", f"lead(lo - 1, 1, {_NEVER}) OVER ({in_order}) AS gap_hi"
+    gaps = union_all([ends, stays.select(*ROOM.key, "lo", "hi")]).selectExpr(*ROOM.key, *edges, *details)
+    return gaps.where("gap_lo <= gap_hi")
+
+
+def _clearable(room: DataFrame, placed: DataFrame, free: DataFrame, span_days: int) -> DataFrame:
+    """The gaps between the stays that fit into no ``free`` one."""
+    # A gap that lies inside another with as many beds takes no stay that the other would not.
+    earlier = "PARTITION BY property_id, beds ORDER BY gap_lo ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    longest = free.groupBy("property_id", "beds", "gap_lo").agg(F.max("gap_hi").alias("gap_hi"))
+    widest = longest.selectExpr("*", f"gap_hi <= max(gap_hi) OVER ({earlier}) AS inside").where("inside IS NOT TRUE")
+    stays, gaps = _by_period(placed, widest.select(*_GAP), span_days)
+    return _gaps(room, lookup(stays, gaps, _PERIOD, "left_anti", F.expr(_FITS)))
 
 
 def _fits(stays: DataFrame, gaps: DataFrame, span_days: int) -> DataFrame:
     """Which stays fit into which gaps. Equal ones count once, so the calendar bounds the pairs, not the rooms."""
-    stays = stays.select(*_WISH).distinct().withColumn("period", F.floor(F.col("lo") / span_days))
+    stays, gaps = _by_period(stays.select(*_WISH).distinct(), gaps.select(*_GAP).distinct(), span_days)
+    return lookup(stays, gaps, _PERIOD, "inner", F.expr(_FITS)).drop("period")
+
+
+def _by_period(stays: DataFrame, gaps: DataFrame, span_days: int) -> tuple[DataFrame, DataFrame]:
+    """The stays with the ``period`` in which they start, and each gap once for every such period that it touches."""
+    stays = stays.withColumn("period", F.floor(F.col("lo") / span_days))
     touches = F.expr(f"period BETWEEN floor(gap_lo / {span_days}) AND floor(gap_hi / {span_days})")
-    gaps = lookup(gaps.select(*_GAP).distinct(), stays.select(*_PERIOD).distinct(), ["property_id"], "inner", touches)
-    holds = F.expr("guests <= beds AND gap_lo <= lo AND hi <= gap_hi")
-    return lookup(stays, gaps, _PERIOD, "inner", holds).drop("period")
+    return stays, lookup(gaps, stays.select(*_PERIOD).distinct(), ["property_id"], "inner", touches)
 
 
-def _offers(wishes: DataFrame, held: DataFrame, clearable: DataFrame, span_days: int) -> DataFrame:
-    """Each wish's best rooms among the ``clearable`` gaps, numbered in ``choice`` by the stays in the way."""
-    options = lookup(_fits(wishes, clearable, span_days), clearable, _GAP, "inner")
-    others = held.selectExpr(*ROOM.key, "lo AS other_lo", "hi AS other_hi")
+def _offers(wishes: DataFrame, held: DataFrame, options: DataFrame) -> DataFrame:
+    """Each wish's best rooms among its ``options``, numbered in ``choice`` by the stays in the way."""
+    others = narrow(held, options.select(*ROOM.key)).selectExpr(*ROOM.key, "lo AS other_lo", "hi AS other_hi")
     met = lookup(options, others, ROOM.key, "left", F.expr("lo <= other_hi AND other_lo <= hi"))
     counted = met.groupBy(*_WISH, "beds", "nightly_rate", "room_no").agg(F.count("other_lo").alias("moves"))
     choice = f"row_number() OVER (PARTITION BY {', '.join(_WISH)} ORDER BY moves, beds, nightly_rate, room_no)"
@@ -201,14 +245,17 @@ class _Board:
             if row.kind == _ROOM:
                 self._bits[row.room_no] = 1 << len(self._rooms)
                 self._rooms.append((row.room_no, row.beds))
+            elif not self._rooms:
+                return
             elif row.kind != _WAITING:
                 self._put(row, row.room_no)
             else:
                 yield row
 
-    def stays(self) -> Iterator:
+    def changes(self) -> Iterator:
+        """The stays that have another room than they came with."""
         for room_no, timeline in self._timelines.items():
-            yield from (stay._replace(room_no=room_no) for stay in timeline.owners if stay.kind != _PINNED)
+            yield from (stay._replace(room_no=room_no) for stay in timeline.owners if stay.room_no != room_no)
 
     def room_for(self, stay) -> int | None:
         """A free room for ``stay``, or else the one with the fewest stays in the way that can all be rehoused."""
@@ -248,5 +295,6 @@ class _Board:
         return self._rooms[(free & -free).bit_length() - 1][0]
 
     def _toggle(self, stay, room_no: int) -> None:
+        busy, bit = self._busy, self._bits[room_no]
         for day in range(stay.lo, stay.hi + 1):
-            self._busy[day] ^= self._bits[room_no]
+            busy[day] ^= bit

@@ -154,6 +154,25 @@ def test_stays_make_way_however_long_they_or_the_requests_are(spark, tmp_path):
     assert_same_rows(plan.select("property_id", "booking_id", "new_room_no", "status"), expected)
 
 
+def test_later_passes_leave_out_the_properties_that_are_finished(spark, tmp_path, monkeypatch):
+    rooms = [{"room_no": 1, "beds": 5}, {"room_no": 2, "beds": 2}]
+    stays = [booking("couple", 1, date(2019, 3, 1), 1, guests=2), booking("party", 2, 4, 1, guests=5)]
+    tables = small_hotel(
+        room=[{**row, "property_id": 10, "nightly_rate": Decimal(50), "deposit": 0} for row in rooms],
+        booking=[{**row, "property_id": 10} for row in stays],
+    )
+    read, still_open = [], replanning._still_open
+
+    def watched(wishes, placed):
+        read.append(set(tuples(placed, "property_id")))
+        return still_open(wishes, placed)
+
+    monkeypatch.setattr(replanning, "_still_open", watched)
+    data = Dataset.write(spark, tmp_path, tables)
+    assert assert_sound_plan(data, data.run(scheduling.replan_rooms))["moved"] == 1
+    assert read[-2:] == [{(1,), (10,)}, {(10,)}]
+
+
 def assert_sound_plan(data, plan) -> Counter:
     beds = {(room.property_id, room.room_no): room.beds for room in data.rows("room") if room.valid}
     requests = data.kept("booking")
