@@ -66,10 +66,10 @@ def stream_admission(
     hot key of a join, so there it sees only the first of equal requests, and all only once they are stored.
     """
     claim_key = [*rule.state_key, *rule.claim]
-    claims = (complete(_without_repeats(requests)) if complete else requests).select("seq", *claim_key)
+    claims = (complete(without_repeats(requests)) if complete else requests).select("seq", *claim_key)
     types = dict(claims.dtypes)
     verdicts = (
-        _without_repeats(claims)
+        without_repeats(claims)
         .groupBy(*rule.state_key)
         .applyInPandasWithState(
             partial(_judge_claims, rule),
@@ -145,7 +145,7 @@ def _calendar(column: str) -> tuple[str, str]:
     return f"unix_date({column}) AS day", f"property_id DIV {_BLOCK_PROPERTIES} AS block"
 
 
-def _without_repeats(rows: DataFrame) -> DataFrame:
+def without_repeats(rows: DataFrame) -> DataFrame:
     """Thin rows that differ only in ``seq`` to the first, within each task. Spark allows no aggregation here."""
     return rows.mapInArrow(_first_claims, rows.schema)
 

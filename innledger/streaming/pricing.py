@@ -1,30 +1,78 @@
 """Pricing parking when the bookings arrive as a stream too."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from innledger.functions.dates import stay_range
 from innledger.functions.rules import is_valid
 from innledger.operators.billing import spot_charge
 from innledger.schema import BOOKING, PARKING
 from innledger.sources.output import OutputFolder
-from innledger.streaming.arrivals import first_arrivals
+from innledger.streaming.admission import without_repeats
 from innledger.streaming.runner import Flow
+from innledger.streaming.state import PACKED_ROWS, store_rows, stored_rows
+
+_SHARDS = 4
+
+# Stays and requests share these columns. No valid request is for spot 0, so that marks a stay.
+_STAY = 0
+_ARRIVAL = ("booking_id", "spot_no", "seq", "cents", "lo", "hi")
+_MATCH = {**{name: PARKING.types[name] for name in ("seq", *PARKING.key)}, "cents": "int", "lo": "int", "hi": "int"}
 
 
 def parking_pricing(parking: DataFrame, booking: DataFrame, output: OutputFolder) -> Flow:
     """Append each parking request's ``charge`` as soon as both it and its booking have arrived.
 
     Each stream must come in ``seq`` order from batch to batch, and only the first valid row of a key
-    counts. Stays and requests wait in the state of a stream join, so a batch reads none of the earlier
-    ones. Repeats are gone before the join, which leaves a booking one row per spot at most.
+    counts. Stays and requests wait in streaming state, so a batch reads none of the earlier ones. A row
+    of state costs far more than a stay does, so one holds a whole shard of a property's booking codes.
     """
-    spots = first_arrivals(parking.where(is_valid(PARKING)).select("seq", *PARKING.key, "daily_rate"), PARKING.key)
-    stays = booking.where(is_valid(BOOKING)).select("seq", *BOOKING.key, "start_date", "end_date")
-    matched = spots.join(first_arrivals(stays, BOOKING.key).drop("seq"), list(BOOKING.key))
+    spots = parking.where(is_valid(PARKING)).selectExpr(
+        "seq", *PARKING.key, "int(daily_rate * 100) AS cents", "0 AS lo", "0 AS hi"
+    )
+    stays = booking.where(is_valid(BOOKING)).withColumns(stay_range())
+    stays = stays.selectExpr("seq", *BOOKING.key, f"{_STAY}S AS spot_no", "0 AS cents", "lo", "hi")
+    dates = ("date_from_unix_date(lo) AS start_date", "date_from_unix_date(hi) AS end_date")
+    matched = (
+        without_repeats(spots.unionByName(stays))
+        .selectExpr("*", f"pmod(hash(booking_id), {_SHARDS}) AS shard")
+        .groupBy("property_id", "shard")
+        .applyInPandasWithState(
+            _match_arrivals,
+            outputStructType=", ".join(map(" ".join, _MATCH.items())),
+            stateStructType=PACKED_ROWS,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .selectExpr("seq", *PARKING.key, "cents * 0.01 AS daily_rate", *dates)
+    )
 
     def write(priced: DataFrame, batch_id: int) -> None:
         output.publish({"priced": priced}, batch_id)
 
     charges = matched.select("seq", *PARKING.key, spot_charge().alias("charge"))
-    return Flow(charges, output, write, partial(output.appended, "priced"))
+    return Flow(charges, output, write, partial(output.appended, "priced"), "append")
+
+
+def _match_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The pairs of a request and its stay that this batch completes."""
+    known, new = {row[:2]: row for row in stored_rows(state)}, {}
+    for batch in batches:
+        for row in zip(*(batch[name].tolist() for name in _ARRIVAL)):
+            if (item := row[:2]) not in known and row < new.setdefault(item, row):
+                new[item] = row
+    if not new:
+        return
+    known |= new
+    store_rows(state, known.values())
+    matches = [
+        (seq, key[0], spot_no, code, cents, *stay[-2:])
+        for code, spot_no, seq, cents, _, _ in known.values()
+        if spot_no != _STAY and (stay := known.get((code, _STAY))) and ((code, spot_no) in new or stay[:2] in new)
+    ]
+    if matches:
+        yield pd.DataFrame(matches, columns=list(_MATCH))

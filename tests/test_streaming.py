@@ -15,7 +15,7 @@ from innledger.streaming.keyed_table import KeyedTable
 from innledger.streaming.runner import Inbox, replay
 from tests.support.clerk import first_come, grouped, meet
 from tests.support.datasets import assert_same_rows, on, tuples
-from tests.support.small_hotel import cleaning, dining, parking
+from tests.support.small_hotel import booking, cleaning, dining, parking
 
 everywhere = on("sample", "tangled", "empty")
 
@@ -139,6 +139,17 @@ def test_parking_waits_for_its_booking_across_restarts(tangled, inbox, output):
     assert_same_rows(flow.result(), tangled.duck.execute(streams_sql.STREAM_PARKING_PRICING).fetchall())
 
 
+def test_pricing_needs_no_row_of_state_per_booking(hotel_with, inbox, output):
+    codes = [f"N{number}" for number in range(200)]
+    data = hotel_with(booking=[booking(code, 1, 3, 101) for code in codes], parking=[parking(9, "N7")])
+    deliver(inbox, {name: data.source[name] for name in ("parking", "booking")})
+    flow = pricing.parking_pricing(inbox["parking"], inbox["booking"], output)
+    query = flow.start(availableNow=True)
+    query.awaitTermination()
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 4
+    assert_same_rows(flow.result(), data.duck.execute(streams_sql.STREAM_PARKING_PRICING).fetchall())
+
+
 @pytest.mark.parametrize(
     ("make_flow", "names", "table", "written"),
     [
