@@ -79,4 +79,6 @@ def test_a_load_shuffles_a_request_once_and_not_once_more_per_link(old_hotel, na
     def load():
         compute(admit_batch(old_hotel.source[name], TABLES[name], parents))
 
-    assert HISTORY < rows_shuffled(old_hotel.spark, load) < 1.5 * HISTORY
+    # The search for crowded days shuffles a count per day, and each shift of the history has a day of its own.
+    day_counts = HISTORY if name == "cleaning_shift" else 0
+    assert HISTORY < rows_shuffled(old_hotel.spark, load) - day_counts < 1.5 * HISTORY
