@@ -6,6 +6,7 @@ are joined, and length, positional and suffix filters spare most candidates thei
 1. Shingles are counted over all documents. Those found in one document come first and match
    nothing, so a document whose prefix holds no others is settled. That is most of any corpus.
 2. Of the rest, equal sets are reduced to one representative, however many copies there are.
+   Sizes, counts and digests decide both steps, so the other texts need not be shuffled.
 3. The representatives' shingles are ordered by the number of them that have each, and joined.
 
 Shingles are compared by 64-bit hashes; see ``innledger.llm.shingles`` for what they are. Ids are
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 
 from innledger.distributed.components import connected_components
 from innledger.distributed.groups import lookup
-from innledger.llm.arrays import lists, offsets_of, structs, text_udf, to_offsets
+from innledger.distributed.sieve import narrow
+from innledger.llm.arrays import lists, offsets_of, structs, text_udf
 from innledger.llm.columns import unused_name, with_fields
 from innledger.llm.shingles import count_private_shingles, shingle_sets
 from innledger.sources.scratch import materialize, release
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SET_TYPE = "size long, digest string, shingles array<long>"
+_SUMMARY_TYPE = "size long, digest string"
+_SET_TYPE = f"{_SUMMARY_TYPE}, shingles array<long>"
 _SUFFIX_DEPTH = 2
 
 
@@ -106,13 +109,11 @@ class _PrefixJoin:
             raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        shingled = materialize(self._shingle(docs, width).withColumn("row", F.monotonically_increasing_id()))
-        place = F.row_number().over(Window.partitionBy("digest").orderBy("row"))
-        distinct = shingled.where("digest IS NOT NULL").withColumn("place", place).where("place = 1")
-        distinct = materialize(distinct.selectExpr("row AS node", "digest", "size", "shingles"))
-        members = lookup(shingled.select("row", "id", "size", "digest"), distinct.select("digest", "node"), ["digest"])
+        summaries = self._summaries(docs, width)
+        distinct = self._distinct_sets(docs, summaries, width)
+        members = lookup(summaries, distinct.select("digest", "node"), ["digest"])
         self.members = materialize(members.select("row", "id", "size", "node"))
-        release(shingled)
+        release(summaries)
         self.sets = materialize(self._rare_first(distinct))
         release(distinct)
 
@@ -166,15 +167,32 @@ class _PrefixJoin:
         pairs = pairs.withColumn("overlap", overlap)
         return pairs.select("a", "b", (F.col("overlap") / (sizes - F.col("overlap"))).alias("jaccard"))
 
-    def _shingle(self, docs: DataFrame, width: int) -> DataFrame:
+    def _summaries(self, docs: DataFrame, width: int) -> DataFrame:
+        """Each document's ``row`` number, ``id`` and set ``size``, and unless it is settled, the set's ``digest``."""
         named = docs.where("id IS NOT NULL")
         # Counts are per id, so they say nothing about the rows of an id that repeats.
         single = named.groupBy("id").count().where("count = 1")
         private = materialize(count_private_shingles(named, width).join(single, "id", "left_semi"))
-        counted = lookup(named, private, ["id"]).fillna({"n_private": 0})
-        counted = counted.unionByName(docs.where("id IS NULL"), allowMissingColumns=True)
-        unsettled = text_udf(partial(_unsettled_sets, width, self.threshold), _SET_TYPE)
-        return with_fields(counted, unsettled("text", "n_private")).select("id", "size", "digest", "shingles")
+        summary = text_udf(partial(_summarise, width), _SUMMARY_TYPE)
+        counted = lookup(with_fields(docs, summary("text")).select("digest", "id", "size"), private, ["id"])
+        shares_enough = F.expr("size - nvl(n_private, 0)") >= self._least_overlap("size")
+        digest = F.when(F.expr("id IS NOT NULL") & shares_enough, F.col("digest")).alias("digest")
+        summaries = materialize(counted.select(F.monotonically_increasing_id().alias("row"), "id", "size", digest))
+        release(private)
+        return summaries
+
+    def _distinct_sets(self, docs: DataFrame, summaries: DataFrame, width: int) -> DataFrame:
+        """A ``node`` for each ``digest`` of the summaries, with the set's ``size`` and ``shingles``."""
+        lowest = summaries.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"))
+        wanted = materialize(lowest.select("id").distinct())
+        texts = lookup(narrow(docs, wanted), wanted, ["id"], "left_semi")
+        sets = with_fields(texts, text_udf(partial(_shingle, width), _SET_TYPE)("text")).drop("text")
+        # An id that repeats brings all its rows, and those may have equal sets.
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+        sets = sets.where("digest IS NOT NULL").withColumn("place", place).where("place = 1")
+        distinct = materialize(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "size", "shingles"))
+        release(wanted)
+        return distinct
 
     def _rare_first(self, distinct: DataFrame) -> DataFrame:
         """Shingles become tokens whose top byte is their frequency on a log scale, so that rare ones sort first."""
@@ -202,19 +220,21 @@ class _PrefixJoin:
         return overlap.cast("long") * (part + whole) >= (F.col(size) + F.col(other_size)) * part
 
 
-def _unsettled_sets(width: int, threshold: Fraction, texts: pa.Array, n_private: pa.Array) -> pa.Array:
-    """Each text's set size, and unless its prefix is all private or its count is null, the set and a digest."""
+def _summarise(width: int, texts: pa.Array) -> pa.Array:
     hashes, offsets = shingle_sets(texts, width)
-    sizes = np.diff(offsets)
-    shared = sizes - n_private.fill_null(0).to_numpy()
-    is_open = (sizes > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
-    is_open &= n_private.is_valid().to_numpy(zero_copy_only=False)
-    digests = [
-        xxhash.xxh3_128_hexdigest(hashes[start:stop]) if wanted else None
-        for wanted, (start, stop) in zip(is_open, pairwise(offsets))
-    ]
-    shingles = lists(hashes[np.repeat(is_open, sizes)].view(np.int64), to_offsets(sizes * is_open))
-    return structs(size=sizes, digest=pa.array(digests, pa.string()), shingles=shingles)
+    return structs(size=np.diff(offsets), digest=_digests(hashes, offsets))
+
+
+def _shingle(width: int, texts: pa.Array) -> pa.Array:
+    hashes, offsets = shingle_sets(texts, width)
+    shingles = lists(hashes.view(np.int64), offsets)
+    return structs(size=np.diff(offsets), digest=_digests(hashes, offsets), shingles=shingles)
+
+
+def _digests(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each set's digest; null for an empty one, which links with nothing."""
+    sets = (hashes[start:stop] for start, stop in pairwise(offsets))
+    return pa.array([xxhash.xxh3_128_hexdigest(own) if len(own) else None for own in sets], pa.string())
 
 
 def _overlaps(left: pa.Array, right: pa.Array, tokens: pa.Array, needed: pa.Array) -> pa.Array:

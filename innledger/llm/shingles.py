@@ -10,10 +10,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.arrays import CHUNK_BYTES, chunks, offsets_of, packed, places, run_starts, to_offsets, unpacked
+from innledger.llm.arrays import (
+    CHUNK_BYTES,
+    bytes_of,
+    chunks,
+    offsets_of,
+    packed,
+    places,
+    run_starts,
+    to_offsets,
+    unpacked,
+)
 from innledger.llm.words import BY_WHITE_SPACE, mix, split_words
 from innledger.session import SHUFFLE_PARTITIONS
 
@@ -21,6 +32,10 @@ from innledger.session import SHUFFLE_PARTITIONS
 _BLOCK_BYTES = 1 << 22
 _BUCKET_BYTES = 1 << 23
 
+_REPLY_TYPE = "block long, ids binary, owners binary"
+_PARCEL_TYPE = f"{_REPLY_TYPE}, bucket int, tags binary, shared binary"
+_LONG_GAP = 255
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, end to end, and the texts' offsets in them."""
@@ -51,12 +66,17 @@ def count_private_shingles(docs: DataFrame, width: int) -> DataFrame:
     This is the only step that shuffles all shingles, so they travel packed, as a bucket number and a
     32-bit tag. Equal tags can only make a shingle look shared, which keeps the bound true. A shingle
     that repeats within a block is sent once and without an owner, so that none can crowd a bucket.
+
+    In a large corpus nearly every shingle of a text goes to another bucket. So owners are not ids but
+    row numbers in the block, of about a byte each, and a bucket replies to each block, not to each text.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), text_bytes // _BUCKET_BYTES)
-    parcels = docs.mapInArrow(partial(_parcels, width, buckets), "bucket int, tags binary, ids binary, shared binary")
-    owners = parcels.groupBy("bucket").applyInArrow(_sole_owners, "id long")
-    return owners.groupBy("id").agg(F.count("*").alias("n_private"))
+    parcels = docs.mapInArrow(partial(_parcels, width, buckets), _PARCEL_TYPE)
+    replies = parcels.groupBy("bucket").applyInArrow(_sole_owners, _REPLY_TYPE)
+    counts = replies.groupBy("block").applyInArrow(_count_by_id, "id long, n_private long")
+    # A task that is run again may cut its blocks elsewhere, and a sum could then count a shingle twice.
+    return counts.groupBy("id").agg(F.max("n_private").alias("n_private"))
 
 
 def _parcels(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +86,11 @@ def _parcels(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
             own = texts[block]
             sets = [shingle_sets(own[part], width) for part in chunks(offsets_of(own), CHUNK_BYTES)]
             sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
-            yield _pack(np.concatenate([hashes for hashes, _ in sets]), np.repeat(ids[block], sizes), buckets)
+            if sizes.any():
+                yield _pack(np.concatenate([hashes for hashes, _ in sets]), sizes, ids[block], buckets)
 
 
-def _pack(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _pack(hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(hashes)
     is_first = run_starts(hashes[order])
     is_last = np.roll(is_first, -1)
@@ -83,21 +104,57 @@ def _pack(hashes: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
     alone_offsets, shared_offsets = (
         np.searchsorted(bucket[part], np.append(used, buckets)) for part in (alone, shared)
     )
-    tags = hashes.astype(np.uint32)
+    tags, owners = hashes.astype(np.uint32), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    block = xxhash.xxh3_64_intdigest(ids, seed=xxhash.xxh3_64_intdigest(hashes)) >> 1
+    # One parcel carries the block's ids. Blocks choose different ones, so that no bucket gets them all.
+    has_ids = np.arange(len(used)) == block % len(used)
     return pa.record_batch(
         {
+            "block": np.full(len(used), block, np.int64),
+            "ids": packed(ids, to_offsets(has_ids * len(ids))),
+            "owners": _to_gaps(owners[alone], alone_offsets),
             "bucket": used.astype(np.int32),
             "tags": packed(tags[alone], alone_offsets),
-            "ids": packed(ids[alone], alone_offsets),
             "shared": packed(tags[shared], shared_offsets),
         }
     )
 
 
 def _sole_owners(parcels: pa.Table) -> pa.Table:
-    ids = unpacked(parcels["ids"], np.int64)
+    """Each parcel's reply: the owners of those of its tags that the bucket got only once."""
+    owners, offsets = _from_gaps(parcels["owners"])
     tags = np.concatenate([unpacked(parcels[name], np.int32) for name in ("tags", "shared")], dtype=np.int64)
     numbered = np.sort(tags << 32 | np.arange(len(tags)))
     is_first = run_starts(numbered >> 32)
     alone = numbered[is_first & np.roll(is_first, -1)] & 0xFFFFFFFF
-    return pa.table({"id": ids[np.sort(alone[alone < len(ids)])]})
+    alone = np.sort(alone[alone < len(owners)])
+    sole_owners = _to_gaps(owners[alone], np.searchsorted(alone, offsets))
+    return pa.table({"block": parcels["block"], "ids": parcels["ids"], "owners": sole_owners})
+
+
+def _count_by_id(replies: pa.Table) -> pa.Table:
+    ids = unpacked(replies["ids"], np.int64)
+    counts = np.bincount(_from_gaps(replies["owners"])[0])[: len(ids)]
+    rows = np.flatnonzero(counts)
+    return pa.table({"id": ids[rows], "n_private": counts[rows]})
+
+
+def _to_gaps(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Ascending lists of numbers as rows of bytes, one per gap. A byte of ``_LONG_GAP`` adds to the next one."""
+    gaps = np.diff(numbers, prepend=0)
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    gaps[firsts] = numbers[firsts]
+    extra = gaps // _LONG_GAP
+    ends = to_offsets(extra + 1)
+    data = np.full(ends[-1], _LONG_GAP, np.uint8)
+    data[ends[1:] - 1] = gaps - extra * _LONG_GAP
+    return packed(data, ends[offsets])
+
+
+def _from_gaps(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows of a ``_to_gaps`` column end to end, and the rows' offsets in them."""
+    data, offsets = bytes_of(column.combine_chunks())
+    totals = to_offsets(data)
+    numbers = totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets))
+    ends = np.flatnonzero(data != _LONG_GAP)
+    return numbers[ends], np.searchsorted(ends, offsets)

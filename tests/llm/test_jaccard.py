@@ -12,6 +12,7 @@ from innledger.llm import jaccard, jobs, jobs_sql
 from innledger.llm.shingles import count_private_shingles, shingle_sets
 from innledger.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, as_tuples, by_sql, documents, keeps_other_columns, with_clashing_columns
+from tests.support.plans import bytes_shuffled
 
 
 def shingles(text, width=5):
@@ -56,6 +57,41 @@ def test_private_shingles_are_counted_across_partitions(spark):
     assert dict(counted.collect()) == {i: count for i, count in private.items() if count}
 
 
+def test_counting_shuffles_few_bytes_a_shingle_when_each_goes_to_another_bucket(spark, monkeypatch):
+    monkeypatch.setattr("innledger.llm.shingles._BUCKET_BYTES", 1 << 12)
+    pick = random.Random(4)
+    rows = [(pick.getrandbits(64) - 2**63, " ".join(pick.randbytes(3).hex() for _ in range(64))) for _ in range(5000)]
+    docs, counts = spark.createDataFrame(rows, "id long, text string").coalesce(2), {}
+    shuffled = bytes_shuffled(spark, lambda: counts.update(count_private_shingles(docs, 5).collect()))
+    assert counts == {number: 60 for number, _ in rows}
+    assert 0 < shuffled / sum(counts.values()) < 7
+
+
+def test_private_shingles_are_counted_for_rows_far_apart(spark):
+    filled = [255, 256, 510, 765, 1021, 1531, 2999]
+    texts = [f"word{number}" if number in filled else None for number in range(3000)]
+    counted = count_private_shingles(documents(spark, texts).toDF("id", "text").coalesce(1), 5)
+    assert dict(counted.collect()) == dict.fromkeys(filled, 1)
+
+
+def test_settled_texts_and_copies_stay_out_of_the_shuffles(cramped_spark):
+    # The words are made up for the test: long and random, so that the texts outweigh all else.
+    pick = random.Random(5)
+    texts = [" ".join(pick.randbytes(500).hex() for _ in range(20)) for _ in range(200)]
+    docs, groups = documents(cramped_spark, texts + texts[:4] * 25 + [f"{texts[9]} more"]), []
+    shuffled = bytes_shuffled(cramped_spark, lambda: groups.extend(jaccard.similarity_groups(docs).collect()))
+    assert [row.component_id for row in sorted(groups)] == [*range(200), *[0, 1, 2, 3] * 25, 9]
+    assert shuffled < sum(map(len, texts)) / 4
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    first, second = "a b c d e f g h i", "r s t u v w x y z"
+    rows = [(1, first), (1, first), (1, None), (2, f"{first} j"), (2, second), (2, "own"), (3, second), (None, first)]
+    groups = jaccard.similarity_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, 0, 1), (1, 5, 1), (1, 5, 1), (2, 1, 2), (2, 5, 2), (2, 6, 1), (3, 5, 2), (None, 5, None)]
+    assert as_tuples(groups) == expected
+
+
 def test_groups_match_sql_on_tangled_and_odd_texts(cramped_spark):
     exactly_at_threshold = ["a b c d e f g h", "A  B c d e f g h\ti"]
     docs = documents(cramped_spark, families(2) + ODD_TEXTS + ODD_TEXTS + exactly_at_threshold)

@@ -38,6 +38,15 @@ def watch_groups(monkeypatch, module, function: str = "scan_groups") -> list[int
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all tasks write to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all tasks write to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, action))
+
+
+def _stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -47,7 +56,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def compute(*tables: DataFrame) -> None:
